@@ -45,6 +45,11 @@ def mail_domain(email: Column | str) -> Column:
     return non_empty(F.regexp_extract(F.lower(email), r"@([\p{L}\p{N}.-]+)", 1))
 
 
+def parent_domain(domain: Column | str) -> Column:
+    """The domain without its first label, which often leaves a country's suffix; else null."""
+    return non_empty(F.regexp_extract(domain, r"\.(.+)", 1))
+
+
 def words(text: Column | str) -> Column:
     """The runs of letters and digits in the text, lower-cased and without accents.
 

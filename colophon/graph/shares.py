@@ -1,0 +1,47 @@
+"""Dividing a graph into shares that one task can hold."""
+
+from math import ceil
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
+
+from colophon.scaling.joins import matched, unmatched
+from colophon.storage.scratch import materialize
+
+# A task holds this many edges in a few hundred megabytes.
+EDGES_PER_TASK = 500_000
+
+# Below this part of a full share, a further task costs more than it saves.
+_SMALLEST_SHARE = 1 / 20
+
+
+class Division(NamedTuple):
+    """The links of all conferences, divided by the size of their conference."""
+
+    small: GroupedData
+    """Whole conferences, hashed into shares of about one task's size."""
+
+    large: DataFrame | None
+    """The links of the conferences that are too large for one task, if there are any."""
+
+
+def share_count(spark: SparkSession, n_edges: int, edges_per_task: int) -> int:
+    """Enough shares to keep each within its size, and to keep the cores busy if it is worth it."""
+    full_shares = n_edges / edges_per_task
+    busy_cores = min(spark.sparkContext.defaultParallelism, int(full_shares / _SMALLEST_SHARE))
+    return max(ceil(full_shares), busy_cores, 1)
+
+
+def divide_conferences(links: DataFrame, edges_per_task: int) -> Division:
+    """Measure each conference's stored links, and set apart those that no task should hold."""
+    sizes = links.groupBy("conf_id").count()
+    n_links, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    small, large = links, None
+    if largest > edges_per_task:
+        oversized = materialize(sizes.where(F.col("count") > edges_per_task))
+        small, large = (side(links, oversized, ["conf_id"]) for side in (unmatched, matched))
+    n_shares = share_count(links.sparkSession, n_links, edges_per_task)
+    share = F.pmod(F.xxhash64("conf_id"), F.lit(n_shares)).cast("int")
+    dealt = small.withColumn("share", share).repartitionById(n_shares, "share")
+    return Division(dealt.groupBy("share"), large)

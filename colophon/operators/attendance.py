@@ -12,6 +12,8 @@ from colophon.operators.titles import TITLE_KEY, answers, named_answers, titled,
 from colophon.scaling.joins import join_on
 from colophon.storage.scratch import materialize
 
+DAY = ("conf_id", "day")
+
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -67,6 +69,20 @@ def daily_counts(registrations: DataFrame) -> DataFrame:
     )
 
 
+def add_daily_counts(some: DataFrame, more: DataFrame) -> DataFrame:
+    """The ``daily_counts`` of two sets of submissions taken together."""
+    return (
+        some.unionByName(more)
+        .groupBy(*DAY)
+        .agg(
+            F.sum("n_submissions").alias("n_submissions"),
+            F.sum("n_named").alias("n_named"),
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+        )
+    )
+
+
 def coverage_timeline(papers: DataFrame, registrations: DataFrame) -> DataFrame:
     """Per conference and day, the papers that got their first attendee, so far, and still to go."""
     first_days = (

@@ -10,7 +10,7 @@ from colophon.functions.labels import first_label
 from colophon.operators.papers import SUBMISSION_COLUMNS, submissions
 from colophon.operators.screening import with_preambles
 from colophon.operators.titles import TITLE_KEY, rights_titles, titled
-from colophon.scaling.joins import join_on, matched, pair_up, stack
+from colophon.scaling.joins import count_sides, join_on, matched, pair_up
 from colophon.scaling.ordering import number_rows
 from colophon.schemas import CHECKS
 
@@ -28,13 +28,8 @@ def numbered_submissions(papers: DataFrame, tracks: DataFrame) -> DataFrame:
 
 def row_counts(rights: DataFrame, papers: DataFrame) -> DataFrame:
     """How many rows each conference has on either side, and whether the two numbers agree."""
-    sides = {"rights_rows": rights, "paper_rows": papers}
-    return (
-        stack(rows.select("conf_id", F.lit(1).alias(side)) for side, rows in sides.items())
-        .groupBy("conf_id")
-        .agg(*(F.count(side).alias(side) for side in sides))
-        .withColumn("counts_equal", F.col("rights_rows") == F.col("paper_rows"))
-    )
+    counts = count_sides({"rights_rows": rights, "paper_rows": papers}, ["conf_id"])
+    return counts.withColumn("counts_equal", F.col("rights_rows") == F.col("paper_rows"))
 
 
 def refused_conferences(rights: DataFrame, papers: DataFrame) -> DataFrame:

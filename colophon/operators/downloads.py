@@ -36,6 +36,13 @@ def latest_records(downloads: DataFrame) -> DataFrame:
     return join_on(download_records(downloads), latest, VERSION, "left_semi")
 
 
+def newer_records(records: DataFrame, held: DataFrame) -> DataFrame:
+    """The records that are of a later download than any version ``held`` of their track."""
+    newest = held.groupBy("track_id").agg(F.max("downloaded_at").alias("held_at"))
+    is_newer = F.isnull("held_at") | (F.col("downloaded_at") > F.col("held_at"))
+    return join_on(records, newest, ["track_id"], "left").where(is_newer).drop("held_at")
+
+
 def download_diff(papers: DataFrame, downloads: DataFrame) -> DataFrame:
     """The papers that each track's latest download added, withdrew or changed."""
     fields = {"title": F.col("paper_title"), "type": F.col("paper_type")}

@@ -11,6 +11,7 @@ from colophon.sources.uploads import (
     LOCATION,
     MANIFEST,
     RIGHTS,
+    UPLOAD,
     current_files,
     is_toc,
     replaced_files,
@@ -78,12 +79,12 @@ def tagged_papers(intake: Intake) -> DataFrame:
 def audit_uploads(uploads: DataFrame) -> DataFrame:
     """Every upload's ``state``, and ``n_records`` for those that the jobs can read."""
     current = current_files(uploads)
-    packed = {kind: kind.pack(current) for kind in ALL_KINDS}
+    packed = {kind: kind.pack(current.where(kind.selects())) for kind in ALL_KINDS}
     tracks = packed[MANIFESTS].select("conf_id", F.inline_outer("records"))
     listed = _listed_paths(tracks).withColumn("listed", F.lit(True))
     outcomes = stack(
         [
-            *(files.select("file_id", "problem", "n_records") for files in packed.values()),
+            *(files.select(*UPLOAD, "problem", "n_records") for files in packed.values()),
             replaced_files(uploads).withColumn("replaced", F.lit(True)),
         ]
     )
@@ -96,9 +97,9 @@ def audit_uploads(uploads: DataFrame) -> DataFrame:
             "ok": F.lit(True),
         }
     )
-    described = uploads.select("file_id", *LOCATION).join(outcomes, "file_id", "left")
+    described = uploads.select(*UPLOAD).join(outcomes, list(UPLOAD), "left")
     return join_on(described, listed, LOCATION, "left").select(
-        "file_id", *LOCATION, state.alias("state"), F.col("n_records").cast("bigint")
+        *UPLOAD, state.alias("state"), F.col("n_records").cast("bigint")
     )
 
 

@@ -4,11 +4,11 @@
 loop, so no plan grows with the number of tracks.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.functions.status import (
-    EXCLUDED,
+    INCLUDED,
     NOT_AVAILABLE,
     OTHER_TRACK,
     paper_status,
@@ -41,6 +41,11 @@ def reconcile(listed: DataFrame, registrations: DataFrame) -> DataFrame:
     return _label(pair_up(listed, answers(registrations), TITLE_KEY, "outer"))
 
 
+def is_included() -> Column:
+    """Whether a reconciled row has a paper."""
+    return F.col("p_status") == INCLUDED
+
+
 def with_flags(rows: DataFrame) -> DataFrame:
     """Add ``r_flag`` and ``p_flag``, which say whether each status is good or bad."""
     return rows.withColumns(
@@ -96,7 +101,7 @@ def status_summary(statuses: DataFrame) -> DataFrame:
 
 def entry_counts(statuses: DataFrame, tracks: DataFrame) -> DataFrame:
     """The size of each of the ``status_tables``, with a zero for the empty ones of ``tracks``."""
-    table = F.when(F.col("p_status") == EXCLUDED, OTHER_TRACK).otherwise(F.col("tag"))
+    table = F.when(is_included(), F.col("tag")).otherwise(OTHER_TRACK)
     entries = statuses.select("conf_id", table.alias("tag"), F.lit(1).alias("entry"))
     tables = tracks.select("conf_id", F.explode(F.array("tag", F.lit(OTHER_TRACK))).alias("tag"))
     return stack([entries, tables]).groupBy("conf_id", "tag").agg(F.count("entry").alias("entries"))

@@ -1,20 +1,23 @@
 """Checklist edits grouped into the sittings in which one person made them."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from colophon.scaling.joins import join_on
 
 PERSON = ("conf_id", "reviewer")
+PAUSE = timedelta(minutes=30)
 
 
-def sittings(edits: DataFrame, pause_minutes: int = 30) -> DataFrame:
-    """One row per run of a person's edits without a pause of more than ``pause_minutes``.
+def sittings(edits: DataFrame, longest_pause: timedelta = PAUSE) -> DataFrame:
+    """One row per run of a person's edits in which no pause exceeds ``longest_pause``.
 
     Every row of ``edits`` counts. Time is cut into slots as long as the pause: the edits of one slot
     always share a sitting, so only one summary per slot is put in order, however busy a robot is.
     """
-    pause = pause_minutes * 60 * 1_000_000
+    pause = longest_pause // timedelta(microseconds=1)
     moment = F.unix_micros("edited_at")
     slotted = edits.withColumn("slot", moment - F.pmod(moment, F.lit(pause)))
     in_order = Window.partitionBy(*PERSON).orderBy("slot")

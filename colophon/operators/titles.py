@@ -23,8 +23,10 @@ def titled(papers: DataFrame) -> DataFrame:
 
 def answers(registrations: DataFrame) -> DataFrame:
     """Registrations with missing cells as null, and their form time as ``submitted_at``."""
-    cells = {cell: cell_value(cell) for cell in FORM_CELLS}
-    return registrations.withColumns({**cells, "submitted_at": form_time("submitted")})
+    cells = {cell: cell_value(cell) for cell in registrations.columns if cell in FORM_CELLS}
+    if "submitted" in cells:
+        cells["submitted_at"] = form_time("submitted")
+    return registrations.withColumns(cells)
 
 
 def named_answers(registrations: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ side is not the optional one, and both sides come straight from a shuffle. The h
 to all three. None of them forces a broadcast; Spark picks one from measured sizes.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -61,3 +61,9 @@ def pair_up(
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, aligned by column name; a column that a part lacks is null."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+
+
+def count_sides(sides: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
+    """For each key found on any side, a column per side with its number of rows there."""
+    marks = stack(rows.select(*keys, F.lit(True).alias(name)) for name, rows in sides.items())
+    return marks.groupBy(*keys).agg(*(F.count(name).alias(name) for name in sides))

@@ -7,11 +7,14 @@ from itertools import pairwise
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
+# With less input than this per core, Parquet row groups are too few to keep every core busy.
+_SMALL_INPUT_BYTES_PER_CORE = 32 << 20
+
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for a step that costs much more than its size in bytes suggests."""
@@ -19,31 +22,35 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal out rows read from fewer files than there are cores; leave larger inputs in place."""
-    spark = rows.sparkSession
-    if len(rows.inputFiles()) >= spark.sparkContext.defaultParallelism:
-        return rows
-    return rows.repartition(spark.sparkContext.defaultParallelism, key)
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal a small input out to all cores before costly work; leave a large one where it lies."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows.repartition(cores, *keys) if estimate < cores * _SMALL_INPUT_BYTES_PER_CORE else rows
 
 
-def in_batches(rows: DataFrame, serial: str, n_batches: int) -> list[DataFrame]:
-    """Cut rows into at most ``n_batches`` ranges of a non-null integer, of about equal size."""
-    if n_batches < 1:
+def serial_ranges(rows: DataFrame, serial: str, n_ranges: int) -> list[Column]:
+    """Conditions that cut rows into at most ``n_ranges`` about equal runs of a non-null integer."""
+    if n_ranges < 1:
         raise ValueError("There must be at least one batch.")
-    fractions = [step / n_batches for step in range(1, n_batches + 1)]
+    fractions = [step / n_ranges for step in range(1, n_ranges + 1)]
     lowest, highest, cuts = rows.agg(
-        F.min(serial), F.max(serial), F.percentile_approx(serial, fractions, 100)
+        F.min(serial), F.max(serial), F.percentile_approx(serial, fractions, 100 * n_ranges)
     ).first()
     if lowest is None:
         return []
     borders = sorted({lowest - 1, highest, *(cut for cut in cuts[:-1] if lowest <= cut < highest)})
-    return [rows.where(F.col(serial).between(low + 1, high)) for low, high in pairwise(borders)]
+    return [F.col(serial).between(low + 1, high) for low, high in pairwise(borders)]
+
+
+def in_batches(rows: DataFrame, serial: str, n_batches: int) -> list[DataFrame]:
+    """The rows of each of the ``serial_ranges``, in order."""
+    return [rows.where(within) for within in serial_ranges(rows, serial, n_batches)]
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that one's idle cores serve another."""
     targets = [inheritable_thread_target(spark)(action) for action in actions]
-    with ThreadPoolExecutor(len(targets)) as pool:
+    with ThreadPoolExecutor(max(len(targets), 1)) as pool:
         futures = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in futures]

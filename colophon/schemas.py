@@ -61,6 +61,7 @@ PAPER_AUTHORS = f"authors ARRAY<STRUCT<author ARRAY<STRUCT<{text_columns(*AUTHOR
 PAPER = f"{PAPER_HEADING}, {PAPER_PAGES}, {PAPER_AUTHORS}"
 RIGHTS_RECORD = text_columns(*RIGHTS_HEADERS)
 FORM_RECORD = text_columns(*FORM_CELLS)
+MANIFEST_RECORD = text_columns("tag", "listed_path")
 
 TABLES = {
     "source_files": "file_id BIGINT, conf_id BIGINT, path STRING, preamble STRING, content STRING",

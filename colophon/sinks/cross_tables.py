@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.sinks.sheets import arrange
+from colophon.storage.scratch import materialize_counted
 
 
 def write_cross_tables(cells: DataFrame, path: str, row: str, column: str, value: str) -> None:
@@ -20,8 +21,8 @@ def write_cross_tables(cells: DataFrame, path: str, row: str, column: str, value
         F.struct(F.lit(None).cast("string").alias("label"), heading.alias("line")),
         F.struct(F.col(row).alias("label"), counts.alias("line")),
     )
-    lines = grid.select("conf_id", F.inline(both)).distinct()
-    arranged = arrange(lines, ["conf_id"], [F.asc_nulls_first("label")])
+    lines, n_lines = materialize_counted(grid.select("conf_id", F.inline(both)).distinct())
+    arranged = arrange(lines, n_lines, ["conf_id"], [F.asc_nulls_first("label")])
     arranged.select("conf_id", "line").write.partitionBy("conf_id").text(path, lineSep="\r\n")
 
 

@@ -1,7 +1,6 @@
 """Input that a job sets aside, with the reason, so that one bad record does not stop the rest."""
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 QUARANTINE = "quarantine"
 
@@ -12,7 +11,7 @@ class RejectedInput(ValueError):
 
 def write_quarantine(rejects: DataFrame, folder: str, strict: bool = False) -> None:
     """Write the rejects into a release. If ``strict`` and there are any, fail the run."""
-    path, tally = f"{folder}/{QUARANTINE}", Observation()
-    rejects.observe(tally, F.count("*").alias("rows")).write.parquet(path)
-    if strict and tally.get["rows"]:
-        raise RejectedInput(f"{tally.get['rows']} item(s) were rejected; see {path}.")
+    path = f"{folder}/{QUARANTINE}"
+    rejects.write.parquet(path)
+    if strict and (n_rejects := rejects.sparkSession.read.parquet(path).count()):
+        raise RejectedInput(f"{n_rejects} item(s) were rejected; see {path}.")

@@ -9,8 +9,8 @@ from colophon.scaling.joins import unmatched
 from colophon.scaling.work import task_count
 from colophon.storage.scratch import materialize_counted
 
-# Up to this many rows in all, every sheet is a single file. Beyond it, sheets may span several.
-SINGLE_FILE_ROWS = 500_000
+# Up to this many rows in all, every sheet is a single file. Beyond it, a sheet may span several.
+ROWS_PER_TASK = 500_000
 
 # Standard CSV. By default Spark would trim values, escape with backslashes and end lines in LF.
 _STANDARD = {
@@ -23,20 +23,28 @@ _STANDARD = {
 HEADED = {**_STANDARD, "header": True}
 PUBLISHER = {**_STANDARD, "header": False, "quoteAll": True}
 
+_LONGEST_LABEL = 60
 
-def sheet_label(serial: Column | str, name: Column | str) -> Column:
-    """A folder name such as ``2-ws_edge``: unique by its serial, and legal on any file system."""
-    return F.concat_ws("-", serial, F.right(F.regexp_replace(name, r"[^\w.-]+", "_"), F.lit(60)))
 
+def sheet_label(name: str) -> Column:
+    """A folder name for the value of a column that is legal and unique on any file system.
 
-def arrange(rows: DataFrame, sheet: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    ``poster`` stays as it is. ``Poster`` and ``ws/edge`` get a digest, as in ``ws_edge-3f9c…``.
+    """
+    legal = F.right(F.regexp_replace(name, r"[^\w.-]+", "_"), F.lit(_LONGEST_LABEL))
+    digest = F.left(F.sha1(name), F.lit(12))
+    return F.when(F.lower(legal) == F.col(name), legal).otherwise(F.concat_ws("-", legal, digest))
+
+
+def arrange(
+    rows: DataFrame, n_rows: int, sheet: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
     """Partition and sort rows so that each sheet's part files, in name order, are in ``order``."""
-    stored, n_rows = materialize_counted(rows)
-    n_tasks = task_count(rows.sparkSession)
-    if n_rows > SINGLE_FILE_ROWS:
-        dealt = stored.repartitionByRange(n_tasks, *sheet, *order)
+    n_tasks = max(task_count(rows.sparkSession), n_rows // ROWS_PER_TASK)
+    if n_rows > ROWS_PER_TASK:
+        dealt = rows.repartitionByRange(n_tasks, *sheet, *order)
     else:
-        dealt = stored.repartition(n_tasks, *sheet) if sheet else stored.repartition(1)
+        dealt = rows.repartition(n_tasks, *sheet) if sheet else rows.repartitionByRange(*order)
     return dealt.sortWithinPartitions(*sheet, *order)
 
 
@@ -48,22 +56,23 @@ def write_sheets(
     columns: Sequence[str],
     dialect: Mapping[str, str | bool] = HEADED,
     expected: DataFrame | None = None,
-) -> None:
+) -> DataFrame:
     """Write ``columns`` as CSV, in a folder for each value of the ``sheet`` columns.
 
     Sheets listed in ``expected`` are written even without rows, so that "nothing to report" can
-    be told from "not run".
+    be told from "not run". Returns the rows, stored, so that the caller need not compute them again.
     """
-    arranged = arrange(rows, sheet, order)
-    arranged.select(*sheet, *columns).write.partitionBy(*sheet).options(**dialect).csv(path)
+    stored, n_rows = materialize_counted(rows)
+    arranged = arrange(stored, n_rows, sheet, order).select(*sheet, *columns)
+    arranged.write.partitionBy(*sheet).options(**dialect).csv(path)
     if expected is not None:
         # A lone null is written as no line at all, which leaves an empty file.
         heading = [F.lit(name).alias(name) for name in columns]
         only_line = heading if dialect["header"] else [F.lit(None).cast("string").alias("nothing")]
-        empty = unmatched(expected.select(*sheet).distinct(), arranged, sheet)
-        empty.repartition(task_count(rows.sparkSession), *sheet).select(
-            *sheet, *only_line
-        ).write.partitionBy(*sheet).options(**_STANDARD).csv(path, mode="append")
+        empty = unmatched(expected.select(*sheet).distinct(), stored, sheet)
+        lines = empty.repartition(task_count(rows.sparkSession), *sheet).select(*sheet, *only_line)
+        lines.write.partitionBy(*sheet).options(**_STANDARD).csv(path, mode="append")
+    return stored
 
 
 def read_sheets(

@@ -1,14 +1,15 @@
 """The current uploads of any number of conferences, parsed once for all the jobs that use them."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colophon.scaling.joins import matched
+from colophon.scaling.joins import matched, stack, unmatched
 from colophon.scaling.work import concurrently, spread
+from colophon.schemas import FORM_RECORD, MANIFEST_RECORD, PAPER, RIGHTS_RECORD
 from colophon.sources.delimited import parse_forms, parse_rights
 from colophon.sources.manifest import parse_manifests
 from colophon.sources.toc import parse_tocs
@@ -16,52 +17,67 @@ from colophon.sources.uploads import FORM, MANIFEST, RIGHTS, Parsed, current_fil
 
 
 class Kind(NamedTuple):
-    """One kind of upload: how to recognise it, parse it and name its records' position."""
+    """One kind of upload: how to recognise and parse it, and what its records look like."""
 
     selects: Callable[[], Column]
     parser: Callable[[DataFrame], DataFrame]
     position: str
+    schema: str
 
     def pack(self, uploads: DataFrame) -> DataFrame:
-        """One row for each of the uploads that is of this kind, with its records or its problem."""
-        return self.parser(spread(uploads.where(self.selects()), "file_id"))
+        """One row per upload, with its records or its problem."""
+        packed = self.parser(spread(uploads, "conf_id", "file_id"))
+        return packed.withColumn("records", F.col("records").cast(f"ARRAY<STRUCT<{self.schema}>>"))
 
-    def read(self, uploads: DataFrame) -> Parsed:
-        """Parse the uploads of this kind and store their records."""
+    def parse(self, uploads: DataFrame) -> Parsed:
+        """Parse uploads of this kind and store their records."""
         return unpack(self.pack(uploads), self.position)
 
 
-TOCS = Kind(is_toc, parse_tocs, "paper_pos")
-MANIFESTS = Kind(lambda: F.col("path") == MANIFEST, parse_manifests, "track_pos")
-RIGHTS_EXPORTS = Kind(lambda: F.col("path") == RIGHTS, parse_rights, "record_no")
-FORMS = Kind(lambda: F.col("path") == FORM, parse_forms, "record_no")
+TOCS = Kind(is_toc, parse_tocs, "paper_pos", PAPER)
+MANIFESTS = Kind(lambda: F.col("path") == MANIFEST, parse_manifests, "track_pos", MANIFEST_RECORD)
+RIGHTS_EXPORTS = Kind(lambda: F.col("path") == RIGHTS, parse_rights, "record_no", RIGHTS_RECORD)
+FORMS = Kind(lambda: F.col("path") == FORM, parse_forms, "record_no", FORM_RECORD)
 ALL_KINDS = (TOCS, MANIFESTS, RIGHTS_EXPORTS, FORMS)
 
 
 class Intake:
     """The conferences that have uploads and, by ``intake[kind]``, their parsed current files."""
 
-    def __init__(self, conferences: DataFrame, parsed: dict[Kind, Parsed]):
+    def __init__(self, conferences: DataFrame, parsed: Mapping[Kind, Parsed]):
+        self.spark = conferences.sparkSession
         self.conferences = conferences
         self._parsed = parsed
 
     @classmethod
     def read(cls, uploads: DataFrame, kinds: Iterable[Kind]) -> "Intake":
-        """Parse the current uploads of the given kinds."""
-        kinds = list(kinds)
+        """Parse the current uploads of the given kinds, telling them apart by their paths."""
         current = current_files(uploads)
-        readers = [partial(kind.read, current) for kind in kinds]
-        parsed = concurrently(uploads.sparkSession, *readers)
-        return cls(uploads.select("conf_id").distinct(), dict(zip(kinds, parsed, strict=True)))
+        by_kind = {kind: current.where(kind.selects()) for kind in kinds}
+        return cls(uploads.select("conf_id").distinct(), _parse(uploads.sparkSession, by_kind))
+
+    @classmethod
+    def of(cls, uploads: Mapping[Kind, DataFrame]) -> "Intake":
+        """Parse uploads whose kind is known, whatever they are called."""
+        conferences = stack(files.select("conf_id") for files in uploads.values()).distinct()
+        return cls(conferences, _parse(conferences.sparkSession, uploads))
 
     def __getitem__(self, kind: Kind) -> Parsed:
         return self._parsed[kind]
 
     def only(self, conferences: DataFrame) -> "Intake":
         """The part of the intake that belongs to the given conferences."""
+        return self._narrowed(lambda rows: matched(rows, conferences, ["conf_id"]))
+
+    def without(self, conferences: DataFrame) -> "Intake":
+        """The part of the intake that belongs to all other conferences."""
+        return self._narrowed(lambda rows: unmatched(rows, conferences, ["conf_id"]))
+
+    def _narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> "Intake":
+        parsed = {kind: Parsed(*map(narrow, both)) for kind, both in self._parsed.items()}
+        return Intake(narrow(self.conferences), parsed)
 
-        def narrowed(rows: DataFrame) -> DataFrame:
-            return matched(rows, conferences, ["conf_id"])
 
-        parsed = {kind: Parsed(*map(narrowed, both)) for kind, both in self._parsed.items()}
-        return Intake(narrowed(self.conferences), parsed)
+def _parse(spark: SparkSession, uploads: Mapping[Kind, DataFrame]) -> dict[Kind, Parsed]:
+    parsed = concurrently(spark, *(partial(kind.parse, files) for kind, files in uploads.items()))
+    return dict(zip(uploads, parsed, strict=True))

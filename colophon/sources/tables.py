@@ -5,9 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from colophon.schemas import TABLES
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps one table."""
+    return f"{data_dir}/{name}.parquet"
+
+
+def is_parquet(location: str) -> bool:
+    """Whether a file or folder is named like a Parquet table."""
+    return location.rstrip("/").endswith(".parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -1,7 +1,7 @@
 """Uploaded files as rows of ``file_id, conf_id, path, preamble, content``.
 
 Uploads come from the ``source_files`` table or from real files. Either way the path within the
-conference's folder tells what a file is.
+conference's folder tells what a file is, and of two uploads to one path the higher id is the later.
 """
 
 import re
@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from colophon.functions.labels import first_label
 from colophon.scaling.joins import join_on
-from colophon.storage.filesystem import qualified
+from colophon.schemas import TABLES
+from colophon.sources.tables import is_parquet
+from colophon.storage.filesystem import is_file, qualified
 from colophon.storage.scratch import materialize
 
 TOC_SUFFIX = ".xml"
@@ -21,8 +23,13 @@ MANIFEST = "tracks.txt"
 RIGHTS = "rights.csv"
 FORM = "form.csv"
 
-FILE_COLUMNS = ("file_id", "conf_id", "path", "preamble")
 LOCATION = ("conf_id", "path")
+UPLOAD = ("file_id", *LOCATION)
+UPLOAD_SCHEMA = "file_id BIGINT, conf_id BIGINT, path STRING"
+FILE_COLUMNS = (*UPLOAD, "preamble")
+
+# The ``conf_id`` of files that are named one by one.
+SOLE_CONFERENCE = 1
 
 
 class Parsed(NamedTuple):
@@ -34,10 +41,16 @@ class Parsed(NamedTuple):
     records: DataFrame
     """One row per record of an unbroken file."""
 
+    @property
+    def readable(self) -> DataFrame:
+        """The files that are not broken."""
+        return self.files.where(F.isnull("problem"))
+
     @property
     def broken(self) -> DataFrame:
-        """The files that could not be read."""
-        return self.files.where(F.isnotnull("problem"))
+        """The files that could not be read, with their problem as ``reason``."""
+        unreadable = self.files.where(F.isnotnull("problem"))
+        return unreadable.select(*UPLOAD, F.col("problem").alias("reason"))
 
 
 def is_toc() -> Column:
@@ -46,35 +59,39 @@ def is_toc() -> Column:
 
 
 def replaced_files(uploads: DataFrame) -> DataFrame:
-    """The ``file_id`` of every upload that a later one to the same path has replaced."""
+    """The ``UPLOAD`` columns of every upload that a later one to the same path has replaced."""
     newest = uploads.groupBy(*LOCATION).agg(F.max("file_id").alias("file_id"))
-    return join_on(uploads.select("file_id"), newest, ["file_id"], "left_anti")
+    return join_on(uploads.select(*UPLOAD), newest, UPLOAD, "left_anti")
 
 
 def current_files(uploads: DataFrame) -> DataFrame:
     """The newest upload of each conference and path.
 
-    The replaced ids are stored first. The planner then knows how few they are and, size
+    The replaced ones are stored first. The planner then knows how few they are and, size
     permitting, filters the uploads where they lie instead of shuffling their contents.
     """
-    return uploads.join(materialize(replaced_files(uploads)), "file_id", "left_anti")
+    return uploads.join(materialize(replaced_files(uploads)), list(UPLOAD), "left_anti")
+
+
+def read_uploads(spark: SparkSession, location: str) -> DataFrame:
+    """The uploads in a ``.parquet`` table, in a folder of conferences, or in a single file."""
+    if is_parquet(location):
+        return spark.read.schema(TABLES["source_files"]).parquet(location)
+    if is_file(spark, location):
+        return read_files(spark, {file_name(location): location})
+    return read_folder(spark, location)
 
 
 def read_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Every file in ``<root>/<conf_id>/`` and below, as uploads.
+    """Every file in ``<root>/<conf_id>/`` and below, with its modification time as ``file_id``.
 
     The preamble of ``x.xml`` is the first line of ``x.xml.preamble``, if there is such a file.
     """
-    below_root = F.substr("path", F.lit(len(qualified(spark, root).rstrip("/")) + 2))
+    below_root = F.substr("location", F.lit(len(qualified(spark, root).rstrip("/")) + 2))
     folder, path = (F.get(F.split(below_root, "/", 2), at) for at in (0, 1))
-    files = materialize(
+    files = (
         _read_whole(spark, [root])
-        .select(
-            F.monotonically_increasing_id().alias("file_id"),
-            folder.try_cast("bigint").alias("conf_id"),
-            path.alias("path"),
-            "content",
-        )
+        .withColumns({"conf_id": folder.try_cast("bigint"), "path": path})
         .dropna(subset=LOCATION)
     )
     preambles = files.where(F.col("path").endswith(".preamble")).select(
@@ -82,27 +99,36 @@ def read_folder(spark: SparkSession, root: str) -> DataFrame:
         F.regexp_replace("path", r"\.preamble\z", "").alias("path"),
         F.regexp_extract("content", r"\A[^\r\n]*", 0).alias("preamble"),
     )
-    return files.join(preambles, list(LOCATION), "left").select(*FILE_COLUMNS, "content")
+    uploads = files.join(materialize(preambles), list(LOCATION), "left")
+    return uploads.select(*FILE_COLUMNS, "content")
 
 
 def read_files(
-    spark: SparkSession, locations: Mapping[str, str], preamble: str | None = None, conf_id: int = 1
+    spark: SparkSession, locations: Mapping[str, str], preamble: str | None = None
 ) -> DataFrame:
     """Single files as the uploads of one conference. ``locations`` maps each path to its file.
 
     A file without any bytes, which Spark's readers pass over, becomes an empty upload.
     """
-    listing = spark.createDataFrame(
-        [
-            (file_id, conf_id, path, preamble, qualified(spark, location))
-            for file_id, (path, location) in enumerate(locations.items(), start=1)
-        ],
-        "file_id BIGINT, conf_id BIGINT, path STRING, preamble STRING, location STRING",
+    named = [(path, qualified(spark, location)) for path, location in locations.items()]
+    contents = _read_whole(spark, sorted({location for _, location in named}))
+    uploads = spark.createDataFrame(named, "path STRING, location STRING").join(
+        contents, "location", "left"
     )
-    distinct_files = sorted({qualified(spark, location) for location in locations.values()})
-    contents = _read_whole(spark, distinct_files).withColumnRenamed("path", "location")
-    uploads = listing.join(contents, "location", "left").fillna({"content": ""})
-    return materialize(uploads.select(*FILE_COLUMNS, "content"))
+    return materialize(
+        uploads.select(
+            F.zeroifnull("file_id").alias("file_id"),
+            F.lit(SOLE_CONFERENCE).cast("bigint").alias("conf_id"),
+            "path",
+            F.lit(preamble).cast("string").alias("preamble"),
+            F.coalesce("content", F.lit("")).alias("content"),
+        )
+    )
+
+
+def file_name(location: str) -> str:
+    """The last part of a location."""
+    return location.rpartition("/")[2]
 
 
 def pack(uploads: DataFrame, records: Column, problems: Mapping[str, Column]) -> DataFrame:
@@ -135,4 +161,8 @@ def unpack(packed: DataFrame, position: str) -> Parsed:
 def _read_whole(spark: SparkSession, locations: list[str]) -> DataFrame:
     literal = [re.sub(r"([\\*?\[\]{}])", r"\\\1", location) for location in locations]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal)
-    return files.select("path", F.col("content").cast("string"))
+    return files.select(
+        F.unix_micros("modificationTime").alias("file_id"),
+        F.col("path").alias("location"),
+        F.col("content").cast("string"),
+    )

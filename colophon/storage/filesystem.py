@@ -10,10 +10,9 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at ``path``."""
-    system, location = locate(spark, path)
-    return system.exists(location)
+def resolve(spark: SparkSession, folder: str, path: str) -> str:
+    """``path`` as seen from ``folder``; an absolute path stays as it is."""
+    return spark._jvm.org.apache.hadoop.fs.Path(folder, path).toString()
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

@@ -5,6 +5,7 @@ Parquet under ``spark.checkpoint.dir``. It then outlives any executor, its linea
 planner knows its true size and can prune its columns.
 """
 
+import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -25,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="colophon-"))
     return context.getCheckpointDir()

@@ -1,4 +1,8 @@
-"""Parquet tables that change batch by batch. Every batch is one atomic release."""
+"""Parquet tables that change batch by batch. Every batch is one atomic release.
+
+Where a write takes a ``once`` label, a second write under the same label is ignored. A stream
+passes its batch number, so a batch that is replayed after a stop is not stored twice.
+"""
 
 from collections.abc import Callable, Sequence
 
@@ -6,37 +10,81 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from colophon.scaling.joins import join_on, matched
+from colophon.scaling.joins import join_on, matched, stack
 from colophon.storage.releases import Release, publish, published
-from colophon.storage.scratch import materialize_counted
 
+_ROWS = "rows"
 _SNAPSHOT = "snapshot"
 
 
-class LogTable:
-    """A table that only grows."""
+class Table:
+    """Rows that are looked up by ``keys``, the first of which is never null."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark, self.path, self.schema = spark, path, schema
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+        self.spark, self.path, self.keys = spark, path, list(keys)
         self.columns = StructType.fromDDL(schema).names
+        self._file_schema = schema
+
+    def exists(self) -> bool:
+        """Whether anything, even an empty batch, has been written."""
+        return bool(published(self.spark, self.path))
+
+    def holds(self, once: str | None) -> bool:
+        """Whether a batch has been written under this label."""
+        return bool(once) and any(once == done.label for done in published(self.spark, self.path))
 
     def read(self) -> DataFrame:
-        """All rows appended so far."""
-        return _read(self.spark, published(self.spark, self.path), self.schema)
+        """The table as it is now. Later batches do not change the returned DataFrame."""
+        return self._scan(self._live_releases())
 
-    def append(self, rows: DataFrame, once: str | None = None) -> None:
-        """Add rows, unless an earlier call already did so under the same ``once`` label."""
-        if once and any(release.label == once for release in published(self.spark, self.path)):
-            return
-        with publish(self.spark, self.path, once or "rows") as release:
-            rows.select(self.columns).write.parquet(release.folder)
+    def rows_of(self, batch: DataFrame) -> DataFrame:
+        """The rows whose keys occur in ``batch``, which is read twice and so should be stored.
+
+        Files are sorted by key, so the range of the batch lets Parquet skip most row groups.
+        """
+        if not self.exists():
+            return self.read()
+        leading = F.col(self.keys[0])
+        low, high = batch.agg(F.min(leading), F.max(leading)).first()
+        return matched(self.read().where(leading.between(low, high)), batch, self.keys)
+
+    def compact(self) -> None:
+        """Rewrite the table as one snapshot. Readers no longer open the earlier releases."""
+        self._write(self.read().repartitionByRange(*self.keys), _SNAPSHOT)
+
+    def _write(self, rows: DataFrame, label: str) -> Release:
+        with publish(self.spark, self.path, label) as release:
+            stamped = rows.withColumn("_batch", F.lit(release.number).cast("bigint"))
+            stamped.sortWithinPartitions(self.keys).write.parquet(release.folder)
+        return release
+
+    def _live_releases(self) -> list[Release]:
+        releases = published(self.spark, self.path)
+        snapshots = [at for at, release in enumerate(releases) if release.label == _SNAPSHOT]
+        return releases[max(snapshots, default=0) :]
+
+    def _scan(self, releases: Sequence[Release]) -> DataFrame:
+        if not releases:
+            # The limit tells the optimizer that there are no rows, so joins with them fall away.
+            return self.spark.createDataFrame([], self._file_schema).limit(0)
+        folders = [release.folder for release in releases]
+        return self.spark.read.schema(self._file_schema).parquet(*folders)
 
 
-class KeyedTable:
+class LogTable(Table):
+    """A table that only grows."""
+
+    def append(self, rows: DataFrame, once: str | None = None) -> DataFrame:
+        """Add rows, and return them as stored."""
+        earlier = [done for done in published(self.spark, self.path) if done.label == once]
+        return self._scan(earlier or [self._write(rows.select(self.columns), once or _ROWS)])
+
+
+class KeyedTable(Table):
     """A table in which a batch replaces all the rows of the keys that it holds.
 
     A batch writes only its own rows; reading takes each key from the last batch that holds it.
-    After ``max_batches`` of them the table is folded into a snapshot, so that reads stay cheap.
+    After ``max_batches`` of them the table is compacted, so that reads stay cheap.
     """
 
     def __init__(
@@ -45,77 +93,53 @@ class KeyedTable:
         path: str,
         schema: str,
         keys: Sequence[str],
-        max_batches: int = 32,
+        max_batches: int = 64,
     ):
-        self.spark, self.path, self.keys, self.max_batches = spark, path, list(keys), max_batches
-        self.columns = StructType.fromDDL(schema).names
+        super().__init__(spark, path, schema, keys)
+        self.max_batches = max_batches
         self._file_schema = f"{schema}, _cleared BOOLEAN, _batch BIGINT"
 
-    def exists(self) -> bool:
-        """Whether anything, even an empty batch, has been written."""
-        return bool(self._live_releases())
-
     def read(self) -> DataFrame:
         """The table as it is now. Later batches do not change the returned DataFrame."""
         releases = self._live_releases()
-        rows = _read(self.spark, releases, self._file_schema)
+        rows = self._scan(releases)
         if len(releases) > 1:
-            changes = _read(self.spark, releases[1:], self._file_schema)
-            last = changes.groupBy(self.keys).agg(F.max("_batch").alias("_last"))
+            last = self._scan(releases[1:]).groupBy(self.keys).agg(F.max("_batch").alias("_last"))
             rows = join_on(rows, last, self.keys, "left").where("_batch = coalesce(_last, _batch)")
         return rows.where("_cleared IS NULL").select(self.columns)
 
-    def upsert(self, rows: DataFrame, clear: DataFrame | None = None) -> None:
+    def create(self, rows: DataFrame) -> None:
+        """Store the table's first rows. A table that exists is left as it is."""
+        if not self.exists():
+            self.upsert(rows)
+
+    def upsert(
+        self, rows: DataFrame, clear: DataFrame | None = None, once: str | None = None
+    ) -> None:
         """Store ``rows`` in place of those with their keys. The keys in ``clear`` are reset too."""
-        batch = rows.select(*self.columns, F.lit(None).cast("boolean").alias("_cleared"))
+        if self.holds(once):
+            return
+        parts = [rows.select(self.columns)]
         if clear is not None:
-            cleared = clear.select(*self.keys, F.lit(True).alias("_cleared"))
-            batch = batch.unionByName(cleared, allowMissingColumns=True)
-        self._write(batch, "rows")
+            parts.append(clear.select(*self.keys, F.lit(True).alias("_cleared")))
+        self._write(stack(parts), once or _ROWS)
         if len(self._live_releases()) > self.max_batches:
             self.compact()
 
-    def compact(self) -> None:
-        """Rewrite the table as one snapshot. Readers no longer open the earlier releases."""
-        self._write(self.read(), _SNAPSHOT)
-
-    def _write(self, batch: DataFrame, label: str) -> None:
-        with publish(self.spark, self.path, label) as release:
-            # Sorted files let a reader of one conference or track skip the other row groups.
-            ordered = batch.sortWithinPartitions(self.keys)
-            ordered.withColumn("_batch", F.lit(release.number).cast("bigint")).write.parquet(
-                release.folder
-            )
-
-    def _live_releases(self) -> list[Release]:
-        releases = published(self.spark, self.path)
-        snapshots = [at for at, release in enumerate(releases) if release.label == _SNAPSHOT]
-        return releases[max(snapshots, default=0) :]
-
 
 def absorb(
     facts: DataFrame,
-    identity: Sequence[str],
     log: LogTable,
     table: KeyedTable,
     derive: Callable[[DataFrame], DataFrame],
+    once: str | None = None,
 ) -> None:
-    """Bring a table that is derived from a log of facts up to date with a further batch.
+    """Add facts to a log, and bring the table that is derived from it up to date.
 
-    Facts whose ``identity`` is in the log already are ignored. ``derive`` receives every fact, old
-    and new, of the table's keys that the others touch, and returns the rows of those keys. The
-    result therefore does not depend on how facts are batched, ordered or repeated. The log is
-    written last: after a stop the facts still count as new, and the same rows are derived again.
+    The two have the same keys. ``derive`` receives every fact, old and new, of the keys that the
+    batch touches, and returns the rows of those keys; it must take no notice of repeated facts.
+    The table then does not depend on how facts are batched, ordered or replayed after a stop.
     """
-    unseen = join_on(facts.select(log.columns).distinct(), log.read(), identity, "left_anti")
-    fresh, n_fresh = materialize_counted(unseen)
-    if n_fresh:
-        table.upsert(derive(matched(log.read(), fresh, table.keys).unionByName(fresh)))
-        log.append(fresh)
-
-
-def _read(spark: SparkSession, releases: Sequence[Release], schema: str) -> DataFrame:
-    if not releases:
-        # The limit tells the optimizer that there are no rows, so joins with them fall away.
-        return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).parquet(*(release.folder for release in releases))
+    if not table.holds(once):
+        batch = log.append(facts, once)
+        table.upsert(derive(log.rows_of(batch)), once=once)
