@@ -7,7 +7,7 @@ needs before any lambda sees them, which lets Spark leave the others out of the
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from colophon.functions.text import address
+from colophon.functions.text import distinct_tidied
 
 LIST_SEPARATOR = ";"
 AFFILIATION_SEPARATOR = ":"
@@ -56,13 +56,12 @@ def names_with_affiliations() -> Column:
 
 def distinct_countries() -> Column:
     """The countries that the authors gave, each once, sorted."""
-    given = F.array_remove(F.array_compact(author_values("country")), NO_COUNTRY)
-    return F.sort_array(F.array_distinct(given))
+    return F.sort_array(F.array_except(author_values("country"), F.lit([NO_COUNTRY, None])))
 
 
 def distinct_addresses() -> Column:
     """The authors' email addresses, each once."""
-    return F.array_distinct(F.array_compact(F.transform(author_values("email_address"), address)))
+    return distinct_tidied(author_values("email_address"))
 
 
 def stated_country(country: Column | str) -> Column:

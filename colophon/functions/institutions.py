@@ -29,7 +29,7 @@ def institution_parts(affiliation: Column | str) -> Column:
     """The comma-separated parts of the first institution named, in their standard words.
 
     Parts that name a unit are left out, unless there is nothing else: both
-    ``Dept. of Physics, Univ. of Erewhon`` and ``UNIVERSITY OF EREWHON`` give ``university erewhon``.
+    ``Dept. of Physics, Univ. of Oz`` and ``UNIVERSITY OF OZ`` give ``university oz``.
     """
     pieces = F.split(F.substring_index(affiliation, ";", 1), r"[,:()]")
     parts = F.array_remove(F.transform(pieces, _standard), "")

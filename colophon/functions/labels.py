@@ -1,4 +1,4 @@
-"""Naming the conditions that a row meets."""
+"""Naming the conditions that a row meets, and finding a column by a name that a user chose."""
 
 from collections.abc import Mapping
 
@@ -16,5 +16,10 @@ def first_label(conditions: Mapping[str, Column]) -> Column:
     return F.coalesce(*_labelled(conditions))
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name. ``col`` would take a dot in it for a nested field."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def _labelled(conditions: Mapping[str, Column]) -> list[Column]:
     return [F.when(condition, label) for label, condition in conditions.items()]

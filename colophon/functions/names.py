@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from colophon.functions.text import WHITE_SPACE
+from colophon.functions.text import single_spaced
 
 # Forms of address, degrees and suffixes, which are no part of a name.
 _TITLES = "Dr Jr Mr Mrs Ms Mx MSc PhD Ph\\.D Prof Professor Sr".split()
@@ -27,13 +27,9 @@ def typed_names(text: Column | str) -> Column:
     return F.flatten(F.transform(phrases, _people))
 
 
-def single_spaced(text: Column | str) -> Column:
-    """The text trimmed, with one blank for each run of white space."""
-    return F.trim(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " "))
-
-
 def _comma_parts(phrase: Column) -> Column:
-    return F.filter(F.transform(F.split(phrase, ","), single_spaced), lambda part: part.rlike(_NAME))
+    parts = F.transform(F.split(phrase, ","), single_spaced)
+    return F.filter(parts, lambda part: part.rlike(_NAME))
 
 
 def _people(parts: Column) -> Column:

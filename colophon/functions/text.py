@@ -9,7 +9,11 @@ WHITE_SPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
-TOKEN = f"[^{WHITE_SPACE}]+"
+
+# Patterns for a run of those characters and for a run of others. Java matches the named property
+# many times faster than a list of its members.
+SPACES = r"[\p{IsWhite_Space}\x1c-\x1f]+"
+TOKEN = r"[^\p{IsWhite_Space}\x1c-\x1f]+"
 
 # Spark has no SQL function for Unicode normalisation, but it ships ICU for its collations.
 _NORMALIZER = "com.ibm.icu.text.Normalizer"
@@ -25,6 +29,11 @@ def right_trimmed(text: Column | str) -> Column:
     return F.rtrim(text, F.lit(WHITE_SPACE))
 
 
+def single_spaced(text: Column | str) -> Column:
+    """The text trimmed, with one blank for each run of white space."""
+    return F.trim(F.regexp_replace(text, SPACES, " "))
+
+
 def non_empty(text: Column | str) -> Column:
     """The text, or null if it is empty."""
     return F.nullif(text, F.lit(""))
@@ -35,6 +44,12 @@ def tidied(text: Column | str) -> Column:
     return non_empty(F.lower(trimmed(text)))
 
 
+def distinct_tidied(texts: Column | str) -> Column:
+    """The non-null ``tidied`` forms of an array of texts, each once."""
+    lowered = F.transform(texts, lambda text: F.lower(trimmed(text)))
+    return F.array_except(lowered, F.lit(["", None]))
+
+
 def address(email: Column | str) -> Column:
     """The form in which two emails are compared, or null for a blank one."""
     return tidied(email)

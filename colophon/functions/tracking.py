@@ -16,9 +16,9 @@ def paper_number(tracking_number: Column | str, preamble: Column | str) -> Colum
     return _integer(F.split_part(tracking_number, preamble, F.lit(2)), r"\A[+-]?[0-9]+\z")
 
 
-def typed_number(p_id: Column | str) -> Column:
-    """The paper number that a registrant typed, if they typed nothing but digits; else null."""
-    return _integer(p_id, r"\A[0-9]+\z")
+def typed_number(text: Column | str) -> Column:
+    """The paper or page number that somebody typed, if they typed nothing but digits; else null."""
+    return _integer(text, r"\A[0-9]+\z")
 
 
 def _integer(text: Column | str, shape: str) -> Column:

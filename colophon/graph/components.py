@@ -49,7 +49,7 @@ def with_components(
 
 
 def _contract(edges: DataFrame, n_shares: int, seed: int) -> DataFrame:
-    """Roots are drawn by a new hash in each pass, so that no numbering of the nodes is a slow one."""
+    """Roots are drawn by a new hash in each pass, so that no numbering of the nodes is slow."""
     kind = edges.schema["a"].dataType.simpleString()
     ranks = {f"rank_{end}": F.xxhash64(end, F.lit(seed)) for end in "ab"}
     shares = edges.repartitionByRange(n_shares, "a", "b").withColumns(ranks)

@@ -35,7 +35,7 @@ def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def search_outward(links: pa.Table) -> pa.Table:
-    """The ``hops`` and lowest ``via`` of every paper that can be reached from one with a ``via``."""
+    """The ``hops`` and lowest ``via`` of each paper that is reached from those with a ``via``."""
     authors_of, papers_of = defaultdict(list), defaultdict(list)
     for paper, author in _pairs(links):
         authors_of[paper].append(author)

@@ -1,6 +1,6 @@
 """PageRank of authors, by a walk that steps from an author to a paper to one of its authors."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from colophon.scaling.joins import join_on
@@ -25,15 +25,12 @@ def walk_scores(links: DataFrame, n_steps: int, damping: float) -> DataFrame:
     numbered = materialize(join_on(links, authors, ["address"]).drop("address"))
     uniform = 1 / max(n_authors, 1)
     scores = authors.select("author", F.lit(uniform).alias("score"))
+    # This window holds the authors of one paper, who came in one record.
+    share = F.avg(F.col("score") / F.col("n_papers")).over(Window.partitionBy("paper_key"))
     for step in range(1, n_steps + 1):
         scores = (
             join_on(numbered, scores, ["author"])
-            .groupBy("paper_key")
-            .agg(
-                F.avg(F.col("score") / F.col("n_papers")).alias("share"),
-                F.collect_list("author").alias("authors"),
-            )
-            .select("share", F.explode("authors").alias("author"))
+            .select("author", share.alias("share"))
             .groupBy("author")
             .agg(((1 - damping) * uniform + damping * F.sum("share")).alias("score"))
         )

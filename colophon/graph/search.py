@@ -16,7 +16,7 @@ _AUTHOR = ["conf_id", "address"]
 def nearest_sources(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """``paper_key, hops, via`` of every other paper that can be reached from a source.
 
-    ``links`` has ``conf_id, paper_key, address`` and, for the sources, a label ``via``. A paper takes
+    ``links`` has ``conf_id, paper_key, address`` and, for sources, a label ``via``. A paper takes
     the lowest label among its nearest sources.
 
     A conference that fits in a task is searched there, to any depth in one pass. Larger ones

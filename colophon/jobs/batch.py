@@ -86,16 +86,21 @@ class BatchRun:
         return wanted.join(self.ledger.read(), ["conf_id", "job", "fingerprint"], "left_anti")
 
     def _run_wave(self, uploads: DataFrame, pending: DataFrame) -> None:
-        names = pending.agg(F.collect_set("job")).first()[0]
-        kinds = {kind for name in names for kind in JOBS[name].kinds}
+        sizes = [F.count_if(F.col("job") == name) for name in JOBS]
+        n_conferences, *n_due = pending.agg(F.count_distinct("conf_id"), *sizes).first()
+        counts = {name: count for name, count in zip(JOBS, n_due, strict=True) if count}
+        kinds = {kind for name in counts for kind in JOBS[name].kinds}
         intake = Intake.read(matched(uploads, pending, ["conf_id"]), kinds)
-        concurrently(self.spark, *(partial(self._run_job, name, intake, pending) for name in names))
-
-    def _run_job(self, name: str, intake: Intake, pending: DataFrame) -> None:
-        job, due = JOBS[name], pending.where(F.col("job") == name)
-        share = intake.only(due)
+        runs = []
+        for name, count in counts.items():
+            due = pending.where(F.col("job") == name)
+            share = intake if count == n_conferences else intake.only(due)
+            runs.append(partial(self._run_job, name, share, due))
+        concurrently(self.spark, *runs)
+
+    def _run_job(self, name: str, intake: Intake, due: DataFrame) -> None:
         with publish(self.spark, f"{self.output}/{name}") as release:
-            job.write(share, release.folder)
-        entries = completeness(due, job.needs(share)).join(due, "conf_id")
+            JOBS[name].write(intake, release.folder)
+        entries = completeness(due, JOBS[name].needs(intake)).join(due, "conf_id")
         with self._committing:
             self.ledger.upsert(entries.withColumn("folder", F.lit(release.folder)))

@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colophon.operators.downloads import (
-    VERSION,
     catalog_records,
     download_records,
-    latest_records,
-    newer_records,
+    newer_versions,
+    of_versions,
     title_runs,
+    title_sightings,
 )
 from colophon.scaling.ordering import number_rows
 from colophon.schemas import PAPER_AUTHORS, PAPER_HEADING
+from colophon.storage.scratch import materialize
 from colophon.storage.tables import KeyedTable, LogTable, absorb
 
 _TRACK = ["track_id"]
@@ -36,8 +37,8 @@ class Catalog:
 
         Only the replaced tracks are written, and they all change at once.
         """
-        held = self._table.rows_of(downloads).select(*VERSION)
-        self._store(newer_records(latest_records(downloads), held))
+        versions = materialize(newer_versions(downloads, self._table.read()))
+        self._store(of_versions(download_records(downloads), versions))
 
     def read(self) -> DataFrame:
         """The stored records, each with its ``origin`` and its place in the track."""
@@ -66,8 +67,11 @@ class TitleHistory:
         self._runs = KeyedTable(spark, f"{location}/runs", run, _TRACK)
 
     def create(self, papers: DataFrame) -> None:
-        """Open a run for every paper as first loaded. A second call does nothing."""
-        absorb(catalog_records(papers), self._versions, self._runs, title_runs, once="catalog")
+        """Open a run for every paper as first loaded. A history that exists is left as it is."""
+        if not self._runs.exists():
+            titles = title_sightings(self._versions.append(catalog_records(papers), once="catalog"))
+            unbounded = dict.fromkeys(("valid_from", "valid_to"), F.lit(None).cast("timestamp"))
+            self._runs.upsert(titles.withColumns({"run_no": F.lit(1), **unbounded}))
 
     def apply(self, downloads: DataFrame) -> None:
         """Close and open runs for further downloads. One applied before changes nothing."""

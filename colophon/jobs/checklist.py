@@ -15,8 +15,9 @@ from colophon.operators.checklist import (
     with_blank_checks,
 )
 from colophon.operators.files import checklist_needs, unmet
+from colophon.operators.papers import submissions
 from colophon.operators.screening import checklist_faults, rejected
-from colophon.scaling.joins import matched, stack, unmatched
+from colophon.scaling.joins import stack
 from colophon.scaling.ordering import number_rows
 from colophon.scaling.work import concurrently
 from colophon.schemas import CHECKS
@@ -80,31 +81,29 @@ def write_checklists(
 ) -> DataFrame:
     """Write the sheets of the conferences whose rights export is readable; return their rows.
 
-    ``how`` is a mode of ``operators.checklist.match_dois``.
+    ``how`` is a mode of ``operators.checklist.match_dois``. The outer mode refuses a conference
+    that has not as many rights records as papers.
     """
-    tocs, rights = intake[TOCS], intake[RIGHTS_EXPORTS]
-    served = rights.readable
-    faulty = rejected(tocs.records, checklist_faults())
-    rejects = [
-        unmet(checklist_needs(intake)),
-        faulty.select(*UPLOAD, "paper_pos", "paper_title", "reason"),
-    ]
+    faulty = rejected(intake[TOCS].records, checklist_faults())
+    lacking = unmet(checklist_needs(intake))
+    rejects = [lacking, faulty.select(*UPLOAD, "paper_pos", "paper_title", "reason")]
     if how == "outer":
-        refused = refused_conferences(rights.records, tocs.records)
-        served = unmatched(served, refused, ["conf_id"])
+        refused = refused_conferences(intake[RIGHTS_EXPORTS].records, intake[TOCS].records)
         rejects.append(refused)
+        intake = intake.without(refused)
+    rights = intake[RIGHTS_EXPORTS]
+    tocs = intake.only(rights.readable)[TOCS]
+    paper_ids = ("file_id", "path", "paper_pos")
+    pairs = match_dois(rights.records, submissions(tocs.records), how, (), paper_ids)
 
     def write_rows() -> DataFrame:
-        papers = matched(tocs.records, served, ["conf_id"]) if how == "right" else tocs.records
-        pairs = match_dois(rights.records, papers, how, (), ("file_id", "path", "paper_pos"))
-        sheets = matched(tocs.readable, served, ["conf_id"]).withColumn("sheet", sheet_label("path"))
         return write_sheets(
             with_blank_checks(_in_sheet_order(pairs.fillna({"path": unmatched_sheet})), checks),
             f"{folder}/sheets",
             sheet=["conf_id", "sheet"],
             order=["row_no"],
             columns=[*PAPER_COLUMNS, *checks, "overall_check"],
-            expected=sheets,
+            expected=tocs.readable.withColumn("sheet", sheet_label("path")),
         )
 
     rows, _ = concurrently(
@@ -116,4 +115,5 @@ def write_checklists(
 def _in_sheet_order(pairs: DataFrame) -> DataFrame:
     order = [F.asc_nulls_last(column) for column in ("id", "p_title", "doi", "paper_pos")]
     numbered = number_rows(pairs, ["conf_id", "path"], order, "row_no")
-    return numbered.withColumns({"row_no": F.col("row_no").cast("int"), "sheet": sheet_label("path")})
+    row_no = F.col("row_no").cast("int")
+    return numbered.withColumns({"row_no": row_no, "sheet": sheet_label("path")})

@@ -12,7 +12,7 @@ from colophon.operators.screening import export_faults, rejected
 from colophon.scaling.joins import stack
 from colophon.scaling.work import concurrently
 from colophon.sinks.quarantine import write_quarantine
-from colophon.sinks.sheets import PUBLISHER, sheet_label, write_sheets
+from colophon.sinks.sheets import sheet_label, write_publisher_sheets
 from colophon.sources.intake import TOCS, Intake
 from colophon.sources.uploads import UPLOAD, read_uploads
 from colophon.storage.releases import publish
@@ -38,13 +38,12 @@ def write_export(intake: Intake, folder: str, strict: bool = False) -> DataFrame
     refused = rejected(tocs.records, export_faults())
     rejects = stack([tocs.broken, refused.select(*UPLOAD, "paper_pos", "paper_title", "reason")])
     write_lines = partial(
-        write_sheets,
+        write_publisher_sheets,
         export_lines(tocs.records).select(*UPLOAD, sheet, "paper_pos", *EXPORT_COLUMNS),
         f"{folder}/sheets",
         sheet=["conf_id", "sheet"],
         order=["paper_pos"],
         columns=EXPORT_COLUMNS,
-        dialect=PUBLISHER,
         expected=tocs.readable.select("conf_id", sheet),
     )
     lines, _ = concurrently(

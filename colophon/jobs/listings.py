@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from colophon.jobs.report import write_full_list, write_status_summary, write_type_summary
 from colophon.operators.attendance import reminder_list
 from colophon.operators.checklist import match_dois, numbered_submissions, refused_conferences
-from colophon.operators.papers import listings
+from colophon.operators.papers import listings, submissions
 from colophon.operators.registration import full_list, status_tables
 from colophon.operators.screening import (
     Faults,
@@ -14,6 +14,7 @@ from colophon.operators.screening import (
     report_faults,
     with_preambles,
 )
+from colophon.scaling.joins import unmatched
 from colophon.scaling.work import concurrently
 from colophon.sinks.quarantine import write_quarantine
 from colophon.sinks.sheets import write_sheets
@@ -68,8 +69,9 @@ def match_balanced_conferences(
 ) -> DataFrame:
     """Match DOIs in outer mode, and report each refused conference with its two row counts."""
     with publish(papers.sparkSession, output) as release:
-        write_quarantine(refused_conferences(rights, papers), release.folder)
-    return match_dois(rights, with_preambles(papers, tracks), "outer")
+        refused = write_quarantine(refused_conferences(rights, papers), release.folder)
+    rights, papers = (unmatched(side, refused, ["conf_id"]) for side in (rights, papers))
+    return match_dois(rights, submissions(papers, tracks), "outer")
 
 
 def _quarantine(papers: DataFrame, faults: Faults, folder: str) -> None:

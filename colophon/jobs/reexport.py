@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colophon.operators.downloads import VERSION, catalog_records, latest_records, newer_records
+from colophon.operators.downloads import (
+    catalog_records,
+    download_records,
+    latest_versions,
+    newer_versions,
+    of_versions,
+)
 from colophon.operators.papers import EXPORT_COLUMNS, export_lines
 from colophon.scaling.joins import matched, stack, unmatched
 from colophon.scaling.ordering import number_rows
-from colophon.sinks.sheets import PUBLISHER, write_sheets
+from colophon.sinks.sheets import write_publisher_sheets
 from colophon.storage.releases import publish
 from colophon.storage.scratch import materialize
 from colophon.storage.tables import KeyedTable
@@ -30,21 +36,21 @@ class TrackExports:
         """Export every track of the catalogue, unless that has been done."""
         if not self.index.exists():
             records = catalog_records(papers)
-            lines = _numbered_lines(records)
-            tracks = materialize(_digests(records, lines))
-            self.index.upsert(tracks.withColumn("folder", F.lit(self._send(lines, tracks))))
+            lines, versions = _numbered(export_lines(records)), latest_versions(records)
+            folder = self._send(lines, versions)
+            self.index.upsert(_digests(versions, lines).withColumn("folder", F.lit(folder)))
 
     def update(self, downloads: DataFrame) -> DataFrame:
         """Replace the sheets that newer downloads change, and return their lines.
 
         A sheet that has become empty is returned as a single row with ``line_no`` 0.
         """
-        held = self.index.rows_of(downloads)
-        records = materialize(newer_records(latest_records(downloads), held.select(*VERSION)))
-        lines = _numbered_lines(records)
+        held = self.index.read()
+        versions = materialize(newer_versions(downloads, held))
+        lines = _numbered(of_versions(export_lines(download_records(downloads)), versions))
         before = held.select("track_id", F.col("digest").alias("sent"), "folder")
         tracks = materialize(
-            _digests(records, lines)
+            _digests(versions, lines)
             .join(before, "track_id", "left")
             .withColumn("changed", ~F.equal_null("digest", "sent"))
         )
@@ -60,22 +66,20 @@ class TrackExports:
         return self.index.read().select("track_id", sheet.alias("sheet"))
 
     def _send(self, lines: DataFrame, tracks: DataFrame) -> str:
-        with publish(self.spark, f"{self.output}/sheets") as release:
-            write_sheets(
-                lines, release.folder, _TRACK, ["line_no"], EXPORT_COLUMNS, PUBLISHER, tracks
-            )
-        return release.folder
+        with publish(self.spark, f"{self.output}/sheets") as (_, _, folder):
+            write_publisher_sheets(lines, folder, _TRACK, ["line_no"], EXPORT_COLUMNS, tracks)
+        return folder
 
 
-def _numbered_lines(records: DataFrame) -> DataFrame:
-    lines = export_lines(records).select("track_id", "record_id", *EXPORT_COLUMNS)
-    numbered = number_rows(lines, _TRACK, ["record_id"], "line_no")
+def _numbered(lines: DataFrame) -> DataFrame:
+    narrow = lines.select("track_id", "record_id", *EXPORT_COLUMNS)
+    numbered = number_rows(narrow, _TRACK, ["record_id"], "line_no")
     return numbered.select("track_id", F.col("line_no").cast("int"), *EXPORT_COLUMNS)
 
 
-def _digests(records: DataFrame, lines: DataFrame) -> DataFrame:
+def _digests(versions: DataFrame, lines: DataFrame) -> DataFrame:
     """Each track's version with a 120-bit ``digest`` of its numbered lines; null if it has none."""
     line = F.sha2(F.to_json(F.struct("line_no", *EXPORT_COLUMNS)), 256)
     halves = [F.conv(F.substring(line, start, 15), 16, 10).cast("bigint") for start in (1, 16)]
     digests = lines.groupBy("track_id").agg(F.array(*map(F.bit_xor, halves)).alias("digest"))
-    return records.select(*VERSION).distinct().join(digests, "track_id", "left")
+    return versions.join(digests, "track_id", "left")

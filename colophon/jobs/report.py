@@ -24,8 +24,9 @@ from colophon.operators.registration import (
     unregistered,
 )
 from colophon.operators.screening import rejected, report_faults
-from colophon.scaling.joins import stack, unmatched
+from colophon.scaling.joins import stack
 from colophon.scaling.work import concurrently
+from colophon.schemas import FORM_CELLS
 from colophon.sinks.cross_tables import write_cross_tables
 from colophon.sinks.quarantine import write_quarantine
 from colophon.sinks.sheets import sheet_label, write_sheets
@@ -82,13 +83,14 @@ def write_reports(intake: Intake, folder: str, strict: bool = False) -> DataFram
     spark = intake.spark
     lacking = materialize(unmet(report_needs(intake)))
     whole = intake.without(lacking)
-    papers, forms, tracks = tagged_papers(whole), whole[FORMS].records, whole[MANIFESTS].records
-    in_order = ["track_pos", "paper_pos"]
+    papers, in_order = tagged_papers(whole), ["track_pos", "paper_pos"]
     faulty = rejected(papers, report_faults())
     rejects = stack([lacking, faulty.select(*UPLOAD, "tag", "paper_pos", "paper_title", "reason")])
-    listed, _ = concurrently(
+    listed, forms, tracks, _ = concurrently(
         spark,
         lambda: materialize(listings(papers).select("conf_id", *in_order, *LISTING_COLUMNS)),
+        lambda: materialize(whole[FORMS].records.select("conf_id", *FORM_CELLS)),
+        lambda: materialize(whole[MANIFESTS].records.select("conf_id", "tag")),
         lambda: write_quarantine(rejects, folder, strict),
     )
     statuses, *_ = concurrently(

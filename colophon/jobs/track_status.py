@@ -10,7 +10,7 @@ from colophon.operators.titles import TITLE_KEY, answers
 from colophon.scaling.joins import matched
 from colophon.scaling.work import in_batches
 from colophon.schemas import text_columns
-from colophon.storage.tables import KeyedTable, LogTable, absorb
+from colophon.storage.tables import KeyedTable, LogTable
 
 # An untitled paper is shown as "N/A" and so shares its rows with a paper that is really called
 # that. Rows are therefore replaced by the title as shown.
@@ -36,11 +36,12 @@ class TrackStatusTables:
         self._rows.create(_keyed(track_status(listed, self._attendees.read())))
 
     def merge(self, registrations: DataFrame, n_batches: int = 1) -> None:
-        """Take in registrations, committing after each batch. Those without a paper are left out."""
+        """Take in the registrations that have a paper, committing after each batch."""
         for batch in in_batches(registrations, "reg_id", n_batches):
-            named = answers(batch).select(*TITLE_KEY, "author_r").distinct()
-            attendees = _keyed(matched(named, self._papers.read(), TITLE_KEY))
-            absorb(attendees, self._attendees, self._rows, self._statuses)
+            with_paper = matched(answers(batch), self._papers.read(), TITLE_KEY)
+            arrived = self._attendees.append(_keyed(with_paper))
+            listed, attendees = (log.rows_of(arrived) for log in (self._papers, self._attendees))
+            self._rows.upsert(_keyed(track_status(listed, attendees.drop("shown_title"))))
 
     def read(self) -> DataFrame:
         """The tables of all tracks together."""
@@ -51,9 +52,6 @@ class TrackStatusTables:
         """One track's table. The filter reaches the Parquet scan, which skips other conferences."""
         return self.read().where((F.col("conf_id") == conf_id) & (F.col("tag") == tag))
 
-    def _statuses(self, attendees: DataFrame) -> DataFrame:
-        return _keyed(track_status(matched(self._papers.read(), attendees, _SHOWN), attendees))
-
 
 def _schema(*columns: str) -> str:
     return f"conf_id BIGINT, {text_columns('shown_title', *columns)}"

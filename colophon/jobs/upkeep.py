@@ -1,5 +1,7 @@
 """Stored checklists that follow cell edits and changes to the list of papers."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,35 +31,31 @@ class EditedChecklist:
         self.quarantine = KeyedTable(
             spark, f"{location}/{QUARANTINE}", f"{edit}, reason STRING", ["edit_id"]
         )
+        self._handed_in = LogTable(spark, f"{location}/handed_in", TABLES["review_rows"], _ROW)
         self._edits = LogTable(spark, f"{location}/edits", edit, _ROW)
         self._rows = KeyedTable(spark, f"{location}/rows", row, _ROW)
 
     def create(self, review_rows: DataFrame) -> None:
         """Start from the rows as they were handed in. A checklist that exists is left as it is."""
-        self._rows.create(_judged(review_rows.withColumn("n_edits", F.lit(0).cast("bigint"))))
+        rows = self._handed_in.append(review_rows, once="checklist")
+        self._rows.create(_judged(rows.withColumn("n_edits", F.lit(0).cast("bigint"))))
 
     def merge(self, edits: DataFrame, n_batches: int = 1) -> None:
         """Apply the valid edits and quarantine the others, committing after each batch."""
         for batch in in_batches(edits, "edit_id", n_batches):
-            self._merge_batch(batch)
+            screened, is_valid = screen_edits(batch, self._handed_in.read()), F.isnull("reason")
+            concurrently(
+                self.spark,
+                partial(absorb, screened.where(is_valid), self._edits, self._rows, self._edited),
+                partial(self.quarantine.upsert, screened.where(~is_valid).distinct()),
+            )
 
     def read(self) -> DataFrame:
         """The rows with their ``n_edits`` and ``overall_check``."""
         return self._rows.read()
 
-    def _merge_batch(self, edits: DataFrame) -> None:
-        rows = materialize(self._rows.rows_of(edits))
-        screened = screen_edits(edits, rows)
-        is_valid = F.isnull("reason")
-
-        def edited(history: DataFrame) -> DataFrame:
-            return _judged(apply_edits(rows, history).where(F.col("n_edits") > 0))
-
-        concurrently(
-            self.spark,
-            lambda: absorb(screened.where(is_valid), self._edits, self._rows, edited),
-            lambda: self.quarantine.upsert(screened.where(~is_valid).distinct()),
-        )
+    def _edited(self, edits: DataFrame) -> DataFrame:
+        return _judged(apply_edits(self._handed_in.read(), edits).where(F.col("n_edits") > 0))
 
 
 class RefreshedChecklist:

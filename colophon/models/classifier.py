@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 
 from colophon.scaling.joins import stack
 from colophon.storage.releases import current_release, publish
-from colophon.storage.scratch import materialize_counted
 
 # Text features are hashed, so the model has this many weights however many values there are.
 _N_WEIGHTS = 1 << 14
 
 # The precision of the normal prior on each weight. It keeps rarely seen values from counting much.
-_PRIOR_PRECISION = 2.0
+_PRIOR_PRECISION = 4.0
 
 _HELD_OUT_EVERY = 5
 
@@ -28,21 +27,18 @@ def is_held_out(key: str) -> Column:
 
 
 def train(examples: DataFrame, features: Sequence[str], label: str, location: str) -> None:
-    """Fit the Boolean ``label``, and publish the model at ``location``.
+    """Fit the Boolean ``label`` of stored examples, and publish the model at ``location``.
 
     Numeric features should be of the order of 1; text and Boolean ones are categories; any may be
     null. One featureless example of each label is added, so even no data gives a valid model.
     """
     spark = examples.sparkSession
-    known, n_known = materialize_counted(
-        examples.select(*features, F.col(label).cast("double").alias("label"))
-    )
+    known = examples.select(*features, F.col(label).cast("double").alias("label"))
+    penalty = _PRIOR_PRECISION / (known.count() + 2)
     prior = spark.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
     stages = [
         FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_N_WEIGHTS),
-        LogisticRegression(
-            regParam=_PRIOR_PRECISION / (n_known + 2), standardization=False, maxIter=40, tol=1e-4
-        ),
+        LogisticRegression(regParam=penalty, standardization=False, maxIter=20, tol=1e-3),
     ]
     model = Pipeline(stages=stages).fit(stack([known, prior]))
     with publish(spark, location) as release:
@@ -52,4 +48,5 @@ def train(examples: DataFrame, features: Sequence[str], label: str, location: st
 def score(rows: DataFrame, location: str, name: str) -> DataFrame:
     """Add the chance that the model at ``location`` gives each row, as the column ``name``."""
     model = PipelineModel.load(current_release(rows.sparkSession, location))
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    chance = vector_to_array("probability")[1].alias(name)
+    return model.transform(rows).select(*rows.columns, chance)

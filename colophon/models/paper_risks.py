@@ -3,65 +3,68 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colophon.functions.authors import (
-    author_count,
-    author_values,
-    distinct_countries,
-    lead_value,
-    stated_country,
-)
+from colophon.functions.authors import author_values, distinct_countries, lead_value, stated_country
 from colophon.functions.checks import any_cell, is_failed, is_ok
 from colophon.functions.text import mail_domain, parent_domain, tidied
 from colophon.models import classifier
 from colophon.operators.titles import with_registered
 from colophon.schemas import CHECKS
+from colophon.storage.scratch import materialize
 
 
-def with_no_shows(papers: DataFrame, registrations: DataFrame) -> DataFrame:
+def describe(papers: DataFrame) -> DataFrame:
+    """Each paper's key, conference and title, with the features that the models see."""
+    team = {
+        "country": lead_value("country"),
+        "email": lead_value("email_address"),
+        "affiliations": author_values("affiliation"),
+        "n_countries": F.size(distinct_countries()),
+    }
+    features = (value.alias(name) for name, value in _features().items())
+    return papers.withColumns(team).select("paper_key", "conf_id", "paper_title", *features)
+
+
+def with_no_shows(described: DataFrame, registrations: DataFrame) -> DataFrame:
     """Add the label ``unregistered``: no registration names an attendee for the paper."""
-    flagged = with_registered(papers, registrations).withColumnRenamed("p_title", "paper_title")
+    flagged = with_registered(described, registrations)
     return flagged.withColumn("unregistered", ~F.col("registered")).drop("registered")
 
 
-def with_check_failures(papers: DataFrame, review_rows: DataFrame) -> DataFrame:
+def with_check_failures(described: DataFrame, review_rows: DataFrame) -> DataFrame:
     """Add the label ``failed`` from the checks as handed in; null if none was filled in."""
     failed = F.when(any_cell(CHECKS, is_failed), True).when(any_cell(CHECKS, is_ok), False)
     outcomes = review_rows.groupBy("paper_key").agg(F.bool_or(failed).alias("failed"))
-    return papers.join(outcomes, "paper_key", "left")
+    return described.join(outcomes, "paper_key", "left")
 
 
-def train(papers: DataFrame, label: str, location: str) -> None:
+def train(described: DataFrame, label: str, location: str) -> None:
     """Learn ``label`` from the papers that have it, and publish the model at ``location``."""
-    features = _features()
-    examples = papers.where(F.isnotnull(label)).withColumns(features)
-    classifier.train(examples, list(features), label, location)
+    classifier.train(described.where(F.isnotnull(label)), list(_features()), label, location)
 
 
-def score(papers: DataFrame, location: str) -> DataFrame:
+def score(described: DataFrame, location: str) -> DataFrame:
     """Add the ``risk`` that the model at ``location`` sees in each paper."""
-    scored = classifier.score(papers.withColumns(_features()), location, "risk")
-    return scored.select(*papers.columns, "risk")
+    return classifier.score(described, location, "risk")
 
 
-def evaluate(papers: DataFrame, label: str, location: str) -> DataFrame:
+def evaluate(described: DataFrame, label: str, location: str) -> DataFrame:
     """Train on the labelled papers that are not held out, and score all the others."""
+    papers = materialize(described)
     trains = F.isnotnull(label) & ~classifier.is_held_out("paper_key")
     train(papers.where(trains), label, location)
     return score(papers.where(~trains), location).select("paper_key", label, "risk")
 
 
 def _features() -> dict[str, Column]:
-    domain = mail_domain(lead_value("email_address"))
-    n_affiliations = F.size(F.array_distinct(author_values("affiliation")))
     return {
         "kind": tidied("paper_type"),
         "track": tidied("tag"),
-        "lead_country": stated_country(lead_value("country")),
-        "lead_domain": domain,
-        "lead_region": parent_domain(domain),
-        "team_size": _relative(author_count(), 3),
-        "institutions": _relative(n_affiliations, 2),
-        "countries": _relative(F.size(distinct_countries()), 1),
+        "lead_country": stated_country("country"),
+        "lead_domain": mail_domain("email"),
+        "lead_region": parent_domain(mail_domain("email")),
+        "team_size": _relative(F.size("affiliations"), 3),
+        "institutions": _relative(F.size(F.array_distinct("affiliations")), 2),
+        "countries": _relative(F.col("n_countries"), 1),
         "title_length": _relative(F.length("paper_title"), 60),
     }
 

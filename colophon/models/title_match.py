@@ -1,4 +1,4 @@
-"""Whether a registration with a retyped title means a given paper, learnt from chairs' decisions."""
+"""Whether a registration with a retyped title means a given paper, learnt from past decisions."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,16 +26,13 @@ def describe(
 ) -> DataFrame:
     """Add the model's features to the pairs whose registration and paper both exist."""
     sent = answers(registrations).withColumnRenamed("conf_id", "form_conf_id")
-    both = join_on(join_on(pairs, sent, ["reg_id"]), with_preambles(papers, tracks), ["paper_key"])
-    texts = {
-        "typed_title": "p_title",
-        "title": "paper_title",
-        "typed_kind": "p_type",
-        "kind": "paper_type",
-        "typed_names": "author_r",
+    team = {
+        "addresses": distinct_addresses(),
         "last_names": F.array_join(author_values("last_name"), " "),
     }
-    worded = both.withColumns({name: words(text) for name, text in texts.items()})
+    both = join_on(join_on(pairs, sent, ["reg_id"]), papers.withColumns(team), ["paper_key"])
+    texts = ("p_title", "paper_title", "p_type", "paper_type", "author_r", "last_names")
+    worded = with_preambles(both, tracks).withColumns({text: words(text) for text in texts})
     return worded.select(*pairs.columns, *(value.alias(n) for n, value in _features().items()))
 
 
@@ -58,17 +55,18 @@ def evaluate(described: DataFrame, location: str) -> DataFrame:
 
 
 def _features() -> dict[str, Column]:
-    typed, title = (F.array_join(side, " ") for side in ("typed_title", "title"))
+    """The features of a pair whose texts have been split into words."""
+    typed, title = (F.array_join(side, " ") for side in ("p_title", "paper_title"))
     longer = F.greatest(F.length(typed), F.length(title))
     return {
         "same_conference": F.col("form_conf_id") == F.col("conf_id"),
         "same_number": typed_number("p_id") == paper_number("event_tracking_number", "preamble"),
-        "sent_by_author": F.array_contains(distinct_addresses(), address("username")),
-        "names_an_author": F.arrays_overlap("typed_names", "last_names"),
-        "same_kind": F.get("typed_kind", 0) == F.get("kind", 0),
-        "untitled": F.least(F.size("typed_title"), F.size("title")) == 0,
-        "typed_words_found": _share_found("typed_title", "title"),
-        "title_words_found": _share_found("title", "typed_title"),
+        "sent_by_author": F.array_contains("addresses", address("username")),
+        "names_an_author": F.arrays_overlap("author_r", "last_names"),
+        "same_kind": F.get("p_type", 0) == F.get("paper_type", 0),
+        "untitled": F.least(F.size("p_title"), F.size("paper_title")) == 0,
+        "typed_words_found": _share_found("p_title", "paper_title"),
+        "title_words_found": _share_found("paper_title", "p_title"),
         "letters_kept": 1 - F.try_divide(F.levenshtein(typed, title), longer),
     }
 

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from colophon.functions.authors import lead_value
+from colophon.functions.authors import author_values
 from colophon.functions.cells import utc_day
 from colophon.functions.status import or_not_available
-from colophon.functions.text import address, joined_distinct, tidied
-from colophon.operators.papers import memberships
-from colophon.operators.titles import TITLE_KEY, answers, named_answers, titled, with_registered
-from colophon.scaling.joins import join_on
+from colophon.functions.text import address, distinct_tidied, joined_distinct, tidied
+from colophon.operators.papers import unnest
+from colophon.operators.titles import TITLE_KEY, answers, named_answers, titled
+from colophon.scaling.joins import join_on, unmatched
 from colophon.storage.scratch import materialize
 
 DAY = ("conf_id", "day")
@@ -19,11 +19,12 @@ _MICROS_PER_HOUR = 3_600_000_000
 
 
 def reminder_list(papers: DataFrame, registrations: DataFrame) -> DataFrame:
-    """One message per conference and address, naming that author's papers with nobody registered."""
-    open_papers = with_registered(papers, registrations).where(~F.col("registered"))
-    led = open_papers.withColumn("lead", address(lead_value("email_address")))
+    """One message per conference and address, naming that author's papers without an attendee."""
+    emails = titled(papers).select(*TITLE_KEY, author_values("email_address").alias("emails"))
+    open_papers = unmatched(emails, named_answers(registrations), TITLE_KEY)
+    led = open_papers.withColumn("lead", address(F.get("emails", 0)))
     return (
-        memberships(led, "conf_id", "p_title", "lead")
+        unnest(led, distinct_tidied("emails"), "address")
         .groupBy("conf_id", "address")
         .agg(
             F.count("*").alias("n_papers"),

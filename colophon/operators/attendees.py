@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colophon.functions.authors import full_names
-from colophon.functions.names import single_spaced, typed_names
-from colophon.functions.text import address, folded
+from colophon.functions.names import typed_names
+from colophon.functions.text import address, folded, single_spaced
 from colophon.operators.papers import mentions
 from colophon.operators.titles import named_answers
 from colophon.scaling.joins import join_on, stack

@@ -1,6 +1,6 @@
 """Consistency checks that find wrong records before they reach the printed proceedings."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.functions.authors import (
@@ -24,9 +24,12 @@ from colophon.functions.rights import (
 )
 from colophon.functions.status import or_not_available
 from colophon.functions.text import address, folded, words
-from colophon.operators.papers import mentions
+from colophon.functions.tracking import typed_number
+from colophon.operators.papers import mentions, unnest
 from colophon.operators.titles import TITLE_KEY, answers, named_answers, rights_titles, titled
 from colophon.scaling.joins import join_on, stack
+from colophon.scaling.ordering import with_previous_values
+from colophon.storage.scratch import materialize
 
 # The characters that the publisher's list syntax gives a meaning to, in each exported value.
 _DELIMITERS = {
@@ -167,6 +170,55 @@ def lead_mismatches(papers: DataFrame) -> DataFrame:
     )
 
 
+def page_problems(papers: DataFrame) -> DataFrame:
+    """The paginated papers whose range is ``unreadable`` or ``reversed``, or that ``overlap`` or
+    leave a ``gap`` after the paper before them in their track's page order.
+    """
+    paginated = papers.dropna(how="all", subset=["start_page", "end_page"]).select(
+        "paper_key",
+        "conf_id",
+        "track_id",
+        typed_number("start_page").alias("first_page"),
+        typed_number("end_page").alias("last_page"),
+    )
+    first, last = F.col("first_page"), F.col("last_page")
+    sound = paginated.withColumn("end", F.when(first <= last, last))
+    problem = first_label(
+        {
+            "unreadable": first.isNull() | last.isNull(),
+            "reversed": first > last,
+            "overlap": first <= F.col("previous_end"),
+            "gap": first - 1 > F.col("previous_end"),
+        }
+    )
+    return (
+        with_previous_values(sound, ["track_id"], ["first_page", "paper_key"], ["end"])
+        .select(*paginated.columns, "previous_end", problem.alias("problem"))
+        .where(F.isnotnull("problem"))
+    )
+
+
+def repeat_publications(papers: DataFrame) -> DataFrame:
+    """The papers whose folded title and one of whose authors an earlier paper has too.
+
+    Each is reported once, against the earliest such paper, so n copies give n - 1 rows.
+    """
+    marks = (folded("paper_title").alias("folded"), distinct_addresses().alias("addresses"))
+    worded = papers.select("paper_key", "conf_id", *marks).where(F.col("folded") != "")
+    claims = materialize(unnest(worded, F.col("addresses"), "address").drop("addresses"))
+    earliest = F.min("paper_key").alias("first_paper_key")
+    firsts = claims.groupBy("folded", "address").agg(
+        earliest, F.min_by("conf_id", "paper_key").alias("first_conf_id"), F.count("*").alias("n")
+    )
+    return (
+        join_on(claims, firsts.where(F.col("n") > 1), ["folded", "address"])
+        .where(F.col("paper_key") > F.col("first_paper_key"))
+        .groupBy("paper_key", "conf_id")
+        .agg(F.min(F.struct("first_paper_key", "first_conf_id")).alias("first"))
+        .select("paper_key", "conf_id", "first.*")
+    )
+
+
 def type_crosswalk(papers: DataFrame, registrations: DataFrame) -> DataFrame:
     """How often each of the form's type spellings meets each type in the tables of contents.
 
@@ -185,14 +237,17 @@ def type_crosswalk(papers: DataFrame, registrations: DataFrame) -> DataFrame:
         counted(titled(papers), "paper_type", "paper_type"),
         TITLE_KEY,
     )
-    # These windows hold one row per spelling of a paper type.
-    spelling = Window.partitionBy("form_type")
-    rank = F.row_number().over(spelling.orderBy(F.desc("n_pairs"), "paper_type"))
-    return (
-        pairs.groupBy("form_type", "paper_type")
-        .agg(F.sum(F.col("n_form_type") * F.col("n_paper_type")).alias("n_pairs"))
-        .withColumn("share", F.col("n_pairs") / F.sum("n_pairs").over(spelling))
-        .withColumn("is_usual", rank == 1)
+    counts = pairs.groupBy("form_type", "paper_type").agg(
+        F.sum(F.col("n_form_type") * F.col("n_paper_type")).alias("n_pairs")
+    )
+    totals = counts.groupBy("form_type").agg(
+        F.sum("n_pairs").alias("n_all"),
+        F.min(F.struct(-F.col("n_pairs"), "paper_type")).paper_type.alias("usual"),
+    )
+    return join_on(counts, totals, ["form_type"]).select(
+        *counts.columns,
+        (F.col("n_pairs") / F.col("n_all")).alias("share"),
+        (F.col("paper_type") == F.col("usual")).alias("is_usual"),
     )
 
 

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colophon.functions.checks import overall_check
-from colophon.functions.labels import first_label
+from colophon.functions.labels import first_label, named
 from colophon.operators.papers import SUBMISSION_COLUMNS, submissions
-from colophon.operators.screening import with_preambles
 from colophon.operators.titles import TITLE_KEY, rights_titles, titled
-from colophon.scaling.joins import count_sides, join_on, matched, pair_up
+from colophon.scaling.joins import count_sides, join_on, pair_up
 from colophon.scaling.ordering import number_rows
 from colophon.schemas import CHECKS
 
@@ -19,9 +18,7 @@ PAPER_COLUMNS = ("id", "p_title", "type", "author", "email", "doi")
 
 def numbered_submissions(papers: DataFrame, tracks: DataFrame) -> DataFrame:
     """The submissions of each track, with ``row_no`` counting in the order of their numbers."""
-    rows = submissions(with_preambles(papers, tracks)).select(
-        "paper_key", "track_id", *SUBMISSION_COLUMNS
-    )
+    rows = submissions(papers, tracks).select("paper_key", "track_id", *SUBMISSION_COLUMNS)
     numbered = number_rows(rows, ["track_id"], ["id", "paper_key"], "row_no")
     return numbered.select("paper_key", "track_id", "row_no", *SUBMISSION_COLUMNS)
 
@@ -33,30 +30,29 @@ def row_counts(rights: DataFrame, papers: DataFrame) -> DataFrame:
 
 
 def refused_conferences(rights: DataFrame, papers: DataFrame) -> DataFrame:
-    """The conferences that the outer mode leaves out, with their two row counts."""
+    """The conferences that are unfit for an outer match, with their two row counts.
+
+    That mode expects the two inputs to describe the same papers, so they must be equally long.
+    """
     unequal = row_counts(rights, papers).where(~F.col("counts_equal"))
     return unequal.drop("counts_equal").withColumn("reason", F.lit("unequal_row_counts"))
 
 
 def match_dois(
     rights: DataFrame,
-    papers: DataFrame,
+    submitted: DataFrame,
     how: str = "inner",
     rights_ids: Sequence[str] = ("rights_id",),
     paper_ids: Sequence[str] = ("paper_key",),
 ) -> DataFrame:
-    """Pair rights records with papers, which must carry their ``preamble``, by exact title.
+    """Pair rights records with the result of ``operators.papers.submissions`` by exact title.
 
     ``left`` also keeps the records without a paper, ``right`` the papers without a record and
-    ``outer`` both. The outer mode expects the two inputs to describe the same papers, so it leaves
-    out the conferences whose row counts differ. The id columns of both sides are passed through.
+    ``outer`` both. The id columns of both sides are passed through.
     """
-    if how == "outer":
-        balanced = row_counts(rights, papers).where("counts_equal")
-        rights, papers = (matched(side, balanced, ["conf_id"]) for side in (rights, papers))
     return pair_up(
         rights_titles(rights).select(*rights_ids, *TITLE_KEY, "doi"),
-        submissions(papers).select(*paper_ids, "conf_id", *SUBMISSION_COLUMNS),
+        submitted.select(*paper_ids, "conf_id", *SUBMISSION_COLUMNS),
         TITLE_KEY,
         how,
         nulls_match=False,
@@ -71,7 +67,7 @@ def with_blank_checks(rows: DataFrame, checks: Sequence[str] = CHECKS) -> DataFr
     if len(set(names)) < len(names):
         raise ValueError("Checks need names that differ from each other and from other columns.")
     blanks = rows.withColumns(dict.fromkeys(checks, F.lit("")))
-    return blanks.withColumn("overall_check", overall_check(checks))
+    return blanks.withColumn("overall_check", overall_check(map(named, checks)))
 
 
 def latest_rows(review_rows: DataFrame) -> DataFrame:

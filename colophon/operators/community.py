@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from colophon.functions.authors import author_values, distinct_countries, full_names, stated_country
 from colophon.functions.status import or_not_available
-from colophon.functions.text import address, tidied
-from colophon.operators.papers import memberships, mentions
+from colophon.functions.text import address, distinct_tidied, tidied
+from colophon.operators.papers import memberships, mentions, unnest
 from colophon.scaling.joins import join_on, stack
 
 _EDITION = ("series", "edition_year")
-_AUTHOR_LEVELS = {"cell": ("year", "country"), "year": ("year",), "country": ("country",), "all": ()}
+_AUTHOR_LEVELS = {"cell": ["year", "country"], "year": ["year"], "country": ["country"], "all": []}
 
 # 2**14 registers give a standard error of 0.8%.
 _SKETCH_PRECISION = 14
@@ -19,12 +19,9 @@ _SKETCH_PRECISION = 14
 def country_participation(papers: DataFrame, conferences: DataFrame) -> DataFrame:
     """Per year and country: papers, international papers, and credit shared among countries."""
     years = conferences.select("conf_id", "edition_year").dropna()
-    shares = (
-        papers.select("conf_id", distinct_countries().alias("countries"))
-        .select("conf_id", F.size("countries").alias("n"), F.explode("countries").alias("country"))
-        .groupBy("conf_id", "country", "n")
-        .count()
-    )
+    sized = papers.withColumn("n", F.size(distinct_countries()))
+    entries = unnest(sized, distinct_countries(), "country")
+    shares = entries.groupBy("conf_id", "country", "n").count()
     return (
         shares.join(years, "conf_id")
         .groupBy("edition_year", "country")
@@ -37,16 +34,13 @@ def country_participation(papers: DataFrame, conferences: DataFrame) -> DataFram
 
 
 def top_affiliations(papers: DataFrame, places: int = 10) -> DataFrame:
-    """The affiliations with the most papers at each conference, compared trimmed and lower-cased."""
-    # Spark applies the limit on the rank before the shuffle too, so no task sees a whole conference.
+    """The trimmed, lower-cased affiliations with the most papers at each conference."""
+    # Spark also applies the limit on the rank before the shuffle: no task sees a whole conference.
     ranking = Window.partitionBy("conf_id").orderBy(F.desc("n_papers"), "affiliation")
+    listed = papers.select("conf_id", author_values("affiliation").alias("listed"))
+    led = listed.withColumn("lead", tidied(F.get("listed", 0)))
     return (
-        papers.select("conf_id", F.transform(author_values("affiliation"), tidied).alias("all"))
-        .select(
-            "conf_id",
-            F.get("all", 0).alias("lead"),
-            F.explode(F.array_distinct(F.array_compact("all"))).alias("affiliation"),
-        )
+        unnest(led, distinct_tidied("listed"), "affiliation")
         .groupBy("conf_id", "affiliation")
         .agg(
             F.count("*").alias("n_papers"),
@@ -67,7 +61,7 @@ def returning_authors(papers: DataFrame, conferences: DataFrame) -> DataFrame:
     people = join_on(memberships(papers, "conf_id"), editions, ["conf_id"])
     career = Window.partitionBy("series", "address").orderBy("edition_year")
     series = Window.partitionBy("series").orderBy("edition_year")
-    # Nobody was last seen later than the previous edition, so the latest cohort is the retained one.
+    # Nobody was last seen after the previous edition, so only the latest cohort can be retained.
     retained = F.when(F.col("latest.last_seen") == F.col("previous_year"), F.col("latest.count"))
     return (
         people.select(*_EDITION, "address")

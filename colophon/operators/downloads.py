@@ -3,7 +3,7 @@
 A download lists its whole track, so it replaces the track's papers instead of adding to them.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.functions.authors import full_names, joined
@@ -12,6 +12,7 @@ from colophon.functions.status import EXCLUDED, INCLUDED
 from colophon.functions.text import trimmed
 from colophon.operators.titles import TITLE_KEY, answers, titled
 from colophon.scaling.joins import join_on, matched, stack, unmatched
+from colophon.scaling.ordering import number_rows
 
 VERSION = ("track_id", "downloaded_at")
 
@@ -30,34 +31,48 @@ def download_records(downloads: DataFrame) -> DataFrame:
     return downloads.select(*VERSION, F.col("entry_id").alias("record_id"), *_RECORD)
 
 
-def latest_records(downloads: DataFrame) -> DataFrame:
-    """The ``download_records`` of each track's latest download."""
-    latest = downloads.groupBy("track_id").agg(F.max("downloaded_at").alias("downloaded_at"))
-    return join_on(download_records(downloads), latest, VERSION, "left_semi")
+def latest_versions(records: DataFrame) -> DataFrame:
+    """The ``VERSION`` of each track's latest download."""
+    return records.groupBy("track_id").agg(F.max("downloaded_at").alias("downloaded_at"))
 
 
-def newer_records(records: DataFrame, held: DataFrame) -> DataFrame:
-    """The records that are of a later download than any version ``held`` of their track."""
-    newest = held.groupBy("track_id").agg(F.max("downloaded_at").alias("held_at"))
+def newer_versions(downloads: DataFrame, held: DataFrame) -> DataFrame:
+    """Those ``latest_versions`` that are later than every version ``held`` of their track."""
+    newest = latest_versions(held).withColumnRenamed("downloaded_at", "held_at")
     is_newer = F.isnull("held_at") | (F.col("downloaded_at") > F.col("held_at"))
-    return join_on(records, newest, ["track_id"], "left").where(is_newer).drop("held_at")
+    compared = latest_versions(downloads).join(newest, "track_id", "left")
+    return compared.where(is_newer).select(*VERSION)
+
+
+def of_versions(records: DataFrame, versions: DataFrame) -> DataFrame:
+    """The records that belong to one of the versions."""
+    return join_on(records, versions.select(*VERSION), VERSION, "left_semi")
 
 
 def download_diff(papers: DataFrame, downloads: DataFrame) -> DataFrame:
     """The papers that each track's latest download added, withdrew or changed."""
-    fields = {"title": F.col("paper_title"), "type": F.col("paper_type")}
-    fields["author"] = joined(full_names())
+    fields = {
+        "title": F.col("paper_title"),
+        "type": F.col("paper_type"),
+        "author": joined(full_names()),
+    }
     content = F.struct(*(value.alias(name) for name, value in fields.items()))
-
-    def side(records: DataFrame, name: str) -> DataFrame:
-        return _tracked(records).groupBy(*_PAPER_IN_TRACK).agg(_last(content).alias(name))
-
-    old = side(matched(catalog_records(papers), downloads, ["track_id"]), "old")
-    new = side(latest_records(downloads), "new")
+    loaded, downloaded = (
+        _tracked(records).withColumn("content", content)
+        for records in (catalog_records(papers), download_records(downloads))
+    )
+    sides = {
+        "old": matched(loaded, downloads, ["track_id"]),
+        "new": of_versions(downloaded, latest_versions(downloads)),
+    }
+    old, new = (
+        records.groupBy(*_PAPER_IN_TRACK).agg(_last(F.col("content")).alias(age))
+        for age, records in sides.items()
+    )
     change = first_label(
         {"added": F.isnull("old"), "withdrawn": F.isnull("new"), "changed": F.lit(True)}
     )
-    values = [F.col(f"{age}.{name}").alias(f"{age}_{name}") for name in fields for age in ("old", "new")]
+    values = [F.col(f"{age}.{name}").alias(f"{age}_{name}") for name in fields for age in sides]
     return (
         old.join(new, list(_PAPER_IN_TRACK), "full")
         .where(~F.equal_null("old", "new"))
@@ -65,35 +80,36 @@ def download_diff(papers: DataFrame, downloads: DataFrame) -> DataFrame:
     )
 
 
+def title_sightings(records: DataFrame) -> DataFrame:
+    """The title that each paper has in each version that holds it."""
+    title = _last(F.col("paper_title")).alias("paper_title")
+    return _tracked(records).groupBy(*VERSION, "tracking").agg(title)
+
+
 def title_runs(records: DataFrame) -> DataFrame:
     """For each paper, the stretches of consecutive versions in which it kept one title.
 
-    ``records`` holds every version of its tracks. Each window has one row per version of a track.
+    ``records`` holds every version of its tracks. A sighting opens a run at its version and closes
+    it at the next. Where one title both closes and opens, the two cancel out. What remains
+    alternates between the starts and the ends of runs, and only has to be numbered.
     """
-    successors = (
-        records.select(*VERSION)
-        .distinct()
-        .withColumn(
-            "next_at",
-            F.lead("downloaded_at").over(Window.partitionBy("track_id").orderBy("downloaded_at")),
-        )
-    )
-    sightings = (
-        _tracked(records)
-        .groupBy(*VERSION, "tracking")
-        .agg(_last(F.col("paper_title")).alias("paper_title"))
+    downloads = records.select(*VERSION).distinct()
+    versions = number_rows(downloads, ["track_id"], ["downloaded_at"], "version")
+    borders = (
+        join_on(title_sightings(records), versions, VERSION)
+        .withColumn("closes", F.explode(F.lit([0, 1])))
+        .withColumn("version", F.col("version") + F.col("closes"))
+        .groupBy(*_PAPER_IN_TRACK, "paper_title", "version")
+        .agg(F.avg("closes").alias("closes"))
+        .where(F.col("closes").isin(0, 1))
     )
-    in_time = Window.partitionBy(*_PAPER_IN_TRACK).orderBy("downloaded_at")
-    same_title = F.lag("paper_title").over(in_time).eqNullSafe(F.col("paper_title"))
-    no_gap = F.lag("next_at").over(in_time) == F.col("downloaded_at")
-    # Inside a struct a null time, which stands for the catalogue, sorts first instead of dropping out.
-    span = F.struct("downloaded_at", "next_at")
+    timed = join_on(borders, versions, ["track_id", "version"], "left")
+    start, end = (F.max(F.when(F.col("closes") == it, F.col("downloaded_at"))) for it in (0, 1))
     return (
-        join_on(sightings, successors, VERSION)
-        .withColumn("starts", ~F.coalesce(same_title & no_gap, F.lit(False)))
-        .withColumn("run_no", F.count_if("starts").over(in_time).cast("int"))
+        number_rows(timed, _PAPER_IN_TRACK, ["version", F.desc("closes")], "place")
+        .withColumn("run_no", F.ceil(F.col("place") / 2).cast("int"))
         .groupBy(*_PAPER_IN_TRACK, "run_no", "paper_title")
-        .agg(F.min(span).downloaded_at.alias("valid_from"), F.max(span).next_at.alias("valid_to"))
+        .agg(start.alias("valid_from"), end.alias("valid_to"))
     )
 
 
@@ -101,10 +117,9 @@ def affected_registrations(
     papers: DataFrame, downloads: DataFrame, registrations: DataFrame
 ) -> DataFrame:
     """The registrations that lose or gain their paper once the latest downloads are merged."""
-    states = {
-        "before": papers,
-        "after": stack([unmatched(papers, downloads, ["track_id"]), latest_records(downloads)]),
-    }
+    untouched = unmatched(papers, downloads, ["track_id"])
+    latest = of_versions(downloads, latest_versions(downloads))
+    states = {"before": papers, "after": stack([untouched, latest])}
     statuses = [
         F.when(F.count(state) > 0, INCLUDED).otherwise(EXCLUDED).alias(f"status_{state}")
         for state in states

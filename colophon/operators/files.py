@@ -49,7 +49,7 @@ def unmet(needs: DataFrame) -> DataFrame:
 
 
 def completeness(conferences: DataFrame, needs: DataFrame) -> DataFrame:
-    """Per conference, how many files a job needs, how many it lacks, and the first that it lacks."""
+    """Per conference, how many files a job needs, how many it lacks, and the first of those."""
     paths = needs.groupBy(*LOCATION).agg(
         F.bool_or(F.col("problem").eqNullSafe(ABSENT)).alias("absent"),
         F.bool_or(F.isnotnull("problem")).alias("unusable"),

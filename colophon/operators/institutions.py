@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from colophon.functions.authors import distinct_countries
 from colophon.functions.institutions import institution_parts
-from colophon.functions.text import mail_domain, non_empty, tidied, trimmed
+from colophon.functions.text import distinct_tidied, mail_domain, non_empty, tidied, trimmed
 from colophon.graph.components import with_components
-from colophon.operators.papers import mentions
+from colophon.operators.papers import mentions, unnest
 from colophon.scaling.joins import join_on, matched
 from colophon.storage.scratch import materialize
 
@@ -58,7 +58,7 @@ def _named(uses: DataFrame, papers: DataFrame) -> DataFrame:
         .withColumn("n_kept", F.explode(F.sequence(F.lit(1), "n_commas")))
         .withColumn("country", tidied(F.expr("substring_index(first, ',', n_kept - n_commas - 1)")))
     )
-    countries = papers.select(F.explode(F.transform(distinct_countries(), tidied)).alias("country"))
+    countries = unnest(papers, distinct_tidied(distinct_countries()), "country")
     shortened = (
         matched(endings, countries, ["country"])
         .groupBy("affiliation")

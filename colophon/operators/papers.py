@@ -20,7 +20,13 @@ from colophon.functions.authors import (
     names_with_affiliations,
 )
 from colophon.functions.tracking import paper_number
-from colophon.operators.screening import accepted, checklist_faults, export_faults, report_faults
+from colophon.operators.screening import (
+    accepted,
+    contact_faults,
+    export_faults,
+    report_faults,
+    with_preambles,
+)
 
 EXPORT_COLUMNS = ("paper_type", "paper_title", "authors", "lead_email", "other_emails")
 SUBMISSION_COLUMNS = ("id", "type", "p_title", "author", "email")
@@ -43,14 +49,17 @@ def export_lines(papers: DataFrame) -> DataFrame:
     )
 
 
-def submissions(papers: DataFrame) -> DataFrame:
-    """The ``SUBMISSION_COLUMNS`` of every paper fit for the checklist. Needs a ``preamble``."""
-    number = paper_number("event_tracking_number", "preamble")
+def submissions(papers: DataFrame, tracks: DataFrame | None = None) -> DataFrame:
+    """The ``SUBMISSION_COLUMNS`` of every paper fit for the checklist.
+
+    Papers take their ``preamble`` from ``tracks`` if that is given, and else must have their own.
+    """
+    flat = accepted(papers, contact_faults()).withColumns(_contacts()).drop("authors")
     return (
-        accepted(papers, checklist_faults())
-        .withColumns({"id": number, **_contacts()})
+        (flat if tracks is None else with_preambles(flat, tracks))
+        .withColumn("id", paper_number("event_tracking_number", "preamble"))
+        .where(F.isnotnull("id"))
         .withColumnsRenamed(_SHEET_NAMES)
-        .drop("authors")
     )
 
 
@@ -75,15 +84,24 @@ def mentions(papers: DataFrame, *fields: str, **lists: Column) -> DataFrame:
     """
     arrays = {**{field: author_values(field) for field in fields}, **lists}
     entries = F.arrays_zip(*(values.alias(name) for name, values in arrays.items()))
-    kept = [column for column in papers.columns if column != "authors"]
-    return papers.select(*kept, F.posexplode(entries).alias("at", "entry")).select(
-        *kept, (F.col("at") + 1).alias("author_pos"), "entry.*"
-    )
+    rows = unnest(papers, entries, "entry")
+    return rows.select("*", (F.col("at") + 1).alias("author_pos"), "entry.*").drop("at", "entry")
 
 
-def memberships(papers: DataFrame, *columns: Column | str) -> DataFrame:
+def memberships(papers: DataFrame, *columns: str) -> DataFrame:
     """The given columns once for each distinct ``address`` among a paper's authors."""
-    return papers.select(*columns, F.explode(distinct_addresses()).alias("address"))
+    return unnest(papers, distinct_addresses(), "address").select(*columns, "address")
+
+
+def unnest(papers: DataFrame, values: Column, name: str) -> DataFrame:
+    """In place of ``authors``, one row for each of the values derived from it, ``at`` an index.
+
+    Given to ``explode`` directly, the expression would make Spark read all author fields. Selected
+    first, it would be computed twice more for an inferred filter, unless the explode is outer.
+    """
+    selected = papers.withColumn("_values", values).drop("authors")
+    rows = selected.select("*", F.posexplode_outer("_values").alias("at", name))
+    return rows.where(F.isnotnull("at")).drop("_values")
 
 
 def authorships(papers: DataFrame) -> DataFrame:

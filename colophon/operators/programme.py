@@ -24,8 +24,8 @@ def draft_sessions(papers: DataFrame, session_size: int = 5) -> DataFrame:
 
     Each paper picks the word of its title that best combines being rare overall with filling a
     session at its conference. A word that enough papers picked becomes a ``topic``; the others pick
-    again among themselves, content with fewer each time. Papers are never compared in pairs. Those
-    that find no partner go into open sessions, and a large topic is divided evenly.
+    again among themselves, content with fewer each time, and at last join an existing topic. Those
+    that fit nowhere go into open sessions. A large topic is divided evenly. No pairs are formed.
     """
     if session_size < 2:
         raise ValueError("A session must have room for at least two papers.")
@@ -33,10 +33,11 @@ def draft_sessions(papers: DataFrame, session_size: int = 5) -> DataFrame:
     for quorum in sorted({session_size, (session_size + 2) // 2, 2}, reverse=True):
         waiting = unmatched(candidates, stack(placed), ["paper_key"]) if placed else candidates
         placed.append(materialize(_topics(waiting, quorum, session_size)))
+    placed.append(_latecomers(candidates, stack(placed)))
+    topics = stack(placed).select("paper_key", "topic")
     listed = papers.select("paper_key", "conf_id", "tag", "paper_title")
-    in_order = number_rows(
-        listed.join(stack(placed), "paper_key", "left"), _TOPIC, ["tag", "paper_key"], "place"
-    )
+    assigned = listed.join(topics, "paper_key", "left")
+    in_order = number_rows(assigned, _TOPIC, ["tag", "paper_key"], "place")
     n_parts = F.ceil(F.col("count") / session_size)
     part = F.floor((F.col("place") - 1) * n_parts / F.col("count"))
     name = F.concat_ws(" ", F.coalesce("topic", F.lit(OPEN_SESSION)), F.when(n_parts > 1, part + 1))
@@ -51,7 +52,7 @@ def draft_sessions(papers: DataFrame, session_size: int = 5) -> DataFrame:
 
 
 def _topic_words(papers: DataFrame) -> DataFrame:
-    """Each paper's possible topics, with how ``rare`` each is among the titles of all conferences."""
+    """Each paper's possible topics, with how ``rare`` each is among all conferences' titles."""
     entries, n_entries = materialize_counted(
         papers.select("paper_key", "conf_id", words("paper_title").alias("words"))
         .select("paper_key", "conf_id", F.explode(F.array_distinct("words")).alias("topic"))
@@ -63,7 +64,7 @@ def _topic_words(papers: DataFrame) -> DataFrame:
 
 
 def _topics(candidates: DataFrame, quorum: int, session_size: int) -> DataFrame:
-    """``paper_key, topic`` of the papers whose best word at least ``quorum`` of them picked."""
+    """The papers whose best word at least ``quorum`` picked, with that ``topic`` and ``count``."""
     has_quorum = F.col("count") >= quorum
     appeal = F.col("rare") * F.least("count", F.lit(session_size))
     picks = (
@@ -72,7 +73,17 @@ def _topics(candidates: DataFrame, quorum: int, session_size: int) -> DataFrame:
         .groupBy("conf_id", "paper_key")
         .agg(F.max(F.struct(appeal, "topic")).topic.alias("topic"))
     )
-    return _with_count(picks, _TOPIC).where(has_quorum).select("paper_key", "topic")
+    return _with_count(picks, _TOPIC).where(has_quorum)
+
+
+def _latecomers(candidates: DataFrame, placed: DataFrame) -> DataFrame:
+    """The unplaced papers that have the word of some topic, each with the smallest such topic."""
+    topics = placed.select(*_TOPIC, "count").distinct()
+    return (
+        join_on(unmatched(candidates, placed, ["paper_key"]), topics, _TOPIC)
+        .groupBy("paper_key")
+        .agg(F.min(F.struct("count", "topic")).topic.alias("topic"))
+    )
 
 
 def _with_count(rows: DataFrame, keys: list[str]) -> DataFrame:

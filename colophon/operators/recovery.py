@@ -5,15 +5,16 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from colophon.functions.authors import distinct_addresses
 from colophon.functions.cells import cell_value
 from colophon.functions.labels import first_label
-from colophon.functions.rights import MACRO_START
+from colophon.functions.rights import MACRO_START, contact_address
 from colophon.functions.text import address, folded, right_trimmed, words
 from colophon.functions.tracking import paper_number, typed_number
 from colophon.operators.papers import memberships
 from colophon.operators.screening import with_preambles
 from colophon.operators.similarity import sharing_words, within_edit_distance
-from colophon.operators.titles import TITLE_KEY, answers, orphans, titled
+from colophon.operators.titles import TITLE_KEY, answers, orphans, rights_titles, titled
 from colophon.scaling.joins import join_on, unmatched
 from colophon.storage.scratch import materialize
 
@@ -58,7 +59,7 @@ def suggest_papers(registrations: DataFrame, papers: DataFrame, tracks: DataFram
 
 
 def near_titles(registrations: DataFrame, papers: DataFrame, max_edits: int = 3) -> DataFrame:
-    """For each orphaned title, its conference's nearest paper within ``max_edits``, ignoring case."""
+    """For each orphaned title, its conference's nearest paper within ``max_edits``, case aside."""
     accepted_titles = materialize(
         titled(papers)
         .where(F.isnotnull("p_title"))
@@ -120,6 +121,47 @@ def misfiled_registrations(
     return pairs.select("reg_id", "paper_key", "paper_conf_id", "similarity")
 
 
+def suggest_dois(papers: DataFrame, rights: DataFrame) -> DataFrame:
+    """For each paper without a rights record, the lowest unmatched record that may be its own.
+
+    Candidates have its folded ``title`` or, failing that, one of its authors as their ``contact``.
+    """
+    records = rights_titles(rights).withColumn("contact", contact_address("email"))
+    written = titled(papers).select("paper_key", *TITLE_KEY, distinct_addresses().alias("contact"))
+    spare = unmatched(records, written.dropna(subset="p_title"), TITLE_KEY)
+    spare = materialize(
+        spare.select("conf_id", "rights_id", "doi", "contact", folded("p_title").alias("title"))
+    )
+    lost = unmatched(written, records.dropna(subset="p_title"), TITLE_KEY)
+    lost = materialize(lost.withColumn("title", F.array(folded("p_title"))))
+
+    def found_by(rule: str) -> DataFrame:
+        offers = (
+            spare.where(F.col(rule) != "")
+            .groupBy("conf_id", rule)
+            .agg(F.count("*").alias("n"), F.min(F.struct("rights_id", "doi")).alias("first"))
+        )
+        found = F.struct(F.sum("n").alias("n"), F.min("first").alias("first")).alias(rule)
+        clues = lost.select("paper_key", "conf_id", F.explode(rule).alias(rule))
+        return join_on(clues, offers, ["conf_id", rule]).groupBy("paper_key").agg(found)
+
+    rules = {"title": F.isnotnull("title"), "contact": F.isnotnull("contact"), "none": F.lit(True)}
+    best = F.coalesce("title", "contact")
+    return (
+        lost.select("paper_key", "conf_id")
+        .join(found_by("title"), "paper_key", "left")
+        .join(found_by("contact"), "paper_key", "left")
+        .select(
+            "paper_key",
+            "conf_id",
+            first_label(rules).alias("rule"),
+            F.zeroifnull(best.n).alias("n_candidates"),
+            best.first.rights_id.alias("rights_id"),
+            best.first.doi.alias("doi"),
+        )
+    )
+
+
 def cut_title_dois(papers: DataFrame, rights: DataFrame) -> DataFrame:
     """For each paper with a backslash in its title, the rights records that begin with that title.
 

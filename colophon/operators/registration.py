@@ -67,30 +67,31 @@ def other_status(listed: DataFrame, registrations: DataFrame) -> DataFrame:
     return _label(orphans(registrations, listed).withColumns(absent))
 
 
-def track_status(listed: DataFrame, registrations: DataFrame) -> DataFrame:
+def track_status(listed: DataFrame, sent: DataFrame) -> DataFrame:
     """One row per distinct paper and registration status, with its distinct attendees.
 
-    A paper with a named and a nameless registration has both statuses. Names are gathered per
-    title, and only for titles that have a paper: a placeholder typed by thousands never is.
+    ``sent`` are ``answers``. A paper with a named and a nameless one has both statuses. Names are
+    gathered per title before they meet the papers, so repeats on the two sides never multiply.
     """
     attendees = (
-        matched(answers(registrations), listed, TITLE_KEY)
-        .groupBy(*TITLE_KEY, F.isnotnull("author_r").alias("named"))
+        sent.groupBy(*TITLE_KEY, F.isnotnull("author_r").alias("named"))
         .agg(joined_distinct("author_r", ", ").alias("names"))
         .select(*TITLE_KEY, F.when(F.col("named"), F.col("names")).alias("author_r"))
     )
-    rows = _label(join_on(listed, attendees, TITLE_KEY, "left")).select("conf_id", *TRACK_COLUMNS)
-    return rows.dropDuplicates(["conf_id", *PAPER_SIDE, *STATUSES])
+    rows = _label(join_on(listed, attendees, TITLE_KEY, "left"))
+    return rows.select("conf_id", *TRACK_COLUMNS).distinct()
 
 
 def status_tables(listed: DataFrame, registrations: DataFrame) -> DataFrame:
     """The rows of every track's status table and of the other table, in the ``ROW_COLUMNS``."""
-    tables = [track_status(listed, registrations), other_status(listed, registrations)]
+    # Names are gathered only for titles that have a paper, not for a placeholder typed by millions.
+    with_paper = matched(answers(registrations), listed, TITLE_KEY)
+    tables = [track_status(listed, with_paper), other_status(listed, registrations)]
     return stack(tables).select("conf_id", *ROW_COLUMNS)
 
 
 def type_summary(listed: DataFrame) -> DataFrame:
-    """Each conference's papers counted by track and type, cell by cell. Untyped ones are left out."""
+    """Each conference's papers that have a type, counted by track and type, cell by cell."""
     return _cross_count(listed.where(F.isnotnull("type")), "tag", "type", "n_papers")
 
 

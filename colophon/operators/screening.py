@@ -31,9 +31,14 @@ def export_faults() -> Faults:
     }
 
 
+def contact_faults() -> Faults:
+    """A list of contacts needs every author's name and email."""
+    return _gaps("no_first_name", "no_last_name", "no_email")
+
+
 def checklist_faults() -> Faults:
-    """The checklist needs every name and email, and a number; papers must have a ``preamble``."""
-    return {**_gaps("no_first_name", "no_last_name", "no_email"), **_number_faults()}
+    """The checklist needs the contacts and a paper number; papers must have a ``preamble``."""
+    return {**contact_faults(), **_number_faults()}
 
 
 def report_faults() -> Faults:

@@ -22,6 +22,9 @@ from colophon.storage.scratch import materialize
 _WORDS_PER_SIGNATURE = 4
 _LARGEST_COMBINED_SET = 24
 
+# For their signatures, texts are respelt in ASCII.
+_N_CODES = 128
+
 
 def within_edit_distance(
     left: DataFrame, right: DataFrame, scope: Sequence[str], limit: int
@@ -34,16 +37,27 @@ def within_edit_distance(
     that merely open or close with the same phrase do not become candidates.
     """
     n_classes = 2 * limit + 2
-    masks = [(1 << one) | (1 << other) for one, other in combinations(range(n_classes), 2)]
-    codes = F.transform(F.split("text", ""), F.ascii)
-    kept = F.expr(f"filter(codes, code -> code > 0 AND getbit(mask, code % {n_classes}) = 1)")
+    if not 2 <= n_classes <= _N_CODES:
+        raise ValueError(f"The limit must be from 0 to {_N_CODES // 2 - 1}.")
+    # Respelt so that each class is a range of codes, a text is filtered by a very simple pattern.
+    width = _N_CODES // n_classes
+    ranges = [rf"\x{{{at * width:x}}}-\x{{{(at + 1) * width - 1:x}}}" for at in range(n_classes)]
+
+    def respelt(character: Column) -> Column:
+        code = F.ascii(character)
+        return F.char(code % n_classes * width + F.floor(code / n_classes) % width)
+
+    hashes = [
+        F.xxhash64(*scope, F.lit(number), F.regexp_replace("respelt", f"[^{one}{other}]+", ""))
+        for number, (one, other) in enumerate(combinations(ranges, 2))
+    ]
 
     def signatures(side: DataFrame) -> DataFrame:
+        characters = F.array_remove(F.split("text", ""), "")
         return (
-            side.repartition(task_count(side.sparkSession), "id")
-            .withColumn("codes", codes)
-            .withColumn("mask", F.explode(F.lit(masks)))
-            .select("id", F.xxhash64(*scope, "mask", kept).alias("signature"))
+            side.withColumn("respelt", F.array_join(F.transform(characters, respelt), ""))
+            .repartition(task_count(side.sparkSession), "id")
+            .select("id", F.explode(F.array(*hashes)).alias("signature"))
         )
 
     pairs = _candidates(signatures(left), signatures(right), left, right, "text")

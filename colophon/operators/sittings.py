@@ -14,7 +14,7 @@ PAUSE = timedelta(minutes=30)
 def sittings(edits: DataFrame, longest_pause: timedelta = PAUSE) -> DataFrame:
     """One row per run of a person's edits in which no pause exceeds ``longest_pause``.
 
-    Every row of ``edits`` counts. Time is cut into slots as long as the pause: the edits of one slot
+    Every row of ``edits`` counts. Time is cut into slots as long as the pause: the edits of a slot
     always share a sitting, so only one summary per slot is put in order, however busy a robot is.
     """
     pause = longest_pause // timedelta(microseconds=1)

@@ -20,7 +20,7 @@ from colophon.functions.checks import (
     overall_check,
     verdict,
 )
-from colophon.functions.labels import all_labels, first_label
+from colophon.functions.labels import all_labels, first_label, named
 from colophon.functions.status import or_not_available, status_flag
 from colophon.scaling.joins import join_on
 from colophon.scaling.ordering import with_previous_values
@@ -32,16 +32,17 @@ CELL_KINDS = {"n_ok": is_ok, "n_failed": is_failed, "n_blank": is_blank, "n_inva
 
 def with_verdicts(rows: DataFrame, checks: Sequence[str] = CHECKS) -> DataFrame:
     """Add the counts of ``CELL_KINDS``, the ``overall_check`` and its ``overall_flag``."""
-    counts = {kind: count_cells(checks, test) for kind, test in CELL_KINDS.items()}
-    judged = rows.withColumns({**counts, "overall_check": overall_check(checks)})
+    cells = [named(check) for check in checks]
+    counts = {kind: count_cells(cells, test) for kind, test in CELL_KINDS.items()}
+    judged = rows.withColumns({**counts, "overall_check": overall_check(cells)})
     return judged.withColumn("overall_flag", status_flag(F.col("overall_check")))
 
 
 def invalid_cells(rows: DataFrame, checks: Sequence[str] = CHECKS) -> DataFrame:
-    """One row per cell that is neither blank, ``OK`` nor ``FALSE``, with the row's other columns."""
-    others = rows.drop(*checks).columns
-    cells = rows.unpivot(others, list(checks), "check_name", "check_value")
-    return cells.where(is_invalid("check_value"))
+    """One row per cell that is not blank, ``OK`` or ``FALSE``, with the row's other columns."""
+    others = [named(column) for column in rows.columns if column not in checks]
+    cells = [named(check).cast("string").alias(check) for check in checks]
+    return rows.unpivot(others, cells, "check_name", "check_value").where(is_invalid("check_value"))
 
 
 def screen_edits(edits: DataFrame, rows: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def apply_edits(rows: DataFrame, edits: DataFrame) -> DataFrame:
 
 
 def failing_checks(rows: DataFrame, edits: DataFrame) -> DataFrame:
-    """For each paper with a checklist row, the ``failing`` checks of any of its rows, as an array."""
+    """For each paper with a checklist row, an array of the checks ``failing`` in any such row."""
     failed = {check: F.bool_or(is_failed(check)) for check in CHECKS}
     current = apply_edits(rows.where(F.isnotnull("paper_key")), edits)
     return current.groupBy("paper_key").agg(all_labels(failed).alias("failing"))
@@ -82,7 +83,8 @@ def failing_checks(rows: DataFrame, edits: DataFrame) -> DataFrame:
 
 def failure_notices(papers: DataFrame, rows: DataFrame, edits: DataFrame) -> DataFrame:
     """For each paper that still fails, the failing checks and whom to tell."""
-    return papers.join(failing_checks(rows, edits).where(F.size("failing") > 0), "paper_key").select(
+    failures = failing_checks(rows, edits).where(F.size("failing") > 0)
+    return papers.join(failures, "paper_key").select(
         "paper_key",
         "conf_id",
         F.col("paper_title").alias("p_title"),

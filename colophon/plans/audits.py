@@ -38,6 +38,16 @@ def lead_contact_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.lead_mismatches(read_table(spark, data_dir, "papers"))
 
 
+def page_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The papers whose pages are unreadable or reversed, overlap others or leave a gap."""
+    return audits.page_problems(read_table(spark, data_dir, "papers"))
+
+
+def repeat_publications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The papers that one of their authors has had accepted before, under the same title."""
+    return audits.repeat_publications(read_table(spark, data_dir, "papers"))
+
+
 def paper_type_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the form's spellings of paper types relate to those in the tables of contents."""
     return audits.type_crosswalk(*read_tables(spark, data_dir, "papers", "registrations"))

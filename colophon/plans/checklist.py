@@ -6,7 +6,7 @@ from colophon.jobs.listings import match_balanced_conferences, screen_submission
 from colophon.jobs.upkeep import EditedChecklist, RefreshedChecklist
 from colophon.operators import verdicts
 from colophon.operators.checklist import match_dois, row_counts
-from colophon.operators.screening import with_preambles
+from colophon.operators.papers import submissions
 from colophon.operators.titles import rights_titles
 from colophon.sources.tables import read_table, read_tables
 from colophon.storage.scratch import new_folder
@@ -66,7 +66,7 @@ def checklist_apply_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checklist_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the stored checklist from today's records; return the rows kept, added and dropped."""
+    """Rebuild the stored checklist from today's records; return what is kept, added and dropped."""
     rows, papers, rights = read_tables(spark, data_dir, "review_rows", "papers", "rights_records")
     checklist = RefreshedChecklist(spark, new_folder(spark, "refreshed-checklist"))
     checklist.create(rows)
@@ -93,4 +93,4 @@ def verdicts_at_deadline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _match(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
     rights, papers, tracks = read_tables(spark, data_dir, "rights_records", "papers", "tracks")
-    return match_dois(rights, with_preambles(papers, tracks), how)
+    return match_dois(rights, submissions(papers, tracks), how)

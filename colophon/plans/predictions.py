@@ -23,11 +23,13 @@ def missing_country_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def no_show_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk that nobody registers for a paper, from the paper record alone."""
-    papers = paper_risks.with_no_shows(*read_tables(spark, data_dir, "papers", "registrations"))
-    return paper_risks.evaluate(papers, "unregistered", new_folder(spark, "no-show-model"))
+    papers, registrations = read_tables(spark, data_dir, "papers", "registrations")
+    labelled = paper_risks.with_no_shows(paper_risks.describe(papers), registrations)
+    return paper_risks.evaluate(labelled, "unregistered", new_folder(spark, "no-show-model"))
 
 
 def check_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk that a final version fails the compliance checks, from the paper record alone."""
-    papers = paper_risks.with_check_failures(*read_tables(spark, data_dir, "papers", "review_rows"))
-    return paper_risks.evaluate(papers, "failed", new_folder(spark, "check-failure-model"))
+    papers, review_rows = read_tables(spark, data_dir, "papers", "review_rows")
+    labelled = paper_risks.with_check_failures(paper_risks.describe(papers), review_rows)
+    return paper_risks.evaluate(labelled, "failed", new_folder(spark, "check-failure-model"))

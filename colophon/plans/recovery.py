@@ -22,6 +22,11 @@ def misfiled_registration_search(spark: SparkSession, data_dir: str) -> DataFram
     return recovery.misfiled_registrations(*read_tables(spark, data_dir, "registrations", "papers"))
 
 
+def missing_doi_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each paper without a rights record, the unmatched record that is probably its own."""
+    return recovery.suggest_dois(*read_tables(spark, data_dir, "papers", "rights_records"))
+
+
 def cut_rights_title_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The DOIs of the papers that the checklist loses because their title has a backslash."""
     return recovery.cut_title_dois(*read_tables(spark, data_dir, "papers", "rights_records"))

@@ -25,7 +25,7 @@ def summary_by_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registration_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Papers and registrations paired by title, with the unmatched of both, labelled and flagged."""
+    """Papers and registrations paired by title, and the unmatched of both, with their statuses."""
     rows = registration.reconcile(*_sides(spark, data_dir))
     form_side = ("username", "p_id", "type_y", "author_r")
     ids = ("paper_key", "reg_id", "conf_id")

@@ -7,6 +7,7 @@ to all three. None of them forces a broadcast; Spark picks one from measured siz
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,19 +44,22 @@ def pair_up(
 ) -> DataFrame:
     """A many-to-many join in any of the ``MODES``, in which either side may be the hot one.
 
-    The pairs and each side's leftovers are found by separate joins, which can all be split.
+    The pairs and each side's leftovers are found by separate joins, which can all be split. They
+    read the same shuffle of each side.
     """
     if how not in MODES:
         raise ValueError(f"Unknown match mode {how!r}; expected one of {', '.join(MODES)}.")
-    left_offer, right_offer = (
-        side if nulls_match else side.dropna(subset=list(keys)) for side in (left, right)
-    )
-    parts = [join_on(left_offer, right_offer, keys)]
+    if not nulls_match:
+        # A further key, which differs between the sides wherever another is null.
+        lacks_key = reduce(or_, map(F.isnull, keys)).cast("int")
+        left, right = left.withColumn("_side", lacks_key), right.withColumn("_side", -lacks_key)
+        keys = [*keys, "_side"]
+    parts = [join_on(left, right, keys)]
     if how in ("left", "outer"):
-        parts.append(unmatched(left, right_offer, keys))
+        parts.append(unmatched(left, right, keys))
     if how in ("right", "outer"):
-        parts.append(unmatched(right, left_offer, keys))
-    return stack(parts)
+        parts.append(unmatched(right, left, keys))
+    return stack(parts).drop("_side")
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:

@@ -26,7 +26,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a small input out to all cores before costly work; leave a large one where it lies."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores, *keys) if estimate < cores * _SMALL_INPUT_BYTES_PER_CORE else rows
+    is_small = estimate < cores * _SMALL_INPUT_BYTES_PER_CORE
+    return rows.repartition(cores, *keys) if is_small else rows
 
 
 def serial_ranges(rows: DataFrame, serial: str, n_ranges: int) -> list[Column]:

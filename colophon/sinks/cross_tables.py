@@ -1,10 +1,9 @@
 """Cross tables whose columns differ from one conference to the next."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colophon.sinks.sheets import arrange
-from colophon.storage.scratch import materialize_counted
+from colophon.sinks.sheets import quoted, write_lines
 
 
 def write_cross_tables(cells: DataFrame, path: str, row: str, column: str, value: str) -> None:
@@ -15,17 +14,10 @@ def write_cross_tables(cells: DataFrame, path: str, row: str, column: str, value
     """
     in_columns = F.sort_array(F.collect_list(F.struct(column, value)))
     grid = cells.groupBy("conf_id", row).agg(in_columns.alias("cells"))
-    heading = F.concat_ws(",", _quoted(F.lit(row)), F.transform(f"cells.{column}", _quoted))
-    counts = F.concat_ws(",", _quoted(F.col(row)), F.col(f"cells.{value}").cast("array<string>"))
+    heading = F.concat_ws(",", quoted(F.lit(row)), F.transform(f"cells.{column}", quoted))
+    counts = F.concat_ws(",", quoted(F.col(row)), F.col(f"cells.{value}").cast("array<string>"))
     both = F.array(
         F.struct(F.lit(None).cast("string").alias("label"), heading.alias("line")),
         F.struct(F.col(row).alias("label"), counts.alias("line")),
     )
-    lines, n_lines = materialize_counted(grid.select("conf_id", F.inline(both)).distinct())
-    arranged = arrange(lines, n_lines, ["conf_id"], [F.asc_nulls_first("label")])
-    arranged.select("conf_id", "line").write.partitionBy("conf_id").text(path, lineSep="\r\n")
-
-
-def _quoted(text: Column) -> Column:
-    quote = F.lit('"')
-    return F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
+    write_lines(grid.select("conf_id", F.inline(both)).distinct(), path, ["conf_id"], ["label"])

@@ -9,9 +9,11 @@ class RejectedInput(ValueError):
     """A strict run met input that it cannot process."""
 
 
-def write_quarantine(rejects: DataFrame, folder: str, strict: bool = False) -> None:
-    """Write the rejects into a release. If ``strict`` and there are any, fail the run."""
+def write_quarantine(rejects: DataFrame, folder: str, strict: bool = False) -> DataFrame:
+    """Write the rejects into a release and return them. If ``strict``, a reject fails the run."""
     path = f"{folder}/{QUARANTINE}"
     rejects.write.parquet(path)
-    if strict and (n_rejects := rejects.sparkSession.read.parquet(path).count()):
+    stored = rejects.sparkSession.read.schema(rejects.schema).parquet(path)
+    if strict and (n_rejects := stored.count()):
         raise RejectedInput(f"{n_rejects} item(s) were rejected; see {path}.")
+    return stored

@@ -1,27 +1,33 @@
-"""CSV sheets, one folder per track, file or conference, each in a set order."""
+"""CSV sheets, one folder per track, file or conference, each in a set order.
 
-from collections.abc import Mapping, Sequence
+``sheet`` names the columns that tell the sheets apart. Those listed in ``expected`` are written
+even without rows, so that "nothing to report" can be told from "not run". The writers return the
+rows, stored, so that the caller need not compute them again.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from colophon.functions.labels import named
 from colophon.scaling.joins import unmatched
 from colophon.scaling.work import task_count
 from colophon.storage.scratch import materialize_counted
 
 # Up to this many rows in all, every sheet is a single file. Beyond it, a sheet may span several.
-ROWS_PER_TASK = 500_000
+SINGLE_FILE_ROWS = 100_000
 
-# Standard CSV. By default Spark would trim values, escape with backslashes and end lines in LF.
-_STANDARD = {
-    "encoding": "UTF-8",
+_OPTIONS = {
+    # Standard CSV. By default Spark would trim values and escape with backslashes.
     "escape": '"',
-    "lineSep": "\r\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    # On a local disk Hadoop would put a hidden checksum beside each file, and then refuse to read
+    # a sheet that somebody has filled in.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
 }
-HEADED = {**_STANDARD, "header": True}
-PUBLISHER = {**_STANDARD, "header": False, "quoteAll": True}
 
 _LONGEST_LABEL = 60
 
@@ -29,55 +35,90 @@ _LONGEST_LABEL = 60
 def sheet_label(name: str) -> Column:
     """A folder name for the value of a column that is legal and unique on any file system.
 
-    ``poster`` stays as it is. ``Poster`` and ``ws/edge`` get a digest, as in ``ws_edge-3f9c…``.
+    ``poster`` stays as it is. ``Poster`` and ``ws/edge`` get a digest: ``ws_edge-1f0c59d2a7b4``.
     """
     legal = F.right(F.regexp_replace(name, r"[^\w.-]+", "_"), F.lit(_LONGEST_LABEL))
     digest = F.left(F.sha1(name), F.lit(12))
     return F.when(F.lower(legal) == F.col(name), legal).otherwise(F.concat_ws("-", legal, digest))
 
 
-def arrange(
-    rows: DataFrame, n_rows: int, sheet: Sequence[str], order: Sequence[Column | str]
-) -> DataFrame:
-    """Partition and sort rows so that each sheet's part files, in name order, are in ``order``."""
-    n_tasks = max(task_count(rows.sparkSession), n_rows // ROWS_PER_TASK)
-    if n_rows > ROWS_PER_TASK:
-        dealt = rows.repartitionByRange(n_tasks, *sheet, *order)
-    else:
-        dealt = rows.repartition(n_tasks, *sheet) if sheet else rows.repartitionByRange(*order)
-    return dealt.sortWithinPartitions(*sheet, *order)
+def quoted(text: Column | str) -> Column:
+    """A CSV cell in quotes, with its own quotes doubled."""
+    quote = F.lit('"')
+    return F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
 
 
 def write_sheets(
     rows: DataFrame,
     path: str,
     sheet: Sequence[str],
-    order: Sequence[Column | str],
+    order: Sequence[str],
     columns: Sequence[str],
-    dialect: Mapping[str, str | bool] = HEADED,
     expected: DataFrame | None = None,
 ) -> DataFrame:
-    """Write ``columns`` as CSV, in a folder for each value of the ``sheet`` columns.
-
-    Sheets listed in ``expected`` are written even without rows, so that "nothing to report" can
-    be told from "not run". Returns the rows, stored, so that the caller need not compute them again.
-    """
-    stored, n_rows = materialize_counted(rows)
-    arranged = arrange(stored, n_rows, sheet, order).select(*sheet, *columns)
-    arranged.write.partitionBy(*sheet).options(**dialect).csv(path)
+    """Write ``columns`` as CSV for people to read, with a header in every file."""
+    stored, arranged = _arrange(rows, sheet, order)
+    _writer(arranged, sheet, *map(named, columns)).csv(path, header=True)
     if expected is not None:
-        # A lone null is written as no line at all, which leaves an empty file.
-        heading = [F.lit(name).alias(name) for name in columns]
-        only_line = heading if dialect["header"] else [F.lit(None).cast("string").alias("nothing")]
-        empty = unmatched(expected.select(*sheet).distinct(), stored, sheet)
-        lines = empty.repartition(task_count(rows.sparkSession), *sheet).select(*sheet, *only_line)
-        lines.write.partitionBy(*sheet).options(**_STANDARD).csv(path, mode="append")
+        _write_empty(expected, stored, path, sheet, *(F.lit(name).alias(name) for name in columns))
     return stored
 
 
-def read_sheets(
-    spark: SparkSession, path: str, schema: str | None = None, header: bool = True
+def write_publisher_sheets(
+    rows: DataFrame,
+    path: str,
+    sheet: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    expected: DataFrame,
 ) -> DataFrame:
-    """Read CSV sheets back. Without a schema the header names the columns, and all are text."""
-    options = {"header": header, "escape": '"', "multiLine": True, "enforceSchema": not header}
-    return spark.read.csv(path, schema=schema, mode="FAILFAST", **options)
+    """Write non-null ``columns`` as the publisher wants them: no header, all quoted, CRLF.
+
+    The lines are assembled here because Spark's CSV writer, told to end lines in CRLF, would also
+    alter the line breaks inside values.
+    """
+    stored, arranged = _arrange(rows, sheet, order)
+    _writer(arranged, sheet, F.concat_ws(",", *map(quoted, columns))).text(path, lineSep="\r\n")
+    # A lone null is written as no line at all, which leaves an empty file.
+    _write_empty(expected, stored, path, sheet, F.lit(None).cast("string"))
+    return stored
+
+
+def write_lines(rows: DataFrame, path: str, sheet: Sequence[str], order: Sequence[str]) -> None:
+    """Write sheets whose text is ready in the column ``line``."""
+    _, arranged = _arrange(rows, sheet, order)
+    _writer(arranged, sheet, F.col("line")).text(path)
+
+
+def read_sheets(spark: SparkSession, path: str) -> DataFrame:
+    """Read sheets with one common header back, every cell as text."""
+    return spark.read.csv(
+        path, header=True, escape='"', multiLine=True, enforceSchema=False, mode="FAILFAST"
+    )
+
+
+def _arrange(
+    rows: DataFrame, sheet: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows stored, and then dealt out so that a sheet's part files follow on in ``order``."""
+    spark = rows.sparkSession
+    stored, n_rows = materialize_counted(rows)
+    if n_rows > SINGLE_FILE_ROWS:
+        dealt = stored.repartitionByRange(task_count(spark), *sheet, *order)
+    elif sheet:
+        dealt = stored.repartition(spark.sparkContext.defaultParallelism, *sheet)
+    else:
+        dealt = stored.repartitionByRange(*order)
+    return stored, dealt.sortWithinPartitions(*sheet, *order)
+
+
+def _write_empty(
+    expected: DataFrame, written: DataFrame, path: str, sheet: Sequence[str], *only_line: Column
+) -> None:
+    empty = unmatched(expected.select(*sheet).distinct(), written, sheet)
+    dealt = empty.repartition(empty.sparkSession.sparkContext.defaultParallelism, *sheet)
+    _writer(dealt, sheet, *only_line).csv(path, mode="append")
+
+
+def _writer(rows: DataFrame, sheet: Sequence[str], *cells: Column) -> DataFrameWriter:
+    return rows.select(*sheet, *cells).write.partitionBy(*sheet).options(**_OPTIONS)

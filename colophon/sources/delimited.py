@@ -68,13 +68,12 @@ def _split(uploads: DataFrame) -> DataFrame:
 
 
 def _cells(line: Column) -> Column:
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"), 1)
-    return F.transform(raw, _unquoted)
-
-
-def _unquoted(cell: Column) -> Column:
-    inner = F.regexp_replace(cell, rf'\A"({_QUOTED_TEXT})"', "$1")
-    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+    """Each cell's text: what stands in its opening quotes, if it has any, and all after them."""
+    cell = F.lit(rf',(?:"({_QUOTED_TEXT})")?+([^,]*+)')
+    parts = (F.regexp_extract_all(F.concat(F.lit(","), line), cell, group) for group in (1, 2))
+    return F.zip_with(
+        *parts, lambda inner, rest: F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)
+    )
 
 
 def _problems(of_header: dict[str, Column]) -> dict[str, Column]:

@@ -11,7 +11,7 @@ _OPTIONS = {"ignoreSurroundingSpaces": "false", "nullValue": "", "excludeAttribu
 
 # Spark stops reading at the end of the root element, so it would miss a second document or other
 # debris behind it. This pattern admits only comments and processing instructions there.
-_ASIDE = r"(?><!--.*?-->|<\?.*?\?>)"
+_ASIDE = r"(?><!--(?>.*?--)>|<\?.*?\?>)"
 _ENDS_WITH_ROOT = rf"""(?sx)
     \A (?: [^<]++ | {_ASIDE} | <! )*+
     < ([^\s/>]++) (?: "[^"]*+" | '[^']*+' | [^/>] )*+
@@ -25,6 +25,7 @@ def parse_tocs(uploads: DataFrame) -> DataFrame:
 
     A file that is not well-formed is broken as a whole: its intact papers would pass for the
     complete track. Entities that a file declares itself are never expanded; using one breaks it.
+    Element names are compared like column names, which by default ignores their case.
     """
     document = F.from_xml(
         "content",

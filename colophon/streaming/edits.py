@@ -48,7 +48,8 @@ class LiveSittings(LiveTable):
         super().__init__(spark, location)
         person = "conf_id BIGINT, reviewer STRING"
         edit = f"{person}, edit_id BIGINT, row_id BIGINT, edited_at TIMESTAMP"
-        sitting = f"{person}, started_at TIMESTAMP, ended_at TIMESTAMP, n_edits BIGINT, n_rows BIGINT"
+        span = "started_at TIMESTAMP, ended_at TIMESTAMP"
+        sitting = f"{person}, {span}, n_edits BIGINT, n_rows BIGINT"
         self._edits = LogTable(spark, f"{location}/edits", edit, PERSON)
         self._sittings = KeyedTable(spark, f"{location}/sittings", sitting, [*PERSON, "started_at"])
 

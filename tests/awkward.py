@@ -46,8 +46,9 @@ AUTHOR_VALUES = {
     "profile_id": [None] * 60 + ["", "", "7", " 7", "8"],
 }
 TIMES = [
-    *["3/4/21 0:00", "03/04/21 23:59", "4/4/21 2:30", "26/9/21 2:30", "29/2/20 9:05", "1/1/99 1:00"],
-    *["29/2/21 9:05", "3/4/21 24:00", "3/4/2021 1:00", " 3/4/21 1:00", "3/4/21 1:00\n", "3/4/21 1:0"],
+    *["3/4/21 0:00", "03/04/21 23:59", "4/4/21 2:30", "26/9/21 2:30", "29/2/20 9:05"],
+    *["1/1/99 1:00", "29/2/21 9:05", "3/4/21 24:00", "3/4/2021 1:00", " 3/4/21 1:00"],
+    *["3/4/21 1:00\n", "3/4/21 1:0"],
     *["0/4/21 1:00", "3/13/21 1:00", "3/4/21 1:60", "\u0663/4/21 1:00", "NA", None],
 ]
 ATTENDEES = ["Ann Cole", "cole, ann", "Jorg Dahl and Kai D'Or", " ", "Eve Cole", "", "NA", None]
@@ -60,9 +61,11 @@ TITLE_ENDS = [
     *["", " full strip notes", "\xa0\x1ffull strip notes", " \\pubDOI{10.5555/1} full strip notes"],
     *["\\pubDOI{ 10.5555/A }\\pubDOI{x}", "\\pubDOI{}", " \\pubDOI{open"],
 ]
+AUTHOR_LISTS = ["Ann Cole:X", "ann cole:Z; W;Jorg Dahl:", "Kai Cole:X;Ann Cole:X", ":X", None]
 GRANTS = [
     *["Full Paper", "Full\tpdf 03-Apr-2021 License", "pdf 04-Apr-2021", "x pdf 05-Apr-20219"],
-    *["x pdf 31-Apr-2021", "x pdf 05-APR-2021", "pdfx pdf 05-Apr-2021", "PDF 05-Apr-2021", "NA", None],
+    *["x pdf 31-Apr-2021", "x pdf 05-APR-2021", "pdfx pdf 05-Apr-2021", "PDF 05-Apr-2021"],
+    *["NA", None],
 ]
 
 
@@ -74,7 +77,12 @@ def awkward_tables(seed):
     edits = [maker.edit(key) for key in range(400)]
     return {
         "conferences": [
-            pick(conf_id=[key], series=["s", "s", "s", None], edition_year=[2019, 2021, 2022, None], deadline=deadlines)
+            pick(
+                conf_id=[key],
+                series=["s", "s", "s", None],
+                edition_year=[2019, 2021, 2022, None],
+                deadline=deadlines,
+            )
             for key in (1, 2, 3, 4, -6, 9)
         ],
         "tracks": [
@@ -88,7 +96,12 @@ def awkward_tables(seed):
         + [maker.rights(rights_id=[-key], conf_id=[7]) for key in range(1, 21)],
         "registrations": maker.registrations(200),
         "review_rows": [
-            pick(row_id=[key], conf_id=CONFERENCES, paper_key=[None, *range(-20, 130, 3), 9999], **dict.fromkeys(CHECKS, CELLS))
+            pick(
+                row_id=[key],
+                conf_id=CONFERENCES,
+                paper_key=[None, *range(-20, 130, 3), 9999],
+                **dict.fromkeys(CHECKS, CELLS),
+            )
             for key in range(80)
         ],
         "check_edits": edits + edits[::7],
@@ -129,14 +142,20 @@ class _Maker:
     def download(self, key):
         times = [START + timedelta(days=day) for day in range(4)]
         numbers = ["c-p1", " c-p1", "c-p2", "c-p3", "", None]
-        return self.paper(entry_id=[key], track_id=[0, 0, 1, 2, 3, *range(20, 24)], downloaded_at=times, event_tracking_number=numbers, paper_title=TITLES[:6])
+        return self.paper(
+            entry_id=[key],
+            track_id=[0, 0, 1, 2, 3, *range(20, 24)],
+            downloaded_at=times,
+            event_tracking_number=numbers,
+            paper_title=TITLES[:6],
+        )
 
     def rights(self, **choices):
         title = self.random.choice(TITLES)
         usual = {
             "conf_id": CONFERENCES,
             "title": [title and title + end for end in TITLE_ENDS],
-            "author": ["Ann Cole:X", "ann cole:Z; W;Jorg Dahl:", "Kai Cole:X;Ann Cole:X", ":X", None],
+            "author": AUTHOR_LISTS,
             "email": ["A@x.example see link", "\xa0b@x.example", " ", "None", None],
             "rights_granted": GRANTS,
             "doi": DOIS,
@@ -144,7 +163,15 @@ class _Maker:
         return self.pick(**{**usual, **choices})
 
     def form(self):
-        return self.pick(conf_id=[*CONFERENCES, 10], submitted=TIMES, username=EMAILS, p_id=[*NUMBERS, None], p_title=TITLES, p_type=TYPES, author_r=ATTENDEES)
+        return self.pick(
+            conf_id=[*CONFERENCES, 10],
+            submitted=TIMES,
+            username=EMAILS,
+            p_id=[*NUMBERS, None],
+            p_title=TITLES,
+            p_type=TYPES,
+            author_r=ATTENDEES,
+        )
 
     def registrations(self, count):
         forms = [self.form() for _ in range(count)]

@@ -118,7 +118,7 @@ def read_manifest(content):
 
 def read_csv(content):
     """The header and the padded records; no header if a quote is open or a record too long."""
-    text = content.removeprefix("﻿") + "\nthe end"
+    text = content.removeprefix("\ufeff") + "\nthe end"
     *lines, end = (line for line in csv.reader(io.StringIO(text, newline="")) if line)
     if end != ["the end"] or not lines or max(map(len, lines)) > len(lines[0]):
         return [], []
@@ -130,7 +130,7 @@ def read_rights(content):
     header, body = read_csv(content)
     if not {"Title", "DOI"} <= set(header):
         return None
-    places = {column: header.index(name) for column, name in RIGHTS_HEADERS.items() if name in header}
+    places = {key: header.index(name) for key, name in RIGHTS_HEADERS.items() if name in header}
     blank = dict.fromkeys(RIGHTS_HEADERS)
     return [{**blank, **{column: line[at] for column, at in places.items()}} for line in body]
 

@@ -1,7 +1,9 @@
 """Building small tables, and comparing results as plain Python rows."""
 
 import csv
+import io
 from collections import Counter
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 from functools import cache
 from pathlib import Path
@@ -10,12 +12,14 @@ from xml.sax.saxutils import escape
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from colophon.plans.sql import statement
 from colophon.schemas import TABLES
+from colophon.storage import filesystem, releases
 
 
 def author(first, last="Cole", **fields):
@@ -52,7 +56,8 @@ def toc_xml(*papers):
 
     heading = ("paper_type", "paper_title", "event_tracking_number")
     elements = (
-        leaves(one, heading) + "".join(block((b or {}).get("author") or []) for b in one["authors"] or [])
+        leaves(one, heading)
+        + "".join(block((entry or {}).get("author") or []) for entry in one["authors"] or [])
         for one in papers
     )
     body = "".join(f"<paper>{element}</paper>\n" for element in elements)
@@ -112,6 +117,38 @@ def sheet_rows(folder):
     return list(csv.reader(sheet_bytes(folder).decode().splitlines(keepends=True)))
 
 
+def physical_plan(result):
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+@contextmanager
+def settings(spark, changed):
+    before = {key: spark.conf.get(key) for key in changed}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def stopped_before_commit(table):
+    """The block must fail: it is stopped when it has written ``table`` but not yet published it."""
+
+    def create_marker(spark, path):
+        if f"/{table}/_published/" in path:
+            raise InterruptedError("stopped on purpose")
+        filesystem.create_marker(spark, path)
+
+    with pytest.MonkeyPatch.context() as patched, pytest.raises(Exception, match="on purpose"):
+        patched.setattr(releases, "create_marker", create_marker)
+        yield
+
+
 def _listed(side):
     return rows(side) if isinstance(side, (DataFrame, pa.Table)) else side
 

@@ -41,6 +41,46 @@ def test_orphan_recovery(spark, data_dir):
     assert_same(recovery.orphan_recovery(spark, data_dir), expected)
 
 
+def test_missing_doi_recovery(spark, data_dir):
+    titled, spare, taken = papers_by(data_dir, "conf_id", "paper_title"), defaultdict(list), set()
+    for record in load(data_dir, "rights_records"):
+        key = (record["conf_id"], plain.clean_title(record))
+        if key in titled and key[1] is not None:
+            taken.add(key)
+        else:
+            spare[record["conf_id"]].append(record)
+
+    def by_title(paper, record):
+        return words(plain.clean_title(record)) == words(paper["paper_title"]) != []
+
+    def by_contact(paper, record):
+        return addresses(paper) & set((plain.cell(record["email"]) or "").lower().split()[:1])
+
+    def suggestion(paper):
+        for rule, fits in (("title", by_title), ("contact", by_contact)):
+            records = [record for record in spare[paper["conf_id"]] if fits(paper, record)]
+            if found := [(record["rights_id"], plain.cell(record["doi"])) for record in records]:
+                return rule, len(found), *min(found)
+        return "none", 0, None, None
+
+    lost = [paper for key in titled.keys() - taken for paper in titled[key]]
+    expected = [(paper["paper_key"], paper["conf_id"], *suggestion(paper)) for paper in lost]
+    assert_same(recovery.missing_doi_recovery(spark, data_dir), expected)
+
+
+def test_repeat_publications(spark, data_dir):
+    earlier, expected = defaultdict(list), []
+    for paper in sorted(load(data_dir, "papers"), key=lambda paper: paper["paper_key"]):
+        title = tuple(words(paper["paper_title"]))
+        firsts = [other for other in earlier[title] if addresses(other) & addresses(paper)]
+        if title and firsts:
+            pair = (paper, firsts[0])
+            expected.append([one[key] for one in pair for key in ("paper_key", "conf_id")])
+        earlier[title].append(paper)
+    assert expected
+    assert_same(audits.repeat_publications(spark, data_dir), expected)
+
+
 def test_orphan_near_titles(spark, data_dir):
     conferences = papers_by(data_dir, "conf_id")
     typed = Counter((f["conf_id"], f["p_title"]) for f in plain.orphans(data_dir) if f["p_title"])

@@ -101,9 +101,12 @@ def test_held_out_countries_do_not_influence_the_guesses(spark, awkward_dir, tmp
 
 
 def test_a_model_of_one_label_still_scores(spark, tmp_path):
-    papers = frame(spark, "papers", [paper(key, "Title", author("Ann")) for key in range(1, 9)])
-    labelled = paper_risks.with_no_shows(papers, frame(spark, "registrations", []))
+    papers = [paper(key, "Title", author("Ann")) for key in range(1, 9)]
+    seen, unseen = (
+        paper_risks.describe(frame(spark, "papers", records))
+        for records in (papers, [paper(9, None, authors=None)])
+    )
+    labelled = paper_risks.with_no_shows(seen, frame(spark, "registrations", []))
     paper_risks.train(labelled, "unregistered", str(tmp_path))
-    unseen = frame(spark, "papers", [paper(9, None, authors=None)])
     [(risk,)] = rows(paper_risks.score(unseen, str(tmp_path)), "risk")
     assert 0 < risk < 1

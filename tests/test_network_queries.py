@@ -34,7 +34,8 @@ def test_author_identity_clusters(spark, data_dir):
 def test_coauthor_groups(spark, data_dir):
     papers = {paper["paper_key"]: paper for paper in load(data_dir, "papers")}
     expected = [
-        (key, papers[key]["conf_id"], min(group), len(group), len({papers[k]["tag"] for k in group}))
+        (key, papers[key]["conf_id"], min(group), len(group))
+        + (len({papers[member]["tag"] for member in group}),)
         for group in plain.groups({key: conference_authors(p) for key, p in papers.items()})
         for key in group
     ]
@@ -68,7 +69,8 @@ def test_stand_in_presenters(spark, data_dir):
 
 
 def test_presenter_coverage(spark, data_dir):
-    attending = {(f["conf_id"], address(f["username"])) for f in plain.forms(data_dir) if f["author_r"]}
+    named = [form for form in plain.forms(data_dir) if form["author_r"]]
+    attending = {(form["conf_id"], address(form["username"])) for form in named}
     options = defaultdict(dict)
     for paper in load(data_dir, "papers"):
         options[paper["conf_id"]][paper["paper_key"]] = conference_authors(paper) & attending

@@ -121,7 +121,8 @@ def test_stream_toc_uploads(spark, data_dir, files):
     versions = defaultdict(dict)
     for file in files.all:
         if file["path"].endswith(".xml"):
-            versions[file["conf_id"], file["path"]][file["file_id"]] = plain.read_toc(file["content"])
+            of_path = versions[file["conf_id"], file["path"]]
+            of_path[file["file_id"]] = plain.read_toc(file["content"])
     expected = []
     for key, parsed in versions.items():
         sound = [file_id for file_id, papers in parsed.items() if papers is not None]
@@ -192,7 +193,8 @@ def status_rows(tracks, sent):
         titles.add(title := paper["paper_title"])
         countries = {person["country"] for person in people(paper)} - {None, "None"}
         lists = [joined(paper, value) for value in (full_name, "email_address", "affiliation")]
-        row = (paper["paper_type"] or "N/A", title or "N/A", *lists, ";".join(sorted(countries)), tag)
+        heading = (paper["paper_type"] or "N/A", title or "N/A")
+        row = (*heading, *lists, ";".join(sorted(countries)), tag)
         for name in [form["author_r"] for form in sent if form["p_title"] == title] or [None]:
             attendees[(*row, status(name), "included")].add(name or "N/A")
     yield from ((*row, ", ".join(sorted(names))) for row, names in attendees.items())
