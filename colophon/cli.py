@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from colophon.jobs.batch import JOBS, BatchRun
 from colophon.jobs.checklist import checklist_from_files
 from colophon.jobs.export import export_proceedings
+from colophon.jobs.records import load_records
 from colophon.jobs.report import ENTRIES, report_from_files
 from colophon.jobs.review import review_checklist
 from colophon.plans.directory import all_queries
@@ -66,6 +67,11 @@ def _batch(spark: SparkSession, options: Namespace) -> str:
     return "\n".join(f"{job}: {count} {state}" for job, state, count in tally.take(2 * len(JOBS)))
 
 
+def _load(spark: SparkSession, options: Namespace) -> str:
+    """Turn uploads into a folder of record tables for the queries."""
+    return load_records(spark, options.source, options.output)
+
+
 def _query(spark: SparkSession, options: Namespace) -> str:
     """Run a ready-made query and write its result as Parquet."""
     with publish(spark, options.output) as release:
@@ -96,6 +102,7 @@ def _parser() -> ArgumentParser:
     review = command(_review, checklist="the filled-in CSV sheets, or a .parquet table")
     report = command(_report, manifest="the list of tracks", form="the registration form's export")
     batch = command(_batch, source=uploads)
+    command(_load, source=uploads)
     command(_query, name="one of: %(choices)s", data_dir="the folder of record tables")
 
     checklist.add_argument("--mode", choices=MODES, default="inner", help="what to keep unmatched")

@@ -33,7 +33,8 @@ def institution_parts(affiliation: Column | str) -> Column:
     """
     pieces = F.split(F.substring_index(affiliation, ";", 1), r"[,:()]")
     parts = F.array_remove(F.transform(pieces, _standard), "")
-    return F.reduce(F.array(parts), F.array().cast("ARRAY<STRING>"), lambda _, it: _no_units(it))
+    # Bound to a lambda's argument, the parts are worked out once although they are used thrice.
+    return F.transform(F.array(parts), _no_units)[0]
 
 
 def _no_units(parts: Column) -> Column:

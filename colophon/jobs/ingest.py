@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colophon.operators.files import listed_needs, tagged_papers, unmet
-from colophon.scaling.joins import join_on, matched
+from colophon.scaling.joins import matched
 from colophon.scaling.work import concurrently
 from colophon.sinks.quarantine import QUARANTINE, write_quarantine
 from colophon.sources.intake import MANIFESTS, TOCS, Intake, Kind
-from colophon.sources.uploads import LOCATION, UPLOAD_SCHEMA, current_files
+from colophon.sources.uploads import LOCATION, UPLOAD, UPLOAD_SCHEMA, current_files
 from colophon.storage.releases import publish
+from colophon.storage.scratch import materialize
 from colophon.storage.tables import KeyedTable
 
 
@@ -31,9 +32,7 @@ class UploadTable:
         was stopped is simply run again.
         """
         current = current_files(uploads.where(self.kind.selects()))
-        loaded = self._loaded.read().withColumnRenamed("file_id", "loaded_id")
-        is_newer = F.isnull("loaded_id") | (F.col("file_id") > F.col("loaded_id"))
-        parsed = self.kind.parse(join_on(current, loaded, LOCATION, "left").where(is_newer))
+        parsed = self.kind.parse(self._newer(current) if self._loaded.exists() else current)
         concurrently(
             self.spark,
             lambda: self.records.upsert(parsed.records, clear=parsed.files),
@@ -42,6 +41,13 @@ class UploadTable:
         self._loaded.upsert(parsed.files)
         return self.records.read()
 
+    def _newer(self, current: DataFrame) -> DataFrame:
+        """Decided on the ids alone, so that the contents of loaded uploads are not shuffled."""
+        loaded = self._loaded.read().withColumnRenamed("file_id", "loaded_id")
+        compared = current.select(*UPLOAD).join(loaded, list(LOCATION), "left")
+        newer = compared.where(F.isnull("loaded_id") | (F.col("file_id") > F.col("loaded_id")))
+        return current.join(materialize(newer), list(UPLOAD), "left_semi")
+
 
 def scan_listed_tracks(uploads: DataFrame, output: str) -> DataFrame:
     """The papers of the files that the manifests list, stamped with ``tag`` and ``track_pos``.

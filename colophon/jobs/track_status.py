@@ -10,6 +10,7 @@ from colophon.operators.titles import TITLE_KEY, answers
 from colophon.scaling.joins import matched
 from colophon.scaling.work import in_batches
 from colophon.schemas import text_columns
+from colophon.storage.scratch import materialize
 from colophon.storage.tables import KeyedTable, LogTable
 
 # An untitled paper is shown as "N/A" and so shares its rows with a paper that is really called
@@ -38,10 +39,7 @@ class TrackStatusTables:
     def merge(self, registrations: DataFrame, n_batches: int = 1) -> None:
         """Take in the registrations that have a paper, committing after each batch."""
         for batch in in_batches(registrations, "reg_id", n_batches):
-            with_paper = matched(answers(batch), self._papers.read(), TITLE_KEY)
-            arrived = self._attendees.append(_keyed(with_paper))
-            listed, attendees = (log.rows_of(arrived) for log in (self._papers, self._attendees))
-            self._rows.upsert(_keyed(track_status(listed, attendees.drop("shown_title"))))
+            self._merge_batch(_keyed(answers(batch)).select(self._attendees.columns))
 
     def read(self) -> DataFrame:
         """The tables of all tracks together."""
@@ -52,6 +50,11 @@ class TrackStatusTables:
         """One track's table. The filter reaches the Parquet scan, which skips other conferences."""
         return self.read().where((F.col("conf_id") == conf_id) & (F.col("tag") == tag))
 
+    def _merge_batch(self, sent: DataFrame) -> None:
+        listed, earlier = materialize(self._papers.rows_of(sent)), self._attendees.rows_of(sent)
+        arrived = self._attendees.append(matched(sent, listed, TITLE_KEY))
+        self._rows.upsert(_keyed(track_status(listed, earlier.unionByName(arrived))))
+
 
 def _schema(*columns: str) -> str:
     return f"conf_id BIGINT, {text_columns('shown_title', *columns)}"

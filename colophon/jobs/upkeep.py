@@ -1,7 +1,5 @@
 """Stored checklists that follow cell edits and changes to the list of papers."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,19 +41,24 @@ class EditedChecklist:
     def merge(self, edits: DataFrame, n_batches: int = 1) -> None:
         """Apply the valid edits and quarantine the others, committing after each batch."""
         for batch in in_batches(edits, "edit_id", n_batches):
-            screened, is_valid = screen_edits(batch, self._handed_in.read()), F.isnull("reason")
-            concurrently(
-                self.spark,
-                partial(absorb, screened.where(is_valid), self._edits, self._rows, self._edited),
-                partial(self.quarantine.upsert, screened.where(~is_valid).distinct()),
-            )
+            self._merge_batch(batch)
 
     def read(self) -> DataFrame:
         """The rows with their ``n_edits`` and ``overall_check``."""
         return self._rows.read()
 
-    def _edited(self, edits: DataFrame) -> DataFrame:
-        return _judged(apply_edits(self._handed_in.read(), edits).where(F.col("n_edits") > 0))
+    def _merge_batch(self, edits: DataFrame) -> None:
+        rows = self._handed_in.rows_of(edits)
+        screened, is_valid = screen_edits(edits, rows), F.isnull("reason")
+
+        def edited(history: DataFrame) -> DataFrame:
+            return _judged(apply_edits(rows, history).where(F.col("n_edits") > 0))
+
+        concurrently(
+            self.spark,
+            lambda: absorb(screened.where(is_valid), self._edits, self._rows, edited),
+            lambda: self.quarantine.upsert(screened.where(~is_valid).distinct()),
+        )
 
 
 class RefreshedChecklist:

@@ -48,40 +48,41 @@ def canonical_names(papers: DataFrame) -> DataFrame:
 
 
 def _named(uses: DataFrame, papers: DataFrame) -> DataFrame:
-    """Each spelling with its standard ``name``. The countries are those that any author stated."""
+    """Each spelling with its standard ``name``, and whether it ``has_extras`` beyond that name."""
     spellings = uses.groupBy("affiliation").agg(F.sum("n").alias("n_mentions"))
-    first = F.regexp_extract("affiliation", r"\A[^;:]*", 0)
-    n_commas = F.regexp_count(first, F.lit(","))
-    endings = (
-        spellings.where(n_commas > 0)
-        .select("affiliation", first.alias("first"), n_commas.alias("n_commas"))
-        .withColumn("n_kept", F.explode(F.sequence(F.lit(1), "n_commas")))
-        .withColumn("country", tidied(F.expr("substring_index(first, ',', n_kept - n_commas - 1)")))
-    )
-    countries = unnest(papers, distinct_tidied(distinct_countries()), "country")
-    shortened = (
-        matched(endings, countries, ["country"])
-        .groupBy("affiliation")
-        .agg(F.min(F.expr("substring_index(first, ',', n_kept)")).alias("domestic"))
-    )
-    parts = institution_parts(F.coalesce("domestic", "affiliation"))
+    parts = {
+        "parts": institution_parts(F.coalesce("without_country", "affiliation")),
+        "opening": institution_parts(F.substring_index("affiliation", ",", 1)),
+    }
+    name = F.coalesce(non_empty(F.array_join("parts", ",")), "affiliation")
+    opens_with_unit = ~F.equal_null(F.get("opening", 0), F.get("parts", 0))
+    extras = opens_with_unit | F.isnotnull("without_country") | F.col("affiliation").rlike("[;:]")
     return (
-        spellings.join(shortened, "affiliation", "left")
-        .withColumn("parts", parts)
-        .withColumn("opening", institution_parts(F.substring_index("affiliation", ",", 1)))
-        .select(
-            "affiliation",
-            "n_mentions",
-            F.coalesce(non_empty(F.array_join("parts", ",")), "affiliation").alias("name"),
-            (
-                F.isnotnull("domestic")
-                | (first != F.col("affiliation"))
-                | ~F.equal_null(F.get("opening", 0), F.get("parts", 0))
-            ).alias("has_extras"),
-        )
+        spellings.join(_without_countries(spellings, papers), "affiliation", "left")
+        .withColumns(parts)
+        .select(*spellings.columns, name.alias("name"), extras.alias("has_extras"))
     )
 
 
+def _without_countries(spellings: DataFrame, papers: DataFrame) -> DataFrame:
+    """The spellings that end in a country that some author stated, and their text before it.
+
+    A country may have a comma of its own, so the text is cut at every comma in turn.
+    """
+    pieces = F.split(F.regexp_extract("affiliation", r"\A[^;:]*", 0), ",")
+    before = F.array_join(F.slice("pieces", 1, F.col("cut")), ",")
+    after = F.array_join(F.slice("pieces", F.col("cut") + 1, F.size("pieces")), ",")
+    cuts = (
+        spellings.withColumn("pieces", pieces)
+        .select("*", F.posexplode("pieces").alias("cut", "piece"))
+        .where(F.col("cut") > 0)
+        .select("affiliation", before.alias("before"), tidied(after).alias("country"))
+    )
+    countries = unnest(papers, distinct_tidied(distinct_countries()), "country")
+    shortest = F.min("before").alias("without_country")
+    return matched(cuts, countries, ["country"]).groupBy("affiliation").agg(shortest)
+
+
 def _variants(uses: DataFrame) -> DataFrame:
     """Edges from the name that owns a mail domain to the variants that are at home there."""
     counts = uses.dropna(subset="domain").groupBy("name", "domain").agg(F.sum("n").alias("n"))

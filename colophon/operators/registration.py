@@ -72,14 +72,14 @@ def track_status(listed: DataFrame, sent: DataFrame) -> DataFrame:
 
     ``sent`` are ``answers``. A paper with a named and a nameless one has both statuses. Names are
     gathered per title before they meet the papers, so repeats on the two sides never multiply.
+    No other column depends on them: a caller that leaves ``author_r`` out gathers none.
     """
-    attendees = (
-        sent.groupBy(*TITLE_KEY, F.isnotnull("author_r").alias("named"))
-        .agg(joined_distinct("author_r", ", ").alias("names"))
-        .select(*TITLE_KEY, F.when(F.col("named"), F.col("names")).alias("author_r"))
-    )
-    rows = _label(join_on(listed, attendees, TITLE_KEY, "left"))
-    return rows.select("conf_id", *TRACK_COLUMNS).distinct()
+    named = F.when(F.isnotnull("author_r"), True).alias("named")
+    names = sent.groupBy(*TITLE_KEY, named).agg(joined_distinct("author_r", ", ").alias("names"))
+    pairs = join_on(listed, names, TITLE_KEY, "left")
+    rows = _label(pairs.withColumn("author_r", F.when(F.col("named"), F.col("names"))), "named")
+    entry = ["conf_id", *PAPER_SIDE, *STATUSES]
+    return rows.select(*entry, "author_r").dropDuplicates(entry)
 
 
 def status_tables(listed: DataFrame, registrations: DataFrame) -> DataFrame:
@@ -108,8 +108,8 @@ def entry_counts(statuses: DataFrame, tracks: DataFrame) -> DataFrame:
     return stack([entries, tables]).groupBy("conf_id", "tag").agg(F.count("entry").alias("entries"))
 
 
-def _label(rows: DataFrame) -> DataFrame:
-    statuses = {"r_status": registration_status("author_r"), "p_status": paper_status("tag")}
+def _label(rows: DataFrame, attendee: str = "author_r") -> DataFrame:
+    statuses = {"r_status": registration_status(attendee), "p_status": paper_status("tag")}
     renamed = rows.withColumnsRenamed({"type": "type_x", "p_type": "type_y"})
     return renamed.withColumns(statuses).fillna(NOT_AVAILABLE)
 

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from colophon.functions.authors import author_count
 from colophon.functions.cells import form_time
 from colophon.jobs.ingest import UploadTable, scan_listed_tracks
+from colophon.jobs.records import LOADED_TABLES, load_records
 from colophon.operators.files import audit_uploads
 from colophon.operators.papers import mentions
-from colophon.scaling.joins import stack
+from colophon.scaling.joins import count_sides, stack
 from colophon.schemas import FORM_CELLS
 from colophon.sources.intake import FORMS, MANIFESTS, RIGHTS_EXPORTS, TOCS, Kind
-from colophon.sources.tables import read_table
+from colophon.sources.tables import read_table, table_path
 from colophon.storage.scratch import new_folder
 
 
@@ -61,6 +62,14 @@ def source_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_uploads(read_table(spark, data_dir, "source_files"))
 
 
+def record_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the uploads into record tables, and return how many rows each conference has in them."""
+    uploads = table_path(data_dir, "source_files")
+    loaded_dir = load_records(spark, uploads, new_folder(spark, "records"))
+    tables = {f"n_{name}": read_table(spark, loaded_dir, name) for name in LOADED_TABLES}
+    return count_sides(tables, ["conf_id"])
+
+
 def _load(spark: SparkSession, data_dir: str, kind: Kind) -> UploadTable:
     table = UploadTable(spark, new_folder(spark, "ingest"), kind)
     table.load(read_table(spark, data_dir, "source_files"))

@@ -39,6 +39,17 @@ def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFr
     return join_on(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
+def touched(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``matched`` for a large table and a batch that is cheap to read twice.
+
+    The first key must not be null. Its range in the batch is passed down to the table's scan,
+    which then skips the row groups outside it.
+    """
+    leading = F.col(keys[0])
+    low, high = batch.agg(F.min(leading), F.max(leading)).first()
+    return matched(rows.where(leading.between(low, high)), batch, keys)
+
+
 def pair_up(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool = True
 ) -> DataFrame:

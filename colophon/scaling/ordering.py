@@ -55,17 +55,19 @@ def with_previous_values(
     )
 
 
-def _slice(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Sort the rows and give each its ``_slice`` and a ``_serial`` that is gapless within it.
+def with_serials(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add a unique bigint that ascends in ``order``, with gaps only from one task to the next.
 
-    Slice borders come from sampling, so the result is stored: every reader sees the same ones.
+    The gaps come from sampling, so store the result before reading it twice.
     """
-    ordered = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
-    return materialize(
-        ordered.withColumns(
-            {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        )
-    )
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.withColumn(name, F.monotonically_increasing_id())
+
+
+def _slice(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The rows sorted and stored, each with its ``_slice`` and its ``_serial``."""
+    serials = with_serials(rows, [*groups, *order], "_serial")
+    return materialize(serials.withColumn("_slice", F.spark_partition_id()))
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:

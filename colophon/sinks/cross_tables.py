@@ -6,6 +6,12 @@ from pyspark.sql import functions as F
 from colophon.sinks.sheets import quoted, write_lines
 
 
+def cross_table(cells: DataFrame, conf_id: int, row: str, column: str, value: str) -> DataFrame:
+    """One conference's cells as a DataFrame with a column for each value of ``column``."""
+    own = cells.where(F.col("conf_id") == conf_id)
+    return own.groupBy(row).pivot(column).sum(value).orderBy(row)
+
+
 def write_cross_tables(cells: DataFrame, path: str, row: str, column: str, value: str) -> None:
     """Write each conference's full grid of cells as a comma-separated table with a header.
 

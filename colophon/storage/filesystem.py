@@ -1,18 +1,22 @@
 """The few file operations that the DataFrame API lacks, on any file system Spark can reach."""
 
-from py4j.java_gateway import JavaObject
+import re
+
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+_PATH = "org.apache.hadoop.fs.Path"
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` of a location."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, _PATH)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def resolve(spark: SparkSession, folder: str, path: str) -> str:
     """``path`` as seen from ``folder``; an absolute path stays as it is."""
-    return spark._jvm.org.apache.hadoop.fs.Path(folder, path).toString()
+    return _java(spark, _PATH)(folder, path).toString()
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -28,14 +32,21 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder; none if it does not exist."""
+    """The names in a folder, which must have no commas or braces; none if it does not exist."""
     system, location = locate(spark, folder)
     if not system.exists(location):
         return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
+    # Fetched as one text, "{<folder>/a,<folder>/b}", thousands of paths take a single call.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return re.findall(rf"/{re.escape(location.getName())}/([^/,}}]+)[,}}]", listing)
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if there is one already."""
     system, location = locate(spark, path)
     system.create(location, False).close()
+
+
+def _java(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)

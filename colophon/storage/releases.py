@@ -5,6 +5,7 @@ they see either the earlier output or the whole new one. No folder is renamed or
 makes this as safe on an object store as on a file system. A location takes one writer at a time.
 """
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -41,6 +42,8 @@ def current_release(spark: SparkSession, output: str) -> str:
 @contextmanager
 def publish(spark: SparkSession, output: str, label: str = "run") -> Iterator[Release]:
     """Give the block a new release to write, and make it current if the block succeeds."""
+    if not re.fullmatch(r"[\w.-]+", label):
+        raise ValueError(f"{label!r} cannot label a release; use letters, digits, '.' and '-'.")
     number = max((release.number for release in published(spark, output)), default=0) + 1
     name = f"{number:06d}-{label}-{uuid4().hex[:8]}"
     yield _release(output, name)

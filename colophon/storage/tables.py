@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from colophon.scaling.joins import join_on, matched, stack
+from colophon.scaling.joins import join_on, stack, touched
 from colophon.storage.releases import Release, publish, published
 
 _ROWS = "rows"
@@ -18,12 +18,22 @@ _SNAPSHOT = "snapshot"
 
 
 class Table:
-    """Rows that are looked up by ``keys``, the first of which is never null."""
+    """Rows that are looked up by ``keys``, the first of which is never null.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        self.spark, self.path, self.keys = spark, path, list(keys)
+    After ``max_batches`` batches the table is compacted, so that reads stay cheap.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        max_batches: int = 64,
+    ):
+        self.spark, self.path, self.keys, self.max_batches = spark, path, list(keys), max_batches
         self.columns = StructType.fromDDL(schema).names
-        self._file_schema = schema
+        self._file_schema = f"{schema}, _cleared BOOLEAN, _batch BIGINT"
 
     def exists(self) -> bool:
         """Whether anything, even an empty batch, has been written."""
@@ -31,37 +41,45 @@ class Table:
 
     def holds(self, once: str | None) -> bool:
         """Whether a batch has been written under this label."""
-        return bool(once) and any(once == done.label for done in published(self.spark, self.path))
+        return bool(self._labelled(once))
 
     def read(self) -> DataFrame:
         """The table as it is now. Later batches do not change the returned DataFrame."""
-        return self._scan(self._live_releases())
+        return self._scan(self._live_releases()).select(self.columns)
 
     def rows_of(self, batch: DataFrame) -> DataFrame:
-        """The rows whose keys occur in ``batch``, which is read twice and so should be stored.
-
-        Files are sorted by key, so the range of the batch lets Parquet skip most row groups.
-        """
-        if not self.exists():
-            return self.read()
-        leading = F.col(self.keys[0])
-        low, high = batch.agg(F.min(leading), F.max(leading)).first()
-        return matched(self.read().where(leading.between(low, high)), batch, self.keys)
+        """The rows whose keys occur in ``batch``. Files are sorted by key, so few are opened."""
+        return touched(self.read(), batch, self.keys) if self.exists() else self.read()
 
     def compact(self) -> None:
-        """Rewrite the table as one snapshot. Readers no longer open the earlier releases."""
+        """Rewrite the table as one snapshot."""
         self._write(self.read().repartitionByRange(*self.keys), _SNAPSHOT)
 
+    def superseded(self) -> list[str]:
+        """The folders that a snapshot has replaced, and that new readers no longer open."""
+        releases = published(self.spark, self.path)
+        return [release.folder for release in releases[: _last_snapshot(releases)]]
+
+    def _add(self, rows: DataFrame, once: str | None) -> list[Release]:
+        if earlier := self._labelled(once):
+            return earlier
+        release = self._write(rows, once or _ROWS)
+        if len(self._live_releases()) > self.max_batches:
+            self.compact()
+        return [release]
+
     def _write(self, rows: DataFrame, label: str) -> Release:
         with publish(self.spark, self.path, label) as release:
             stamped = rows.withColumn("_batch", F.lit(release.number).cast("bigint"))
             stamped.sortWithinPartitions(self.keys).write.parquet(release.folder)
         return release
 
+    def _labelled(self, label: str | None) -> list[Release]:
+        return [release for release in published(self.spark, self.path) if release.label == label]
+
     def _live_releases(self) -> list[Release]:
         releases = published(self.spark, self.path)
-        snapshots = [at for at, release in enumerate(releases) if release.label == _SNAPSHOT]
-        return releases[max(snapshots, default=0) :]
+        return releases[_last_snapshot(releases) :]
 
     def _scan(self, releases: Sequence[Release]) -> DataFrame:
         if not releases:
@@ -76,31 +94,16 @@ class LogTable(Table):
 
     def append(self, rows: DataFrame, once: str | None = None) -> DataFrame:
         """Add rows, and return them as stored."""
-        earlier = [done for done in published(self.spark, self.path) if done.label == once]
-        return self._scan(earlier or [self._write(rows.select(self.columns), once or _ROWS)])
+        return self._scan(self._add(rows.select(self.columns), once)).select(self.columns)
 
 
 class KeyedTable(Table):
     """A table in which a batch replaces all the rows of the keys that it holds.
 
     A batch writes only its own rows; reading takes each key from the last batch that holds it.
-    After ``max_batches`` of them the table is compacted, so that reads stay cheap.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        max_batches: int = 64,
-    ):
-        super().__init__(spark, path, schema, keys)
-        self.max_batches = max_batches
-        self._file_schema = f"{schema}, _cleared BOOLEAN, _batch BIGINT"
-
     def read(self) -> DataFrame:
-        """The table as it is now. Later batches do not change the returned DataFrame."""
         releases = self._live_releases()
         rows = self._scan(releases)
         if len(releases) > 1:
@@ -117,14 +120,10 @@ class KeyedTable(Table):
         self, rows: DataFrame, clear: DataFrame | None = None, once: str | None = None
     ) -> None:
         """Store ``rows`` in place of those with their keys. The keys in ``clear`` are reset too."""
-        if self.holds(once):
-            return
         parts = [rows.select(self.columns)]
-        if clear is not None:
+        if clear is not None and self.exists():
             parts.append(clear.select(*self.keys, F.lit(True).alias("_cleared")))
-        self._write(stack(parts), once or _ROWS)
-        if len(self._live_releases()) > self.max_batches:
-            self.compact()
+        self._add(stack(parts), once)
 
 
 def absorb(
@@ -143,3 +142,7 @@ def absorb(
     if not table.holds(once):
         batch = log.append(facts, once)
         table.upsert(derive(log.rows_of(batch)), once=once)
+
+
+def _last_snapshot(releases: Sequence[Release]) -> int:
+    return max((at for at, release in enumerate(releases) if release.label == _SNAPSHOT), default=0)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from colophon.operators.sittings import PAUSE, PERSON, sittings
 from colophon.operators.verdicts import verdict_flips
-from colophon.scaling.joins import join_on, stack
+from colophon.scaling.joins import join_on, stack, touched
 from colophon.schemas import TABLES
 from colophon.storage.scratch import materialize
 from colophon.storage.tables import KeyedTable, LogTable, absorb
@@ -35,7 +35,8 @@ class LiveVerdicts(LiveTable):
         return self._verdicts.read()
 
     def _commit(self, batch: DataFrame, label: str) -> None:
-        absorb(batch, self._edits, self._verdicts, partial(verdict_flips, self._rows), label)
+        rows = touched(self._rows, batch, ["row_id"])
+        absorb(batch, self._edits, self._verdicts, partial(verdict_flips, rows), label)
 
 
 class LiveSittings(LiveTable):

@@ -7,9 +7,10 @@ from colophon.functions.cells import form_time
 from colophon.functions.text import address
 from colophon.operators.attendance import DAY, add_daily_counts, daily_counts
 from colophon.operators.titles import TITLE_KEY, answers, named_answers, titled
-from colophon.scaling.joins import matched, stack, unmatched
+from colophon.scaling.joins import stack, touched, unmatched
 from colophon.schemas import FORM_CELLS, TABLES
 from colophon.sinks.quarantine import QUARANTINE
+from colophon.storage.scratch import materialize
 from colophon.storage.tables import KeyedTable, LogTable
 from colophon.streaming.live import LiveTable, first_sightings
 
@@ -75,7 +76,8 @@ class OrphanAlerts(LiveTable):
         return first_sightings(sent.dropna(), sent.columns)
 
     def _commit(self, batch: DataFrame, label: str) -> None:
-        self._alerts.append(unmatched(batch, self._papers, TITLE_KEY), label)
+        known = touched(self._papers, batch, TITLE_KEY)
+        self._alerts.append(unmatched(batch, known, TITLE_KEY), label)
 
 
 class TrackCoverage(LiveTable):
@@ -96,8 +98,8 @@ class TrackCoverage(LiveTable):
         return first_sightings(named_answers(stream), TITLE_KEY)
 
     def _commit(self, batch: DataFrame, label: str) -> None:
-        covered = matched(self._papers, batch, TITLE_KEY)
-        gains = covered.groupBy(_TRACK).agg(F.count("*").alias("n_registered"))
+        covered = touched(self._papers, batch, TITLE_KEY)
+        gains = materialize(covered.groupBy(_TRACK).agg(F.count("*").alias("n_registered")))
         totals = [F.sum(name).alias(name) for name in ("n_papers", "n_registered")]
         counts = stack([self._counts.rows_of(gains), gains]).groupBy(_TRACK).agg(*totals)
         self._counts.upsert(counts, once=label)

@@ -7,6 +7,7 @@ dropped or forgotten; the state is kept on disk instead, in RocksDB or in the st
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A stream copies the session's settings as it starts, so streams start one at a time.
+_starting = Lock()
+
 
 class LiveTable(ABC):
     """A stored result and the checkpoint of the stream that feeds it, both under ``location``."""
@@ -38,7 +42,7 @@ class LiveTable(ABC):
             .foreachBatch(self._take_batch)
             .trigger(**trigger)
         )
-        with _defaults(self.spark, _STATE_ON_DISK):
+        with _starting, _defaults(self.spark, _STATE_ON_DISK):
             return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:

@@ -12,9 +12,12 @@ def spark():
     # A time zone far from UTC shows that no result depends on it.
     session = build_session(
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.default.parallelism": "4",
             "spark.sql.shuffle.partitions": "4",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.session.timeZone": "Pacific/Auckland",
         }
     )

@@ -1,9 +1,9 @@
 """Building small tables, and comparing results as plain Python rows."""
 
 import csv
-import io
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from functools import cache
 from pathlib import Path
@@ -118,9 +118,18 @@ def sheet_rows(folder):
 
 
 def physical_plan(result):
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain()
-    return printed.getvalue()
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def side_by_side(request, run):
+    """Futures of ``run(name)`` for the module's selected tests that have a ``name`` parameter.
+
+    A query on small tables mostly waits for Spark's scheduling, so several can run at a time.
+    """
+    tests = (item for item in request.session.items if item.module is request.module)
+    names = {test.callspec.params["name"] for test in tests if "name" in test.fixturenames}
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in sorted(names)}
 
 
 @contextmanager

@@ -10,7 +10,9 @@ from colophon.jobs import batch
 from colophon.jobs.checklist import checklist_from_files
 from colophon.jobs.export import export_proceedings
 from colophon.jobs.report import report_from_files
+from colophon.plans import checklist, registration
 from colophon.schemas import CHECKS
+from colophon.sinks.cross_tables import cross_table
 from colophon.sinks.quarantine import RejectedInput
 from colophon.storage.releases import current_release, published
 from tests.support import assert_same, author, paper, rows, sheet_bytes, sheet_rows, toc_xml
@@ -201,6 +203,19 @@ def test_the_report_skips_a_conference_whose_listed_files_are_absent(spark, uplo
     assert reasons(spark, output) == [("absent",)] * 3
 
 
+def test_loaded_uploads_answer_the_queries(spark, uploads, output):
+    assert main(["load", str(uploads.parent), output], spark) == 0
+    data_dir = current_release(spark, output)
+    titles = rows(registration.full_list(spark, data_dir).orderBy("list_pos"), "p_title")
+    assert titles == [("Epsilon",), ("Beta & Gamma",), (ALPHA,), ("Delta",)]
+    dois = checklist.doi_join_inner(spark, data_dir).select("id", "doi")
+    assert_same(dois, [(2, "doi/2"), (10, "doi/10")])
+    cells = registration.summary_by_types(spark, data_dir)
+    types = cross_table(cells, 1, "tag", "type", "n_papers")
+    assert types.columns == ["tag", "Full Paper", "Poster", "Short Paper"]
+    assert rows(types) == [("01", 0, 1, 0), ("main", 2, 0, 1)]
+
+
 def test_the_command_line_reports_a_missing_file_without_a_trace(spark, uploads, output, capsys):
     assert main(["export", f"{uploads}/nowhere.xml", output], spark) == 1
     assert "nowhere.xml" in capsys.readouterr().err

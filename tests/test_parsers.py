@@ -4,11 +4,12 @@ from random import Random
 
 import pytest
 
+from colophon.sinks.sheets import read_sheets, write_sheets
 from colophon.sources.intake import FORMS, MANIFESTS, TOCS
 from colophon.sources.toc import read_toc_files
 from colophon.sources.uploads import read_files
 from tests import plain
-from tests.support import author, frame, paper, rows, toc_xml, upload
+from tests.support import assert_same, author, frame, paper, rows, sheet_rows, toc_xml, upload
 
 TITLE = "<r><paper><paper_title>{}</paper_title></paper></r>"
 AUTHOR = "<author><first_name>A</first_name></author>"
@@ -48,6 +49,13 @@ def test_xml(spark):
     assert parsed == {document: essence(plain.read_toc(document)) for document in DOCUMENTS}
 
 
+def test_markup_within_a_leaf_does_not_disturb_the_other_values(spark):
+    titles = ["a <i>b</i> c", "<i>b</i>", "<i/>", " <i>b</i><i/>", "</paper_title><paper_title>"]
+    papers = toc_xml(paper(1, "%", author("Ann")), paper(2, "Next", author("Kai")))
+    for first, second in parse(spark, TOCS, [papers.replace("%", title) for title in titles]):
+        assert (plain.people(first)[0]["first_name"], second["paper_title"]) == ("Ann", "Next")
+
+
 def test_where_xml_is_read_differently_from_python(spark):
     other_case, unbound_prefix, root_within_root = parse(
         spark, TOCS, ["<r><Paper/></r>", "<r><x:y/></r>", "<r><r></r></r>"]
@@ -61,6 +69,15 @@ def test_csv(spark):
     assert parse(spark, FORMS, texts) == list(map(plain.read_form, texts))
 
 
+def test_written_sheets_keep_every_character(spark, tmp_path):
+    lines = list(enumerate(random_texts([*'",a \\\n\r\t#', "\r\n", "\xe9"], longest=6)))
+    table = spark.createDataFrame(lines, ["id", "text"])
+    write_sheets(table, f"{tmp_path}/sheet", [], ["id"], ["text", "id"])
+    assert sheet_rows(tmp_path / "sheet")[1:] == [[text, str(key)] for key, text in lines]
+    read_back = read_sheets(spark, f"{tmp_path}/sheet").fillna("")
+    assert_same(read_back, [(text, str(key)) for key, text in lines])
+
+
 def test_manifests(spark):
     pieces = ["a x\n", "b y\r\n", "a\xa0z\n", "A x", "other x\n", " ", "\n", "c w\n"]
     texts = random_texts(pieces, longest=7)

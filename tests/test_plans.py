@@ -8,22 +8,27 @@ from colophon.cli import main
 from colophon.operators.papers import export_lines
 from colophon.plans.directory import all_queries
 from colophon.sources.tables import read_table
-from tests.support import physical_plan, rows, settings, write_tables
+from tests.support import physical_plan, rows, settings, side_by_side, write_tables
 
 QUERIES = all_queries()
 WITH_GRAND_TOTAL = ("conference_scorecard", "approx_distinct_authors")
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory, spark):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def on_empty_tables(request, tmp_path_factory, spark):
+    def run(name):
+        result = QUERIES[name](spark, empty_dir)
+        return physical_plan(result), rows(result)
+
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"))
+    return side_by_side(request, run)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables_and_joins_only_on_keys(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
-    assert len(rows(result)) == (name in WITH_GRAND_TOTAL)
+def test_query_copes_with_empty_tables_and_joins_only_on_keys(on_empty_tables, name):
+    plan, found = on_empty_tables[name].result()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    assert len(found) == (name in WITH_GRAND_TOTAL)
 
 
 def test_flattening_papers_for_the_export_needs_no_shuffle(spark, sample_dir):
@@ -41,6 +46,10 @@ def test_the_top_affiliations_are_cut_to_ten_before_the_shuffle(spark, sample_di
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
 
 
+def test_counting_entries_gathers_no_attendee_names(spark, sample_dir):
+    assert "collect_set" not in physical_plan(QUERIES["track_entry_counts"](spark, sample_dir))
+
+
 def test_the_command_line_runs_a_query_by_name(spark, sample_dir, tmp_path, capsys):
     assert main(["query", "rights_title_doi", sample_dir, str(tmp_path)], spark) == 0
     written = spark.read.parquet(capsys.readouterr().out.strip())

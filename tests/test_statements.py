@@ -4,13 +4,17 @@ import pytest
 
 from colophon.plans import sql
 from colophon.plans.directory import all_queries
-from tests.support import assert_same, run_statement
+from tests.support import assert_same, run_statement, side_by_side
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    return side_by_side(request, lambda name: all_queries()[name](spark, data_dir).toArrow())
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_query_agrees_with_its_statement(spark, data_dir, name):
-    expected = run_statement(data_dir, name)
-    actual = all_queries()[name](spark, data_dir)
+def test_query_agrees_with_its_statement(data_dir, results, name):
+    actual, expected = results[name].result(), run_statement(data_dir, name)
     assert expected.num_rows > 0
-    assert actual.columns == expected.column_names
+    assert actual.column_names == expected.column_names
     assert_same(actual, expected)

@@ -45,6 +45,7 @@ def test_a_keyed_table_replaces_clears_and_compacts(spark, tmp_path):
     table.upsert(pairs((1, "replayed")), once="second")
     assert_same(table.read(), [(1, "e"), (3, "d"), (4, None)])
     assert all("snapshot" in file for file in table.read().inputFiles())
+    assert len(table.superseded()) == 3
     assert earlier.count() == 4
 
 

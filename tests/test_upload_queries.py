@@ -117,6 +117,16 @@ def test_source_file_audit(spark, data_dir, files):
     assert_same(uploads.source_file_audit(spark, data_dir), expected)
 
 
+def test_record_tables_load(spark, data_dir, files):
+    expected = []
+    for conf_id in files.conferences:
+        listed = files.listed(conf_id)
+        exports = (files.records(conf_id, path) or [] for path in ("rights.csv", "form.csv"))
+        if any(counts := [len(listed), len(numbered(listed.values())), *map(len, exports)]):
+            expected.append((conf_id, *counts))
+    assert_same(uploads.record_tables_load(spark, data_dir), expected)
+
+
 def test_stream_toc_uploads(spark, data_dir, files):
     versions = defaultdict(dict)
     for file in files.all:
