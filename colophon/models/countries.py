@@ -5,7 +5,7 @@ and how reliable that is. The most reliable clue of an author decides. The list
 data, so it is stored as a table and joined, not loaded.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.functions.authors import stated_country
@@ -14,41 +14,39 @@ from colophon.functions.text import mail_domain, parent_domain
 from colophon.models.classifier import is_held_out
 from colophon.operators.papers import mentions
 from colophon.scaling.joins import join_on
-from colophon.scaling.work import spread
 from colophon.storage.releases import current_release, publish
 from colophon.storage.scratch import materialize
 
-_CLUES = ("institution", "domain", "region")
+# Colleagues share these values, so the clues are worked out per workplace and not per author.
+_WORKPLACE = ["affiliation", "domain"]
+
 _ANYONE = "anyone"
 _RULE = "clue STRING, value STRING, guess STRUCT<confidence DOUBLE, country STRING>"
 
 
 def describe(papers: DataFrame) -> DataFrame:
-    """One row per author, with their ``stated_country`` and the clues to it."""
-    authors = mentions(spread(papers, "paper_key"), "country", "affiliation", "email_address")
-    return authors.select(
+    """One row per author, with their ``stated_country``, affiliation and mail domain."""
+    return mentions(papers, "country", "affiliation", "email_address").select(
         "paper_key",
         "author_pos",
         stated_country("country").alias("stated_country"),
-        F.get(institution_parts("affiliation"), 0).alias("institution"),
+        "affiliation",
         mail_domain("email_address").alias("domain"),
-        parent_domain(mail_domain("email_address")).alias("region"),
     )
 
 
 def train(authors: DataFrame, location: str) -> None:
     """Learn from the described authors who stated a country; publish the model at ``location``."""
-    values = F.map_from_arrays(F.lit([*_CLUES, _ANYONE]), F.array(*_CLUES, F.lit("")))
     # One imagined dissenter per value keeps a single sighting from passing for a certainty.
     guess = F.struct(
         (F.max("count") / (F.sum("count") + 1)).alias("confidence"),
         F.min(F.struct(-F.col("count"), "stated_country")).stated_country.alias("country"),
     )
+    stated = authors.dropna(subset="stated_country").groupBy(*_WORKPLACE, "stated_country").count()
     rules = (
-        authors.select("stated_country", F.explode(values).alias("clue", "value"))
-        .dropna()
+        _with_clues(stated, **{_ANYONE: F.lit("")})
         .groupBy("clue", "value", "stated_country")
-        .count()
+        .agg(F.sum("count").alias("count"))
         .groupBy("clue", "value")
         .agg(guess.alias("guess"))
     )
@@ -57,17 +55,18 @@ def train(authors: DataFrame, location: str) -> None:
 
 
 def score(authors: DataFrame, location: str) -> DataFrame:
-    """Replace the clues of described authors by a ``predicted_country`` and its ``confidence``."""
+    """Add to described authors a ``predicted_country`` and its ``confidence``.
+
+    An author without any known clue gets the country that is commonest overall.
+    """
     spark = authors.sparkSession
     rules = spark.read.schema(_RULE).parquet(current_release(spark, location))
-    guessed = authors
-    for clue in _CLUES:
-        known = rules.where(F.col("clue") == clue).drop("clue").toDF(clue, f"by_{clue}")
-        guessed = join_on(guessed, known, [clue], "left")
-    commonest = rules.where(F.col("clue") == _ANYONE).select("guess").scalar()
-    best = F.coalesce(F.greatest(*(f"by_{clue}" for clue in _CLUES)), commonest)
+    clues = _with_clues(authors.select(_WORKPLACE).distinct())
+    guesses = join_on(clues, rules, ["clue", "value"]).groupBy(_WORKPLACE)
+    guessed = join_on(authors, guesses.agg(F.max("guess").alias("own")), _WORKPLACE, "left")
+    best = F.coalesce("own", rules.where(F.col("clue") == _ANYONE).select("guess").scalar())
     return guessed.select(
-        *authors.drop(*_CLUES).columns,
+        *authors.columns,
         best.country.alias("predicted_country"),
         F.zeroifnull(best.confidence).alias("confidence"),
     )
@@ -78,4 +77,16 @@ def evaluate(papers: DataFrame, location: str) -> DataFrame:
     authors = materialize(describe(papers))
     trains = F.isnotnull("stated_country") & ~is_held_out("paper_key")
     train(authors.where(trains), location)
-    return score(authors.where(~trains), location)
+    return score(authors.where(~trains), location).drop(*_WORKPLACE)
+
+
+def _with_clues(workplaces: DataFrame, **more: Column) -> DataFrame:
+    """One row for each ``clue`` of a workplace that has a ``value``."""
+    clues = {
+        "institution": F.get(institution_parts("affiliation"), 0),
+        "mail_domain": F.col("domain"),
+        "region": parent_domain("domain"),
+        **more,
+    }
+    rows = workplaces.withColumns(clues).unpivot(workplaces.columns, list(clues), "clue", "value")
+    return rows.dropna(subset="value")

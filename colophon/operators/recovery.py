@@ -103,7 +103,7 @@ def misfiled_registrations(
         return materialize(
             rows.select(key, "conf_id", word_set)
             .where(F.size("words") >= min_words)
-            .withColumn("id", F.unhex(F.sha2(F.array_join("words", " "), 256)))
+            .withColumn("id", F.unhex(F.sha1(F.array_join("words", " "))))
         )
 
     sent = with_word_sets(orphans(registrations, papers), "reg_id")

@@ -8,13 +8,14 @@ import json
 from collections.abc import Sequence
 from fractions import Fraction
 from itertools import combinations
-from math import ceil
+from math import ceil, comb
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.scaling.joins import join_on, stack
-from colophon.scaling.work import task_count
 from colophon.storage.scratch import materialize
 
 # A word set's signatures are combinations of this many of its rarest words. Their number grows
@@ -22,8 +23,8 @@ from colophon.storage.scratch import materialize
 _WORDS_PER_SIGNATURE = 4
 _LARGEST_COMBINED_SET = 24
 
-# For their signatures, texts are respelt in ASCII.
-_N_CODES = 128
+# The odd number nearest to 2**64 divided by the golden ratio, which scatters bits well.
+_SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def within_edit_distance(
@@ -31,37 +32,20 @@ def within_edit_distance(
 ) -> DataFrame:
     """``left_id, right_id, distance`` for texts of one ``scope`` at most ``limit`` edits apart.
 
-    Both sides have a unique ``id`` and a ``text``. Characters are dealt into ``2 * limit + 2``
-    classes. An edit disturbs at most two classes, so some two are untouched, and the characters
-    of those two read the same in both texts. Such a signature samples the whole text, so titles
-    that merely open or close with the same phrase do not become candidates.
+    Both sides have a unique ``id`` and a non-null ``text``. Characters are dealt into
+    ``2 * limit + 2`` classes. An edit disturbs at most two classes, so some two are untouched, and
+    the characters of those two read the same in both texts. Such a signature samples the whole
+    text, so titles that merely open or close with the same phrase do not become candidates.
     """
-    n_classes = 2 * limit + 2
-    if not 2 <= n_classes <= _N_CODES:
-        raise ValueError(f"The limit must be from 0 to {_N_CODES // 2 - 1}.")
-    # Respelt so that each class is a range of codes, a text is filtered by a very simple pattern.
-    width = _N_CODES // n_classes
-    ranges = [rf"\x{{{at * width:x}}}-\x{{{(at + 1) * width - 1:x}}}" for at in range(n_classes)]
-
-    def respelt(character: Column) -> Column:
-        code = F.ascii(character)
-        return F.char(code % n_classes * width + F.floor(code / n_classes) % width)
-
-    hashes = [
-        F.xxhash64(*scope, F.lit(number), F.regexp_replace("respelt", f"[^{one}{other}]+", ""))
-        for number, (one, other) in enumerate(combinations(ranges, 2))
-    ]
-
-    def signatures(side: DataFrame) -> DataFrame:
-        characters = F.array_remove(F.split("text", ""), "")
-        return (
-            side.withColumn("respelt", F.array_join(F.transform(characters, respelt), ""))
-            .repartition(task_count(side.sparkSession), "id")
-            .select("id", F.explode(F.array(*hashes)).alias("signature"))
-        )
-
-    pairs = _candidates(signatures(left), signatures(right), left, right, "text")
-    distance = F.levenshtein("left_text", "right_text", limit).alias("distance")
+    readings = F.explode(_class_readings("text", n_classes=2 * limit + 2))
+    signatures = (
+        side.withColumn("reading", readings).withColumn("signature", F.xxhash64(*scope, "reading"))
+        for side in (left, right)
+    )
+    pairs = _candidates(*signatures, left, right, F.struct("text", *scope))
+    for column in scope:
+        pairs = pairs.where(F.equal_null(f"left.{column}", f"right.{column}"))
+    distance = F.levenshtein("left.text", "right.text", limit).alias("distance")
     return pairs.select("left_id", "right_id", distance).where(F.col("distance") >= 0)
 
 
@@ -75,40 +59,68 @@ def sharing_words(left: DataFrame, right: DataFrame, threshold: Fraction) -> Dat
     entries = stack(
         side.select(F.lit(is_left).alias("is_left"), "id", F.explode("words").alias("word"))
         for is_left, side in ((True, left), (False, right))
-    )
+    ).withColumn("word", F.xxhash64("word"))
     by_rarity = materialize(
         join_on(entries, entries.groupBy("word").count(), ["word"])
         .groupBy("is_left", "id")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "word"))).word.alias("words"))
+        .agg(F.sort_array(F.collect_list(_rarest_first("count", "word"))).alias("words"))
     )
-    sides = [by_rarity.where(F.col("is_left") == is_left) for is_left in (True, False)]
-    signature = F.explode(_word_signatures(threshold)).alias("signature")
-    pairs = _candidates(*(side.select("id", signature) for side in sides), *sides, "words")
-    shared = F.size(F.array_intersect("left_words", "right_words"))
-    either = F.size("left_words") + F.size("right_words") - shared
+    sides = (by_rarity.where(F.col("is_left") == is_left) for is_left in (True, False))
+    signatures = (_word_signatures(side, threshold) for side in sides)
+    pairs = _candidates(*signatures, left, right, F.col("words"))
+    shared = F.size(F.array_intersect("left", "right"))
+    either = F.size("left") + F.size("right") - shared
     return pairs.where(shared * threshold.denominator >= either * threshold.numerator).select(
         "left_id", "right_id", (shared / either).alias("similarity")
     )
 
 
-def _word_signatures(threshold: Fraction) -> Column:
+def _class_readings(text: str, n_classes: int) -> Column:
+    """For each two classes, a hash of the text's characters that are in them, in their order.
+
+    NumPy filters a whole batch of texts at once; a built-in would scan each text once per hash.
+    """
+
+    @F.arrow_udf("ARRAY<BIGINT>")
+    def readings(texts: pa.Array) -> pa.Array:
+        strings = texts.to_pylist()
+        codes = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32)
+        classes, borders = codes % n_classes, np.cumsum([0, *map(len, strings)])
+        hashes = []
+        for number, (one, other) in enumerate(combinations(range(n_classes), 2)):
+            kept = np.flatnonzero((classes == one) | (classes == other))
+            starts = np.searchsorted(kept, borders)
+            places = np.arange(1, len(kept) + 1) - np.repeat(starts[:-1], np.diff(starts))
+            terms = (places << 32 | codes[kept]).view(np.uint64) * _SCATTER
+            totals = np.insert(np.cumsum((terms ^ terms >> 29) * _SCATTER), 0, 0)
+            hashes.append(np.diff(totals[starts]).view(np.int64) ^ number)
+        offsets = np.arange(len(strings) + 1, dtype=np.int32) * len(hashes)
+        return pa.ListArray.from_arrays(offsets, np.column_stack(hashes).ravel())
+
+    return readings(text)
+
+
+def _rarest_first(count: str, word_hash: str) -> Column:
+    """A word's hash with the magnitude of its count in the top bits, so that it sorts by rarity."""
+    magnitude = F.floor(2 * F.log2(count))
+    return F.shiftleft(magnitude, 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
+
+
+def _word_signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
     k, largest, slack = _WORDS_PER_SIGNATURE, _LARGEST_COMBINED_SET, 1 - threshold
-    size = F.size("words")
+    size, words = F.size("words"), F.col("words")
     may_lose = F.floor(size * slack.numerator / slack.denominator).cast("int")
-    choices = F.from_json(
-        F.lit(json.dumps(list(combinations(range(int(largest * slack) + k), k)))),
-        "ARRAY<ARRAY<INT>>",
-    )
-    combined = F.transform(
-        F.filter(choices, lambda choice: choice[k - 1] < F.least(may_lose + k, size)),
-        lambda choice: F.xxhash64(F.transform(choice, lambda at: F.col("words")[at])),
-    )
-    single = F.transform(F.slice("words", 1, may_lose + 1), lambda word: F.xxhash64(word))
+    # In the order of their last place, the choices among the first n places come first.
+    n_places = int(largest * slack) + k
+    in_order = sorted(combinations(range(n_places), k), key=max)
+    n_choices = F.lit([comb(n, k) for n in range(n_places + 1)])[F.least(may_lose + k, size)]
+    choices = F.slice(F.from_json(F.lit(json.dumps(in_order)), "ARRAY<ARRAY<INT>>"), 1, n_choices)
+    chosen = (words[F.col("choice")[at]] for at in range(k))
+    combined = sets.where(size <= largest).withColumn("choice", F.explode(choices))
     # Single words also serve a set that may share fewer than k words, or pair with a large set.
-    needs_single = (size - may_lose < k) | (size >= ceil((largest + 1) * threshold))
-    return F.concat(
-        F.when(size <= largest, combined).otherwise(F.array()),
-        F.when(needs_single, single).otherwise(F.array()),
+    single = sets.where((size - may_lose < k) | (size >= ceil((largest + 1) * threshold)))
+    return combined.select("id", F.xxhash64(*chosen).alias("signature")).union(
+        single.select("id", F.explode(F.slice(words, 1, may_lose + 1)))
     )
 
 
@@ -117,14 +129,13 @@ def _candidates(
     right_signatures: DataFrame,
     left: DataFrame,
     right: DataFrame,
-    payload: str,
+    payload: Column,
 ) -> DataFrame:
-    """The distinct pairs of ids that share a signature, with the ``payload`` column of each."""
-    pairs = left_signatures.withColumnRenamed("id", "left_id").join(
-        right_signatures.withColumnRenamed("id", "right_id"), "signature"
-    )
-    pairs = pairs.select("left_id", "right_id").distinct()
+    """The distinct pairs of ids that share a signature, with each side's ``payload``."""
+    sought = left_signatures.select("signature", F.col("id").alias("left_id"))
+    offered = right_signatures.select("signature", F.col("id").alias("right_id"))
+    # The planner does not foresee that signatures multiply the rows, and might broadcast them.
+    pairs = sought.hint("merge").join(offered, "signature").select("left_id", "right_id").distinct()
     for name, side in (("left", left), ("right", right)):
-        details = side.select("id", payload).toDF(f"{name}_id", f"{name}_{payload}")
-        pairs = join_on(pairs, details, [f"{name}_id"])
+        pairs = join_on(pairs, side.select("id", payload).toDF(f"{name}_id", name), [f"{name}_id"])
     return pairs
