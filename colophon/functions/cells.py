@@ -26,6 +26,9 @@ MISSING_TOKENS = (
     "null",
 )
 
+# As SQL the tokens reach the JVM in one call instead of a hundred, for each cell of each plan.
+_MISSING_ARRAY = f"array{MISSING_TOKENS!r}"
+
 _FORM_TIME_SHAPE = r"\A\d{1,2}/\d{1,2}/\d{2} \d{1,2}:\d{2}\z"
 _SECONDS_PER_DAY = 24 * 60 * 60
 
@@ -33,7 +36,7 @@ _SECONDS_PER_DAY = 24 * 60 * 60
 def cell_value(cell: Column | str) -> Column:
     """The cell unchanged, or null if it holds one of the ``MISSING_TOKENS``."""
     cell = F.col(cell) if isinstance(cell, str) else cell
-    return F.when(~cell.isin(*MISSING_TOKENS), cell)
+    return F.when(~F.array_contains(F.expr(_MISSING_ARRAY), cell), cell)
 
 
 def form_time(submitted: Column | str) -> Column:

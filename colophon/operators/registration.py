@@ -7,10 +7,13 @@ loop, so no plan grows with the number of tracks.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from colophon.functions.labels import all_labels
 from colophon.functions.status import (
     INCLUDED,
     NOT_AVAILABLE,
+    NOT_REGISTERED,
     OTHER_TRACK,
+    REGISTERED,
     paper_status,
     registration_status,
     status_flag,
@@ -70,16 +73,24 @@ def other_status(listed: DataFrame, registrations: DataFrame) -> DataFrame:
 def track_status(listed: DataFrame, sent: DataFrame) -> DataFrame:
     """One row per distinct paper and registration status, with its distinct attendees.
 
-    ``sent`` are ``answers``. A paper with a named and a nameless one has both statuses. Names are
-    gathered per title before they meet the papers, so repeats on the two sides never multiply.
-    No other column depends on them: a caller that leaves ``author_r`` out gathers none.
+    ``sent`` are ``answers``. A paper with a named and a nameless one has both statuses. Both sides
+    lose their repeats before they meet, and a caller that leaves out ``author_r`` gathers no names.
     """
-    named = F.when(F.isnotnull("author_r"), True).alias("named")
-    names = sent.groupBy(*TITLE_KEY, named).agg(joined_distinct("author_r", ", ").alias("names"))
-    pairs = join_on(listed, names, TITLE_KEY, "left")
-    rows = _label(pairs.withColumn("author_r", F.when(F.col("named"), F.col("names"))), "named")
-    entry = ["conf_id", *PAPER_SIDE, *STATUSES]
-    return rows.select(*entry, "author_r").dropDuplicates(entry)
+    titles = sent.groupBy(*TITLE_KEY).agg(
+        joined_distinct("author_r", ", ").alias("names"),
+        F.bool_or(F.isnotnull("author_r")).alias("any_named"),
+        F.bool_and(F.isnotnull("author_r")).alias("all_named"),
+    )
+    is_open = F.col("has_twin") | ~F.col("all_named").eqNullSafe(True)
+    statuses = all_labels({REGISTERED: F.col("any_named"), NOT_REGISTERED: is_open})
+    attendees = F.when(F.col("r_status") == REGISTERED, F.col("names"))
+    return (
+        join_on(_distinct_listings(listed), titles, TITLE_KEY, "left")
+        .withColumn("r_status", F.explode(statuses))
+        .withColumns({"type_x": F.col("type"), "p_status": F.lit(INCLUDED), "author_r": attendees})
+        .select("conf_id", *TRACK_COLUMNS)
+        .fillna(NOT_AVAILABLE)
+    )
 
 
 def status_tables(listed: DataFrame, registrations: DataFrame) -> DataFrame:
@@ -108,8 +119,25 @@ def entry_counts(statuses: DataFrame, tracks: DataFrame) -> DataFrame:
     return stack([entries, tables]).groupBy("conf_id", "tag").agg(F.count("entry").alias("entries"))
 
 
-def _label(rows: DataFrame, attendee: str = "author_r") -> DataFrame:
-    statuses = {"r_status": registration_status(attendee), "p_status": paper_status("tag")}
+def _distinct_listings(listed: DataFrame) -> DataFrame:
+    """One of each set of listings that print alike.
+
+    An untitled paper prints like one that is really called ``N/A``, which no registration can
+    match. The untitled one then stands for both, and ``has_twin``.
+    """
+    untitled = F.col("untitled")
+    return (
+        listed.withColumn("untitled", F.isnull("p_title"))
+        .fillna(NOT_AVAILABLE, ["type", "p_title"])
+        .groupBy("conf_id", *LISTING_COLUMNS)
+        .agg(F.bool_or(untitled).alias("untitled"), F.bool_or(~untitled).alias("titled"))
+        .withColumn("has_twin", untitled & F.col("titled"))
+        .withColumn("p_title", F.when(~untitled, F.col("p_title")))
+    )
+
+
+def _label(rows: DataFrame) -> DataFrame:
+    statuses = {"r_status": registration_status("author_r"), "p_status": paper_status("tag")}
     renamed = rows.withColumnsRenamed({"type": "type_x", "p_type": "type_y"})
     return renamed.withColumns(statuses).fillna(NOT_AVAILABLE)
 

@@ -74,11 +74,12 @@ def current_files(uploads: DataFrame) -> DataFrame:
 
 
 def read_uploads(spark: SparkSession, location: str) -> DataFrame:
-    """The uploads in a ``.parquet`` table, in a folder of conferences, or in a single file."""
+    """The uploads in a ``.parquet`` table or a folder of conferences, or one table of contents."""
     if is_parquet(location):
         return spark.read.schema(TABLES["source_files"]).parquet(location)
     if is_file(spark, location):
-        return read_files(spark, {file_name(location): location})
+        name = file_name(location).removesuffix(TOC_SUFFIX) + TOC_SUFFIX
+        return read_files(spark, {name: location})
     return read_folder(spark, location)
 
 
