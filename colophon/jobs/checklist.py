@@ -26,6 +26,7 @@ from colophon.sinks.sheets import sheet_label, write_sheets
 from colophon.sources.intake import RIGHTS_EXPORTS, TOCS, Intake
 from colophon.sources.uploads import RIGHTS, UPLOAD, file_name, read_files, read_uploads
 from colophon.storage.releases import publish
+from colophon.storage.scratch import materialize
 
 KINDS = (TOCS, RIGHTS_EXPORTS)
 
@@ -97,14 +98,17 @@ def write_checklists(
     pairs = match_dois(rights.records, submissions(tocs.records), how, (), paper_ids)
 
     def write_rows() -> DataFrame:
-        return write_sheets(
-            with_blank_checks(_in_sheet_order(pairs.fillna({"path": unmatched_sheet})), checks),
+        numbered = materialize(_in_sheet_order(pairs.fillna({"path": unmatched_sheet})))
+        rows = with_blank_checks(numbered, checks)
+        write_sheets(
+            rows,
             f"{folder}/sheets",
             sheet=["conf_id", "sheet"],
             order=["row_no"],
             columns=[*PAPER_COLUMNS, *checks, "overall_check"],
             expected=tocs.readable.withColumn("sheet", sheet_label("path")),
         )
+        return rows
 
     rows, _ = concurrently(
         intake.spark, write_rows, lambda: write_quarantine(stack(rejects), folder, strict)

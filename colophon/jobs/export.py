@@ -16,6 +16,7 @@ from colophon.sinks.sheets import sheet_label, write_publisher_sheets
 from colophon.sources.intake import TOCS, Intake
 from colophon.sources.uploads import UPLOAD, read_uploads
 from colophon.storage.releases import publish
+from colophon.storage.scratch import materialize
 
 
 def export_proceedings(
@@ -37,16 +38,17 @@ def write_export(intake: Intake, folder: str, strict: bool = False) -> DataFrame
     sheet = sheet_label("path").alias("sheet")
     refused = rejected(tocs.records, export_faults())
     rejects = stack([tocs.broken, refused.select(*UPLOAD, "paper_pos", "paper_title", "reason")])
+    lines = materialize(
+        export_lines(tocs.records).select(*UPLOAD, sheet, "paper_pos", *EXPORT_COLUMNS)
+    )
     write_lines = partial(
         write_publisher_sheets,
-        export_lines(tocs.records).select(*UPLOAD, sheet, "paper_pos", *EXPORT_COLUMNS),
+        lines,
         f"{folder}/sheets",
         sheet=["conf_id", "sheet"],
         order=["paper_pos"],
         columns=EXPORT_COLUMNS,
         expected=tocs.readable.select("conf_id", sheet),
     )
-    lines, _ = concurrently(
-        intake.spark, write_lines, partial(write_quarantine, rejects, folder, strict)
-    )
+    concurrently(intake.spark, write_lines, partial(write_quarantine, rejects, folder, strict))
     return lines

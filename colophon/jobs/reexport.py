@@ -11,7 +11,7 @@ from colophon.operators.downloads import (
     of_versions,
 )
 from colophon.operators.papers import EXPORT_COLUMNS, export_lines
-from colophon.scaling.joins import matched, stack, unmatched
+from colophon.scaling.joins import matched, stack
 from colophon.scaling.ordering import number_rows
 from colophon.sinks.sheets import write_publisher_sheets
 from colophon.storage.releases import publish
@@ -55,10 +55,11 @@ class TrackExports:
             .withColumn("changed", ~F.equal_null("digest", "sent"))
         )
         changed = tracks.where("changed").select("track_id")
-        new_lines = matched(lines, changed, _TRACK)
+        new_lines = materialize(matched(lines, changed, _TRACK))
         folder = F.when(F.col("changed"), self._send(new_lines, changed)).otherwise(F.col("folder"))
         self.index.upsert(tracks.withColumn("folder", folder))
-        return stack([new_lines, unmatched(changed, lines, _TRACK).withColumn("line_no", F.lit(0))])
+        emptied = tracks.where(F.col("changed") & F.isnull("digest"))
+        return stack([new_lines, emptied.select("track_id", F.lit(0).alias("line_no"))])
 
     def sheets(self) -> DataFrame:
         """``track_id`` and the ``sheet`` folder that holds its current CSV."""
@@ -74,7 +75,7 @@ class TrackExports:
 def _numbered(lines: DataFrame) -> DataFrame:
     narrow = lines.select("track_id", "record_id", *EXPORT_COLUMNS)
     numbered = number_rows(narrow, _TRACK, ["record_id"], "line_no")
-    return numbered.select("track_id", F.col("line_no").cast("int"), *EXPORT_COLUMNS)
+    return materialize(numbered.select("track_id", F.col("line_no").cast("int"), *EXPORT_COLUMNS))
 
 
 def _digests(versions: DataFrame, lines: DataFrame) -> DataFrame:

@@ -93,22 +93,23 @@ def write_reports(intake: Intake, folder: str, strict: bool = False) -> DataFram
         lambda: materialize(whole[MANIFESTS].records.select("conf_id", "tag")),
         lambda: write_quarantine(rejects, folder, strict),
     )
+    open_rows = unregistered(listed, forms)
     statuses, *_ = concurrently(
         spark,
         lambda: _write_statuses(materialize(status_tables(listed, forms)), tracks, folder),
         lambda: write_full_list(listed, in_order, folder, tracks),
         lambda: write_type_summary(listed, folder),
-        lambda: _write_rows(unregistered(listed, forms), tracks, f"{folder}/Unregistered_Papers"),
+        lambda: _write_rows(materialize(open_rows), tracks, f"{folder}/Unregistered_Papers"),
     )
     return statuses
 
 
 def write_full_list(
     listed: DataFrame, order: Sequence[str], folder: str, conferences: DataFrame | None = None
-) -> DataFrame:
-    """Write each conference's accepted papers in ``order``, and return them."""
+) -> None:
+    """Write each conference's stored listings in ``order``."""
     path = f"{folder}/FullList"
-    return write_sheets(listed, path, _BY_CONFERENCE, order, LISTING_COLUMNS, expected=conferences)
+    write_sheets(listed, path, _BY_CONFERENCE, order, LISTING_COLUMNS, expected=conferences)
 
 
 def write_type_summary(listed: DataFrame, folder: str) -> DataFrame:

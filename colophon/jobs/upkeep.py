@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from colophon.functions.checks import overall_check
 from colophon.operators.checklist import latest_rows, refresh
 from colophon.operators.verdicts import apply_edits, screen_edits
+from colophon.scaling.joins import join_on
 from colophon.scaling.work import concurrently, in_batches
 from colophon.schemas import CHECKS, TABLES, text_columns
 from colophon.sinks.quarantine import QUARANTINE
@@ -79,10 +80,12 @@ class RefreshedChecklist:
 
         Dropped rows are archived before they leave the checklist, so a stop cannot lose them.
         """
-        outcome = materialize(refresh(self._rows.read(), papers, rights))
+        stored = self._rows.read()
+        outcome = materialize(refresh(stored, papers, rights))
         is_dropped = F.col("action") == "dropped"
+        altered = join_on(outcome.where(~is_dropped), stored, ["paper_key", "doi"], "left_anti")
         self.archive.upsert(outcome.where(is_dropped))
-        self._rows.upsert(outcome.where(~is_dropped), clear=outcome.where(is_dropped))
+        self._rows.upsert(altered, clear=outcome.where(is_dropped))
         return outcome
 
     def read(self) -> DataFrame:

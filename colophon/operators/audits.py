@@ -171,8 +171,10 @@ def lead_mismatches(papers: DataFrame) -> DataFrame:
 
 
 def page_problems(papers: DataFrame) -> DataFrame:
-    """The paginated papers whose range is ``unreadable`` or ``reversed``, or that ``overlap`` or
-    leave a ``gap`` after the paper before them in their track's page order.
+    """The papers that have pages and a ``problem`` with them.
+
+    A range may be ``unreadable`` or ``reversed``, or it may ``overlap`` or leave a ``gap`` after
+    the sound range before it in its track's page order.
     """
     paginated = papers.dropna(how="all", subset=["start_page", "end_page"]).select(
         "paper_key",

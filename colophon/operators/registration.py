@@ -30,12 +30,13 @@ PAPER_SIDE = ("type_x", "p_title", "author", "email", "affiliation", "country",
 STATUSES = ("r_status", "p_status")
 ROW_COLUMNS = (*PAPER_SIDE, "username", "p_id", "author_r", *STATUSES)
 TRACK_COLUMNS = (*PAPER_SIDE, *STATUSES, "author_r")
+LIST_ORDER = ("track_id", "paper_key")
 
 
 def full_list(listed: DataFrame) -> DataFrame:
     """The catalogue's listings with ``list_pos``: by track, then in document order."""
-    rows = listed.select("paper_key", "conf_id", "track_id", *LISTING_COLUMNS)
-    numbered = number_rows(rows, ["conf_id"], ["track_id", "paper_key"], "list_pos")
+    rows = listed.select("conf_id", *LIST_ORDER, *LISTING_COLUMNS)
+    numbered = number_rows(rows, ["conf_id"], LIST_ORDER, "list_pos")
     return numbered.select("paper_key", "conf_id", "list_pos", *LISTING_COLUMNS)
 
 

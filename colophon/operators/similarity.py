@@ -65,9 +65,15 @@ def sharing_words(left: DataFrame, right: DataFrame, threshold: Fraction) -> Dat
         .groupBy("is_left", "id")
         .agg(F.sort_array(F.collect_list(_rarest_first("count", "word"))).alias("words"))
     )
-    sides = (by_rarity.where(F.col("is_left") == is_left) for is_left in (True, False))
-    signatures = (_word_signatures(side, threshold) for side in sides)
-    pairs = _candidates(*signatures, left, right, F.col("words"))
+    sought, offered = (by_rarity.where(F.col("is_left") == is_left) for is_left in (True, False))
+    wishes = _partner_shapes(_choices(sought, threshold), threshold)
+    pairs = _candidates(
+        _word_signatures(sought, wishes, threshold),
+        _word_signatures(offered, _choices(offered, threshold), threshold),
+        left,
+        right,
+        F.col("words"),
+    )
     shared = F.size(F.array_intersect("left", "right"))
     either = F.size("left") + F.size("right") - shared
     return pairs.where(shared * threshold.denominator >= either * threshold.numerator).select(
@@ -106,24 +112,65 @@ def _rarest_first(count: str, word_hash: str) -> Column:
     return F.shiftleft(magnitude, 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
 
 
-def _word_signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    k, largest, slack = _WORDS_PER_SIGNATURE, _LARGEST_COMBINED_SET, 1 - threshold
-    size, words = F.size("words"), F.col("words")
-    may_lose = F.floor(size * slack.numerator / slack.denominator).cast("int")
+def _choices(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each choice of rare words, with its set's ``size`` and how many words it has ``skipped``."""
+    k, size = _WORDS_PER_SIGNATURE, F.size("words")
     # In the order of their last place, the choices among the first n places come first.
-    n_places = int(largest * slack) + k
-    in_order = sorted(combinations(range(n_places), k), key=max)
-    n_choices = F.lit([comb(n, k) for n in range(n_places + 1)])[F.least(may_lose + k, size)]
-    choices = F.slice(F.from_json(F.lit(json.dumps(in_order)), "ARRAY<ARRAY<INT>>"), 1, n_choices)
-    chosen = (words[F.col("choice")[at]] for at in range(k))
-    combined = sets.where(size <= largest).withColumn("choice", F.explode(choices))
-    # Single words also serve a set that may share fewer than k words, or pair with a large set.
-    single = sets.where((size - may_lose < k) | (size >= ceil((largest + 1) * threshold)))
-    return combined.select("id", F.xxhash64(*chosen).alias("signature")).union(
-        single.select("id", F.explode(F.slice(words, 1, may_lose + 1)))
+    n_places = int(_LARGEST_COMBINED_SET * (1 - threshold)) + k
+    in_order = json.dumps(sorted(combinations(range(n_places), k), key=max))
+    n_open = F.least(_may_lose(size, threshold) + k, size)
+    n_choices = F.lit([comb(n, k) for n in range(n_places + 1)])[n_open]
+    choices = F.slice(F.from_json(F.lit(in_order), "ARRAY<ARRAY<INT>>"), 1, n_choices)
+    places = [F.col("places")[at] for at in range(k)]
+    return (
+        sets.where(size <= _LARGEST_COMBINED_SET)
+        .withColumn("places", F.explode(choices))
+        .select(
+            "id",
+            F.xxhash64(*(F.col("words")[place] for place in places)).alias("choice"),
+            size.alias("size"),
+            (places[-1] - (k - 1)).alias("skipped"),
+        )
+    )
+
+
+def _partner_shapes(choices: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each choice with every ``size`` and ``skipped`` that a similar enough partner can have.
+
+    Skipped words are not shared. Titles made from one template, each with rare words of its own,
+    thus never meet, however many of them there are.
+    """
+    size, other = F.col("size"), F.col("other")
+    largest = F.least(_floor_times(size, 1 / threshold), F.lit(_LARGEST_COMBINED_SET))
+    smallest = size - _may_lose(size, threshold)
+    must_share = size + other - _floor_times(size + other, 1 / (1 + threshold))
+    return (
+        choices.withColumn("other", F.explode(F.sequence(smallest, largest)))
+        .where(size - F.col("skipped") >= must_share)
+        .withColumn("skipped", F.explode(F.sequence(F.lit(0), other - must_share)))
+        .withColumn("size", other)
     )
 
 
+def _word_signatures(sets: DataFrame, choices: DataFrame, threshold: Fraction) -> DataFrame:
+    """The choices, and single words where a set may share too few or have too large a partner."""
+    size = F.size("words")
+    may_lose = _may_lose(size, threshold)
+    is_short = size - may_lose < _WORDS_PER_SIGNATURE
+    is_long = size >= ceil((_LARGEST_COMBINED_SET + 1) * threshold)
+    single = F.explode(F.slice("words", 1, may_lose + 1))
+    combined = F.xxhash64("choice", "size", "skipped").alias("signature")
+    return choices.select("id", combined).union(sets.where(is_short | is_long).select("id", single))
+
+
+def _may_lose(size: Column, threshold: Fraction) -> Column:
+    return _floor_times(size, 1 - threshold)
+
+
+def _floor_times(number: Column, factor: Fraction) -> Column:
+    return F.floor(number * factor.numerator / factor.denominator).cast("int")
+
+
 def _candidates(
     left_signatures: DataFrame,
     right_signatures: DataFrame,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colophon.sinks.sheets import quoted, write_lines
+from colophon.storage.scratch import materialize
 
 
 def cross_table(cells: DataFrame, conf_id: int, row: str, column: str, value: str) -> DataFrame:
@@ -26,4 +27,5 @@ def write_cross_tables(cells: DataFrame, path: str, row: str, column: str, value
         F.struct(F.lit(None).cast("string").alias("label"), heading.alias("line")),
         F.struct(F.col(row).alias("label"), counts.alias("line")),
     )
-    write_lines(grid.select("conf_id", F.inline(both)).distinct(), path, ["conf_id"], ["label"])
+    lines = materialize(grid.select("conf_id", F.inline(both)).distinct())
+    write_lines(lines, path, ["conf_id"], ["label"])

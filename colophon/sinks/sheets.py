@@ -1,8 +1,8 @@
 """CSV sheets, one folder per track, file or conference, each in a set order.
 
 ``sheet`` names the columns that tell the sheets apart. Those listed in ``expected`` are written
-even without rows, so that "nothing to report" can be told from "not run". The writers return the
-rows, stored, so that the caller need not compute them again.
+even without rows, so that "nothing to report" can be told from "not run". The writers read the
+rows more than once, so rows that are costly to compute should be stored first.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from colophon.functions.labels import named
 from colophon.scaling.joins import unmatched
 from colophon.scaling.work import task_count
-from colophon.storage.scratch import materialize_counted
 
 # Up to this many rows in all, every sheet is a single file. Beyond it, a sheet may span several.
 SINGLE_FILE_ROWS = 100_000
@@ -55,13 +54,12 @@ def write_sheets(
     order: Sequence[str],
     columns: Sequence[str],
     expected: DataFrame | None = None,
-) -> DataFrame:
+) -> None:
     """Write ``columns`` as CSV for people to read, with a header in every file."""
-    stored, arranged = _arrange(rows, sheet, order)
+    arranged = _arrange(rows, sheet, order)
     _writer(arranged, sheet, *map(named, columns)).csv(path, header=True)
     if expected is not None:
-        _write_empty(expected, stored, path, sheet, *(F.lit(name).alias(name) for name in columns))
-    return stored
+        _write_empty(expected, rows, path, sheet, *(F.lit(name).alias(name) for name in columns))
 
 
 def write_publisher_sheets(
@@ -71,23 +69,21 @@ def write_publisher_sheets(
     order: Sequence[str],
     columns: Sequence[str],
     expected: DataFrame,
-) -> DataFrame:
+) -> None:
     """Write non-null ``columns`` as the publisher wants them: no header, all quoted, CRLF.
 
     The lines are assembled here because Spark's CSV writer, told to end lines in CRLF, would also
     alter the line breaks inside values.
     """
-    stored, arranged = _arrange(rows, sheet, order)
+    arranged = _arrange(rows, sheet, order)
     _writer(arranged, sheet, F.concat_ws(",", *map(quoted, columns))).text(path, lineSep="\r\n")
     # A lone null is written as no line at all, which leaves an empty file.
-    _write_empty(expected, stored, path, sheet, F.lit(None).cast("string"))
-    return stored
+    _write_empty(expected, rows, path, sheet, F.lit(None).cast("string"))
 
 
 def write_lines(rows: DataFrame, path: str, sheet: Sequence[str], order: Sequence[str]) -> None:
     """Write sheets whose text is ready in the column ``line``."""
-    _, arranged = _arrange(rows, sheet, order)
-    _writer(arranged, sheet, F.col("line")).text(path)
+    _writer(_arrange(rows, sheet, order), sheet, F.col("line")).text(path)
 
 
 def read_sheets(spark: SparkSession, path: str) -> DataFrame:
@@ -97,19 +93,16 @@ def read_sheets(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _arrange(
-    rows: DataFrame, sheet: Sequence[str], order: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """The rows stored, and then dealt out so that a sheet's part files follow on in ``order``."""
+def _arrange(rows: DataFrame, sheet: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Deal the rows out so that each sheet's part files, taken by name, follow on in ``order``."""
     spark = rows.sparkSession
-    stored, n_rows = materialize_counted(rows)
-    if n_rows > SINGLE_FILE_ROWS:
-        dealt = stored.repartitionByRange(task_count(spark), *sheet, *order)
+    if rows.count() > SINGLE_FILE_ROWS:
+        dealt = rows.repartitionByRange(task_count(spark), *sheet, *order)
     elif sheet:
-        dealt = stored.repartition(spark.sparkContext.defaultParallelism, *sheet)
+        dealt = rows.repartition(spark.sparkContext.defaultParallelism, *sheet)
     else:
-        dealt = stored.repartitionByRange(*order)
-    return stored, dealt.sortWithinPartitions(*sheet, *order)
+        dealt = rows.repartitionByRange(*order)
+    return dealt.sortWithinPartitions(*sheet, *order)
 
 
 def _write_empty(

@@ -63,7 +63,7 @@ class LiveSittings(LiveTable):
     def _commit(self, batch: DataFrame, label: str) -> None:
         self._edits.append(batch, label)
         arrivals = batch.groupBy(*PERSON).agg(F.min("edited_at").alias("since"))
-        reopened = join_on(self.read(), arrivals, PERSON).where(
+        reopened = join_on(touched(self.read(), batch, PERSON), arrivals, PERSON).where(
             F.col("ended_at") >= F.col("since") - F.lit(PAUSE)
         )
         starts = stack([arrivals, reopened.withColumn("since", F.col("started_at"))])

@@ -117,13 +117,14 @@ def test_the_edit_distance_join_misses_no_pair(spark):
     assert_same(within_edit_distance(*sides, [], 3), expected)
 
 
-def test_the_word_join_misses_no_pair_of_any_size(spark):
+@pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(2, 3), Fraction(1)])
+def test_the_word_join_misses_no_pair_of_any_size(spark, threshold):
     random, vocabulary = Random(0), [f"w{number}" for number in range(150)]
     right = [set(random.sample(vocabulary, size)) for size in [*range(1, 40), 100]]
     left = [
         set(random.sample(sorted(words), max(len(words) - lost, 1)))
         | set(random.sample(vocabulary, won))
-        for words in right
+        for words in right * 5
         for lost, won in [(0, 0), (1, 1), (len(words) // 5, 0), (0, len(words) // 4), (3, 2)]
     ]
     sides = (
@@ -134,6 +135,6 @@ def test_the_word_join_misses_no_pair_of_any_size(spark):
         (i, j, len(a & b) / len(a | b))
         for i, a in enumerate(left)
         for j, b in enumerate(right)
-        if 5 * len(a & b) >= 4 * len(a | b)
+        if len(a & b) >= threshold * len(a | b)
     ]
-    assert_same(sharing_words(*sides, Fraction(4, 5)), expected)
+    assert_same(sharing_words(*sides, threshold), expected)
