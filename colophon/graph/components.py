@@ -1,4 +1,4 @@
-"""Connected components by repeated contraction.
+"""Connected components by shrinking the graph pass by pass.
 
 The edges are cut into shares, and each task shrinks every component of its share to one root.
 A node that lies in several shares ties their roots together. Those ties form a much smaller
@@ -11,7 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colophon.graph.kernels import contract
+from colophon.graph.kernels import find_roots
 from colophon.graph.shares import EDGES_PER_TASK, share_count
 from colophon.scaling.joins import join_on
 from colophon.storage.scratch import materialize, materialize_counted
@@ -36,7 +36,7 @@ def with_components(
     for seed in count():
         edges, n_edges = materialize_counted(edges)
         n_shares = share_count(rows.sparkSession, n_edges, edges_per_task)
-        roots = materialize(_contract(edges, n_shares, seed))
+        roots = materialize(_roots_by_share(edges, n_shares, seed))
         if n_shares == 1:
             break
         first_root = F.min_by("root", F.xxhash64("root", F.lit(seed))).alias("a")
@@ -48,12 +48,12 @@ def with_components(
     return _follow(rows, node, roots, "component")
 
 
-def _contract(edges: DataFrame, n_shares: int, seed: int) -> DataFrame:
+def _roots_by_share(edges: DataFrame, n_shares: int, seed: int) -> DataFrame:
     """Roots are drawn by a new hash in each pass, so that no numbering of the nodes is slow."""
     kind = edges.schema["a"].dataType.simpleString()
     ranks = {f"rank_{end}": F.xxhash64(end, F.lit(seed)) for end in "ab"}
     shares = edges.repartitionByRange(n_shares, "a", "b").withColumns(ranks)
-    return shares.mapInArrow(contract, f"node {kind}, root {kind}")
+    return shares.mapInArrow(find_roots, f"node {kind}, root {kind}")
 
 
 def _follow(rows: DataFrame, node: str, roots: DataFrame, name: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def find_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From edges ``a, b, rank_a, rank_b``: each ``node`` and the lowest-ranked one it can reach."""
     batches = list(batches)
     if not batches:

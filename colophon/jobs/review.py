@@ -18,7 +18,7 @@ from colophon.storage.releases import publish
 def review_checklist(
     spark: SparkSession, checklist: str, output: str, checks: Sequence[str] = CHECKS
 ) -> DataFrame:
-    """Judge a ``.parquet`` checklist table, or CSV sheets, and return the rows as written.
+    """Add verdicts to a ``.parquet`` checklist table or to CSV sheets; return the rows as written.
 
     The cells stay as they were typed. A verdict that the input already holds is replaced.
     """

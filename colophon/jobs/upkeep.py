@@ -58,7 +58,7 @@ class EditedChecklist:
         concurrently(
             self.spark,
             lambda: absorb(screened.where(is_valid), self._edits, self._rows, edited),
-            lambda: self.quarantine.upsert(screened.where(~is_valid).distinct()),
+            lambda: self.quarantine.upsert(screened.where(~is_valid)),
         )
 
 

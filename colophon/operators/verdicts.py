@@ -46,12 +46,13 @@ def invalid_cells(rows: DataFrame, checks: Sequence[str] = CHECKS) -> DataFrame:
 
 
 def screen_edits(edits: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add to each edit the ``reason`` why it is not valid; null if it is."""
+    """Each edit once, however often it came, with the ``reason`` if it is not valid."""
     known = rows.select("row_id", F.lit(True).alias("known"))
     reason = first_label(
         {"unknown_row": F.isnull("known"), "unknown_check": ~F.col("check_name").isin(*CHECKS)}
     )
-    return join_on(edits, known, ["row_id"], "left").withColumn("reason", reason).drop("known")
+    looked_up = join_on(edits.distinct(), known, ["row_id"], "left")
+    return looked_up.withColumn("reason", reason).drop("known")
 
 
 def apply_edits(rows: DataFrame, edits: DataFrame) -> DataFrame:
@@ -140,16 +141,11 @@ def verdicts_at_deadline(rows: DataFrame, edits: DataFrame, conferences: DataFra
 
 
 def verdict_flips(rows: DataFrame, edits: DataFrame) -> DataFrame:
-    """For each edited row, its first and last verdict, and how often and when last it changed.
-
-    A second delivery of an edit sorts next to the first and changes nothing, so it needs no
-    special treatment.
-    """
+    """For each edited row, its first and last verdict, and how often and when last it changed."""
     handed_in = F.struct(*(is_failed(check).alias(check) for check in CHECKS))
     outcome = is_failed("check_value")
-    steps = join_on(
-        _on_checks(edits), rows.select("row_id", handed_in.alias("first")), ["row_id"]
-    ).select(
+    starts = rows.select("row_id", handed_in.alias("first"))
+    steps = join_on(_on_checks(edits).distinct(), starts, ["row_id"]).select(
         "row_id",
         *EDIT_ORDER,
         "first",

@@ -2,7 +2,7 @@
 
 A window partitioned by conference or track sends each group to a single task. Here the rows are
 sorted across the cluster instead, so a large group spans many slices, and only a one-row summary
-of each slice goes through a window.
+of each slice goes through a window. Ties in the order share a slice, so they should be few.
 """
 
 from collections.abc import Sequence

@@ -61,13 +61,13 @@ class LiveSittings(LiveTable):
         return stream.select(self._edits.columns).dropna(subset=PERSON)
 
     def _commit(self, batch: DataFrame, label: str) -> None:
-        self._edits.append(batch, label)
+        self._edits.append(batch.distinct(), label)
         arrivals = batch.groupBy(*PERSON).agg(F.min("edited_at").alias("since"))
         reopened = join_on(touched(self.read(), batch, PERSON), arrivals, PERSON).where(
             F.col("ended_at") >= F.col("since") - F.lit(PAUSE)
         )
         starts = stack([arrivals, reopened.withColumn("since", F.col("started_at"))])
         horizons = materialize(starts.groupBy(*PERSON).agg(F.min("since").alias("since")))
-        edits = join_on(self._edits.rows_of(horizons), horizons, PERSON)
+        edits = join_on(self._edits.rows_of(batch), horizons, PERSON)
         affected = edits.where(F.col("edited_at") >= F.col("since")).distinct()
         self._sittings.upsert(sittings(affected), clear=reopened, once=label)
