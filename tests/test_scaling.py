@@ -3,6 +3,7 @@
 from fractions import Fraction
 from pathlib import Path
 from random import Random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import Window
@@ -13,7 +14,7 @@ from colophon.scaling.joins import join_on, pair_up
 from colophon.scaling.ordering import number_rows, with_previous_values
 from colophon.scaling.work import in_batches
 from colophon.sinks import sheets
-from colophon.storage.scratch import materialize, short_lived
+from colophon.storage.scratch import materialize, shared_folder, short_lived
 from tests import plain
 from tests.support import assert_same, physical_plan, rows, settings, sheet_rows
 
@@ -96,6 +97,15 @@ def test_a_short_lived_block_removes_only_its_own_tables(spark):
     assert is_there(kept) and not is_there(passing)
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert shared_folder(named) == "hdfs:///shared"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_the_edit_distance_join_misses_no_pair(spark):
     random, alphabet = Random(0), "ab \x00\xe9\U0001f600"
 
