@@ -10,7 +10,6 @@ from colophon.operators.titles import TITLE_KEY, answers
 from colophon.scaling.joins import matched
 from colophon.scaling.work import in_batches
 from colophon.schemas import text_columns
-from colophon.storage.scratch import materialize
 from colophon.storage.tables import KeyedTable, LogTable
 
 # An untitled paper is shown as "N/A" and so shares its rows with a paper that is really called
@@ -51,7 +50,7 @@ class TrackStatusTables:
         return self.read().where((F.col("conf_id") == conf_id) & (F.col("tag") == tag))
 
     def _merge_batch(self, sent: DataFrame) -> None:
-        listed, earlier = materialize(self._papers.rows_of(sent)), self._attendees.rows_of(sent)
+        listed, earlier = self._papers.rows_of(sent), self._attendees.rows_of(sent)
         arrived = self._attendees.append(matched(sent, listed, TITLE_KEY))
         self._rows.upsert(_keyed(track_status(listed, earlier.unionByName(arrived))))
 

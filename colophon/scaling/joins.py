@@ -12,6 +12,8 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from colophon.storage.scratch import materialize
+
 MODES = ("inner", "left", "right", "outer")
 
 
@@ -43,11 +45,12 @@ def touched(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame
     """``matched`` for a large table and a batch that is cheap to read twice.
 
     The first key must not be null. Its range in the batch is passed down to the table's scan,
-    which then skips the row groups outside it.
+    which then skips the row groups outside it. The result is stored: a further join on the same
+    keys would otherwise run in this one's stage, where a hot key cannot be split.
     """
     leading = F.col(keys[0])
     low, high = batch.agg(F.min(leading), F.max(leading)).first()
-    return matched(rows.where(leading.between(low, high)), batch, keys)
+    return materialize(matched(rows.where(leading.between(low, high)), batch, keys))
 
 
 def pair_up(

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from colophon.operators.similarity import sharing_words, within_edit_distance
-from colophon.scaling.joins import join_on, pair_up
+from colophon.scaling.joins import join_on, pair_up, touched
 from colophon.scaling.ordering import number_rows, with_previous_values
 from colophon.scaling.work import in_batches
 from colophon.sinks import sheets
@@ -64,6 +64,13 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(skewed):
     assert "skew=true" in physical_plan(joined)
 
 
+def test_a_hot_key_is_split_when_a_batch_meets_the_rows_that_it_touches(spark, skewed):
+    batch, table = skewed.fillna({"key": 0}), spark.range(500).toDF("key")
+    joined = join_on(batch, touched(table, batch, ["key"]), ["key"], "left")
+    assert len(joined.collect()) == 9000
+    assert "skew=true" in physical_plan(joined)
+
+
 @pytest.mark.parametrize("hot_side", [1, -1])
 def test_an_outer_match_splits_a_hot_key_on_either_side(spark, skewed, hot_side):
     keys = spark.range(400, 601).select(F.nullif("id", F.lit(600)).alias("key"))
