@@ -1,6 +1,7 @@
 """A Spark session set up the way the library runs best. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,3 +24,20 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session with the recommended settings, overridden by ``settings``."""
     merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("colophon").config(map=merged).getOrCreate()
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting that affects no result, for the duration of a block.
+
+    Of blocks that overlap in several threads, the one that made the change takes it back.
+    """
+    before = spark.conf.get(key)
+    if before == value:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

@@ -11,13 +11,18 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from colophon.session import setting
 from colophon.storage.filesystem import locate
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,18 +45,29 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` now and return them as a stored table, read by ``reader`` if given.
 
-    The table is removed when the application ends, or with the enclosing ``short_lived`` block.
+    The table is removed by ``release``, with the enclosing ``short_lived`` block, or else when the
+    application ends. The shuffle files that led to it are removed as soon as it is written.
     """
     spark = reader or rows.sparkSession
-    if parent := _short_lived_folder.get():
-        path = f"{parent}/{uuid4().hex}"
-        rows.write.parquet(path)
-    else:
-        path = new_folder(spark, "stage")
+    parent = _short_lived_folder.get()
+    path = f"{parent}/{uuid4().hex}" if parent else new_folder(spark, "stage")
+    with setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
         rows.write.parquet(path)
+    if not parent:
         system, location = locate(spark, path)
         system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _paths[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned. Any other DataFrame is left alone."""
+    for table in tables:
+        if path := _paths.pop(table, None):
+            system, location = locate(table.sparkSession, path)
+            system.cancelDeleteOnExit(location)
+            system.delete(location, True)
 
 
 def materialize_counted(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
