@@ -124,6 +124,15 @@ def run_lengths(first: np.ndarray) -> np.ndarray:
     return np.diff(np.flatnonzero(first), append=len(first))
 
 
+def is_repeated(values: np.ndarray) -> np.ndarray:
+    """Whether each value occurs more than once."""
+    order = np.argsort(values)
+    first = changes(values[order])
+    repeated = np.empty(len(values), bool)
+    repeated[order] = ~(first & np.roll(first, -1))
+    return repeated
+
+
 def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default=0) -> np.ndarray:
     """The value of each wanted key, given keys in ascending order."""
     if not len(keys):

@@ -1,10 +1,36 @@
 """Each operator applied to the tables of a data folder, as a function of ``(spark, data_dir)``."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from colophon.llm.corpus import trusted_documents
+from colophon.llm.decontamination import flag_contaminated
+from colophon.llm.jaccard_join import similarity_components
+from colophon.llm.language_id import identify_languages, train_language_trees
+from colophon.llm.likelihood_ratio import apply_quality_rules, fit_log_ratios
+from colophon.llm.partenum import Similarity
+from colophon.llm.perplexity_filter import judge_by_perplexity
+from colophon.llm.pieces import encode_pieces, load_codec
 from colophon.llm.repeated_spans import remove_repeated_spans
+from colophon.llm.secret_scan import RULES, scan_secrets
+from colophon.llm.token_store import read_token_store, write_token_store
+from colophon.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from colophon.sources.tables import table_path
+from colophon.storage.scratch import new_folder
+
+WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+END_OF_DOCUMENT = 2
+
+SITE_RULES = (
+    Rule(ALLOW, "com", "/"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
 
 
 def read(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -12,6 +38,48 @@ def read(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFra
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """A vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of the well-labelled ones, and whether it is kept."""
+    docs = read(spark, data_dir)
+    trusted = trusted_documents(docs, read(spark, data_dir, "labels"))
+    return judge_by_perplexity(docs, trusted).drop("text_key")
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that a similarity of 0.85 between four-word shingles connects."""
+    found = similarity_components(read(spark, data_dir), Similarity(width=4, threshold=0.85))
+    return found.select("doc_id", "n_shingles", "component_id")
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned from all but the quarter that is ``held_out``."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % 4
+    docs = read(spark, data_dir).withColumn("held_out", fold.eqNullSafe(2))
+    model = train_language_trees(docs.where(~F.col("held_out")))
+    return identify_languages(docs, model, carry=("doc_id", "held_out"))
+
+
+def token_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as coded token ids, and read back each document's place and checksum."""
+    folder = new_folder(spark, "tokens")
+    tokenizer = tokenizer_file(WORD_TOKENIZER)
+    write_token_store(read(spark, data_dir), folder, tokenizer, END_OF_DOCUMENT)
+    return read_token_store(spark, folder, with_ids=False)
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's junk counts, its likeness to the well-labelled ones, and whether it is kept."""
+    docs = read(spark, data_dir)
+    trusted = trusted_documents(docs, read(spark, data_dir, "labels"))
+    judged = apply_quality_rules(docs, fit_log_ratios(docs, trusted))
+    return judged.select(*judged.drop("score").columns, "score")
+
+
 def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 50 bytes of an earlier one, and a digest of the rest."""
     return remove_repeated_spans(read(spark, data_dir), window=50).select(
@@ -21,3 +89,35 @@ def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("span_starts").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and a digest of each document's secrets in plain sight, and the spans of all."""
+
+    def listed(findings: Column) -> Column:
+        spans = F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
+        return F.array_join(spans, ",")
+
+    plain = F.filter("findings", lambda one: one.depth == 0)
+    counts = (F.size(plain) - F.size(F.array_remove(plain.kind, kind)) for kind in RULES)
+    return scan_secrets(read(spark, data_dir)).select(
+        "doc_id",
+        *(count.cast("long").alias(f"n_{kind}") for kind, count in zip(RULES, counts)),
+        F.sha2(listed(plain), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+    )
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a passage of the benchmark, and where its largest one is."""
+    return flag_contaminated(read(spark, data_dir), read(spark, data_dir, "benchmark"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether ``SITE_RULES`` allow or block each page."""
+    return judge_urls(read(spark, data_dir, "pages"), SITE_RULES)
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    return encode_pieces(read(spark, data_dir), load_codec(tokenizer_file(PIECE_MODEL)))
