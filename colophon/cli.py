@@ -33,7 +33,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _export(spark: SparkSession, options: Namespace) -> str:
     """Turn tables of contents into the publisher's CSV."""
-    export_proceedings(spark, options.source, options.output, options.strict)
+    export_proceedings(spark, options.source, options.output, options.strict, csv_names=True)
     return current_release(spark, options.output)
 
 
@@ -54,7 +54,8 @@ def _review(spark: SparkSession, options: Namespace) -> str:
 def _report(spark: SparkSession, options: Namespace) -> str:
     """Report which of a conference's papers have somebody registered."""
     inputs = (options.manifest, options.form)
-    report_from_files(spark, *inputs, options.output, options.base_folder, options.strict)
+    choices = (options.base_folder, options.strict, options.flags)
+    report_from_files(spark, *inputs, options.output, *choices)
     folder = current_release(spark, options.output)
     entries = spark.read.parquet(f"{folder}/{ENTRIES}").orderBy("tag").toLocalIterator()
     return "\n".join([*(f"{table.tag}: {table.entries}" for table in entries), folder])
@@ -69,7 +70,7 @@ def _batch(spark: SparkSession, options: Namespace) -> str:
 
 def _load(spark: SparkSession, options: Namespace) -> str:
     """Turn uploads into a folder of record tables for the queries."""
-    return load_records(spark, options.source, options.output)
+    return load_records(spark, options.source, options.output, dict(options.alias))
 
 
 def _query(spark: SparkSession, options: Namespace) -> str:
@@ -102,11 +103,20 @@ def _parser() -> ArgumentParser:
     review = command(_review, checklist="the filled-in CSV sheets, or a .parquet table")
     report = command(_report, manifest="the list of tracks", form="the registration form's export")
     batch = command(_batch, source=uploads)
-    command(_load, source=uploads)
+    load = command(_load, source=uploads)
     command(_query, name="one of: %(choices)s", data_dir="the folder of record tables")
 
     checklist.add_argument("--mode", choices=MODES, default="inner", help="what to keep unmatched")
     report.add_argument("--base-folder", default=".", help="where the manifest's paths start")
+    report.add_argument("--flags", action="store_true", help="mark each status good or bad")
+    load.add_argument(
+        "--alias",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("FOUND", "EXPECTED"),
+        help="read an XML element or rights column under another name; may be repeated",
+    )
     batch.add_argument("--jobs", nargs="+", choices=list(JOBS), default=list(JOBS))
     for own in (checklist, review):
         own.add_argument("--checks", nargs="+", default=CHECKS, help="the check columns")

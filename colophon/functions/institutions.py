@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from colophon.functions.text import folded
+from colophon.functions.text import folded, trimmed
 
 # Folded spellings of one term -> the form in which it is compared.
 _TERMS = {
@@ -25,13 +25,18 @@ _FILLERS = "and at de del der di for fur of the ag corp corporation gmbh inc llc
 _UNIT = r"\A(?:chair|department|dept|division|faculty|school)\b|\b(?:department|dept|group|team)\z"
 
 
-def institution_parts(affiliation: Column | str) -> Column:
-    """The comma-separated parts of the first institution named, in their standard words.
+def institutions(affiliation: Column | str) -> Column:
+    """Every institution that an affiliation lists between semicolons, trimmed."""
+    return F.array_remove(F.transform(F.split(affiliation, ";"), trimmed), "")
+
+
+def institution_parts(institution: Column | str) -> Column:
+    """The comma-separated parts of one institution's name, in their standard words.
 
     Parts that name a unit are left out, unless there is nothing else: both
     ``Dept. of Physics, Univ. of Oz`` and ``UNIVERSITY OF OZ`` give ``university oz``.
     """
-    pieces = F.split(F.substring_index(affiliation, ";", 1), r"[,:()]")
+    pieces = F.split(institution, r"[,:()]")
     parts = F.array_remove(F.transform(pieces, _standard), "")
     # Bound to a lambda's argument, the parts are worked out once although they are used thrice.
     return F.transform(F.array(parts), _no_units)[0]

@@ -11,20 +11,49 @@ _TITLES = "Dr Jr Mr Mrs Ms Mx MSc PhD Ph\\.D Prof Professor Sr".split()
 # What people type while they do not know who will come.
 _UNDECIDED = ["nobody", "none", "tba", "tbc", "tbd", "to be announced", "to be decided", "unknown"]
 
+# The words that may precede the main word of a family name.
+_PARTICLES = "al bin da das de del della den der di do dos du el la le st ten ter van von".split()
+
+_FAMILY_NAME = rf"(?iU)\A(?:(?:{'|'.join(_PARTICLES)})\.? )*\S+\z"
 _REMARK = r"\([^()]*+\)|\[[^\[\]]*+]|<[^<>]*+>"
 _TITLE = rf"(?iU)(?<![\w'’-])(?:{'|'.join(_TITLES)})(?![\w'’-])\.?"
 _BETWEEN_PEOPLE = r"(?iU)[;&/+|\r\n]|\sand\s"
 _NAME = rf"(?i)\A(?!(?:{'|'.join(_UNDECIDED)})\z).*\p{{L}}"
 
 
-def typed_names(text: Column | str) -> Column:
-    """The names in the text, each as ``first last`` and without titles or remarks in brackets.
+def typed_phrases(text: Column | str) -> Column:
+    """The text cut wherever it surely goes on to another person, each phrase as its comma parts.
 
-    A comma separates two people, unless it has a single word on either side, as in ``Cole, Ann``.
+    Titles and remarks in brackets are left out.
     """
     bare = F.regexp_replace(F.regexp_replace(text, _REMARK, " "), _TITLE, " ")
-    phrases = F.transform(F.split(bare, _BETWEEN_PEOPLE), _comma_parts)
-    return F.flatten(F.transform(phrases, _people))
+    return F.transform(F.split(bare, _BETWEEN_PEOPLE), _comma_parts)
+
+
+def readings(parts: Column) -> Column:
+    """The ``names`` of a phrase if each part is a person, and if parts pair up as ``Cole, Ann``.
+
+    The second ``is_usual`` where every pair opens with what looks like a family name alone.
+    """
+    families = F.filter(parts, lambda _, at: at % 2 == 0)
+    givens = F.filter(parts, lambda _, at: at % 2 == 1)
+    pairs_up = F.size(parts) % 2 == 0
+    turned = F.zip_with(givens, families, lambda given, family: F.concat_ws(" ", given, family))
+    inverted = pairs_up & F.forall(families, lambda family: family.rlike(_FAMILY_NAME))
+    both = (parts, ~inverted), (F.when(pairs_up, turned), inverted)
+    return F.array(*(F.struct(names.alias("names"), usual.alias("is_usual")) for names, usual in both))
+
+
+def short_forms(name: Column | str) -> Column:
+    """A folded name, and what it becomes with initials for given names or without middle names."""
+    parts = (F.regexp_extract(name, r"\A(\S* )?(.* )?(\S*)\z", group) for group in (1, 2, 3))
+    first, middle, last = parts
+    forms = (
+        F.concat(opening, inner, last)
+        for opening in (first, _initials(first))
+        for inner in (middle, _initials(middle), F.lit(""))
+    )
+    return F.array_distinct(F.array(*forms))
 
 
 def _comma_parts(phrase: Column) -> Column:
@@ -32,6 +61,5 @@ def _comma_parts(phrase: Column) -> Column:
     return F.filter(parts, lambda part: part.rlike(_NAME))
 
 
-def _people(parts: Column) -> Column:
-    inverted = (F.size(parts) == 2) & F.exists(parts, lambda part: ~part.contains(" "))
-    return F.when(inverted, F.array(F.array_join(F.reverse(parts), " "))).otherwise(parts)
+def _initials(words: Column) -> Column:
+    return F.regexp_replace(words, r"(\S)\S*", "$1")

@@ -71,10 +71,10 @@ def words(text: Column | str) -> Column:
     Null gives no words. Spark counts a Java call as non-deterministic, so select the result
     as a column before joining or aggregating on it.
     """
-    decomposed = F.java_method(
-        F.lit(_NORMALIZER), F.lit("decompose"), F.coalesce(text, F.lit("")), F.lit(True)
-    )
-    plain = F.lower(F.regexp_replace(decomposed, r"\p{M}+", ""))
+    text = F.coalesce(text, F.lit(""))
+    decomposed = F.java_method(F.lit(_NORMALIZER), F.lit("decompose"), text, F.lit(True))
+    is_ascii = F.octet_length(text) == F.length(text)
+    plain = F.lower(F.when(is_ascii, text).otherwise(F.regexp_replace(decomposed, r"\p{M}+", "")))
     return F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 

@@ -17,9 +17,14 @@ def paper_number(tracking_number: Column | str, preamble: Column | str) -> Colum
 
 
 def typed_number(text: Column | str) -> Column:
-    """The paper or page number that somebody typed, if they typed nothing but digits; else null."""
+    """The paper number that somebody typed, if they typed nothing but digits; else null."""
     return _integer(text, r"\A[0-9]+\z")
 
 
+def page_number(text: Column | str) -> Column:
+    """A ``typed_number`` from 1 up; else null."""
+    return F.nullifzero(typed_number(text))
+
+
 def _integer(text: Column | str, shape: str) -> Column:
     return F.regexp_extract(trimmed(text), shape, 0).try_cast("int")

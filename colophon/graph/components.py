@@ -7,14 +7,20 @@ graph, which is treated the same way until one share holds what is left.
 
 from collections.abc import Sequence
 from itertools import count
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colophon.graph.kernels import find_roots
-from colophon.graph.shares import EDGES_PER_TASK, share_count
 from colophon.scaling.joins import join_on
-from colophon.storage.scratch import materialize, materialize_counted
+from colophon.storage.scratch import materialize, materialize_counted, release
+
+# A task holds this many edges in a few hundred megabytes.
+EDGES_PER_TASK = 500_000
+
+# Below this part of a full share, a further task costs more than it saves.
+_SMALLEST_SHARE = 1 / 20
 
 
 def star_edges(rows: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
@@ -32,11 +38,13 @@ def with_components(
     rows: DataFrame, node: str, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK
 ) -> DataFrame:
     """Add ``component``: one of the nodes that ``edges`` connect to ``node``, the same for all."""
-    levels = []
+    levels, spent = [], []
     for seed in count():
         edges, n_edges = materialize_counted(edges)
-        n_shares = share_count(rows.sparkSession, n_edges, edges_per_task)
+        n_shares = _share_count(rows.sparkSession, n_edges, edges_per_task)
         roots = materialize(_roots_by_share(edges, n_shares, seed))
+        release(edges, *spent)
+        spent = [roots]
         if n_shares == 1:
             break
         first_root = F.min_by("root", F.xxhash64("root", F.lit(seed))).alias("a")
@@ -44,10 +52,18 @@ def with_components(
         ties = join_on(roots, levels[-1], ["node"]).where(F.col("a") != F.col("root"))
         edges = ties.select("a", F.col("root").alias("b")).distinct()
     for level in reversed(levels):
-        roots = materialize(_follow(level, "a", roots, "root").drop("a"))
+        inner, roots = roots, materialize(_follow(level, "a", roots, "root").drop("a"))
+        release(inner, level)
     return _follow(rows, node, roots, "component")
 
 
+def _share_count(spark: SparkSession, n_edges: int, edges_per_task: int) -> int:
+    """Enough shares to keep each within its size, and to keep the cores busy if it is worth it."""
+    full_shares = n_edges / edges_per_task
+    busy_cores = min(spark.sparkContext.defaultParallelism, int(full_shares / _SMALLEST_SHARE))
+    return max(ceil(full_shares), busy_cores, 1)
+
+
 def _roots_by_share(edges: DataFrame, n_shares: int, seed: int) -> DataFrame:
     """Roots are drawn by a new hash in each pass, so that no numbering of the nodes is slow."""
     kind = edges.schema["a"].dataType.simpleString()

@@ -1,7 +1,6 @@
 """What one task does with its bounded share of a graph. Spark decides what that share is."""
 
 import sys
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -32,57 +31,3 @@ def find_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parent = grandparent
     nodes = ends.dictionary.take(by_rank)
     yield pa.record_batch({"node": nodes, "root": nodes.take(parent)})
-
-
-def search_outward(links: pa.Table) -> pa.Table:
-    """The ``hops`` and lowest ``via`` of each paper that is reached from those with a ``via``."""
-    authors_of, papers_of = defaultdict(list), defaultdict(list)
-    for paper, author in _pairs(links):
-        authors_of[paper].append(author)
-        papers_of[author].append(paper)
-    starts = links.select(["via", "paper_key"]).drop_null().to_pydict()
-    # The queue starts in the order of ``via`` and keeps it, so the first arrival is the lowest.
-    queue = sorted({(0, via, paper) for via, paper in zip(starts["via"], starts["paper_key"])})
-    n_starts, seen = len(queue), set(starts["paper_key"])
-    for hops, via, paper in queue:
-        for author in authors_of[paper]:
-            reached = set(papers_of.pop(author, ())).difference(seen)
-            seen.update(reached)
-            queue.extend((hops + 1, via, other) for other in reached)
-    hops, via, papers = np.array(queue[n_starts:], np.int64).reshape(-1, 3).T
-    return pa.table({"paper_key": papers, "hops": hops.astype(np.int32), "via": via})
-
-
-def match_most(links: pa.Table) -> pa.Table:
-    """As many of the links as can be chosen without using a paper or an author twice."""
-    row_of, authors_of = {}, defaultdict(list)
-    for row, (paper, author) in enumerate(_pairs(links)):
-        row_of[paper, author] = row
-        authors_of[paper].append(author)
-    paper_of, author_of = {}, {}
-
-    def augment(start: int, came_from: dict) -> bool:
-        queue = [start]
-        for paper in queue:
-            if free := next((a for a in authors_of[paper] if a not in paper_of), None):
-                came_from[free] = paper
-                while free:
-                    paper_of[free] = paper = came_from[free]
-                    author_of[paper], free = free, author_of.get(paper)
-                return True
-            fresh = [author for author in authors_of[paper] if author not in came_from]
-            came_from.update(dict.fromkeys(fresh, paper))
-            queue.extend(paper_of[author] for author in fresh)
-        return False
-
-    waiting, n_before = list(authors_of), None
-    while len(waiting) != n_before:
-        visited, n_before = {}, len(waiting)
-        waiting = [paper for paper in waiting if not augment(paper, visited)]
-    return links.take(pa.array([row_of[pair] for pair in author_of.items()], pa.int64()))
-
-
-def _pairs(links: pa.Table) -> Iterator[tuple[int, tuple[int, str]]]:
-    """Each link's paper and author. An address is a different author in each conference."""
-    authors = zip(links["conf_id"].to_pylist(), links["address"].to_pylist())
-    return zip(links["paper_key"].to_pylist(), authors)

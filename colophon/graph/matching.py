@@ -9,39 +9,64 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colophon.graph.kernels import match_most
-from colophon.graph.shares import EDGES_PER_TASK, divide_conferences
 from colophon.scaling.joins import stack, unmatched
-from colophon.storage.scratch import materialize, materialize_counted
+from colophon.storage.scratch import materialize, materialize_counted, release
 
 _AUTHOR = ["conf_id", "address"]
 _LINK = [*_AUTHOR, "paper_key"]
 
 
-def maximum_matching(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """The most stored ``conf_id, address, paper_key`` links that use no paper or author twice.
+def maximum_matching(links: DataFrame) -> DataFrame:
+    """The most of the stored, distinct ``conf_id, address, paper_key`` links that share no end.
 
-    A conference that fits in a task is matched there. Larger ones are matched by joins.
+    Forced links are settled in bulk, pass after pass. That leaves only papers and authors who all
+    have a choice, and those are matched by augmenting paths.
     """
-    small, large = divide_conferences(links.select(_LINK), edges_per_task)
-    chosen = small.applyInArrow(
-        match_most, "conf_id BIGINT, address STRING, paper_key BIGINT, share INT"
-    ).select(_LINK)
-    return chosen if large is None else stack([chosen, _match_by_joins(materialize(large))])
+    links, settled = links.select(_LINK), []
+    while True:
+        forced, n_forced = materialize_counted(_forced_links(links))
+        settled.append(forced)
+        if not n_forced:
+            settled.append(_augmented(links))
+            break
+        rest = unmatched(unmatched(links, forced, ["paper_key"]), forced, _AUTHOR)
+        earlier, (links, n_left) = links, materialize_counted(rest)
+        release(earlier)
+        if not n_left:
+            break
+    release(links)
+    return stack(settled)
+
+
+def _forced_links(links: DataFrame) -> DataFrame:
+    """Links that share no end and that some maximum matching has.
+
+    An author with a single paper can always be given it, and so can a paper its single author.
+    """
+
+    def chosen(lone: list[str], partner: list[str]) -> DataFrame:
+        lowest = F.min(F.struct(*_LINK)).alias("link")
+        ends = links.groupBy(lone).agg(lowest, F.count("*").alias("n_links"))
+        only_links = ends.where(F.col("n_links") == 1).select("link.*")
+        return only_links.groupBy(partner).agg(lowest).select("link.*")
+
+    return chosen(_AUTHOR, ["paper_key"]).union(chosen(["paper_key"], _AUTHOR)).distinct()
 
 
-def _match_by_joins(links: DataFrame) -> DataFrame:
+def _augmented(links: DataFrame) -> DataFrame:
     chosen = links.limit(0)
     for seed in count():
-        moves, n_moves = materialize_counted(_augmenting_paths(links, chosen, seed))
+        moves, n_moves = _augmenting_paths(links, chosen, seed)
         if not n_moves:
             break
+        earlier = chosen
         chosen = materialize(stack([unmatched(chosen, moves, ["paper_key"]), moves]))
+        release(earlier, moves)
     return chosen
 
 
-def _augmenting_paths(links: DataFrame, chosen: DataFrame, seed: int) -> DataFrame:
-    """The new links of some disjoint augmenting paths; none only if there is no such path.
+def _augmenting_paths(links: DataFrame, chosen: DataFrame, seed: int) -> tuple[DataFrame, int]:
+    """The new links of some disjoint augmenting paths, counted; none only if there is no such path.
 
     A tree grows from every uncovered paper, a level per pass, until it reaches a free author. An
     author joins only one tree, drawn by hash, so paths of different trees cannot meet.
@@ -54,19 +79,21 @@ def _augmenting_paths(links: DataFrame, chosen: DataFrame, seed: int) -> DataFra
     offers = unmatched(links, chosen, ["paper_key"]).withColumns(
         {"tree": F.col("paper_key"), "path": F.array().cast(path_type)}
     )
-    paths = []
+    levels = []
     while True:
         longer = offers.withColumn("path", F.array_append("path", F.struct("address", "paper_key")))
         claims = longer.groupBy(_AUTHOR).agg(draw("tree", "path")).select(*_AUTHOR, "it.*")
         level, n_taken = materialize_counted(
             claims.join(chosen, _AUTHOR, "left"), F.isnotnull("paper_key")
         )
-        ends = level.where(F.isnull("paper_key"))
-        paths.append(ends)
+        levels.append(level)
+        reached = stack(levels)
+        ends = reached.where(F.isnull("paper_key"))
         if not n_taken:
             break
-        links = materialize(unmatched(links, level, _AUTHOR))
         growing = unmatched(level, ends, ["tree"]).select("paper_key", "tree", "path")
-        offers = links.join(growing, "paper_key")
-    one_per_tree = stack(paths).groupBy("conf_id", "tree").agg(draw("path"))
-    return one_per_tree.select("conf_id", F.inline("it.path"))
+        offers = unmatched(links.join(growing, "paper_key"), reached, _AUTHOR)
+    one_per_tree = ends.groupBy("conf_id", "tree").agg(draw("path"))
+    moves = materialize_counted(one_per_tree.select("conf_id", F.inline("it.path")))
+    release(*levels)
+    return moves

@@ -5,38 +5,33 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colophon.graph.kernels import search_outward
-from colophon.graph.shares import EDGES_PER_TASK, divide_conferences
 from colophon.scaling.joins import join_on, stack
-from colophon.storage.scratch import materialize, materialize_counted
+from colophon.storage.scratch import materialize, materialize_counted, release
 
 _AUTHOR = ["conf_id", "address"]
 
 
-def nearest_sources(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def nearest_sources(links: DataFrame) -> DataFrame:
     """``paper_key, hops, via`` of every other paper that can be reached from a source.
 
     ``links`` has ``conf_id, paper_key, address`` and, for sources, a label ``via``. A paper takes
     the lowest label among its nearest sources.
 
-    A conference that fits in a task is searched there, to any depth in one pass. Larger ones
-    advance by joins, a hop at a time, and shed the papers behind them until they fit or are done.
+    The links are stored once, and a hop writes only the papers that it reaches. The neighbours of
+    a level lie in the level before, in itself or in the next, so no list of visited papers grows.
     """
-    found = []
-    for hops_so_far in count():
-        links = materialize(links)
-        small, large = divide_conferences(links, edges_per_task)
-        reached = small.applyInArrow(search_outward, "paper_key BIGINT, hops INT, via BIGINT")
-        found.append(reached.withColumn("hops", F.col("hops") + hops_so_far))
-        if large is None:
-            break
-        ahead = large.where(F.isnull("via")).drop("via")
-        offers = large.where(F.isnotnull("via")).groupBy(_AUTHOR).agg(F.min("via").alias("via"))
-        frontier, n_reached = materialize_counted(
-            join_on(ahead, offers, _AUTHOR).groupBy("paper_key").agg(F.min("via").alias("via"))
+    ahead = materialize(links.where(F.isnull("via")).drop("via"))
+    offering, levels = links.where(F.isnotnull("via")), []
+    lowest = F.min("via").alias("via")
+    for hops in count(1):
+        offers = join_on(ahead, offering.groupBy(_AUTHOR).agg(lowest), _AUTHOR)
+        nearest = stack([offers.withColumn("hops", F.lit(hops)), *levels[-2:]]).groupBy("paper_key")
+        level, n_reached = materialize_counted(
+            nearest.agg(F.min("hops").alias("hops"), lowest).where(F.col("hops") == hops)
         )
+        levels.append(level)
         if not n_reached:
             break
-        found.append(frontier.withColumn("hops", F.lit(hops_so_far + 1)))
-        links = ahead.join(frontier, "paper_key", "left")
-    return stack(found)
+        offering = ahead.join(level, "paper_key")
+    release(ahead)
+    return stack(levels)

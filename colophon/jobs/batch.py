@@ -30,9 +30,6 @@ _LEDGER = (
     "first_problem STRING, fingerprint BIGINT, folder STRING"
 )
 
-# Each wave scans the uploads again, as far as they are not stored in the order of conferences.
-_MAX_WAVES = 16
-
 
 class Job(NamedTuple):
     """The uploads that a job parses, the files that it needs, and how it writes its output."""
@@ -62,13 +59,14 @@ class BatchRun:
     ) -> DataFrame:
         """Do what is left of ``jobs`` for the uploads at ``source``, and return the ledger.
 
-        Work is committed in waves of ``wave_size`` or more ledger rows; a stop loses only one.
+        Work is committed in waves of about ``wave_size`` ledger rows; a stop loses only one. Each
+        wave scans the uploads again, as far as they are not stored in the order of conferences.
         """
         if not jobs or set(jobs) - set(JOBS):
             raise ValueError(f"The jobs must be among {', '.join(JOBS)}.")
         uploads = read_uploads(self.spark, source)
         pending, n_pending = materialize_counted(self._pending(uploads, jobs))
-        n_waves = min(ceil(n_pending / wave_size), _MAX_WAVES) or 1
+        n_waves = ceil(n_pending / wave_size) or 1
         for wave in serial_ranges(pending, "conf_id", n_waves):
             with short_lived(self.spark):
                 self._run_wave(uploads.where(wave), pending.where(wave))

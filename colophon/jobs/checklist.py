@@ -22,11 +22,10 @@ from colophon.scaling.ordering import number_rows
 from colophon.scaling.work import concurrently
 from colophon.schemas import CHECKS
 from colophon.sinks.quarantine import write_quarantine
-from colophon.sinks.sheets import sheet_label, write_sheets
+from colophon.sinks.sheets import name_files, sheet_label, write_sheets
 from colophon.sources.intake import RIGHTS_EXPORTS, TOCS, Intake
 from colophon.sources.uploads import RIGHTS, UPLOAD, file_name, read_files, read_uploads
 from colophon.storage.releases import publish
-from colophon.storage.scratch import materialize
 
 KINDS = (TOCS, RIGHTS_EXPORTS)
 
@@ -55,7 +54,9 @@ def checklist_from_files(
         }
     )
     with publish(spark, output) as release:
-        return write_checklists(intake, release.folder, strict, checks, how, unmatched_sheet=name)
+        rows = write_checklists(intake, release.folder, strict, checks, how, unmatched_sheet=name)
+        name_files(spark, release.folder)
+    return rows
 
 
 def build_checklists(
@@ -98,13 +99,13 @@ def write_checklists(
     pairs = match_dois(rights.records, submissions(tocs.records), how, (), paper_ids)
 
     def write_rows() -> DataFrame:
-        numbered = materialize(_in_sheet_order(pairs.fillna({"path": unmatched_sheet})))
+        numbered = _in_sheet_order(pairs.fillna({"path": unmatched_sheet}))
         rows = with_blank_checks(numbered, checks)
         write_sheets(
             rows,
             f"{folder}/sheets",
             sheet=["conf_id", "sheet"],
-            order=["row_no"],
+            position="row_no",
             columns=[*PAPER_COLUMNS, *checks, "overall_check"],
             expected=tocs.readable.withColumn("sheet", sheet_label("path")),
         )

@@ -12,24 +12,27 @@ from colophon.operators.screening import export_faults, rejected
 from colophon.scaling.joins import stack
 from colophon.scaling.work import concurrently
 from colophon.sinks.quarantine import write_quarantine
-from colophon.sinks.sheets import sheet_label, write_publisher_sheets
+from colophon.sinks.sheets import name_files, sheet_label, write_publisher_sheets
 from colophon.sources.intake import TOCS, Intake
 from colophon.sources.uploads import UPLOAD, read_uploads
 from colophon.storage.releases import publish
-from colophon.storage.scratch import materialize
 
 
 def export_proceedings(
-    spark: SparkSession, source: str, output: str, strict: bool = False
+    spark: SparkSession, source: str, output: str, strict: bool = False, csv_names: bool = False
 ) -> DataFrame:
     """Export the tables of contents at ``source``, replacing the earlier export at ``output``.
 
     ``source`` is one XML file, a folder of conferences or a table of uploads. A ``strict`` run
     publishes nothing if it meets a broken file or a paper that the publisher would not accept.
+    With ``csv_names`` the export of ``main.xml`` is called ``main.csv``, at a call per file.
     """
     intake = Intake.read(read_uploads(spark, source), [TOCS])
     with publish(spark, output) as release:
-        return write_export(intake, release.folder, strict)
+        lines = write_export(intake, release.folder, strict)
+        if csv_names:
+            name_files(spark, release.folder)
+    return lines
 
 
 def write_export(intake: Intake, folder: str, strict: bool = False) -> DataFrame:
@@ -38,15 +41,13 @@ def write_export(intake: Intake, folder: str, strict: bool = False) -> DataFrame
     sheet = sheet_label("path").alias("sheet")
     refused = rejected(tocs.records, export_faults())
     rejects = stack([tocs.broken, refused.select(*UPLOAD, "paper_pos", "paper_title", "reason")])
-    lines = materialize(
-        export_lines(tocs.records).select(*UPLOAD, sheet, "paper_pos", *EXPORT_COLUMNS)
-    )
+    lines = export_lines(tocs.records).select(*UPLOAD, sheet, "paper_pos", *EXPORT_COLUMNS)
     write_lines = partial(
         write_publisher_sheets,
         lines,
         f"{folder}/sheets",
         sheet=["conf_id", "sheet"],
-        order=["paper_pos"],
+        position="paper_pos",
         columns=EXPORT_COLUMNS,
         expected=tocs.readable.select("conf_id", sheet),
     )

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from colophon.jobs.report import write_full_list, write_status_summary, write_type_summary
 from colophon.operators.attendance import reminder_list
 from colophon.operators.checklist import match_dois, numbered_submissions, refused_conferences
-from colophon.operators.papers import LISTING_COLUMNS, listings, submissions
-from colophon.operators.registration import LIST_ORDER, full_list, status_tables
+from colophon.operators.papers import listings, submissions
+from colophon.operators.registration import full_list, status_tables
 from colophon.operators.screening import (
     Faults,
     checklist_faults,
@@ -15,22 +15,20 @@ from colophon.operators.screening import (
     with_preambles,
 )
 from colophon.scaling.joins import unmatched
+from colophon.scaling.ordering import number_rows
 from colophon.scaling.work import concurrently
 from colophon.sinks.quarantine import write_quarantine
 from colophon.sinks.sheets import write_sheets
 from colophon.storage.releases import publish
-from colophon.storage.scratch import materialize
 
 
 def publish_full_list(papers: DataFrame, output: str) -> DataFrame:
     """Write each conference's accepted papers in track order, and quarantine the rejected ones."""
     spark = papers.sparkSession
-    listed = materialize(listings(papers).select("conf_id", *LIST_ORDER, *LISTING_COLUMNS))
     with publish(spark, output) as release:
-        numbered, *_ = concurrently(
+        numbered, _ = concurrently(
             spark,
-            lambda: full_list(listed),
-            lambda: write_full_list(listed, LIST_ORDER, release.folder),
+            lambda: write_full_list(full_list(listings(papers)), release.folder),
             lambda: _quarantine(papers, report_faults(), release.folder),
         )
     return numbered
@@ -50,10 +48,11 @@ def publish_status_summary(papers: DataFrame, registrations: DataFrame, output:
 
 def publish_reminders(papers: DataFrame, registrations: DataFrame, output: str) -> DataFrame:
     """Write the mailing list for papers without an attendee as headed CSV, and return it."""
-    messages = materialize(reminder_list(papers, registrations))
+    messages = reminder_list(papers, registrations)
+    numbered = number_rows(messages, [], ["conf_id", "address"], "row_no")
     with publish(papers.sparkSession, output) as release:
-        write_sheets(messages, release.folder, [], ["conf_id", "address"], messages.columns)
-    return messages
+        write_sheets(numbered, release.folder, [], "row_no", messages.columns)
+    return numbered.drop("row_no")
 
 
 def screen_submissions(papers: DataFrame, tracks: DataFrame, output: str) -> DataFrame:

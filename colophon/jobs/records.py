@@ -13,32 +13,38 @@ from colophon.schemas import TABLES
 from colophon.sinks.quarantine import write_quarantine
 from colophon.sources.intake import ALL_KINDS, FORMS, MANIFESTS, RIGHTS_EXPORTS, TOCS, Intake
 from colophon.sources.tables import table_path
-from colophon.sources.uploads import LOCATION, read_uploads
+from colophon.sources.uploads import LOCATION, Aliases, read_uploads
 from colophon.storage.releases import publish
 from colophon.storage.scratch import materialize
 
 LOADED_TABLES = ("tracks", "papers", "rights_records", "registrations")
 
 
-def load_records(spark: SparkSession, source: str, output: str) -> str:
-    """Publish the ``LOADED_TABLES`` of the uploads at ``source``, and return their data folder.
+def load_records(
+    spark: SparkSession, source: str, output: str, aliases: Aliases | None = None
+) -> str:
+    """Publish the uploads at ``source`` as a data folder with all record tables, and return it.
 
-    Ids ascend in manifest and file order, and hold for this load only. Files that are absent or
-    broken are named in the ``quarantine``; the conference's other files are still loaded.
+    Uploads fill the ``LOADED_TABLES`` and give the ids of ``conferences``; the other tables are
+    empty. Ids ascend in manifest and file order, and hold for this load only. Files that are absent
+    or broken are named in the ``quarantine``; the conference's other files are still loaded.
+    ``aliases`` bind the XML elements and rights columns that an export calls by other names.
     """
-    intake = Intake.read(read_uploads(spark, source), ALL_KINDS)
+    intake = Intake.read(read_uploads(spark, source), ALL_KINDS, aliases)
     tocs, tracks = intake[TOCS], materialize(_tracks(intake))
     papers = join_on(tocs.records, tracks.drop("preamble"), LOCATION)
     in_file = ["conf_id", "record_no"]
-    tables = (
+    loaded = (
         tracks,
         with_serials(papers, ["track_id", "paper_pos"], "paper_key"),
         with_serials(intake[RIGHTS_EXPORTS].records, in_file, "rights_id"),
         with_serials(intake[FORMS].records, in_file, "reg_id"),
     )
+    tables = dict.fromkeys(TABLES, spark.range(0).select())
+    tables.update(zip(LOADED_TABLES, loaded), conferences=intake.conferences)
     lacking = unmet(stack([checklist_needs(intake), report_needs(intake)])).distinct()
     with publish(spark, output) as release:
-        writes = (partial(_write, release.folder, *table) for table in zip(LOADED_TABLES, tables))
+        writes = (partial(_write, release.folder, *table) for table in tables.items())
         concurrently(spark, *writes, partial(write_quarantine, lacking, release.folder))
     return release.folder
 
@@ -51,4 +57,4 @@ def _tracks(intake: Intake) -> DataFrame:
 
 
 def _write(data_dir: str, name: str, rows: DataFrame) -> None:
-    rows.select(StructType.fromDDL(TABLES[name]).names).write.parquet(table_path(data_dir, name))
+    rows.to(StructType.fromDDL(TABLES[name])).write.parquet(table_path(data_dir, name))

@@ -68,7 +68,7 @@ class TrackExports:
 
     def _send(self, lines: DataFrame, tracks: DataFrame) -> str:
         with publish(self.spark, f"{self.output}/sheets") as (_, _, folder):
-            write_publisher_sheets(lines, folder, _TRACK, ["line_no"], EXPORT_COLUMNS, tracks)
+            write_publisher_sheets(lines, folder, _TRACK, "line_no", EXPORT_COLUMNS, tracks)
         return folder
 
 

@@ -7,13 +7,15 @@ A release holds one folder per table, divided by ``conf_id=<id>``: ``FullList``,
 """
 
 from collections.abc import Sequence
-from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from colophon.operators.files import report_needs, tagged_papers, unmet
 from colophon.operators.papers import LISTING_COLUMNS, listings
 from colophon.operators.registration import (
+    FLAGS,
     ROW_COLUMNS,
     TRACK_COLUMNS,
     entry_counts,
@@ -22,14 +24,16 @@ from colophon.operators.registration import (
     status_tables,
     type_summary,
     unregistered,
+    with_flags,
 )
 from colophon.operators.screening import rejected, report_faults
 from colophon.scaling.joins import stack
+from colophon.scaling.ordering import number_rows
 from colophon.scaling.work import concurrently
 from colophon.schemas import FORM_CELLS
 from colophon.sinks.cross_tables import write_cross_tables
 from colophon.sinks.quarantine import write_quarantine
-from colophon.sinks.sheets import sheet_label, write_sheets
+from colophon.sinks.sheets import name_files, sheet_label, write_sheets
 from colophon.sources.intake import FORMS, MANIFESTS, TOCS, Intake
 from colophon.sources.uploads import FORM, MANIFEST, UPLOAD, read_files, read_uploads
 from colophon.storage.filesystem import is_file, resolve
@@ -40,6 +44,7 @@ KINDS = (MANIFESTS, TOCS, FORMS)
 ENTRIES = "entries"
 
 _BY_CONFERENCE = ["conf_id"]
+_BY_TITLE = ["p_title", *(column for column in ROW_COLUMNS if column != "p_title")]
 
 
 def report_from_files(
@@ -49,11 +54,12 @@ def report_from_files(
     output: str,
     base_folder: str = ".",
     strict: bool = False,
+    flags: bool = False,
 ) -> DataFrame:
     """Report on one conference. Relative paths in the manifest start from ``base_folder``."""
     manifest = read_files(spark, {MANIFEST: manifest_file})
     # Spark must be told which files to open, so the paths in this one manifest are fetched.
-    paths = MANIFESTS.pack(manifest).select("records.listed_path").first()[0] or []
+    paths = [track.listed_path for track in MANIFESTS.scan(manifest).records.collect()]
     listed = {path: resolve(spark, base_folder, path) for path in paths}
     present = {path: location for path, location in listed.items() if is_file(spark, location)}
     intake = Intake.of(
@@ -64,7 +70,9 @@ def report_from_files(
         }
     )
     with publish(spark, output) as release:
-        return write_reports(intake, release.folder, strict)
+        statuses = write_reports(intake, release.folder, strict, flags)
+        name_files(spark, release.folder)
+    return statuses
 
 
 def build_reports(spark: SparkSession, source: str, output: str, strict: bool = False) -> DataFrame:
@@ -74,42 +82,44 @@ def build_reports(spark: SparkSession, source: str, output: str, strict: bool =
         return write_reports(intake, release.folder, strict)
 
 
-def write_reports(intake: Intake, folder: str, strict: bool = False) -> DataFrame:
+def write_reports(
+    intake: Intake, folder: str, strict: bool = False, flags: bool = False
+) -> DataFrame:
     """Write all tables of the report, and return the rows of the status tables.
 
     A conference that lacks any of its files is skipped: the registrations of an unread track
-    would all pass for registrations without a paper.
+    would all pass for registrations without a paper. With ``flags``, sheets that show statuses
+    also say whether each is good or bad.
     """
-    spark = intake.spark
     lacking = materialize(unmet(report_needs(intake)))
     whole = intake.without(lacking)
     papers, in_order = tagged_papers(whole), ["track_pos", "paper_pos"]
     faulty = rejected(papers, report_faults())
     rejects = stack([lacking, faulty.select(*UPLOAD, "tag", "paper_pos", "paper_title", "reason")])
-    listed, forms, tracks, _ = concurrently(
-        spark,
-        lambda: materialize(listings(papers).select("conf_id", *in_order, *LISTING_COLUMNS)),
-        lambda: materialize(whole[FORMS].records.select("conf_id", *FORM_CELLS)),
-        lambda: materialize(whole[MANIFESTS].records.select("conf_id", "tag")),
-        lambda: write_quarantine(rejects, folder, strict),
-    )
-    open_rows = unregistered(listed, forms)
+    listed = materialize(listings(papers).select("conf_id", *in_order, *LISTING_COLUMNS))
+    forms = whole[FORMS].records.select("conf_id", *FORM_CELLS)
+    tracks = whole[MANIFESTS].records.select("conf_id", "tag", sheet_label("tag").alias("sheet"))
+    sheets = _StatusSheets(folder, tracks, FLAGS if flags else ())
     statuses, *_ = concurrently(
-        spark,
-        lambda: _write_statuses(materialize(status_tables(listed, forms)), tracks, folder),
-        lambda: write_full_list(listed, in_order, folder, tracks),
+        intake.spark,
+        lambda: sheets.write_statuses(status_tables(listed, forms)),
+        lambda: sheets.write_unregistered(unregistered(listed, forms)),
+        lambda: write_full_list(
+            number_rows(listed, _BY_CONFERENCE, in_order, "list_pos"), folder, tracks
+        ),
         lambda: write_type_summary(listed, folder),
-        lambda: _write_rows(materialize(open_rows), tracks, f"{folder}/Unregistered_Papers"),
+        lambda: write_quarantine(rejects, folder, strict),
     )
     return statuses
 
 
 def write_full_list(
-    listed: DataFrame, order: Sequence[str], folder: str, conferences: DataFrame | None = None
-) -> None:
-    """Write each conference's stored listings in ``order``."""
+    listed: DataFrame, folder: str, conferences: DataFrame | None = None
+) -> DataFrame:
+    """Write each conference's listings by their ``list_pos``, and return them."""
     path = f"{folder}/FullList"
-    write_sheets(listed, path, _BY_CONFERENCE, order, LISTING_COLUMNS, expected=conferences)
+    write_sheets(listed, path, _BY_CONFERENCE, "list_pos", LISTING_COLUMNS, expected=conferences)
+    return listed
 
 
 def write_type_summary(listed: DataFrame, folder: str) -> DataFrame:
@@ -126,26 +136,36 @@ def write_status_summary(statuses: DataFrame, folder: str) -> DataFrame:
     return cells
 
 
-def _write_statuses(statuses: DataFrame, tracks: DataFrame, folder: str) -> DataFrame:
-    write_tracks = partial(
-        write_sheets,
-        statuses.where(is_included()).withColumn("sheet", sheet_label("tag")),
-        f"{folder}/track_status",
-        sheet=["conf_id", "sheet"],
-        order=TRACK_COLUMNS,
-        columns=TRACK_COLUMNS,
-        expected=tracks.withColumn("sheet", sheet_label("tag")),
-    )
-    concurrently(
-        statuses.sparkSession,
-        write_tracks,
-        lambda: _write_rows(statuses.where(~is_included()), tracks, f"{folder}/other_status"),
-        lambda: write_status_summary(statuses, folder),
-        lambda: entry_counts(statuses, tracks).write.parquet(f"{folder}/{ENTRIES}"),
-    )
-    return statuses
-
-
-def _write_rows(rows: DataFrame, conferences: DataFrame, path: str) -> None:
-    by_title = ["p_title", *(column for column in ROW_COLUMNS if column != "p_title")]
-    write_sheets(rows, path, _BY_CONFERENCE, by_title, ROW_COLUMNS, expected=conferences)
+class _StatusSheets(NamedTuple):
+    """Writes the tables that show statuses, with a sheet for each of ``tracks`` even if empty."""
+
+    folder: str
+    tracks: DataFrame
+    flags: Sequence[str]
+
+    def write_statuses(self, statuses: DataFrame) -> DataFrame:
+        """One sort numbers the rows of every track's table and of the other table."""
+        order = [F.when(is_included(), F.struct(*TRACK_COLUMNS)), *_BY_TITLE]
+        rows = number_rows(statuses, ["conf_id", "tag"], order, "row_no")
+        in_tracks = rows.where(is_included()).withColumn("sheet", sheet_label("tag"))
+        concurrently(
+            rows.sparkSession,
+            lambda: self._write(in_tracks, "track_status", ["conf_id", "sheet"], TRACK_COLUMNS),
+            lambda: self._write(rows.where(~is_included()), "other_status"),
+            lambda: write_status_summary(rows, self.folder),
+            lambda: entry_counts(rows, self.tracks).write.parquet(f"{self.folder}/{ENTRIES}"),
+        )
+        return rows.drop("row_no")
+
+    def write_unregistered(self, rows: DataFrame) -> None:
+        self._write(number_rows(rows, _BY_CONFERENCE, _BY_TITLE, "row_no"), "Unregistered_Papers")
+
+    def _write(
+        self,
+        rows: DataFrame,
+        table: str,
+        sheet: Sequence[str] = _BY_CONFERENCE,
+        columns: Sequence[str] = ROW_COLUMNS,
+    ) -> None:
+        path, shown = f"{self.folder}/{table}", [*columns, *self.flags]
+        write_sheets(with_flags(rows), path, sheet, "row_no", shown, expected=self.tracks)

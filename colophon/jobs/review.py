@@ -1,16 +1,19 @@
 """The second half of the checklist: read the filled-in sheets back and give each row its verdict.
 
-A release holds the Parquet tables ``checklist`` and ``invalid_cells``.
+A release holds the Parquet tables ``checklist`` and ``invalid_cells``. CSV sheets also come back
+as CSV, in ``verdicts``, with their rows in the same order.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from colophon.operators.verdicts import invalid_cells, with_verdicts
+from colophon.scaling.ordering import number_rows
 from colophon.scaling.work import concurrently
 from colophon.schemas import CHECKS
-from colophon.sinks.sheets import read_sheets
+from colophon.sinks.sheets import name_files, read_sheets, write_sheets
 from colophon.sources.tables import is_parquet
 from colophon.storage.releases import publish
 
@@ -33,4 +36,18 @@ def review_checklist(
             lambda: judged.write.parquet(f"{release.folder}/checklist"),
             lambda: invalid_cells(cells, checks).write.parquet(f"{release.folder}/invalid_cells"),
         )
+        if not is_parquet(checklist):
+            _write_verdict_sheets(judged, f"{release.folder}/verdicts")
     return spark.read.schema(judged.schema).parquet(f"{release.folder}/checklist")
+
+
+def _write_verdict_sheets(judged: DataFrame, path: str) -> None:
+    """One sheet for each that was read, or a single one if a lone file or sheet was given."""
+    columns = judged.drop("conf_id", "sheet").columns
+    place = F.struct(F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("row"))
+    placed = judged.withColumn("_place", place)
+    if "sheet" not in judged.columns:
+        placed = placed.withColumn("sheet", F.lit("verdicts"))
+    sheet = [column for column in ("conf_id", "sheet") if column in placed.columns]
+    write_sheets(number_rows(placed, sheet, ["_place"], "_row_no"), path, sheet, "_row_no", columns)
+    name_files(judged.sparkSession, path)

@@ -46,7 +46,7 @@ class TrackStatusTables:
         return self._rows.read().select("conf_id", "tag", *others)
 
     def read_track(self, conf_id: int, tag: str) -> DataFrame:
-        """One track's table. The filter reaches the Parquet scan, which skips other conferences."""
+        """One track's table."""
         return self.read().where((F.col("conf_id") == conf_id) & (F.col("tag") == tag))
 
     def _merge_batch(self, sent: DataFrame) -> None:

@@ -1,5 +1,6 @@
 """A stored logistic regression over named feature columns."""
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -19,6 +20,7 @@ _N_WEIGHTS = 1 << 14
 _PRIOR_PRECISION = 4.0
 
 _HELD_OUT_EVERY = 5
+_MAX_ITERATIONS = 500
 
 
 def is_held_out(key: str) -> Column:
@@ -38,9 +40,13 @@ def train(examples: DataFrame, features: Sequence[str], label: str, location: st
     prior = spark.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
     stages = [
         FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_N_WEIGHTS),
-        LogisticRegression(regParam=penalty, standardization=False, maxIter=20, tol=1e-3),
+        LogisticRegression(
+            regParam=penalty, standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-3
+        ),
     ]
     model = Pipeline(stages=stages).fit(stack([known, prior]))
+    if model.stages[-1].summary.totalIterations >= _MAX_ITERATIONS:
+        warnings.warn(f"The model of {label} has not converged.", RuntimeWarning, stacklevel=2)
     with publish(spark, location) as release:
         model.save(release.folder)
 

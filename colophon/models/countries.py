@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.functions.authors import stated_country
-from colophon.functions.institutions import institution_parts
+from colophon.functions.institutions import institution_parts, institutions
 from colophon.functions.text import mail_domain, parent_domain
 from colophon.models.classifier import is_held_out
 from colophon.operators.papers import mentions
@@ -82,11 +82,8 @@ def evaluate(papers: DataFrame, location: str) -> DataFrame:
 
 def _with_clues(workplaces: DataFrame, **more: Column) -> DataFrame:
     """One row for each ``clue`` of a workplace that has a ``value``."""
-    clues = {
-        "institution": F.get(institution_parts("affiliation"), 0),
-        "mail_domain": F.col("domain"),
-        "region": parent_domain("domain"),
-        **more,
-    }
+    named = F.transform(institutions("affiliation"), lambda one: F.get(institution_parts(one), 0))
+    single = {"mail_domain": F.col("domain"), "region": parent_domain("domain"), **more}
+    clues = {"institution": F.array_distinct(named)} | {c: F.array(v) for c, v in single.items()}
     rows = workplaces.withColumns(clues).unpivot(workplaces.columns, list(clues), "clue", "value")
-    return rows.dropna(subset="value")
+    return rows.withColumn("value", F.explode("value")).dropna(subset="value")

@@ -4,44 +4,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colophon.functions.authors import full_names
-from colophon.functions.names import typed_names
+from colophon.functions.names import readings, short_forms, typed_phrases
 from colophon.functions.text import address, folded, single_spaced
 from colophon.operators.papers import mentions
 from colophon.operators.titles import named_answers
-from colophon.scaling.joins import join_on, stack
+from colophon.scaling.joins import join_on, stack, unmatched
 from colophon.scaling.work import spread
 from colophon.storage.scratch import materialize
 
-_BY_INITIAL = ["conf_id", "initial", "family"]
+_NAME = ["conf_id", "folded"]
 
 
 def attendee_list(registrations: DataFrame, papers: DataFrame) -> DataFrame:
     """One row per conference and person named to attend, with their ``address`` if an author.
 
-    Names are one person if their folded first and last words agree, so case, accents and middle
-    names do not matter. ``A. Cole`` is Ann Cole if the conference knows no other A. Cole among its
-    authors and attendees. Authors are spelt as on their papers, others as fully as anybody typed.
+    Names are one person if all their folded words agree. ``A. Cole`` and ``Ann Cole`` are Ann B.
+    Cole only if no other fuller name at the conference fits them. Authors are spelt as on their
+    papers, others as fully as anybody typed.
     """
-    typed = named_answers(spread(registrations, "reg_id")).select(
-        "conf_id", "reg_id", F.explode(typed_names("author_r")).alias("name")
-    )
-    authors = mentions(spread(papers, "paper_key"), "email_address", name=full_names()).select(
-        "conf_id", single_spaced("name").alias("name"), address("email_address").alias("address")
-    )
-    given, family = (folded(F.substring_index("name", " ", end)) for end in (1, -1))
-    names = materialize(
-        stack([typed, authors])
-        .withColumns({"given": given, "family": family})
-        .withColumn("initial", F.left("given", F.lit(1)))
+    authors = materialize(
+        mentions(spread(papers, "paper_key"), "email_address", name=full_names()).select(
+            "conf_id",
+            single_spaced("name").alias("name"),
+            folded("name").alias("folded"),
+            address("email_address").alias("address"),
+        )
     )
-    is_initial = F.col("given") == F.col("initial")
-    sole_given = F.when(F.min("given") == F.max("given"), F.min("given")).alias("sole_given")
-    spelt_out = names.where(~is_initial).groupBy(_BY_INITIAL).agg(sole_given)
+    names = stack([materialize(_typed_names(registrations, authors)), authors])
     shouted = F.col("name") == F.upper("name")
-    preference = F.struct(is_initial, F.isnotnull("reg_id"), shouted, -F.length("name"), "name")
+    preference = F.struct(
+        F.isnotnull("fuller"), F.isnotnull("reg_id"), shouted, -F.length("name"), "name"
+    )
     return (
-        join_on(names, spelt_out, _BY_INITIAL, "left")
-        .groupBy("conf_id", F.coalesce("sole_given", "given"), "family")
+        join_on(names, _sole_fuller_names(names), _NAME, "left")
+        .groupBy("conf_id", F.coalesce("fuller", "folded"))
         .agg(
             F.min(preference)["name"].alias("attendee"),
             F.bool_or(F.isnull("reg_id")).alias("is_author"),
@@ -52,3 +48,41 @@ def attendee_list(registrations: DataFrame, papers: DataFrame) -> DataFrame:
         .where(F.col("n_registrations") > 0)
         .select("conf_id", "attendee", "is_author", "address", "n_registrations", "first_reg_id")
     )
+
+
+def _typed_names(registrations: DataFrame, authors: DataFrame) -> DataFrame:
+    """The names on each form. Commas are read the way that names most authors, else as is usual."""
+    phrase = ["conf_id", "reg_id", "phrase"]
+    candidates = materialize(
+        named_answers(spread(registrations, "reg_id"))
+        .select(*phrase[:2], F.posexplode(typed_phrases("author_r")).alias("phrase", "parts"))
+        .select(*phrase, F.inline(readings(F.col("parts"))))
+        .select(*phrase, "is_usual", F.explode("names").alias("name"))
+        .withColumn("folded", folded("name"))
+    )
+    known = _forms(authors).select(*_NAME, F.lit(True).alias("is_author")).distinct()
+    return (
+        join_on(candidates, known, _NAME, "left")
+        .groupBy(*phrase, "is_usual")
+        .agg(
+            F.count("is_author").alias("n_authors"),
+            F.collect_list(F.struct("name", "folded")).alias("people"),
+        )
+        .groupBy(phrase)
+        .agg(F.max_by("people", F.struct("n_authors", "is_usual")).alias("people"))
+        .select("conf_id", "reg_id", F.inline("people"))
+    )
+
+
+def _forms(names: DataFrame) -> DataFrame:
+    """Each distinct name as ``fuller``, beside itself and each shortening of it as ``folded``."""
+    distinct = names.select("conf_id", F.col("folded").alias("fuller")).distinct()
+    return distinct.withColumn("folded", F.explode(short_forms("fuller")))
+
+
+def _sole_fuller_names(names: DataFrame) -> DataFrame:
+    """The shortenings that fit exactly one name which is not itself short for another."""
+    shortened = _forms(names).where(F.col("folded") != F.col("fuller"))
+    short = shortened.select("conf_id", F.col("folded").alias("fuller"))
+    fitting = unmatched(shortened, short, ["conf_id", "fuller"]).groupBy(_NAME)
+    return fitting.agg(F.when(F.count("*") == 1, F.min("fuller")).alias("fuller"))

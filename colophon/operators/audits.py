@@ -24,11 +24,11 @@ from colophon.functions.rights import (
 )
 from colophon.functions.status import or_not_available
 from colophon.functions.text import address, folded, words
-from colophon.functions.tracking import typed_number
+from colophon.functions.tracking import page_number
 from colophon.operators.papers import mentions, unnest
 from colophon.operators.titles import TITLE_KEY, answers, named_answers, rights_titles, titled
 from colophon.scaling.joins import join_on, stack
-from colophon.scaling.ordering import with_previous_values
+from colophon.scaling.ordering import with_previous_maximum
 from colophon.storage.scratch import materialize
 
 # The characters that the publisher's list syntax gives a meaning to, in each exported value.
@@ -170,18 +170,22 @@ def lead_mismatches(papers: DataFrame) -> DataFrame:
     )
 
 
-def page_problems(papers: DataFrame) -> DataFrame:
-    """The papers that have pages and a ``problem`` with them.
+def page_problems(papers: DataFrame, proofs: DataFrame) -> DataFrame:
+    """The papers that have pages, by their latest proof if any, and a ``problem`` with them.
 
     A range may be ``unreadable`` or ``reversed``, or it may ``overlap`` or leave a ``gap`` after
-    the sound range before it in its track's page order.
+    ``previous_end``, the highest page of the sound ranges before it in its track's page order.
     """
-    paginated = papers.dropna(how="all", subset=["start_page", "end_page"]).select(
+    pages = F.struct("start_page", "end_page")
+    latest = proofs.groupBy("paper_key").agg(F.max_by(pages, "proof_id").alias("proof"))
+    proofed = papers.join(latest, "paper_key", "left").withColumn("pages", F.coalesce("proof", pages))
+    current = proofed.select("paper_key", "conf_id", "track_id", "pages.*")
+    paginated = current.dropna(how="all", subset=["start_page", "end_page"]).select(
         "paper_key",
         "conf_id",
         "track_id",
-        typed_number("start_page").alias("first_page"),
-        typed_number("end_page").alias("last_page"),
+        page_number("start_page").alias("first_page"),
+        page_number("end_page").alias("last_page"),
     )
     first, last = F.col("first_page"), F.col("last_page")
     sound = paginated.withColumn("end", F.when(first <= last, last))
@@ -194,30 +198,44 @@ def page_problems(papers: DataFrame) -> DataFrame:
         }
     )
     return (
-        with_previous_values(sound, ["track_id"], ["first_page", "paper_key"], ["end"])
+        with_previous_maximum(sound, ["track_id"], ["first_page", "paper_key"], "end")
         .select(*paginated.columns, "previous_end", problem.alias("problem"))
         .where(F.isnotnull("problem"))
     )
 
 
-def repeat_publications(papers: DataFrame) -> DataFrame:
+def repeat_publications(papers: DataFrame, conferences: DataFrame) -> DataFrame:
     """The papers whose folded title and one of whose authors an earlier paper has too.
 
-    Each is reported once, against the earliest such paper, so n copies give n - 1 rows.
+    Earlier means by the conference's year, then its deadline, unknown ones last, and then by key.
+    Each is reported once, against the earliest such paper, as ``republished`` or, if that is of the
+    same conference, as a ``duplicate``.
     """
     marks = (folded("paper_title").alias("folded"), distinct_addresses().alias("addresses"))
     worded = papers.select("paper_key", "conf_id", *marks).where(F.col("folded") != "")
-    claims = materialize(unnest(worded, F.col("addresses"), "address").drop("addresses"))
-    earliest = F.min("paper_key").alias("first_paper_key")
+    dates = ("edition_year", "deadline")
+    turn = F.struct(
+        *(part for date in dates for part in (F.isnull(date).alias(f"no_{date}"), date)),
+        F.col("paper_key").alias("first_paper_key"),
+        F.col("conf_id").alias("first_conf_id"),
+    )
+    dated = join_on(worded, conferences.select("conf_id", *dates), ["conf_id"], "left")
+    claims = materialize(
+        unnest(dated, F.col("addresses"), "address").select(
+            "paper_key", "conf_id", "folded", "address", turn.alias("turn")
+        )
+    )
     firsts = claims.groupBy("folded", "address").agg(
-        earliest, F.min_by("conf_id", "paper_key").alias("first_conf_id"), F.count("*").alias("n")
+        F.min("turn").alias("first"), F.count("*").alias("n")
     )
+    at_home = F.equal_null("conf_id", "first.first_conf_id")
+    kind = F.when(at_home, "duplicate").otherwise("republished").alias("kind")
     return (
         join_on(claims, firsts.where(F.col("n") > 1), ["folded", "address"])
-        .where(F.col("paper_key") > F.col("first_paper_key"))
+        .where(F.col("turn") > F.col("first"))
         .groupBy("paper_key", "conf_id")
-        .agg(F.min(F.struct("first_paper_key", "first_conf_id")).alias("first"))
-        .select("paper_key", "conf_id", "first.*")
+        .agg(F.min("first").alias("first"))
+        .select("paper_key", "conf_id", "first.first_paper_key", "first.first_conf_id", kind)
     )
 
 

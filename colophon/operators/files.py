@@ -79,12 +79,11 @@ def tagged_papers(intake: Intake) -> DataFrame:
 def audit_uploads(uploads: DataFrame) -> DataFrame:
     """Every upload's ``state``, and ``n_records`` for those that the jobs can read."""
     current = current_files(uploads)
-    packed = {kind: kind.pack(current.where(kind.selects())) for kind in ALL_KINDS}
-    tracks = packed[MANIFESTS].select("conf_id", F.inline_outer("records"))
-    listed = _listed_paths(tracks).withColumn("listed", F.lit(True))
+    scans = {kind: kind.scan(current.where(kind.selects())) for kind in ALL_KINDS}
+    listed = _listed_paths(scans[MANIFESTS].records).withColumn("listed", F.lit(True))
     outcomes = stack(
         [
-            *(files.select(*UPLOAD, "problem", "n_records") for files in packed.values()),
+            *(files.select(*UPLOAD, "problem", "n_records") for files, _ in scans.values()),
             replaced_files(uploads).withColumn("replaced", F.lit(True)),
         ]
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.functions.authors import distinct_countries
-from colophon.functions.institutions import institution_parts
+from colophon.functions.institutions import institution_parts, institutions
 from colophon.functions.text import distinct_tidied, mail_domain, non_empty, tidied, trimmed
 from colophon.graph.components import with_components
 from colophon.operators.papers import mentions, unnest
@@ -21,44 +21,56 @@ _MAX_TYPING_ERRORS = 2
 
 
 def canonical_names(papers: DataFrame) -> DataFrame:
-    """For each spelling of an affiliation: its ``canonical_name`` and how much each is used.
+    """For each affiliation as written: its ``canonical_name``, mentions and institutions.
 
-    The canonical name is the most used of the institution's spellings that add no unit or country
-    and are not all in capitals, as far as it has such.
+    Each institution in it takes the most used of its spellings that add no unit or country and are
+    not all in capitals, as far as it has such. Several are joined by ``; ``, each once and in order.
     """
-    uses = materialize(
+    written = (
         mentions(papers, "affiliation", "email_address")
         .where(tidied("affiliation").isNotNull())
         .groupBy("affiliation", mail_domain("email_address").alias("domain"))
         .agg(F.count("*").alias("n"))
     )
+    uses = materialize(
+        written.select("*", F.posexplode_outer(institutions("affiliation")).alias("at", "spelling"))
+    ).withColumn("spelling", F.coalesce("spelling", trimmed("affiliation")))
+    places = uses.groupBy("affiliation", "at", "spelling").agg(F.sum("n").alias("n_mentions"))
+    names = F.array_distinct(F.sort_array(F.collect_list(F.struct("at", "printed"))).printed)
+    return (
+        join_on(places, _printed_names(uses, papers), ["spelling"])
+        .groupBy("affiliation")
+        .agg(
+            F.array_join(names, "; ").alias("canonical_name"),
+            F.max("n_mentions").alias("n_mentions"),
+            F.size(names).alias("n_institutions"),
+        )
+    )
+
+
+def _printed_names(uses: DataFrame, papers: DataFrame) -> DataFrame:
+    """Each ``spelling`` of a single institution, and the one that is ``printed`` for it."""
     spellings = materialize(_named(uses, papers))
-    edges = _variants(join_on(uses, spellings.select("affiliation", "name"), ["affiliation"]))
+    edges = _variants(join_on(uses, spellings.select("spelling", "name"), ["spelling"]))
     grouped = with_components(spellings, "name", edges)
-    shouted = F.col("affiliation") == F.upper("affiliation")
-    preference = F.struct("has_extras", shouted, -F.col("n_mentions"), "affiliation")
-    institutions = grouped.groupBy("component").agg(
-        trimmed(F.min(preference).affiliation).alias("canonical_name"),
-        F.count("*").alias("n_spellings"),
-        F.sum("n_mentions").alias("n_institution_mentions"),
-    )
-    return join_on(grouped, institutions, ["component"]).select(
-        "affiliation", "canonical_name", "n_mentions", "n_spellings", "n_institution_mentions"
-    )
+    shouted = F.col("spelling") == F.upper("spelling")
+    preference = F.struct("has_extras", shouted, -F.col("n_mentions"), "spelling")
+    preferred = grouped.groupBy("component").agg(F.min(preference).spelling.alias("printed"))
+    return join_on(grouped, preferred, ["component"]).select("spelling", "printed")
 
 
 def _named(uses: DataFrame, papers: DataFrame) -> DataFrame:
     """Each spelling with its standard ``name``, and whether it ``has_extras`` beyond that name."""
-    spellings = uses.groupBy("affiliation").agg(F.sum("n").alias("n_mentions"))
+    spellings = uses.groupBy("spelling").agg(F.sum("n").alias("n_mentions"))
     parts = {
-        "parts": institution_parts(F.coalesce("without_country", "affiliation")),
-        "opening": institution_parts(F.substring_index("affiliation", ",", 1)),
+        "parts": institution_parts(F.coalesce("without_country", "spelling")),
+        "opening": institution_parts(F.substring_index("spelling", ",", 1)),
     }
-    name = F.coalesce(non_empty(F.array_join("parts", ",")), "affiliation")
+    name = F.coalesce(non_empty(F.array_join("parts", ",")), "spelling")
     opens_with_unit = ~F.equal_null(F.get("opening", 0), F.get("parts", 0))
-    extras = opens_with_unit | F.isnotnull("without_country") | F.col("affiliation").rlike("[;:]")
+    extras = opens_with_unit | F.isnotnull("without_country") | F.col("spelling").contains(":")
     return (
-        spellings.join(_without_countries(spellings, papers), "affiliation", "left")
+        spellings.join(_without_countries(spellings, papers), "spelling", "left")
         .withColumns(parts)
         .select(*spellings.columns, name.alias("name"), extras.alias("has_extras"))
     )
@@ -69,18 +81,18 @@ def _without_countries(spellings: DataFrame, papers: DataFrame) -> DataFrame:
 
     A country may have a comma of its own, so the text is cut at every comma in turn.
     """
-    pieces = F.split(F.regexp_extract("affiliation", r"\A[^;:]*", 0), ",")
+    pieces = F.split(F.regexp_extract("spelling", r"\A[^:]*", 0), ",")
     before = F.array_join(F.slice("pieces", 1, F.col("cut")), ",")
     after = F.array_join(F.slice("pieces", F.col("cut") + 1, F.size("pieces")), ",")
     cuts = (
         spellings.withColumn("pieces", pieces)
         .select("*", F.posexplode("pieces").alias("cut", "piece"))
         .where(F.col("cut") > 0)
-        .select("affiliation", before.alias("before"), tidied(after).alias("country"))
+        .select("spelling", before.alias("before"), tidied(after).alias("country"))
     )
     countries = unnest(papers, distinct_tidied(distinct_countries()), "country")
     shortest = F.min("before").alias("without_country")
-    return matched(cuts, countries, ["country"]).groupBy("affiliation").agg(shortest)
+    return matched(cuts, countries, ["country"]).groupBy("spelling").agg(shortest)
 
 
 def _variants(uses: DataFrame) -> DataFrame:

@@ -1,35 +1,40 @@
-"""A draft programme: each conference's papers in sessions that share a topic word."""
+"""A draft programme: each conference's papers in sessions of similar titles."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from colophon.functions.text import words
 from colophon.scaling.joins import join_on, stack, unmatched
 from colophon.scaling.ordering import number_rows
-from colophon.storage.scratch import materialize, materialize_counted
+from colophon.storage.scratch import materialize, release
 
 OPEN_SESSION = "open session"
 
 # Words of three or more letters that say nothing of a paper's topic.
 _STOP_WORDS = """
-    about across and are between can demo does for from how into its keynote need new not over
-    paper poster the their through toward towards under using via what when why with without
+    about across and are aware based between can demo does driven for free from how into its keynote
+    need new not oriented over paper poster the their through toward towards under using via what
+    when why with without
 """.split()
 
 _TOPIC = ["conf_id", "topic"]
 
+# All words of a title count towards similarity; its weightiest shared ones may name its session.
+_TOPICS_PER_PAPER = 8
+
 
 def draft_sessions(papers: DataFrame, session_size: int = 5) -> DataFrame:
     """Every paper with its ``session``, of at most ``session_size`` papers, and its ``slot`` there.
 
-    Each paper picks the word of its title that best combines being rare overall with filling a
-    session at its conference. A word that enough papers picked becomes a ``topic``; the others pick
-    again among themselves, content with fewer each time, and at last join an existing topic. Those
-    that fit nowhere go into open sessions. A large topic is divided evenly. No pairs are formed.
+    A title is a TF-IDF vector of all its words. Each paper picks the word under which it would sit
+    with the most similar titles, as far as they fill a session. A word that enough papers picked
+    becomes a ``topic``; the others pick again among themselves, content with fewer each time, and
+    at last join the closest existing topic. Those that fit nowhere go into open sessions. A large
+    topic is divided evenly. Titles are compared with the sum of a word's titles, never in pairs.
     """
     if session_size < 2:
         raise ValueError("A session must have room for at least two papers.")
-    candidates, placed = _topic_words(papers), []
+    candidates, placed = _affinities(papers), []
     for quorum in sorted({session_size, (session_size + 2) // 2, 2}, reverse=True):
         waiting = unmatched(candidates, stack(placed), ["paper_key"]) if placed else candidates
         placed.append(materialize(_topics(waiting, quorum, session_size)))
@@ -51,22 +56,48 @@ def draft_sessions(papers: DataFrame, session_size: int = 5) -> DataFrame:
     )
 
 
-def _topic_words(papers: DataFrame) -> DataFrame:
-    """Each paper's possible topics, with how ``rare`` each is among all conferences' titles."""
-    entries, n_entries = materialize_counted(
+def _shared_weights(papers: DataFrame) -> DataFrame:
+    """The entries of each title's unit TF-IDF vector that another title of its conference has."""
+    entries = materialize(
         papers.select("paper_key", "conf_id", words("paper_title").alias("words"))
-        .select("paper_key", "conf_id", F.explode(F.array_distinct("words")).alias("topic"))
-        .where(F.col("topic").rlike(r"\p{L}{3}") & ~F.col("topic").isin(_STOP_WORDS))
+        .select("paper_key", "conf_id", F.explode(F.array_distinct("words")).alias("word"))
+        .where(F.col("word").rlike(r"\p{L}{3}") & ~F.col("word").isin(_STOP_WORDS))
+    )
+    rarity = entries.groupBy("word").agg(F.log1p(papers.count() / F.count("*")).alias("idf"))
+    length = F.sqrt(F.sum(F.pow("idf", 2)).over(Window.partitionBy("paper_key")))
+    weights = materialize(
+        join_on(_with_count(entries, ["conf_id", "word"]), rarity, ["word"])
+        .withColumn("weight", F.col("idf") / length)
+        .where(F.col("count") > 1)
+    )
+    release(entries)
+    return weights
+
+
+def _affinities(papers: DataFrame) -> DataFrame:
+    """Each paper's possible topics, with its mean cosine to the other titles that have them."""
+    weights = _shared_weights(papers)
+    by_weight = Window.partitionBy("paper_key").orderBy(F.desc("idf"), "word")
+    ranked = weights.withColumn("rank", F.row_number().over(by_weight))
+    topics = ranked.where(F.col("rank") <= _TOPICS_PER_PAPER).select(
+        "paper_key", F.col("word").alias("topic"), (F.col("count") - 1).alias("n_others")
+    )
+    entries = weights.join(topics, "paper_key")
+    sums = entries.groupBy(*_TOPIC, "word").agg(F.sum("weight").alias("total"))
+    cosines = F.sum(F.col("weight") * (F.col("total") - F.col("weight")) / F.col("n_others"))
+    affinities = materialize(
+        join_on(entries, sums, [*_TOPIC, "word"])
+        .groupBy("paper_key", *_TOPIC)
+        .agg(F.round(cosines, 9).alias("affinity"))
     )
-    rarity = entries.groupBy("topic").agg(F.log1p(n_entries / F.count("*")).alias("rare"))
-    shared = entries.groupBy(_TOPIC).count().where(F.col("count") > 1).drop("count")
-    return materialize(join_on(entries, join_on(shared, rarity, ["topic"]), _TOPIC))
+    release(weights)
+    return affinities
 
 
 def _topics(candidates: DataFrame, quorum: int, session_size: int) -> DataFrame:
     """The papers whose best word at least ``quorum`` picked, with that ``topic`` and ``count``."""
     has_quorum = F.col("count") >= quorum
-    appeal = F.col("rare") * F.least("count", F.lit(session_size))
+    appeal = F.col("affinity") * F.least("count", F.lit(session_size))
     picks = (
         _with_count(candidates, _TOPIC)
         .where(has_quorum)
@@ -77,12 +108,12 @@ def _topics(candidates: DataFrame, quorum: int, session_size: int) -> DataFrame:
 
 
 def _latecomers(candidates: DataFrame, placed: DataFrame) -> DataFrame:
-    """The unplaced papers that have the word of some topic, each with the smallest such topic."""
-    topics = placed.select(*_TOPIC, "count").distinct()
+    """The unplaced papers that have the word of some topic, each with the closest such topic."""
+    topics = placed.select(*_TOPIC).distinct()
     return (
         join_on(unmatched(candidates, placed, ["paper_key"]), topics, _TOPIC)
         .groupBy("paper_key")
-        .agg(F.min(F.struct("count", "topic")).topic.alias("topic"))
+        .agg(F.max(F.struct("affinity", "topic")).topic.alias("topic"))
     )
 
 

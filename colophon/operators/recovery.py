@@ -125,6 +125,8 @@ def suggest_dois(papers: DataFrame, rights: DataFrame) -> DataFrame:
     """For each paper without a rights record, the lowest unmatched record that may be its own.
 
     Candidates have its folded ``title`` or, failing that, one of its authors as their ``contact``.
+    A record that some paper claims by title is offered to no other. If a contact leads to papers
+    with different titles, their rule is ``ambiguous`` and none of them is given that record.
     """
     records = rights_titles(rights).withColumn("contact", contact_address("email"))
     written = titled(papers).select("paper_key", *TITLE_KEY, distinct_addresses().alias("contact"))
@@ -133,32 +135,39 @@ def suggest_dois(papers: DataFrame, rights: DataFrame) -> DataFrame:
         spare.select("conf_id", "rights_id", "doi", "contact", folded("p_title").alias("title"))
     )
     lost = unmatched(written, records.dropna(subset="p_title"), TITLE_KEY)
-    lost = materialize(lost.withColumn("title", F.array(folded("p_title"))))
-
-    def found_by(rule: str) -> DataFrame:
-        offers = (
-            spare.where(F.col(rule) != "")
-            .groupBy("conf_id", rule)
-            .agg(F.count("*").alias("n"), F.min(F.struct("rights_id", "doi")).alias("first"))
-        )
-        found = F.struct(F.sum("n").alias("n"), F.min("first").alias("first")).alias(rule)
-        clues = lost.select("paper_key", "conf_id", F.explode(rule).alias(rule))
-        return join_on(clues, offers, ["conf_id", rule]).groupBy("paper_key").agg(found)
-
-    rules = {"title": F.isnotnull("title"), "contact": F.isnotnull("contact"), "none": F.lit(True)}
-    best = F.coalesce("title", "contact")
-    return (
-        lost.select("paper_key", "conf_id")
-        .join(found_by("title"), "paper_key", "left")
-        .join(found_by("contact"), "paper_key", "left")
-        .select(
-            "paper_key",
-            "conf_id",
-            first_label(rules).alias("rule"),
-            F.zeroifnull(best.n).alias("n_candidates"),
-            best.first.rights_id.alias("rights_id"),
-            best.first.doi.alias("doi"),
-        )
+    lost = materialize(lost.withColumn("title", folded("p_title")))
+
+    def offers(records: DataFrame, clue: str) -> DataFrame:
+        offer = F.struct(F.count("*").alias("n"), F.min(F.struct("rights_id", "doi")).alias("first"))
+        return records.where(F.col(clue) != "").groupBy("conf_id", clue).agg(offer.alias("offer"))
+
+    by_title, by_contact = ["conf_id", "title"], ["conf_id", "contact"]
+    tried = join_on(lost, offers(spare, "title"), by_title, "left")
+    unclaimed = unmatched(spare, lost.where(F.col("title") != ""), by_title)
+    # Copies of a paper share their title; an untitled paper is like no other.
+    identity = F.struct("title", F.when(F.col("title") == "", F.col("paper_key")).alias("key"))
+    contacts = tried.where(F.isnull("offer")).select(
+        "paper_key", "conf_id", identity.alias("identity"), F.explode("contact").alias("contact")
+    )
+    claims = materialize(join_on(contacts, offers(unclaimed, "contact"), by_contact))
+    sole = claims.groupBy(by_contact).agg((F.min("identity") == F.max("identity")).alias("sole"))
+    first = F.min(F.when(F.col("sole"), F.col("offer.first"))).alias("first")
+    fallback = F.struct(F.sum("offer.n").alias("n"), first).alias("fallback")
+    fallbacks = join_on(claims, sole, by_contact).groupBy("paper_key").agg(fallback)
+    rules = {
+        "title": F.isnotnull("offer"),
+        "contact": F.isnotnull("fallback.first"),
+        "ambiguous": F.isnotnull("fallback"),
+        "none": F.lit(True),
+    }
+    best = F.coalesce("offer", "fallback")
+    return tried.join(fallbacks, "paper_key", "left").select(
+        "paper_key",
+        "conf_id",
+        first_label(rules).alias("rule"),
+        F.zeroifnull(best.n).alias("n_candidates"),
+        best.first.rights_id.alias("rights_id"),
+        best.first.doi.alias("doi"),
     )
 
 

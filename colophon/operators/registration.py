@@ -21,13 +21,14 @@ from colophon.functions.status import (
 from colophon.functions.text import joined_distinct
 from colophon.operators.papers import LISTING_COLUMNS
 from colophon.operators.titles import TITLE_KEY, answers, orphans
-from colophon.scaling.joins import join_on, matched, pair_up, stack, unmatched
+from colophon.scaling.joins import count_sides, join_on, matched, pair_up, stack
 from colophon.scaling.ordering import number_rows
 from colophon.storage.scratch import materialize
 
 # Both sides have a type: ``type_x`` is the paper's and ``type_y`` the form's.
 PAPER_SIDE = ("type_x", "p_title", "author", "email", "affiliation", "country", "tag")
 STATUSES = ("r_status", "p_status")
+FLAGS = ("r_flag", "p_flag")
 ROW_COLUMNS = (*PAPER_SIDE, "username", "p_id", "author_r", *STATUSES)
 TRACK_COLUMNS = (*PAPER_SIDE, *STATUSES, "author_r")
 LIST_ORDER = ("track_id", "paper_key")
@@ -52,17 +53,18 @@ def is_included() -> Column:
 
 def with_flags(rows: DataFrame) -> DataFrame:
     """Add ``r_flag`` and ``p_flag``, which say whether each status is good or bad."""
-    return rows.withColumns(
-        {"r_flag": status_flag(F.col("r_status")), "p_flag": status_flag(F.col("p_status"))}
-    )
+    return rows.withColumns(dict(zip(FLAGS, map(status_flag, map(F.col, STATUSES)))))
 
 
 def unregistered(listed: DataFrame, registrations: DataFrame) -> DataFrame:
     """The reconciled rows that name nobody to attend, found without forming the other pairs."""
     sent = answers(registrations)
-    nameless = pair_up(listed, sent.where(F.isnull("author_r")), TITLE_KEY, "right")
-    rows = stack([unmatched(listed, sent, TITLE_KEY), nameless])
-    return _label(rows).select("conf_id", *ROW_COLUMNS)
+    counts = count_sides({"n_papers": listed, "n_forms": sent}, TITLE_KEY)
+    lonely = counts.where(F.least("n_papers", "n_forms") == 0)
+    # As in ``pair_up``, a title that one side lacks gets a blank row there.
+    papers = stack([listed, lonely.where("n_papers = 0").select(*TITLE_KEY)])
+    forms = stack([sent.where(F.isnull("author_r")), lonely.where("n_forms = 0").select(*TITLE_KEY)])
+    return _label(join_on(papers, forms, TITLE_KEY)).select("conf_id", *ROW_COLUMNS)
 
 
 def other_status(listed: DataFrame, registrations: DataFrame) -> DataFrame:

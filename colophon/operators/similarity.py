@@ -5,8 +5,9 @@ others rarely do. An equi-join on the signatures finds the candidates, which are
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
+from functools import partial
 from itertools import combinations
 from math import ceil, comb
 
@@ -38,9 +39,9 @@ def within_edit_distance(
     text, so titles that merely open or close with the same phrase do not become candidates.
     """
     readings = F.explode(_class_readings("text", n_classes=2 * limit + 2))
+    signature = F.xxhash64(*scope, "reading").alias("signature")
     signatures = (
-        side.withColumn("reading", readings).withColumn("signature", F.xxhash64(*scope, "reading"))
-        for side in (left, right)
+        side.withColumn("reading", readings).select("id", signature) for side in (left, right)
     )
     pairs = _candidates(*signatures, left, right, F.struct("text", *scope))
     for column in scope:
@@ -73,6 +74,7 @@ def sharing_words(left: DataFrame, right: DataFrame, threshold: Fraction) -> Dat
         left,
         right,
         F.col("words"),
+        partial(_leaves_room, threshold),
     )
     shared = F.size(F.array_intersect("left", "right"))
     either = F.size("left") + F.size("right") - shared
@@ -158,9 +160,18 @@ def _word_signatures(sets: DataFrame, choices: DataFrame, threshold: Fraction) -
     may_lose = _may_lose(size, threshold)
     is_short = size - may_lose < _WORDS_PER_SIGNATURE
     is_long = size >= ceil((_LARGEST_COMBINED_SET + 1) * threshold)
-    single = F.explode(F.slice("words", 1, may_lose + 1))
-    combined = F.xxhash64("choice", "size", "skipped").alias("signature")
-    return choices.select("id", combined).union(sets.where(is_short | is_long).select("id", single))
+    rarest = F.posexplode(F.slice("words", 1, may_lose + 1)).alias("skipped", "signature")
+    single = sets.where(is_short | is_long).select("id", size.alias("size"), rarest)
+    # A choice has its partner's shape in its signature already.
+    combined = choices.select("id", F.xxhash64("choice", "size", "skipped").alias("signature"))
+    return stack([combined, single]).fillna(0, ["size", "skipped"])
+
+
+def _leaves_room(threshold: Fraction, one: Column, other: Column) -> Column:
+    """Whether two sets of these sizes can be similar, after the words that each has skipped."""
+    room = F.least(one["size"] - one["skipped"], other["size"] - other["skipped"])
+    above, below = threshold.as_integer_ratio()
+    return room * (above + below) >= (one["size"] + other["size"]) * above
 
 
 def _may_lose(size: Column, threshold: Fraction) -> Column:
@@ -177,12 +188,15 @@ def _candidates(
     left: DataFrame,
     right: DataFrame,
     payload: Column,
+    fits: Callable[[Column, Column], Column] = lambda *_: F.lit(True),
 ) -> DataFrame:
-    """The distinct pairs of ids that share a signature, with each side's ``payload``."""
-    sought = left_signatures.select("signature", F.col("id").alias("left_id"))
-    offered = right_signatures.select("signature", F.col("id").alias("right_id"))
+    """The distinct pairs of ids whose equal signatures ``fits`` accepts, with each ``payload``."""
+    sought = left_signatures.select("signature", F.struct("*").alias("sought"))
+    offered = right_signatures.select("signature", F.struct("*").alias("offered"))
     # The planner does not foresee that signatures multiply the rows, and might broadcast them.
-    pairs = sought.hint("merge").join(offered, "signature").select("left_id", "right_id").distinct()
+    met = sought.hint("merge").join(offered, "signature")
+    ids = F.col("sought.id").alias("left_id"), F.col("offered.id").alias("right_id")
+    pairs = met.where(fits(F.col("sought"), F.col("offered"))).select(*ids).distinct()
     for name, side in (("left", left), ("right", right)):
         pairs = join_on(pairs, side.select("id", payload).toDF(f"{name}_id", name), [f"{name}_id"])
     return pairs

@@ -6,7 +6,7 @@ An edit is valid if it names a known row and one of the checks. Edits take effec
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.functions.authors import coauthor_values, joined, lead_value
@@ -60,19 +60,7 @@ def apply_edits(rows: DataFrame, edits: DataFrame) -> DataFrame:
 
     The edits shrink to one row per checklist row first, so a much-edited row costs no more to join.
     """
-    change = F.struct(*EDIT_ORDER, "check_value")
-    last = [F.max(F.when(F.col("check_name") == check, change)).alias(check) for check in CHECKS]
-    latest = (
-        _on_checks(edits)
-        .groupBy("row_id")
-        .agg(F.struct(*last).alias("last"), F.count_distinct("edit_id").alias("edit_count"))
-    )
-    cells = {check: F.nvl2(f"last.{check}", f"last.{check}.check_value", check) for check in CHECKS}
-    return (
-        rows.join(latest, "row_id", "left")
-        .withColumns({**cells, "n_edits": F.zeroifnull("edit_count")})
-        .drop("last", "edit_count")
-    )
+    return _edited(rows, edits, applied=F.lit(True), counted=F.lit(True))
 
 
 def failing_checks(rows: DataFrame, edits: DataFrame) -> DataFrame:
@@ -123,20 +111,15 @@ def verdicts_at_deadline(rows: DataFrame, edits: DataFrame, conferences: DataFra
     """Each row as it stood when its conference's deadline passed, and the edits made since."""
     deadlines = conferences.select("conf_id", "deadline").dropna()
     due = join_on(rows, deadlines, ["conf_id"])
-    timed = join_on(_on_checks(edits), due.select("row_id", "deadline"), ["row_id"])
+    timed = join_on(edits, due.select("row_id", "deadline"), ["row_id"])
     in_time = F.col("edited_at") <= F.col("deadline")
-    later = timed.where(~in_time).groupBy("row_id").agg(F.count_distinct("edit_id").alias("later"))
-    return (
-        apply_edits(due, timed.where(in_time))
-        .join(later, "row_id", "left")
-        .select(
-            "row_id",
-            "conf_id",
-            count_cells(CHECKS, is_failed).alias("n_failed"),
-            count_cells(CHECKS, lambda cell: ~is_ok(cell) & ~is_failed(cell)).alias("n_open"),
-            overall_check(CHECKS).alias("overall_check"),
-            F.zeroifnull("later").alias("n_later_edits"),
-        )
+    return _edited(due, timed, applied=in_time, counted=~in_time).select(
+        "row_id",
+        "conf_id",
+        count_cells(CHECKS, is_failed).alias("n_failed"),
+        count_cells(CHECKS, lambda cell: ~is_ok(cell) & ~is_failed(cell)).alias("n_open"),
+        overall_check(CHECKS).alias("overall_check"),
+        F.col("n_edits").alias("n_later_edits"),
     )
 
 
@@ -167,5 +150,19 @@ def verdict_flips(rows: DataFrame, edits: DataFrame) -> DataFrame:
     )
 
 
+def _edited(rows: DataFrame, edits: DataFrame, applied: Column, counted: Column) -> DataFrame:
+    """The rows after the ``applied`` edits, with the number of ``counted`` ones as ``n_edits``."""
+    change = F.when(applied, F.struct(*EDIT_ORDER, "check_value"))
+    last = [F.max(F.when(F.col("check_name") == check, change)).alias(check) for check in CHECKS]
+    edit_count = F.count_distinct(F.when(counted, F.col("edit_id"))).alias("edit_count")
+    latest = _on_checks(edits).groupBy("row_id").agg(F.struct(*last).alias("last"), edit_count)
+    cells = {check: F.nvl2(f"last.{check}", f"last.{check}.check_value", check) for check in CHECKS}
+    return (
+        rows.join(latest, "row_id", "left")
+        .withColumns({**cells, "n_edits": F.zeroifnull("edit_count")})
+        .drop("last", "edit_count")
+    )
+
+
 def _on_checks(edits: DataFrame) -> DataFrame:
     return edits.where(F.col("check_name").isin(*CHECKS))

@@ -40,12 +40,12 @@ def lead_contact_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The papers whose pages are unreadable or reversed, overlap others or leave a gap."""
-    return audits.page_problems(read_table(spark, data_dir, "papers"))
+    return audits.page_problems(*read_tables(spark, data_dir, "papers", "page_proofs"))
 
 
 def repeat_publications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The papers that one of their authors has had accepted before, under the same title."""
-    return audits.repeat_publications(read_table(spark, data_dir, "papers"))
+    return audits.repeat_publications(*read_tables(spark, data_dir, "papers", "conferences"))
 
 
 def paper_type_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,13 +9,16 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.storage.scratch import materialize
 
 MODES = ("inner", "left", "right", "outer")
 
+# A scan is told at most this many values to look for.
+_LISTED_KEYS = 4096
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -41,16 +44,21 @@ def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFr
     return join_on(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
+def is_among(column: str, numbers: Sequence[int]) -> Column:
+    """``isin`` for thousands of integers, which as SQL reach the JVM in a single call."""
+    return F.expr(f"{column} IN ({', '.join(map(str, numbers))})") if numbers else F.lit(False)
+
+
 def touched(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``matched`` for a large table and a batch that is cheap to read twice.
 
-    The first key must not be null. Its range in the batch is passed down to the table's scan,
-    which then skips the row groups outside it. The result is stored: a further join on the same
-    keys would otherwise run in this one's stage, where a hot key cannot be split.
+    The first key must be a non-null integer. Unless the batch has very many, its values are passed
+    down to the table's scan, which skips the row groups without them. The result is stored: a
+    further join on the same keys would run in this one's stage, where a hot key cannot be split.
     """
-    leading = F.col(keys[0])
-    low, high = batch.agg(F.min(leading), F.max(leading)).first()
-    return materialize(matched(rows.where(leading.between(low, high)), batch, keys))
+    values = [value for (value,) in batch.select(keys[0]).distinct().take(_LISTED_KEYS + 1)]
+    near = rows.where(is_among(keys[0], values)) if len(values) <= _LISTED_KEYS else rows
+    return materialize(matched(near, batch, keys))
 
 
 def pair_up(
@@ -58,8 +66,8 @@ def pair_up(
 ) -> DataFrame:
     """A many-to-many join in any of the ``MODES``, in which either side may be the hot one.
 
-    The pairs and each side's leftovers are found by separate joins, which can all be split. They
-    read the same shuffle of each side.
+    A key that only a kept side has gets one blank row on the other. That makes every mode an inner
+    join, which can be split on both sides and shuffles each side's rows once.
     """
     if how not in MODES:
         raise ValueError(f"Unknown match mode {how!r}; expected one of {', '.join(MODES)}.")
@@ -68,12 +76,13 @@ def pair_up(
         lacks_key = reduce(or_, map(F.isnull, keys)).cast("int")
         left, right = left.withColumn("_side", lacks_key), right.withColumn("_side", -lacks_key)
         keys = [*keys, "_side"]
-    parts = [join_on(left, right, keys)]
+    counts = count_sides({"_left": left, "_right": right}, keys)
+    lonely = counts.where(F.least("_left", "_right") == 0)
     if how in ("left", "outer"):
-        parts.append(unmatched(left, right, keys))
+        right = stack([right, lonely.where(F.col("_right") == 0).select(*keys)])
     if how in ("right", "outer"):
-        parts.append(unmatched(right, left, keys))
-    return stack(parts).drop("_side")
+        left = stack([left, lonely.where(F.col("_left") == 0).select(*keys)])
+    return join_on(left, right, keys).drop("_side")
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:

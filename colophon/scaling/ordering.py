@@ -55,6 +55,22 @@ def with_previous_values(
     )
 
 
+def with_previous_maximum(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], column: str
+) -> DataFrame:
+    """Add ``previous_<column>``: its highest value in the group's earlier rows, if any."""
+    sliced = _slice(rows, groups, order)
+    earlier_slices = _earlier(Window.partitionBy(*groups).orderBy("_slice"))
+    earlier_rows = _earlier(Window.partitionBy(*groups, "_slice").orderBy("_serial"))
+    closing = sliced.groupBy(*groups, "_slice").agg(F.max(column).alias(column))
+    opening = closing.select(*groups, "_slice", F.max(column).over(earlier_slices).alias("_opening"))
+    return (
+        join_on(sliced, opening, [*groups, "_slice"], "left")
+        .withColumn(f"previous_{column}", F.greatest(F.max(column).over(earlier_rows), "_opening"))
+        .drop("_slice", "_serial", "_opening")
+    )
+
+
 def with_serials(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add a unique bigint that ascends in ``order``, with gaps only from one task to the next.
 

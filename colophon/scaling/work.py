@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
-# With less input than this per core, Parquet row groups are too few to keep every core busy.
-_SMALL_INPUT_BYTES_PER_CORE = 32 << 20
-
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for a step that costs much more than its size in bytes suggests."""
@@ -23,11 +20,9 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal a small input out to all cores before costly work; leave a large one where it lies."""
+    """Deal the rows out to all cores before costly work, unless they have a file for each."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    is_small = estimate < cores * _SMALL_INPUT_BYTES_PER_CORE
-    return rows.repartition(cores, *keys) if is_small else rows
+    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, *keys)
 
 
 def serial_ranges(rows: DataFrame, serial: str, n_ranges: int) -> list[Column]:

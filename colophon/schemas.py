@@ -82,4 +82,5 @@ TABLES = {
         "reviewer STRING, edited_at TIMESTAMP"
     ),
     "match_labels": "reg_id BIGINT, paper_key BIGINT, is_match BOOLEAN",
+    "page_proofs": "proof_id BIGINT, paper_key BIGINT, start_page STRING, end_page STRING",
 }

@@ -1,10 +1,9 @@
 """Cross tables whose columns differ from one conference to the next."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from colophon.sinks.sheets import quoted, write_lines
-from colophon.storage.scratch import materialize
 
 
 def cross_table(cells: DataFrame, conf_id: int, row: str, column: str, value: str) -> DataFrame:
@@ -23,9 +22,7 @@ def write_cross_tables(cells: DataFrame, path: str, row: str, column: str, value
     grid = cells.groupBy("conf_id", row).agg(in_columns.alias("cells"))
     heading = F.concat_ws(",", quoted(F.lit(row)), F.transform(f"cells.{column}", quoted))
     counts = F.concat_ws(",", quoted(F.col(row)), F.col(f"cells.{value}").cast("array<string>"))
-    both = F.array(
-        F.struct(F.lit(None).cast("string").alias("label"), heading.alias("line")),
-        F.struct(F.col(row).alias("label"), counts.alias("line")),
-    )
-    lines = materialize(grid.select("conf_id", F.inline(both)).distinct())
-    write_lines(lines, path, ["conf_id"], ["label"])
+    numbered = grid.withColumn("n", F.row_number().over(Window.partitionBy("conf_id").orderBy(row)))
+    both = F.posexplode(F.array(F.when(F.col("n") == 1, heading), counts)).alias("below", "line")
+    lines = numbered.select("conf_id", "n", both).dropna(subset="line")
+    write_lines(lines.withColumn("n", F.col("n") + F.col("below")), path, ["conf_id"], "n")

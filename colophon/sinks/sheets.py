@@ -1,8 +1,10 @@
 """CSV sheets, one folder per track, file or conference, each in a set order.
 
-``sheet`` names the columns that tell the sheets apart. Those listed in ``expected`` are written
-even without rows, so that "nothing to report" can be told from "not run". The writers read the
-rows more than once, so rows that are costly to compute should be stored first.
+``sheet`` names the columns that tell the sheets apart, and ``position`` the one that counts each
+sheet's rows from 1. A sheet is cut after every ``rows_per_part`` positions into ``part=00000``,
+``part=00001`` and so on. Each part is one file written by one task, so a sheet's files depend on
+nothing but its own rows. Sheets listed in ``expected`` are written even without rows, so that
+"nothing to report" can be told from "not run". Rows that are costly to compute should be stored.
 """
 
 from collections.abc import Sequence
@@ -11,11 +13,13 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from colophon.functions.labels import named
-from colophon.scaling.joins import unmatched
+from colophon.scaling.joins import stack, unmatched
 from colophon.scaling.work import task_count
+from colophon.storage.filesystem import files_below, rename
 
-# Up to this many rows in all, every sheet is a single file. Beyond it, a sheet may span several.
-SINGLE_FILE_ROWS = 100_000
+# A part and its header fit in one worksheet of the common spreadsheet programs.
+ROWS_PER_PART = 1_000_000
+PART = "part"
 
 _OPTIONS = {
     # Standard CSV. By default Spark would trim values and escape with backslashes.
@@ -26,6 +30,8 @@ _OPTIONS = {
     # a sheet that somebody has filled in.
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": True,
+    # A release is hidden until it is whole, so each task may move its own files into place.
+    "mapreduce.fileoutputcommitter.algorithm.version": 2,
 }
 
 _LONGEST_LABEL = 60
@@ -51,67 +57,80 @@ def write_sheets(
     rows: DataFrame,
     path: str,
     sheet: Sequence[str],
-    order: Sequence[str],
+    position: str,
     columns: Sequence[str],
     expected: DataFrame | None = None,
+    rows_per_part: int = ROWS_PER_PART,
 ) -> None:
-    """Write ``columns`` as CSV for people to read, with a header in every file."""
-    arranged = _arrange(rows, sheet, order)
-    _writer(arranged, sheet, *map(named, columns)).csv(path, header=True)
+    """Write ``columns`` as CSV with a header in every file. The positions must have no gaps."""
+    cells = (named(name).cast("string").alias(f"_cell{at}") for at, name in enumerate(columns))
+    lines = _in_parts(rows, sheet, F.col(position), rows_per_part, *cells)
+    parts = lines.where((F.col("_line") - 1) % rows_per_part == 0).select(*sheet, PART)
     if expected is not None:
-        _write_empty(expected, rows, path, sheet, *(F.lit(name).alias(name) for name in columns))
+        parts = parts.union(_in_parts(expected, sheet, F.lit(1), 1).drop("_line")).distinct()
+    header = {f"_cell{at}": F.lit(name) for at, name in enumerate(columns)}
+    _writer(stack([lines, parts.withColumns({"_line": F.lit(0), **header})]), sheet).csv(path)
 
 
 def write_publisher_sheets(
     rows: DataFrame,
     path: str,
     sheet: Sequence[str],
-    order: Sequence[str],
+    position: str,
     columns: Sequence[str],
     expected: DataFrame,
+    rows_per_part: int = ROWS_PER_PART,
 ) -> None:
     """Write non-null ``columns`` as the publisher wants them: no header, all quoted, CRLF.
 
     The lines are assembled here because Spark's CSV writer, told to end lines in CRLF, would also
     alter the line breaks inside values.
     """
-    arranged = _arrange(rows, sheet, order)
-    _writer(arranged, sheet, F.concat_ws(",", *map(quoted, columns))).text(path, lineSep="\r\n")
-    # A lone null is written as no line at all, which leaves an empty file.
-    _write_empty(expected, rows, path, sheet, F.lit(None).cast("string"))
+    text = F.concat_ws(",", *map(quoted, columns)).alias("_text")
+    lines = _in_parts(rows, sheet, F.col(position), rows_per_part, text)
+    _writer(lines, sheet).text(path, lineSep="\r\n")
+    # The CSV writer makes no line at all of a lone null, which leaves an empty file.
+    nothing = F.lit(None).cast("string").alias("_text")
+    empty = unmatched(expected.select(*sheet), rows, sheet)
+    _writer(_in_parts(empty, sheet, F.lit(1), 1, nothing), sheet).csv(path, mode="append")
 
 
-def write_lines(rows: DataFrame, path: str, sheet: Sequence[str], order: Sequence[str]) -> None:
+def write_lines(rows: DataFrame, path: str, sheet: Sequence[str], position: str) -> None:
     """Write sheets whose text is ready in the column ``line``."""
-    _writer(_arrange(rows, sheet, order), sheet, F.col("line")).text(path)
+    _writer(_in_parts(rows, sheet, F.col(position), ROWS_PER_PART, F.col("line")), sheet).text(path)
+
+
+def name_files(spark: SparkSession, folder: str) -> None:
+    """Give each part in a release that is being written the name of its sheet, as ``main.csv``.
+
+    This takes a call per file, so it is for the sheets that go to a person, not for a batch.
+    """
+    for file in files_below(spark, folder):
+        *above, sheet, part, name = file.split("/")
+        if part.startswith(f"{PART}=") and name.startswith("part-"):
+            label = sheet.removeprefix("sheet=") if sheet.startswith("sheet=") else above[-1]
+            number = int(part.partition("=")[2])
+            stem = label.removesuffix(".xml").lstrip("._") or "sheet"
+            own = f"{stem}-{number + 1}.csv" if number else f"{stem}.csv"
+            rename(spark, file, "/".join([*above, sheet, part, own]))
 
 
 def read_sheets(spark: SparkSession, path: str) -> DataFrame:
     """Read sheets with one common header back, every cell as text."""
-    return spark.read.csv(
+    sheets = spark.read.csv(
         path, header=True, escape='"', multiLine=True, enforceSchema=False, mode="FAILFAST"
     )
+    return sheets.drop(PART)
 
 
-def _arrange(rows: DataFrame, sheet: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Deal the rows out so that each sheet's part files, taken by name, follow on in ``order``."""
-    spark = rows.sparkSession
-    if rows.count() > SINGLE_FILE_ROWS:
-        dealt = rows.repartitionByRange(task_count(spark), *sheet, *order)
-    elif sheet:
-        dealt = rows.repartition(spark.sparkContext.defaultParallelism, *sheet)
-    else:
-        dealt = rows.repartitionByRange(*order)
-    return dealt.sortWithinPartitions(*sheet, *order)
-
-
-def _write_empty(
-    expected: DataFrame, written: DataFrame, path: str, sheet: Sequence[str], *only_line: Column
-) -> None:
-    empty = unmatched(expected.select(*sheet).distinct(), written, sheet)
-    dealt = empty.repartition(empty.sparkSession.sparkContext.defaultParallelism, *sheet)
-    _writer(dealt, sheet, *only_line).csv(path, mode="append")
+def _in_parts(
+    rows: DataFrame, sheet: Sequence[str], position: Column, rows_per_part: int, *cells: Column
+) -> DataFrame:
+    part = F.format_string("%05d", F.floor((position - 1) / rows_per_part))
+    return rows.select(*sheet, part.alias(PART), position.alias("_line"), *cells)
 
 
-def _writer(rows: DataFrame, sheet: Sequence[str], *cells: Column) -> DataFrameWriter:
-    return rows.select(*sheet, *cells).write.partitionBy(*sheet).options(**_OPTIONS)
+def _writer(lines: DataFrame, sheet: Sequence[str]) -> DataFrameWriter:
+    dealt = lines.repartition(task_count(lines.sparkSession), *sheet, PART)
+    in_order = dealt.sortWithinPartitions(*sheet, PART, "_line").drop("_line")
+    return in_order.write.partitionBy(*sheet, PART).options(**_OPTIONS)

@@ -1,81 +1,89 @@
 """The two CSV uploads: the publisher's rights export and the registration form's answers.
 
 Spark's CSV reader applies one header to all files, cannot number a file's records and reads on
-through an unclosed quote. Each upload has its own header and stands or falls as a whole, so the
-cells are cut out with regular expressions instead. All their loops are possessive: they take
-linear time and constant stack however long a cell is.
+through an unclosed quote. Each upload has its own header and stands or falls as a whole, so it is
+first cut into numbered records. Those are dealt out to all tasks and parsed by ``from_csv``. The
+patterns' loops are possessive: they take linear time and constant stack however long a cell is.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.functions.cells import cell_value
-from colophon.schemas import FORM_CELLS, RIGHTS_HEADERS
-from colophon.sources.uploads import pack
+from colophon.schemas import FORM_CELLS, RIGHTS_HEADERS, text_columns
+from colophon.sources.uploads import RECORD_PLACE, UPLOAD, Aliases, by_record
 
 _REQUIRED_RIGHTS_COLUMNS = ("title", "doi")
 
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_CELL = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
-_ALL_QUOTES_CLOSED = rf"\A(?:{_CELL}[,\r\n])*+{_CELL}\z"
+_RECORDS_PER_SHARE = 4096
 
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_CELL = rf'(?:{_QUOTED}|(?!"))[^,\r\n]*+'
+_CLOSED_RECORD = rf"{_CELL}(?:,{_CELL})*+(?![^\r\n])"
+_REGULAR_CELL = r'(?>"(?:[^"\x00]++|"")*+"|[^",\x00]*+)'
 
-def parse_rights(uploads: DataFrame) -> DataFrame:
-    """Pack each rights export's records, binding cells by the names in the file's own header."""
-    places = F.struct(
-        *(
-            F.nullifzero(F.array_position("header", header)).cast("int").alias(column)
-            for column, header in RIGHTS_HEADERS.items()
-        )
-    )
-    records = F.transform(
-        "body",
-        lambda cells: F.struct(
-            *(F.try_element_at(cells, f"places.{name}").alias(name) for name in RIGHTS_HEADERS)
-        ),
-    )
-    lacking = {f"no_{name}_column": F.isnull(f"places.{name}") for name in _REQUIRED_RIGHTS_COLUMNS}
-    return pack(_split(uploads).withColumn("places", places), records, _problems(lacking))
+# A record with an unclosed quote takes the rest of the file, so only the last can be one.
+_RECORD = rf"(?=[^\r\n])(?:{_CLOSED_RECORD}|(?s:.++))"
 
 
-def parse_forms(uploads: DataFrame) -> DataFrame:
-    """Pack each form export's records, binding cells by position: the questions' wording varies."""
-    records = F.transform(
-        "body",
-        lambda cells: F.struct(*(F.get(cells, at).alias(c) for at, c in enumerate(FORM_CELLS))),
-    )
-    wrong_width = {"wrong_header_width": F.size("header") != len(FORM_CELLS)}
-    return pack(_split(uploads), records, _problems(wrong_width))
+def parse_rights(uploads: DataFrame, aliases: Aliases) -> DataFrame:
+    """Each rights export's records, with cells bound by the names in the file's own header."""
+
+    def place(header: str) -> Column:
+        names = [header, *(found for found, meant in aliases.items() if meant == header)]
+        return F.coalesce(*(F.nullifzero(F.array_position("header", name)) for name in names))
+
+    places = F.array(*map(place, RIGHTS_HEADERS.values())).cast("array<int>")
+    at = {column: F.col("places")[number] for number, column in enumerate(RIGHTS_HEADERS)}
+    problems = {f"no_{column}_column": at[column].isNull() for column in _REQUIRED_RIGHTS_COLUMNS}
+    records = _records(_cut(uploads).withColumn("places", places), problems, len(at), "places")
+    cells = (cell_value(F.get("cells", at[column] - 1)).alias(column) for column in at)
+    return records.select(*RECORD_PLACE, *cells)
+
+
+def parse_forms(uploads: DataFrame, aliases: Aliases) -> DataFrame:
+    """Each form export's records, with cells bound by position: the questions' wording varies."""
+    problems = {"wrong_header_width": F.size("header") != len(FORM_CELLS)}
+    cells = (cell_value(F.get("cells", at)).alias(column) for at, column in enumerate(FORM_CELLS))
+    return _records(_cut(uploads), problems, len(FORM_CELLS)).select(*RECORD_PLACE, *cells)
 
 
-def _split(uploads: DataFrame) -> DataFrame:
-    """Add ``lines`` (null if a quote is left open), the ``header`` cells and the ``body`` cells."""
+def _cut(uploads: DataFrame) -> DataFrame:
+    """Add the text of each record as ``lines``, and the cells of the first as ``header``."""
     text = F.regexp_replace("content", r"\A\x{FEFF}", "")
-    lines = F.when(
-        F.col("text").rlike(_ALL_QUOTES_CLOSED), F.regexp_extract_all("text", F.lit(_RECORD), 0)
-    )
-    header = F.coalesce(_cells(F.get("lines", 0)), F.array())
-    body = F.transform(
-        F.slice("lines", 2, F.array_size("lines")),
-        lambda line: F.transform(_cells(line), cell_value),
-    )
-    return (
-        uploads.withColumn("text", text)
-        .withColumn("lines", lines)
-        .withColumns({"header": header, "body": body})
-    )
+    lined = uploads.withColumn("lines", F.regexp_extract_all(text, F.lit(_RECORD), 0))
+    return lined.withColumn("header", F.coalesce(_loose_cells(F.get("lines", 0)), F.array()))
+
 
+def _records(files: DataFrame, of_header: Mapping[str, Column], width: int, *kept: str) -> DataFrame:
+    """One row per record after the header, with its ``cells``, of which ``width`` are expected.
 
-def _cells(line: Column) -> Column:
-    """Each cell's text: what stands in its opening quotes, if it has any, and all after them."""
-    cell = F.lit(rf',(?:"({_QUOTED_TEXT})")?+([^,]*+)')
+    A record with more, or with a stray quote or null that ``from_csv`` would drop, is cut loosely.
+    """
+    last = F.try_element_at("lines", F.lit(-1))
+    too_long = F.concat(F.lit(rf"\A(?:{_CELL},){{"), F.size("header"), F.lit("}+"))
+    problems = {
+        "unclosed_quote": ~last.rlike(rf"\A{_CLOSED_RECORD}\z"),
+        **of_header,
+        "record_too_long": F.exists("lines", lambda line: F.regexp_like(line, too_long)),
+    }
+    records = by_record(files, F.slice("lines", 2, F.size("lines")), problems, *kept)
+    dealt = records.repartition(*UPLOAD, F.floor(F.col("at") / _RECORDS_PER_SHARE))
+    names = [f"cell{number}" for number in range(width)]
+    parsed = F.from_csv("record", text_columns(*names), {"escape": '"'})
+    cells = F.expr(f"array({', '.join(f'parsed.{name}' for name in names)})")
+    record = F.col("record")
+    is_regular = record.rlike(rf"\A{_REGULAR_CELL}(?:,{_REGULAR_CELL}){{0,{width - 1}}}+\z")
+    either = F.when(is_regular, cells).otherwise(_loose_cells(record))
+    return dealt.withColumn("parsed", parsed).withColumn("cells", either)
+
+
+def _loose_cells(line: Column) -> Column:
+    """Any number of cells: what stands in each one's opening quotes, and all after them."""
+    cell = F.lit(r',(?:"((?:[^"]++|"")*+)")?+([^,]*+)')
     parts = (F.regexp_extract_all(F.concat(F.lit(","), line), cell, group) for group in (1, 2))
     return F.zip_with(
         *parts, lambda inner, rest: F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)
     )
-
-
-def _problems(of_header: dict[str, Column]) -> dict[str, Column]:
-    too_long = F.exists("body", lambda cells: F.size(cells) > F.size("header"))
-    return {"unclosed_quote": F.isnull("lines"), **of_header, "record_too_long": too_long}

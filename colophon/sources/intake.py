@@ -13,25 +13,35 @@ from colophon.schemas import FORM_RECORD, MANIFEST_RECORD, PAPER, RIGHTS_RECORD
 from colophon.sources.delimited import parse_forms, parse_rights
 from colophon.sources.manifest import parse_manifests
 from colophon.sources.toc import parse_tocs
-from colophon.sources.uploads import FORM, MANIFEST, RIGHTS, Parsed, current_files, is_toc, unpack
+from colophon.sources.uploads import (
+    FORM,
+    MANIFEST,
+    RIGHTS,
+    Aliases,
+    Parsed,
+    current_files,
+    is_toc,
+    separate,
+)
+from colophon.storage.scratch import materialize
 
 
 class Kind(NamedTuple):
     """One kind of upload: how to recognise and parse it, and what its records look like."""
 
     selects: Callable[[], Column]
-    parser: Callable[[DataFrame], DataFrame]
+    parser: Callable[[DataFrame, Aliases], DataFrame]
     position: str
     schema: str
 
-    def pack(self, uploads: DataFrame) -> DataFrame:
-        """One row per upload, with its records or its problem."""
-        packed = self.parser(spread(uploads, "conf_id", "file_id"))
-        return packed.withColumn("records", F.col("records").cast(f"ARRAY<STRUCT<{self.schema}>>"))
+    def scan(self, uploads: DataFrame) -> Parsed:
+        """Uploads of this kind, parsed anew whenever the result is read."""
+        return separate(self.parser(spread(uploads, "conf_id", "file_id"), {}), self.position)
 
-    def parse(self, uploads: DataFrame) -> Parsed:
-        """Parse uploads of this kind and store their records."""
-        return unpack(self.pack(uploads), self.position)
+    def parse(self, uploads: DataFrame, aliases: Aliases | None = None) -> Parsed:
+        """Parse uploads of this kind once and store them, so that what follows splits by records."""
+        rows = self.parser(spread(uploads, "conf_id", "file_id"), dict(aliases or {}))
+        return separate(materialize(rows), self.position)
 
 
 TOCS = Kind(is_toc, parse_tocs, "paper_pos", PAPER)
@@ -50,11 +60,14 @@ class Intake:
         self._parsed = parsed
 
     @classmethod
-    def read(cls, uploads: DataFrame, kinds: Iterable[Kind]) -> "Intake":
+    def read(
+        cls, uploads: DataFrame, kinds: Iterable[Kind], aliases: Aliases | None = None
+    ) -> "Intake":
         """Parse the current uploads of the given kinds, telling them apart by their paths."""
         current = current_files(uploads)
         by_kind = {kind: current.where(kind.selects()) for kind in kinds}
-        return cls(uploads.select("conf_id").distinct(), _parse(uploads.sparkSession, by_kind))
+        parsed = _parse(uploads.sparkSession, by_kind, aliases)
+        return cls(uploads.select("conf_id").distinct(), parsed)
 
     @classmethod
     def of(cls, uploads: Mapping[Kind, DataFrame]) -> "Intake":
@@ -73,11 +86,13 @@ class Intake:
         """The part of the intake that belongs to all other conferences."""
         return self._narrowed(lambda rows: unmatched(rows, conferences, ["conf_id"]))
 
-    def _narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> "Intake":
+    def _narrowed(self, narrow: Callable[[DataFrame, Aliases], DataFrame]) -> "Intake":
         parsed = {kind: Parsed(*map(narrow, both)) for kind, both in self._parsed.items()}
         return Intake(narrow(self.conferences), parsed)
 
 
-def _parse(spark: SparkSession, uploads: Mapping[Kind, DataFrame]) -> dict[Kind, Parsed]:
-    parsed = concurrently(spark, *(partial(kind.parse, files) for kind, files in uploads.items()))
-    return dict(zip(uploads, parsed, strict=True))
+def _parse(
+    spark: SparkSession, uploads: Mapping[Kind, DataFrame], aliases: Aliases | None = None
+) -> dict[Kind, Parsed]:
+    parsers = (partial(kind.parse, files, aliases) for kind, files in uploads.items())
+    return dict(zip(uploads, concurrently(spark, *parsers), strict=True))

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from colophon.functions.status import NOT_AVAILABLE, OTHER_TRACK
 from colophon.functions.text import TOKEN
-from colophon.sources.uploads import pack
+from colophon.sources.uploads import RECORD_PLACE, Aliases, by_record
 
 # The report files registrations without a paper under these names, so no track may use them.
 RESERVED_TAGS = (OTHER_TRACK, NOT_AVAILABLE)
 
 
-def parse_manifests(uploads: DataFrame) -> DataFrame:
-    """Pack each manifest's tracks as ``tag, listed_path``.
+def parse_manifests(uploads: DataFrame, aliases: Aliases) -> DataFrame:
+    """Each manifest's tracks as ``tag, listed_path``.
 
     A repeated tag keeps the place of its first line and takes the path of its last.
     """
@@ -31,7 +31,7 @@ def parse_manifests(uploads: DataFrame) -> DataFrame:
         _ends_of_tags(step=1),
         lambda first, last: F.struct(first.line, last.dropFields("line").alias("track")),
     )
-    return pack(
+    return by_record(
         uploads.withColumn("lines", lines).withColumn("by_tag", F.sort_array(entries)),
         F.sort_array(tracks).track,
         {
@@ -39,7 +39,7 @@ def parse_manifests(uploads: DataFrame) -> DataFrame:
             "token_count": F.exists("lines", lambda tokens: F.size(tokens) != 2),
             "reserved_tag": F.exists("by_tag", lambda entry: entry.tag.isin(*RESERVED_TAGS)),
         },
-    )
+    ).select(*RECORD_PLACE, "record.*")
 
 
 def _ends_of_tags(step: int) -> Column:

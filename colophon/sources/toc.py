@@ -1,49 +1,87 @@
-"""Table-of-contents XML: one file per track, one ``paper`` element per accepted paper."""
+"""Table-of-contents XML: one file per track, one ``paper`` element per accepted paper.
 
+Spark's ``from_xml`` ignores the case of names, stops at the end of the root and knows no declared
+entities, so it both accepts and refuses the wrong files. The tasks use the standard parser instead.
+"""
+
+import sys
+from collections.abc import Iterable, Iterator
+from functools import partial
+from xml.etree.ElementTree import Element, ParseError, fromstring
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from colophon.schemas import PAPER
-from colophon.sources.uploads import pack
-
-# Titles are join keys, so their white space must survive; an empty element means "not given".
-_OPTIONS = {"ignoreSurroundingSpaces": "false", "nullValue": "", "excludeAttribute": "true"}
-
-# Spark stops reading at the end of the root element, so it would miss a second document or other
-# debris behind it. This pattern admits only comments and processing instructions there.
-_ASIDE = r"(?><!--(?>.*?--)>|<\?.*?\?>)"
-_ENDS_WITH_ROOT = rf"""(?sx)
-    \A (?: [^<]++ | {_ASIDE} | <! )*+
-    < ([^\s/>]++) (?: "[^"]*+" | '[^']*+' | [^/>] )*+
-    (?: /> | > (?: [^<]++ | {_ASIDE} | (?><!\[CDATA\[.*?]]>) | <(?!/\1\s*>) )*+ </\1\s*> )
-    (?: [\x20\t\r\n]++ | {_ASIDE} )*+ \z
-"""
+from colophon.sources.uploads import FILE_COLUMNS, RECORD_PLACE, RECORD_PLACE_SCHEMA, Aliases
 
+# The parser travels with its tasks, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def parse_tocs(uploads: DataFrame) -> DataFrame:
-    """Pack each upload's papers, in document order. Works on streams too.
+_PAPERS_PER_BATCH = 2000
+
+
+def parse_tocs(uploads: DataFrame, aliases: Aliases) -> DataFrame:
+    """Each upload's papers, in document order.
 
     A file that is not well-formed is broken as a whole: its intact papers would pass for the
-    complete track. Entities that a file declares itself are never expanded; using one breaks it.
-    Element names are compared like column names, which by default ignores their case.
+    complete track. An external entity is never fetched, and using one breaks the file.
     """
-    document = F.from_xml(
-        "content",
-        f"paper ARRAY<STRUCT<{PAPER}>>, _unreadable STRING",
-        {**_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_unreadable"},
-    )
-    malformed = F.isnotnull("document._unreadable") | ~F.col("content").rlike(_ENDS_WITH_ROOT)
-    return pack(
-        uploads.withColumn("document", document),
-        F.col("document.paper"),
-        {"not_well_formed": malformed},
-    )
+    schema = StructType.fromDDL(f"{RECORD_PLACE_SCHEMA}, paper STRUCT<{PAPER}>")
+    files = uploads.select(*FILE_COLUMNS, F.col("content").cast("binary"))
+    parsed = files.mapInArrow(partial(_parse, aliases, to_arrow_schema(schema)), schema)
+    return parsed.select(*RECORD_PLACE, "paper.*")
 
 
 def read_toc_files(spark: SparkSession, *paths: str) -> DataFrame:
-    """The papers of XML files, each with its ``file``, read element by element.
+    """The papers of XML files, each with its ``file``, read element by element by Spark's reader.
 
     This is for files too large to hold as one value. A malformed paper fails the read.
     """
-    reader = spark.read.schema(PAPER).options(rowTag="paper", mode="FAILFAST", **_OPTIONS)
+    # Titles are join keys, so their white space must survive; an empty element means "not given".
+    options = {"ignoreSurroundingSpaces": "false", "nullValue": "", "excludeAttribute": "true"}
+    reader = spark.read.schema(PAPER).options(rowTag="paper", mode="FAILFAST", **options)
     return reader.format("xml").load(list(paths)).withColumn("file", F.col("_metadata.file_path"))
+
+
+def _parse(
+    aliases: Aliases, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    rows = []
+    for batch in batches:
+        for file, content in zip(batch.drop_columns("content").to_pylist(), batch["content"]):
+            for row in _rows(content.as_py() or b"", aliases):
+                rows.append(file | row)
+                if len(rows) == _PAPERS_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows = []
+    yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _rows(content: bytes, aliases: Aliases) -> Iterable[dict]:
+    try:
+        papers = fromstring(content.decode()).findall("paper")
+    except UnicodeDecodeError:
+        return [{"problem": "not_utf8"}]
+    except ParseError:
+        return [{"problem": "not_well_formed"}]
+    size = {"n_records": len(papers)}
+    rows = ({**size, "at": at, "paper": _paper(one, aliases)} for at, one in enumerate(papers))
+    return rows if papers else [size]
+
+
+def _paper(paper: Element, aliases: Aliases) -> dict:
+    blocks = [
+        {"author": [_leaves(author, aliases) for author in block.findall("author")]}
+        for block in paper.findall("authors")
+    ]
+    return _leaves(paper, aliases) | {"authors": blocks}
+
+
+def _leaves(parent: Element, aliases: Aliases) -> dict[str, str | None]:
+    """The text of the first child of each name; an empty one is not given."""
+    return {aliases.get(child.tag, child.tag): child.text or None for child in reversed(parent)}

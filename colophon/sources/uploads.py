@@ -28,6 +28,14 @@ UPLOAD = ("file_id", *LOCATION)
 UPLOAD_SCHEMA = "file_id BIGINT, conf_id BIGINT, path STRING"
 FILE_COLUMNS = (*UPLOAD, "preamble")
 
+# A parser returns these and a record's own columns. ``at`` counts a file's records from 0. A file
+# without any, such as one with a ``problem``, has a single row in which ``at`` is null.
+RECORD_PLACE = (*FILE_COLUMNS, "problem", "n_records", "at")
+RECORD_PLACE_SCHEMA = f"{UPLOAD_SCHEMA}, preamble STRING, problem STRING, n_records INT, at INT"
+
+# The name of an XML element or a CSV column as some export has it -> the name that is expected.
+Aliases = Mapping[str, str]
+
 # The ``conf_id`` of files that are named one by one.
 SOLE_CONFERENCE = 1
 
@@ -132,30 +140,26 @@ def file_name(location: str) -> str:
     return location.rpartition("/")[2]
 
 
-def pack(uploads: DataFrame, records: Column, problems: Mapping[str, Column]) -> DataFrame:
-    """One row per file: the first of its ``problems`` or, if it has none, all its ``records``."""
+def by_record(
+    uploads: DataFrame, records: Column, problems: Mapping[str, Column], *kept: str
+) -> DataFrame:
+    """A row per ``record`` of each file, or one with the first of the ``problems`` that it has."""
     problem = first_label({"not_utf8": ~F.is_valid_utf8("content"), **problems})
+    about_file = [*FILE_COLUMNS, "problem", *kept]
     return (
         uploads.withColumn("problem", problem)
         .withColumn("records", F.when(F.isnull("problem"), F.coalesce(records, F.array())))
-        .select(*FILE_COLUMNS, "problem", F.array_size("records").alias("n_records"), "records")
+        .select(*about_file, F.array_size("records").alias("n_records"), "records")
+        .select(*about_file, "n_records", F.posexplode_outer("records").alias("at", "record"))
     )
 
 
-def unpack(packed: DataFrame, position: str) -> Parsed:
-    """Store packed files as one row per record, numbered from 1 in the column ``position``.
-
-    Each file is thus parsed once, and what follows is split by records instead of by files.
-    """
-    about_file = [*FILE_COLUMNS, "problem", "n_records"]
-    rows = materialize(
-        packed.select(*about_file, F.posexplode_outer("records").alias("at", "record")).select(
-            *about_file, (F.col("at") + 1).alias(position), "record.*"
-        )
-    )
+def separate(rows: DataFrame, position: str) -> Parsed:
+    """The files and the records in a parser's rows, the latter counted from 1 in ``position``."""
+    records = rows.where(F.isnotnull("at")).withColumn("at", F.col("at") + 1)
     return Parsed(
-        files=rows.where(F.coalesce(position, F.lit(1)) == 1).select(about_file),
-        records=rows.where(F.isnotnull(position)).drop("problem", "n_records"),
+        files=rows.where(F.zeroifnull("at") == 0).select(*FILE_COLUMNS, "problem", "n_records"),
+        records=records.withColumnRenamed("at", position).drop("problem", "n_records"),
     )
 
 

@@ -1,6 +1,8 @@
 """The few file operations that the DataFrame API lacks, on any file system Spark can reach."""
 
 import re
+from collections.abc import Iterator
+from contextlib import closing
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -42,10 +44,44 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return re.findall(rf"/{re.escape(location.getName())}/([^/,}}]+)[,}}]", listing)
 
 
+def files_below(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The full path of every file in a folder and its sub-folders."""
+    system, location = locate(spark, folder)
+    for entry in system.listStatus(location):
+        path = entry.getPath().toString()
+        yield from files_below(spark, path) if entry.isDirectory() else [path]
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below a folder."""
+    system, location = locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another name on the same file system."""
+    system, location = locate(spark, path)
+    if not system.rename(location, _java(spark, _PATH)(new_path)):
+        raise OSError(f"{path} could not be renamed.")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, failing if there is one already."""
+    system, location = locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small file."""
+    system, location = locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if there is one already."""
-    system, location = locate(spark, path)
-    system.create(location, False).close()
+    write_text(spark, path, "")
 
 
 def _java(spark: SparkSession, name: str) -> JavaClass:

@@ -17,6 +17,9 @@ from colophon.storage.filesystem import create_marker, list_names
 
 _MARKERS = "_published"
 
+# Markers are filed by the thousand, so finding the newest does not list years of them.
+_MARKERS_PER_FOLDER = 1000
+
 
 class Release(NamedTuple):
     """One finished write to an output location."""
@@ -25,18 +28,32 @@ class Release(NamedTuple):
     label: str
     folder: str
 
+    @classmethod
+    def named(cls, output: str, name: str) -> "Release":
+        """The release of ``output`` whose folder has this ``name``."""
+        number, _, rest = name.partition("-")
+        return cls(int(number), rest.rpartition("-")[0], f"{output}/{name}")
+
+    @property
+    def name(self) -> str:
+        return self.folder.rpartition("/")[2]
+
 
 def published(spark: SparkSession, output: str) -> list[Release]:
-    """The finished releases of a location, oldest first."""
-    return sorted(_release(output, name) for name in list_names(spark, f"{output}/{_MARKERS}"))
+    """All finished releases of a location, oldest first."""
+    return sorted(_newest_first(spark, output))
+
+
+def latest(spark: SparkSession, output: str) -> Release | None:
+    """The newest finished release of a location, if it has one."""
+    return next(_newest_first(spark, output), None)
 
 
 def current_release(spark: SparkSession, output: str) -> str:
     """The folder that holds a location's newest finished output."""
-    releases = published(spark, output)
-    if not releases:
-        raise FileNotFoundError(f"Nothing has been published to {output}.")
-    return releases[-1].folder
+    if release := latest(spark, output):
+        return release.folder
+    raise FileNotFoundError(f"Nothing has been published to {output}.")
 
 
 @contextmanager
@@ -44,12 +61,14 @@ def publish(spark: SparkSession, output: str, label: str = "run") -> Iterator[Re
     """Give the block a new release to write, and make it current if the block succeeds."""
     if not re.fullmatch(r"[\w.-]+", label):
         raise ValueError(f"{label!r} cannot label a release; use letters, digits, '.' and '-'.")
-    number = max((release.number for release in published(spark, output)), default=0) + 1
+    previous = latest(spark, output)
+    number = previous.number + 1 if previous else 1
     name = f"{number:06d}-{label}-{uuid4().hex[:8]}"
-    yield _release(output, name)
-    create_marker(spark, f"{output}/{_MARKERS}/{name}")
+    yield Release.named(output, name)
+    create_marker(spark, f"{output}/{_MARKERS}/{number // _MARKERS_PER_FOLDER}/{name}")
 
 
-def _release(output: str, name: str) -> Release:
-    number, _, rest = name.partition("-")
-    return Release(int(number), rest.rpartition("-")[0], f"{output}/{name}")
+def _newest_first(spark: SparkSession, output: str) -> Iterator[Release]:
+    for folder in sorted(list_names(spark, f"{output}/{_MARKERS}"), key=int, reverse=True):
+        names = list_names(spark, f"{output}/{_MARKERS}/{folder}")
+        yield from sorted((Release.named(output, name) for name in names), reverse=True)

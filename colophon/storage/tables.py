@@ -1,26 +1,42 @@
-"""Parquet tables that change batch by batch. Every batch is one atomic release.
+"""Parquet tables that change batch by batch, at a cost that follows the batch and not the table.
+
+Every batch is one atomic release, whose manifest names the releases that then make up the table.
+Rows are clustered by a hash *bucket* of their keys, so a lookup skips the row groups of all other
+buckets. Recent batches are merged in tiers, and an old one only when as much has come after it.
 
 Where a write takes a ``once`` label, a second write under the same label is ignored. A stream
-passes its batch number, so a batch that is replayed after a stop is not stored twice.
+passes its batch number, so a batch that is replayed after a stop is not stored twice. A table
+remembers its first label and the latest ``REMEMBERED_LABELS``.
 """
 
+import json
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from colophon.scaling.joins import join_on, stack, touched
-from colophon.storage.releases import Release, publish, published
+from colophon.scaling.joins import is_among, join_on, matched, stack
+from colophon.storage.filesystem import read_text, size_of, write_text
+from colophon.storage.releases import Release, latest, publish, published
+from colophon.storage.scratch import materialize
+
+REMEMBERED_LABELS = 100
+
+_BUCKETS = 1 << 12
+_MANIFEST = "_manifest.json"
 
-_ROWS = "rows"
-_SNAPSHOT = "snapshot"
+
+class _Manifest(NamedTuple):
+    live: list[Release]
+    labelled: list[Release]
 
 
 class Table:
-    """Rows that are looked up by ``keys``, the first of which is never null.
+    """Rows with ``keys``, looked up by those or by the leading ones named in ``lookup``.
 
-    After ``max_batches`` batches the table is compacted, so that reads stay cheap.
+    Batches are merged once ``merge_width`` of comparable size have gathered, so reads stay cheap.
     """
 
     def __init__(
@@ -29,57 +45,95 @@ class Table:
         path: str,
         schema: str,
         keys: Sequence[str],
-        max_batches: int = 64,
+        lookup: Sequence[str] = (),
+        merge_width: int = 8,
     ):
-        self.spark, self.path, self.keys, self.max_batches = spark, path, list(keys), max_batches
-        self.columns = StructType.fromDDL(schema).names
-        self._file_schema = f"{schema}, _cleared BOOLEAN, _batch BIGINT"
+        self.spark, self.path, self.merge_width = spark, path, merge_width
+        self.keys, self.lookup = list(keys), list(lookup or keys)
+        self._types = {field.name: field.dataType for field in StructType.fromDDL(schema)}
+        self.columns = list(self._types)
+        self._file_schema = f"{schema}, _cleared BOOLEAN, _batch BIGINT, _bucket INT"
 
     def exists(self) -> bool:
         """Whether anything, even an empty batch, has been written."""
-        return bool(published(self.spark, self.path))
+        return latest(self.spark, self.path) is not None
 
     def holds(self, once: str | None) -> bool:
         """Whether a batch has been written under this label."""
-        return bool(self._labelled(once))
+        return any(release.label == once for release in self._manifest().labelled)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later batches do not change the returned DataFrame."""
-        return self._scan(self._live_releases()).select(self.columns)
+        return self._read(F.lit(True))
+
+    def near(self, batch: DataFrame) -> DataFrame:
+        """The rows of the buckets that the lookup keys of ``batch`` fall in."""
+        [buckets] = batch.agg(F.collect_set(self._bucket())).first()
+        return self._read(is_among("_bucket", buckets))
 
     def rows_of(self, batch: DataFrame) -> DataFrame:
-        """The rows whose keys occur in ``batch``. Files are sorted by key, so few are opened."""
-        return touched(self.read(), batch, self.keys) if self.exists() else self.read()
+        """The rows whose lookup keys occur in ``batch``, stored so that a hot key can be split."""
+        if not self.exists():
+            return self.read()
+        return materialize(matched(self.near(batch), batch, self.lookup))
 
     def compact(self) -> None:
-        """Rewrite the table as one snapshot."""
-        self._write(self.read().repartitionByRange(*self.keys), _SNAPSHOT)
+        """Rewrite the whole table as one release."""
+        self._merge(len(self._manifest().live))
 
     def superseded(self) -> list[str]:
-        """The folders that a snapshot has replaced, and that new readers no longer open."""
-        releases = published(self.spark, self.path)
-        return [release.folder for release in releases[: _last_snapshot(releases)]]
+        """The folders that merges have replaced, and that no reader or replay opens any more."""
+        live, labelled = self._manifest()
+        everything = published(self.spark, self.path)
+        return [release.folder for release in everything if release not in (*live, *labelled)]
+
+    def _read(self, wanted: Column) -> DataFrame:
+        rows = self._combine(self._manifest().live, wanted)
+        return rows.where(F.isnull("_cleared")).select(self.columns)
+
+    def _combine(self, releases: Sequence[Release], wanted: Column) -> DataFrame:
+        """The ``wanted`` rows that these releases amount to."""
+        return self._scan(releases).where(wanted)
 
     def _add(self, rows: DataFrame, once: str | None) -> list[Release]:
-        if earlier := self._labelled(once):
+        live, labelled = self._manifest()
+        if earlier := [release for release in labelled if release.label == once]:
             return earlier
-        release = self._write(rows, once or _ROWS)
-        if len(self._live_releases()) > self.max_batches:
-            self.compact()
+        with publish(self.spark, self.path, once or "rows") as release:
+            if once:
+                labelled = [*labelled[:1], *labelled[1:][1 - REMEMBERED_LABELS :], release]
+            self._write(rows, release, _Manifest([*live, release], labelled))
+        if len(live) + 1 >= self.merge_width:
+            tier = newest_tier([size_of(self.spark, one.folder) for one in (*live, release)])
+            if tier >= self.merge_width:
+                self._merge(tier)
         return [release]
 
-    def _write(self, rows: DataFrame, label: str) -> Release:
-        with publish(self.spark, self.path, label) as release:
-            stamped = rows.withColumn("_batch", F.lit(release.number).cast("bigint"))
-            stamped.sortWithinPartitions(self.keys).write.parquet(release.folder)
-        return release
-
-    def _labelled(self, label: str | None) -> list[Release]:
-        return [release for release in published(self.spark, self.path) if release.label == label]
-
-    def _live_releases(self) -> list[Release]:
-        releases = published(self.spark, self.path)
-        return releases[_last_snapshot(releases) :]
+    def _merge(self, n_newest: int) -> None:
+        live, labelled = self._manifest()
+        with publish(self.spark, self.path, "merged") as release:
+            rows = self._combine(live[-n_newest:], F.lit(True))
+            self._write(rows, release, _Manifest([*live[:-n_newest], release], labelled))
+
+    def _write(self, rows: DataFrame, release: Release, manifest: _Manifest) -> None:
+        stamps = {"_batch": F.lit(release.number).cast("bigint"), "_bucket": self._bucket()}
+        # Unlike a repartition, a rebalance divides a hot bucket among tasks.
+        clustered = rows.withColumns(stamps).hint("rebalance", "_bucket")
+        clustered.sortWithinPartitions("_bucket", *self.keys).write.parquet(release.folder)
+        names = {part: [one.name for one in own] for part, own in manifest._asdict().items()}
+        write_text(self.spark, f"{release.folder}/{_MANIFEST}", json.dumps(names))
+
+    def _manifest(self) -> _Manifest:
+        if not (release := latest(self.spark, self.path)):
+            return _Manifest([], [])
+        names = json.loads(read_text(self.spark, f"{release.folder}/{_MANIFEST}"))
+        return _Manifest(
+            *([Release.named(self.path, name) for name in names[part]] for part in _Manifest._fields)
+        )
+
+    def _bucket(self) -> Column:
+        keys = (F.col(key).cast(self._types[key]) for key in self.lookup)
+        return F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)).cast("int")
 
     def _scan(self, releases: Sequence[Release]) -> DataFrame:
         if not releases:
@@ -103,14 +157,6 @@ class KeyedTable(Table):
     A batch writes only its own rows; reading takes each key from the last batch that holds it.
     """
 
-    def read(self) -> DataFrame:
-        releases = self._live_releases()
-        rows = self._scan(releases)
-        if len(releases) > 1:
-            last = self._scan(releases[1:]).groupBy(self.keys).agg(F.max("_batch").alias("_last"))
-            rows = join_on(rows, last, self.keys, "left").where("_batch = coalesce(_last, _batch)")
-        return rows.where("_cleared IS NULL").select(self.columns)
-
     def create(self, rows: DataFrame) -> None:
         """Store the table's first rows. A table that exists is left as it is."""
         if not self.exists():
@@ -125,6 +171,25 @@ class KeyedTable(Table):
             parts.append(clear.select(*self.keys, F.lit(True).alias("_cleared")))
         self._add(stack(parts), once)
 
+    def _combine(self, releases: Sequence[Release], wanted: Column) -> DataFrame:
+        rows = super()._combine(releases, wanted)
+        if len(releases) < 2:
+            return rows
+        later = super()._combine(releases[1:], wanted)
+        last = later.groupBy(self.keys).agg(F.max("_batch").alias("_last"))
+        return join_on(rows, last, self.keys, "left").where("_batch = nvl(_last, _batch)").drop("_last")
+
+
+def newest_tier(sizes: Sequence[int]) -> int:
+    """How many of the last batches belong together: none outweighs all those after it.
+
+    A merge so at least doubles the batch that an old row is in, which can happen only a few times.
+    """
+    count, total = 1, sizes[-1]
+    while count < len(sizes) and sizes[-count - 1] <= total + sizes[-1]:
+        count, total = count + 1, total + sizes[-count - 1]
+    return count
+
 
 def absorb(
     facts: DataFrame,
@@ -142,7 +207,3 @@ def absorb(
     if not table.holds(once):
         batch = log.append(facts, once)
         table.upsert(derive(log.rows_of(batch)), once=once)
-
-
-def _last_snapshot(releases: Sequence[Release]) -> int:
-    return max((at for at, release in enumerate(releases) if release.label == _SNAPSHOT), default=0)

@@ -52,7 +52,9 @@ class LiveSittings(LiveTable):
         span = "started_at TIMESTAMP, ended_at TIMESTAMP"
         sitting = f"{person}, {span}, n_edits BIGINT, n_rows BIGINT"
         self._edits = LogTable(spark, f"{location}/edits", edit, PERSON)
-        self._sittings = KeyedTable(spark, f"{location}/sittings", sitting, [*PERSON, "started_at"])
+        self._sittings = KeyedTable(
+            spark, f"{location}/sittings", sitting, [*PERSON, "started_at"], lookup=PERSON
+        )
 
     def read(self) -> DataFrame:
         return self._sittings.read()
@@ -63,7 +65,7 @@ class LiveSittings(LiveTable):
     def _commit(self, batch: DataFrame, label: str) -> None:
         self._edits.append(batch.distinct(), label)
         arrivals = batch.groupBy(*PERSON).agg(F.min("edited_at").alias("since"))
-        reopened = join_on(touched(self.read(), batch, PERSON), arrivals, PERSON).where(
+        reopened = join_on(self._sittings.rows_of(batch), arrivals, PERSON).where(
             F.col("ended_at") >= F.col("since") - F.lit(PAUSE)
         )
         starts = stack([arrivals, reopened.withColumn("since", F.col("started_at"))])

@@ -29,6 +29,7 @@ TYPES = ["Full Paper", "Full Paper", "full paper", "Poster", "", "N/A", None, 'a
 TAGS = ["main", "main", "poster", "Poster", "01", "ws/edge", "caf\xe9"]
 PREAMBLES = ["c-p", "c-p", "c-p", "c-p", "c.p", "[c]+", "", None]
 NUMBERS = [*"1234567", "007", " 7\xa0", "+7", "-7", "7.0", "", "x", "\u0667", "2147483648", "7c-p8"]
+PAGES = [None, "0", "1", "02", "6 ", "20", "21", "x"]
 EMAILS = [
     *["hot@x.example"] * 6,
     *[" HOT@x.example\u2003", "", " ", "NA", "a;b@y.example", "\xc9@y.example", None],
@@ -70,7 +71,7 @@ GRANTS = [
 
 
 def awkward_tables(seed):
-    """The records of all ten tables."""
+    """The records of all tables."""
     maker = _Maker(seed)
     pick = maker.pick
     deadlines = [START, START, START + timedelta(hours=12), None]
@@ -110,6 +111,10 @@ def awkward_tables(seed):
             for _ in range(150)
         ],
         "source_files": maker.uploads(n_conferences=24),
+        "page_proofs": [
+            pick(proof_id=[key], paper_key=range(-20, 400), start_page=PAGES, end_page=PAGES)
+            for key in range(300)
+        ],
     }
 
 

@@ -109,8 +109,8 @@ def assert_same(actual, expected):
 
 
 def sheet_bytes(folder):
-    """The part files of a sheet, in name order."""
-    return b"".join(part.read_bytes() for part in sorted(Path(folder).glob("part-*")))
+    """The parts of a sheet, in order."""
+    return b"".join(part.read_bytes() for part in sorted(Path(folder).glob("part=*/*")))
 
 
 def sheet_rows(folder):
@@ -134,14 +134,16 @@ def side_by_side(request, run):
 
 @contextmanager
 def settings(spark, changed):
-    before = {key: spark.conf.get(key) for key in changed}
+    before = {key: spark.conf.get(key, None) for key in changed}
     for key, value in changed.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            spark.conf.unset(key)
+            if value is not None:
+                spark.conf.set(key, value)
 
 
 @contextmanager

@@ -4,18 +4,20 @@ import csv
 from pathlib import Path
 
 import pytest
+from pyspark.sql.types import StructType
 
 from colophon.cli import main
 from colophon.jobs import batch
 from colophon.jobs.checklist import checklist_from_files
 from colophon.jobs.export import export_proceedings
 from colophon.jobs.report import report_from_files
-from colophon.plans import checklist, registration
-from colophon.schemas import CHECKS
+from colophon.plans import checklist, overview, registration
+from colophon.schemas import CHECKS, TABLES
 from colophon.sinks.cross_tables import cross_table
 from colophon.sinks.quarantine import RejectedInput
+from colophon.sources.tables import read_table, read_tables, table_path
 from colophon.storage.releases import current_release, published
-from tests.support import assert_same, author, paper, rows, sheet_bytes, sheet_rows, toc_xml
+from tests.support import assert_same, author, paper, rows, sheet_rows, toc_xml
 
 ALPHA = 'Alpha: A "Quoted" Study'
 ANN = author("Ann", middle_name="B.", country="Peru")
@@ -72,7 +74,9 @@ def reasons(spark, output, *columns):
 
 def test_export_writes_the_publishers_dialect_in_document_order(spark, uploads, output):
     assert main(["export", f"{uploads}/main.xml", output], spark) == 0
-    assert sheet_bytes(f"{current_release(spark, output)}/sheets/conf_id=1/sheet=main.xml") == (
+    [file] = Path(current_release(spark, output)).glob("sheets/conf_id=1/sheet=main.xml/*/*")
+    assert file.name == "main.csv"
+    assert file.read_bytes() == (
         '"Full Paper","Beta & Gamma","Gil Ho:Univ X","gil@example.org",""\r\n'
         '"Short Paper","Alpha: A ""Quoted"" Study","Ann B. Cole:Univ X;Jörg Dahl:Lab Y, Inc.",'
         '"ann@example.org","jörg@example.org"\r\n'
@@ -94,7 +98,7 @@ def test_exported_sheets_hold_exactly_the_returned_lines(spark, awkward_dir, out
 def test_a_rerun_replaces_the_export_unless_it_is_strict_and_fails(spark, uploads, output):
     export_proceedings(spark, str(uploads.parent), output)
     first = Path(current_release(spark, output))
-    assert [p.read_bytes() for p in first.glob("sheets/*/sheet=none.xml/part-*")] == [b""]
+    assert [p.read_bytes() for p in first.glob("sheets/*/sheet=none.xml/*/*")] == [b""]
 
     # The cut-off file is damaged on purpose.
     faulty = {"main.xml": FILES["main.xml"][:-30], "poster.xml": toc_xml(paper(1, "Nobody's"))}
@@ -113,8 +117,8 @@ def test_a_checklist_can_be_filled_in_where_it_lies_and_judged(spark, uploads, o
     arguments = [f"{uploads}/rights.csv", f"{uploads}/main.xml", "conf-p", output]
     assert main(["checklist", *arguments], spark) == 0
     sheets = Path(current_release(spark, output), "sheets")
-    [part] = sheets.glob("conf_id=1/sheet=main.xml/part-*")
-    header, alpha, beta = sheet_rows(part.parent)
+    [part] = sheets.glob("conf_id=1/sheet=main.xml/*/main.csv")
+    header, alpha, beta = sheet_rows(part.parents[1])
     assert header == ["id", "p_title", "type", "author", "email", "doi", *CHECKS, "overall_check"]
     assert alpha[:4] == ["2", ALPHA, "Short Paper", "Ann B. Cole;Jörg Dahl"]
     assert beta[4:] == ["gil@example.org", "doi/10", *[""] * 7, "OK"]
@@ -130,6 +134,12 @@ def test_a_checklist_can_be_filled_in_where_it_lies_and_judged(spark, uploads, o
     verdicts = judged.select("id", "template_check", "overall_check", "overall_flag")
     assert_same(verdicts, [("2", "false", "FAIL", "bad"), ("10", None, "OK", "good")])
     assert rows(invalid, "id", "check_name") == [("10", "ccs_keyword_check")]
+    folder = f"{current_release(spark, f'{tmp_path}/judged')}/verdicts/conf_id=1/sheet=main.xml"
+    assert [[line[0], *line[-2:]] for line in sheet_rows(folder)] == [
+        ["id", "overall_check", "overall_flag"],
+        ["2", "FAIL", "bad"],
+        ["10", "OK", "good"],
+    ]
 
 
 @pytest.mark.parametrize(
@@ -156,7 +166,7 @@ def test_the_outer_mode_refuses_inputs_of_unequal_length(spark, uploads, output)
 
 def test_the_report_has_every_table(spark, uploads, output, capsys):
     inputs = [f"{uploads}/tracks.txt", f"{uploads}/form.csv"]
-    assert main(["report", *inputs, output, "--base-folder", str(uploads)], spark) == 0
+    assert main(["report", *inputs, output, "--flags", "--base-folder", str(uploads)], spark) == 0
     *entries, release = capsys.readouterr().out.splitlines()
     assert entries == ["01: 1", "main: 4", "other: 2", "ws/Edge: 0"]
 
@@ -195,6 +205,9 @@ def test_the_report_has_every_table(spark, uploads, output, capsys):
         ["Delta", "99"],
     ]
     assert table("other_status", "p_title", "username", "p_id") == [["Zeta", "o", "07"]] * 2
+    assert table("other_status", "r_flag", "p_flag") == [["good", "bad"]] * 2
+    assert table("Unregistered_Papers", "r_flag", "p_flag") == [["bad", "good"]] * 2
+    assert Path(release, "FullList/conf_id=1/part=00000/FullList.csv").exists()
 
 
 def test_the_report_skips_a_conference_whose_listed_files_are_absent(spark, uploads, output):
@@ -214,6 +227,24 @@ def test_loaded_uploads_answer_the_queries(spark, uploads, output):
     types = cross_table(cells, 1, "tag", "type", "n_papers")
     assert types.columns == ["tag", "Full Paper", "Poster", "Short Paper"]
     assert rows(types) == [("01", 0, 1, 0), ("main", 2, 0, 1)]
+    for name, schema in TABLES.items():
+        assert spark.read.parquet(table_path(data_dir, name)).schema == StructType.fromDDL(schema)
+    assert overview.publication_readiness(spark, data_dir).count() == 4
+    assert rows(read_table(spark, data_dir, "conferences")) == [(1, None, None, None, None)]
+
+
+def test_fields_under_other_names_are_loaded_by_their_aliases(spark, uploads, output):
+    renamed = {
+        "main.xml": toc_xml(paper(1, "Alpha", author("Ann", account_no="77"))),
+        "rights.csv": "Link,Title,Outside Copyright\ndoi/1,Alpha,yes\n",
+    }
+    write_files(uploads, renamed)
+    aliases = {"account_no": "profile_id", "Link": "DOI", "Outside Copyright": "Other Copyright"}
+    options = [word for pair in aliases.items() for word in ("--alias", *pair)]
+    assert main(["load", str(uploads.parent), output, *options], spark) == 0
+    papers, rights = read_tables(spark, current_release(spark, output), "papers", "rights_records")
+    assert papers.where("tag = 'main'").first().authors[0].author[0].profile_id == "77"
+    assert rows(rights, "doi", "other_copyright") == [("doi/1", "yes")]
 
 
 def test_the_command_line_reports_a_missing_file_without_a_trace(spark, uploads, output, capsys):

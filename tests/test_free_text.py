@@ -1,6 +1,10 @@
 """Institutions, attendees and sessions, on made-up records whose right answer is known."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import combinations
+from math import hypot, log
+from random import Random
+from statistics import mean
 
 from colophon.operators.attendees import attendee_list
 from colophon.operators.institutions import canonical_names
@@ -17,7 +21,6 @@ INSTITUTIONS = {
         "Dept. of Physics, The University of Erewhon",
         "University of Erewhon, Ruritania, Republic of",
         "University of Erewhon: Optics Group",
-        "University of Erewhon; Acme Labs",
         "Univeristy of Erewhon",
     ],
     ("Erewhon University", "eu.example"): ["Erewhon University, Port Town"],
@@ -42,8 +45,11 @@ def test_spellings_of_one_institution_get_one_name_and_look_alikes_keep_theirs(s
         for spelling in [name, name, name, *others]
     ]
     strangers = [member("Guest College", "erewhon.example"), member(" ", "x"), member(None, "x")]
-    papers = frame(spark, "papers", [paper(1, "T", *members, *strangers, None)])
+    both = "Acme Laboratories;; Univ. of Erewhon ;Acme Labs, Inc."
+    team = [*members, *strangers, member(both, "acme.example"), None]
+    papers = frame(spark, "papers", [paper(1, "T", *team)])
     expected = [(one, name) for (name, _), more in INSTITUTIONS.items() for one in [name, *more]]
+    expected.append((both, "Acme Labs, Inc.; University of Erewhon"))
     found = canonical_names(papers).select("affiliation", "canonical_name")
     assert_same(found, [*expected, ("Guest College", "Guest College")])
 
@@ -53,7 +59,8 @@ def test_every_affiliation_gets_one_of_the_used_spellings(spark, data_dir):
     used = [spelling for spelling in used if spelling and spelling.strip()]
     found = rows(overview.affiliation_canonical_names(spark, data_dir))
     assert sorted(row[0] for row in found for _ in range(row[2])) == sorted(used)
-    assert {row[1] for row in found} <= {spelling.strip() for spelling in used}
+    printed = {name for row in found for name in row[1].split("; ")}
+    assert printed <= {one.strip() for spelling in used for one in spelling.split(";")}
 
 
 def test_attendees_are_split_tidied_and_merged(spark):
@@ -82,6 +89,21 @@ def test_attendees_are_split_tidied_and_merged(spark):
     ]
 
 
+def test_commas_and_middle_names_keep_people_whole_and_apart(spark):
+    people = {
+        "Wei Ming Li; Wei Hua Li; Wei Li; Wei H. Li": ["Wei Ming Li", "Wei Hua Li", "Wei Li"],
+        "Cole, Ann, Dahl, Jorg": ["Ann Cole", "Jorg Dahl"],
+        "van der Berg, Jan Willem": ["Jan Willem van der Berg"],
+        "Ann Cole, Bob": ["Ann Cole", "Bob"],
+        "Ruiz Sol, Ana": ["Ana Ruiz Sol"],
+    }
+    forms = [registration(key, "T", text, conf_id=key) for key, text in enumerate(people)]
+    papers = [paper(1, "T", author("Ana", "Ruiz Sol"), conf_id=4)]
+    found = attendee_list(frame(spark, "registrations", forms), frame(spark, "papers", papers))
+    expected = [(key, name) for key, names in enumerate(people.values()) for name in names]
+    assert_same(found.select("conf_id", "attendee"), expected)
+
+
 def test_no_attendee_is_listed_twice(spark, data_dir):
     found = rows(attendance.attendee_name_extraction(spark, data_dir), "conf_id", "attendee")
     assert len({(conf_id, *plain.words(name)) for conf_id, name in found}) == len(found) > 0
@@ -104,3 +126,25 @@ def test_every_paper_has_one_slot_in_a_session_on_one_of_its_words(spark, data_d
     assert all(sorted(taken) == [1, 2, 3, 4, 5][: len(taken)] for taken in slots.values())
     keys = [one["paper_key"] for one in load(data_dir, "papers")]
     assert sorted(row[4] for row in programme) == sorted(keys)
+
+
+def test_sessions_are_far_more_coherent_than_a_random_split(spark, sample_dir):
+    programme = sorted(rows(overview.session_topic_groups(spark, sample_dir)))
+    titles = [set(plain.words(row[-1])) for row in programme]
+    counts = Counter(word for title in titles for word in title)
+    idf = {word: log(len(titles) / count) for word, count in counts.items()}
+
+    def coherence(dealt):
+        sessions = defaultdict(list)
+        for row, title in zip(programme, dealt):
+            sessions[row[:2]].append(title)
+        return mean(
+            sum(idf[word] ** 2 for word in a & b) / hypot(*map(idf.get, a)) / hypot(*map(idf.get, b))
+            for session in sessions.values()
+            for a, b in combinations(filter(None, session), 2)
+        )
+
+    random = Random(0)
+    shuffled = sorted(zip(programme, titles), key=lambda pair: (pair[0][0], random.random()))
+    assert coherence(titles) > 3 * coherence(title for _, title in shuffled)
+    assert "aware" not in {row[3] for row in programme}

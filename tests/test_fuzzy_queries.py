@@ -53,15 +53,27 @@ def test_missing_doi_recovery(spark, data_dir):
     def by_title(paper, record):
         return words(plain.clean_title(record)) == words(paper["paper_title"]) != []
 
-    def by_contact(paper, record):
-        return addresses(paper) & set((plain.cell(record["email"]) or "").lower().split()[:1])
+    def contact(record):
+        return next(iter((plain.cell(record["email"]) or "").lower().split()), None)
+
+    def identity(paper):
+        return tuple(words(paper["paper_title"])) or paper["paper_key"]
+
+    def offer(rule, records, fitting):
+        ids = [(record["rights_id"], plain.cell(record["doi"])) for record in fitting]
+        return rule, len(records), *min(ids, default=(None, None))
 
     def suggestion(paper):
-        for rule, fits in (("title", by_title), ("contact", by_contact)):
-            records = [record for record in spare[paper["conf_id"]] if fits(paper, record)]
-            if found := [(record["rights_id"], plain.cell(record["doi"])) for record in records]:
-                return rule, len(found), *min(found)
-        return "none", 0, None, None
+        records = spare[paper["conf_id"]]
+        rivals = [other for other in lost if other["conf_id"] == paper["conf_id"]]
+        if found := [record for record in records if by_title(paper, record)]:
+            return offer("title", found, found)
+        found = [record for record in records if contact(record) in addresses(paper)]
+        found = [record for record in found if not any(by_title(p, record) for p in rivals)]
+        rivals = [p for p in rivals if not any(by_title(p, record) for record in records)]
+        taken = {one for p in rivals if identity(p) != identity(paper) for one in addresses(p)}
+        sole = [record for record in found if contact(record) not in taken]
+        return offer("contact" if sole else "ambiguous" if found else "none", found, sole)
 
     lost = [paper for key in titled.keys() - taken for paper in titled[key]]
     expected = [(paper["paper_key"], paper["conf_id"], *suggestion(paper)) for paper in lost]
@@ -69,13 +81,19 @@ def test_missing_doi_recovery(spark, data_dir):
 
 
 def test_repeat_publications(spark, data_dir):
+    conferences = {one["conf_id"]: one for one in load(data_dir, "conferences")}
+
+    def turn(paper):
+        dates = map(conferences.get(paper["conf_id"], {}).get, ("edition_year", "deadline"))
+        return [(date is None, date) for date in dates], paper["paper_key"]
+
     earlier, expected = defaultdict(list), []
-    for paper in sorted(load(data_dir, "papers"), key=lambda paper: paper["paper_key"]):
+    for paper in sorted(load(data_dir, "papers"), key=turn):
         title = tuple(words(paper["paper_title"]))
         firsts = [other for other in earlier[title] if addresses(other) & addresses(paper)]
         if title and firsts:
-            pair = (paper, firsts[0])
-            expected.append([one[key] for one in pair for key in ("paper_key", "conf_id")])
+            ids = [one[key] for one in (paper, firsts[0]) for key in ("paper_key", "conf_id")]
+            expected.append([*ids, "duplicate" if ids[1] == ids[3] else "republished"])
         earlier[title].append(paper)
     assert expected
     assert_same(audits.repeat_publications(spark, data_dir), expected)

@@ -1,12 +1,9 @@
-"""The graph algorithms with shares so small that their distributed paths do the work."""
+"""The graph algorithms on chains, hubs and random graphs, against textbook versions."""
 
 from random import Random
 
 import pyarrow as pa
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
-from colophon.graph import kernels
 from colophon.graph.components import star_edges, with_components
 from colophon.graph.matching import maximum_matching
 from colophon.graph.search import nearest_sources
@@ -16,8 +13,6 @@ from tests.support import assert_same, rows
 LINK = pa.schema(
     {"conf_id": pa.int64(), "address": pa.string(), "paper_key": pa.int64(), "via": pa.int64()}
 )
-AUTHORS = st.sets(st.tuples(st.integers(0, 1), st.sampled_from("abcdefgh")), min_size=1, max_size=3)
-GRAPHS = st.dictionaries(st.integers(-3, 20), AUTHORS, min_size=1)
 
 
 def link_table(authors_of, sources=()):
@@ -44,19 +39,14 @@ def assert_maximum_matching(chosen, authors_of):
     assert len(chosen) == plain.matching_size(authors_of)
 
 
-@settings(deadline=None, database=None)
-@given(GRAPHS)
-def test_matching_within_a_task_is_maximum(authors_of):
-    chosen = kernels.match_most(link_table(authors_of).drop_columns("via"))
-    assert_maximum_matching(rows(chosen), authors_of)
-
-
-@settings(deadline=None, database=None)
-@given(GRAPHS)
-def test_search_within_a_task_finds_the_lowest_nearest_source(authors_of):
-    sources = {paper for paper in authors_of if paper % 4 == 0}
-    expected = [(paper, *found) for paper, found in plain.nearest(authors_of, sources).items()]
-    assert_same(kernels.search_outward(link_table(authors_of, sources)), expected)
+def small_graphs():
+    """Hundreds of conferences, each with a few papers by one to three of a few authors."""
+    random = Random(0)
+    return {
+        100 * conf_id + paper: {(conf_id, a) for a in random.sample("abcdefgh", random.randint(1, 3))}
+        for conf_id in range(10, 300)
+        for paper in range(conf_id % 12)
+    }
 
 
 def test_components_span_any_number_of_shares(spark):
@@ -71,19 +61,21 @@ def test_components_span_any_number_of_shares(spark):
         assert common in group
 
 
-def test_search_in_an_oversized_conference_goes_hop_by_hop_until_it_fits(spark):
+def test_search_finds_the_lowest_nearest_source_at_any_distance(spark):
     unreachable = chain(3, range(200, 230))
     authors_of = {**chain(1, range(24)), **tangle(2, range(100, 140), 30), **unreachable}
-    sources = {0, 22, 101, 102, 103}
+    authors_of.update(small_graphs())
+    sources = {0, 22, 101, 102, 103, *(paper for paper in small_graphs() if paper % 7 == 0)}
     links = spark.createDataFrame(link_table(authors_of, sources))
-    found = nearest_sources(links, edges_per_task=40)
+    found = nearest_sources(links)
     expected = [(paper, *found) for paper, found in plain.nearest(authors_of, sources).items()]
     assert_same(found.select("paper_key", "hops", "via"), expected)
 
 
-def test_matching_in_an_oversized_conference_is_maximum(spark):
+def test_the_matching_is_maximum(spark):
     forced = {**chain(1, range(7)), 7: {(1, "a7")}}
     authors_of = {**forced, **tangle(2, range(100, 125), 20), **chain(3, range(200, 203))}
+    authors_of.update(small_graphs())
     links = spark.createDataFrame(link_table(authors_of))
-    chosen = rows(maximum_matching(links, edges_per_task=10), "conf_id", "address", "paper_key")
+    chosen = rows(maximum_matching(links), "conf_id", "address", "paper_key")
     assert_maximum_matching(chosen, authors_of)

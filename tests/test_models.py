@@ -8,7 +8,7 @@ from colophon.models import paper_risks
 from colophon.plans import predictions
 from colophon.schemas import CHECKS, TABLES
 from tests import plain
-from tests.support import author, frame, load, paper, rows, write_tables
+from tests.support import author, frame, load, paper, registration, rows, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -80,6 +80,32 @@ def test_held_out_checks_do_not_influence_the_risks(spark, awkward_dir, tmp_path
     assert all(0 <= risk <= 1 for risk in before.values())
 
 
+def test_held_out_decisions_do_not_influence_the_title_scores(spark, awkward_dir, tmp_path):
+    def flipped_if_held_out(label):
+        held_out = label["reg_id"] % 5 == 0 and label["is_match"] is not None
+        return {**label, "is_match": not label["is_match"]} if held_out else label
+
+    changed_dir = changed_copy(awkward_dir, tmp_path, "match_labels", flipped_if_held_out)
+    before, after = (
+        {row[:2]: row[3] for row in rows(predictions.title_match_model(spark, folder))}
+        for folder in (awkward_dir, changed_dir)
+    )
+    assert before and after == pytest.approx(before)
+
+
+def test_held_out_registrations_do_not_influence_the_risks(spark, tmp_path_factory):
+    def scored(registered):
+        forms = [registration(key, f"Title {key}") for key in registered]
+        data_dir = write_tables(tmp_path_factory.mktemp("forms"), papers=papers, registrations=forms)
+        found = rows(predictions.no_show_risk_model(spark, data_dir), "paper_key", "risk")
+        return dict(found)
+
+    papers = [paper(key, f"Title {key}", author("Ann"), tag=f"t{key % 3}") for key in range(60)]
+    training = [key for key in range(0, 60, 3) if key % 5]
+    before = scored(training)
+    assert before and scored([*training, *range(0, 60, 5)]) == pytest.approx(before)
+
+
 def test_held_out_countries_do_not_influence_the_guesses(spark, awkward_dir, tmp_path):
     def moved_if_held_out(one):
         moved = [{**person, "country": "Atlantis"} for person in plain.people(one)]

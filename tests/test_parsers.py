@@ -3,6 +3,8 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from colophon.sinks.sheets import read_sheets, write_sheets
 from colophon.sources.intake import FORMS, MANIFESTS, TOCS
@@ -27,13 +29,20 @@ DOCUMENTS = [
     f"<r><paper><authors>{AUTHOR}</authors><paper_type a='1'>T</paper_type><authors/></paper></r>",
     f"<r><paper><authors>x{AUTHOR}</authors><paper_title a='1'/></paper></r>",
     "<?xml version='1.0' encoding='UTF-8'?>\r\n<r><paper/></r>",
+    *["<r><Paper/></r>", "<r><x:y/></r>", "<r><r></r><paper/></r>"],
+    "<r><paper><paper_title>Real</paper_title><Paper_Title>Other</Paper_Title></paper></r>",
+    f'<!DOCTYPE r [<!ENTITY own "text">]>{TITLE.format("&own;")}',
 ]
 
 
 def parse(spark, kind, contents):
     uploads = [upload(key, "file", content) for key, content in enumerate(contents)]
-    packed = dict(rows(kind.pack(frame(spark, "source_files", uploads)), "file_id", "records"))
-    return [packed[key] for key in range(len(contents))]
+    parsed = kind.parse(frame(spark, "source_files", uploads))
+    records = {key: [] for (key,) in rows(parsed.readable, "file_id")}
+    record = F.struct(*StructType.fromDDL(kind.schema).names)
+    for key, values in rows(parsed.records.orderBy(kind.position).select("file_id", record)):
+        records[key].append(values)
+    return [records.get(key) for key in range(len(contents))]
 
 
 def random_texts(pieces, longest):
@@ -56,11 +65,11 @@ def test_markup_within_a_leaf_does_not_disturb_the_other_values(spark):
         assert (plain.people(first)[0]["first_name"], second["paper_title"]) == ("Ann", "Next")
 
 
-def test_where_xml_is_read_differently_from_python(spark):
+def test_names_keep_their_case_and_only_ill_formed_files_are_broken(spark):
     other_case, unbound_prefix, root_within_root = parse(
         spark, TOCS, ["<r><Paper/></r>", "<r><x:y/></r>", "<r><r></r></r>"]
     )
-    assert (len(other_case), unbound_prefix, root_within_root) == (1, [], None)
+    assert (other_case, unbound_prefix, root_within_root) == ([], None, [])
 
 
 def test_csv(spark):
@@ -70,9 +79,9 @@ def test_csv(spark):
 
 
 def test_written_sheets_keep_every_character(spark, tmp_path):
-    lines = list(enumerate(random_texts([*'",a \\\n\r\t#', "\r\n", "\xe9"], longest=6)))
+    lines = list(enumerate(random_texts([*'",a \\\n\r\t#', "\r\n", "\xe9"], longest=6), 1))
     table = spark.createDataFrame(lines, ["id", "text"])
-    write_sheets(table, f"{tmp_path}/sheet", [], ["id"], ["text", "id"])
+    write_sheets(table, f"{tmp_path}/sheet", [], "id", ["text", "id"])
     assert sheet_rows(tmp_path / "sheet")[1:] == [[text, str(key)] for key, text in lines]
     read_back = read_sheets(spark, f"{tmp_path}/sheet").fillna("")
     assert_same(read_back, [(text, str(key)) for key, text in lines])
@@ -97,7 +106,7 @@ def test_files_that_are_empty_or_not_utf8_are_broken(spark, tmp_path):
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
     uploads = read_files(spark, {name: str(tmp_path / name) for name in contents})
-    problems = dict(rows(MANIFESTS.pack(uploads), "path", "problem"))
+    problems = dict(rows(MANIFESTS.scan(uploads).files, "path", "problem"))
     assert problems == {name: name for name in contents}
 
 

@@ -1,5 +1,6 @@
 """The building blocks for hot keys give the plain result, while spreading the work."""
 
+import re
 from fractions import Fraction
 from pathlib import Path
 from random import Random
@@ -11,22 +12,27 @@ from pyspark.sql import functions as F
 
 from colophon.operators.similarity import sharing_words, within_edit_distance
 from colophon.scaling.joins import join_on, pair_up, touched
-from colophon.scaling.ordering import number_rows, with_previous_values
+from colophon.scaling.ordering import number_rows, with_previous_maximum, with_previous_values
 from colophon.scaling.work import in_batches
 from colophon.sinks import sheets
-from colophon.storage.scratch import materialize, shared_folder, short_lived
+from colophon.storage.scratch import materialize, release, shared_folder, short_lived
 from tests import plain
-from tests.support import assert_same, physical_plan, rows, settings, sheet_rows
+from tests.support import assert_same, physical_plan, rows, settings
 
 
 @pytest.fixture
 def as_if_large(spark):
-    """Nothing is small enough to be broadcast, and a few kilobytes are a hot partition."""
+    """Nothing is small enough to be broadcast, and a few kilobytes are a hot partition.
+
+    None of the library's recommended settings for joins applies.
+    """
     with settings(
         spark,
         {
             "spark.sql.shuffle.partitions": "16",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "0",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
@@ -58,6 +64,12 @@ def test_previous_values_carry_across_tasks(skewed):
     assert_same(with_previous_values(skewed, ["key"], ["id"], ["value"]), expected)
 
 
+def test_the_previous_maximum_carries_across_tasks(skewed):
+    earlier = Window.partitionBy("key").orderBy("order").rowsBetween(Window.unboundedPreceding, -1)
+    expected = skewed.withColumn("previous", F.max("value").over(earlier))
+    assert_same(with_previous_maximum(skewed, ["key"], ["order"], "value"), expected)
+
+
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(skewed):
     joined = join_on(skewed, skewed.groupBy("key").count(), ["key"], "left")
     assert len(joined.collect()) == 9000
@@ -79,12 +91,26 @@ def test_an_outer_match_splits_a_hot_key_on_either_side(spark, skewed, hot_side)
     assert "skew=true" in physical_plan(paired)
 
 
-def test_a_large_sheet_is_written_by_many_tasks_in_order(skewed, tmp_path, monkeypatch):
-    monkeypatch.setattr(sheets, "SINGLE_FILE_ROWS", 100)
-    lines = skewed.withColumn("hot", F.isnull("key"))
-    sheets.write_publisher_sheets(lines, f"{tmp_path}/out", ["hot"], ["id"], ["id"], lines)
-    assert len(list(tmp_path.glob("out/hot=true/part-*"))) > 3
-    assert sheet_rows(tmp_path / "out/hot=true") == [[str(key)] for key in range(0, 9000, 3)]
+def test_an_outer_match_shuffles_the_rows_of_each_side_once(spark, skewed):
+    others = spark.range(400, 600).select(F.col("id").alias("key"), F.hash("id").alias("payload"))
+    paired = pair_up(skewed, others, ["key"], "outer")
+    paired.collect()
+    final_plan = physical_plan(paired).partition("Initial Plan")[0]
+    # One shuffle for each side, and one of the keys' counts that serves both.
+    assert len(re.findall(r"- Exchange", final_plan)) == 3
+
+
+def test_a_sheets_files_depend_only_on_its_own_rows(spark, tmp_path):
+    small, huge = (spark.range(1, n + 1).withColumn("size", F.lit(n)) for n in (5000, 200_000))
+    for name, lines in {"alone": small, "beside": small.union(huge)}.items():
+        sheets.write_sheets(lines, f"{tmp_path}/{name}", ["size"], "id", ["id"], None, 30_000)
+    [alone], [beside] = (list(tmp_path.glob(f"{one}/size=5000/*/*")) for one in ("alone", "beside"))
+    assert alone.read_bytes() == beside.read_bytes()
+    parts = sorted(tmp_path.glob("beside/size=200000/*/*"))
+    assert len(parts) == 7 and len({part.name for part in parts}) > 1
+    assert [part.read_text().split() for part in parts] == [
+        ["id", *map(str, range(1, 200_001)[at : at + 30_000])] for at in range(0, 200_000, 30_000)
+    ]
 
 
 @pytest.mark.parametrize("keys", [[5], [7, 7, 7, 8], [-(2**63), -1, 2**62 + 1, 2**63 - 1]])
@@ -104,6 +130,15 @@ def test_a_short_lived_block_removes_only_its_own_tables(spark):
     assert is_there(kept) and not is_there(passing)
 
 
+def test_only_a_table_that_was_materialized_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    given, own = spark.read.parquet(f"{tmp_path}/given"), materialize(spark.range(3))
+    release(given, own.limit(1))
+    assert given.count() == own.count() == 3
+    release(own)
+    assert not Path(own.inputFiles()[0].removeprefix("file:")).parent.exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -1,5 +1,6 @@
 """Stored tables reach the same state however their input is batched, ordered or interrupted."""
 
+import re
 from datetime import timedelta
 
 import pytest
@@ -13,15 +14,17 @@ from colophon.jobs.upkeep import EditedChecklist, RefreshedChecklist
 from colophon.schemas import CHECKS
 from colophon.sources.intake import TOCS
 from colophon.sources.tables import read_tables
-from colophon.storage.tables import KeyedTable, LogTable
+from colophon.storage.tables import KeyedTable, LogTable, newest_tier
 from tests.awkward import START
 from tests.support import (
     assert_same,
     author,
     frame,
     paper,
+    physical_plan,
     rows,
     run_statement,
+    settings,
     sheet_rows,
     stopped_before_commit,
     toc_xml,
@@ -35,7 +38,7 @@ def test_a_keyed_table_replaces_clears_and_compacts(spark, tmp_path):
     def pairs(*records):
         return spark.createDataFrame(records, PAIR)
 
-    table = KeyedTable(spark, str(tmp_path), PAIR, ["key"], max_batches=2)
+    table = KeyedTable(spark, str(tmp_path), PAIR, ["key"])
     table.create(pairs((1, "a"), (1, "b"), (2, "c"), (3, "d")))
     table.create(pairs((9, "ignored")))
     earlier = table.read()
@@ -44,11 +47,45 @@ def test_a_keyed_table_replaces_clears_and_compacts(spark, tmp_path):
     table.upsert(pairs((4, None)))
     table.upsert(pairs((1, "replayed")), once="second")
     assert_same(table.read(), [(1, "e"), (3, "d"), (4, None)])
-    assert all("snapshot" in file for file in table.read().inputFiles())
-    assert len(table.superseded()) == 3
+    table.compact()
+    assert_same(table.read(), [(1, "e"), (3, "d"), (4, None)])
+    assert all("merged" in file for file in table.read().inputFiles())
+    # The labelled batch stays, for a replay to read.
+    assert len(table.superseded()) == 2
     assert earlier.count() == 4
 
 
+def test_small_batches_are_merged_without_rewriting_the_large_one(spark, tmp_path):
+    def pairs(keys, value):
+        return spark.range(*keys).select(F.col("id").cast("int"), value).toDF("key", "value")
+
+    table = KeyedTable(spark, str(tmp_path), PAIR, ["key"], merge_width=3)
+    with settings(spark, {"parquet.block.row.count.limit": "500"}):
+        table.create(pairs([50_000], F.md5(F.col("id").cast("string"))))
+    first_files = set(table.read().inputFiles())
+    for key in range(3):
+        table.upsert(pairs([key, key + 2], F.lit(f"v{key}")), clear=pairs([9, 10], F.lit("")))
+    assert len(set(table.read().inputFiles()) - first_files) == 1
+    assert first_files < set(table.read().inputFiles())
+    found = table.rows_of(spark.createDataFrame([(0,), (2,), (9,)], "key BIGINT"))
+    assert_same(found, [(0, "v0"), (2, "v2")])
+
+    nearby = table.near(spark.createDataFrame([(0,), (49_999,)], "key INT"))
+    assert 2 <= nearby.count() < 60
+    assert re.search(r"PushedFilters: \[[^]]*In\(_bucket, \[\d+,\d+]", physical_plan(nearby))
+
+
+def test_hundreds_of_batches_are_each_rewritten_only_a_few_times():
+    sizes, rewritten = [10_000], 0
+    for _ in range(500):
+        sizes.append(1)
+        if (tier := newest_tier(sizes)) >= 8:
+            sizes[-tier:] = [sum(sizes[-tier:])]
+            rewritten += sizes[-1]
+        assert sizes[0] == 10_000 and len(sizes) < 20
+    assert rewritten < 500 * 6
+
+
 def test_a_log_hides_a_stopped_append_and_stores_its_replay_once(spark, tmp_path):
     log = LogTable(spark, f"{tmp_path}/log", PAIR, ["key"])
     batch = spark.createDataFrame([(1, "a")], PAIR)
