@@ -7,7 +7,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
@@ -27,6 +27,7 @@ BROADCAST_ROWS = 1_000_000
 
 _CHUNK_BYTES = 2 << 20
 _ROW_BYTES = 64
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text() -> Column:
@@ -50,11 +51,18 @@ def chunks(batches: Batches, column: str = "text") -> Iterator[pa.RecordBatch]:
     for batch in batches:
         measure = pc.list_value_length if batch[column].type.num_fields else pc.binary_length
         sizes = measure(batch[column]).fill_null(0).to_numpy() + _ROW_BYTES
-        starts = np.flatnonzero(changes(running_total(sizes)[:-1] // _CHUNK_BYTES))
+        even_size = sizes.sum() // max(round(sizes.sum() / _CHUNK_BYTES), 1) + 1
+        starts = np.flatnonzero(changes(running_total(sizes)[:-1] // even_size))
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Hand Python a few chunks at a time instead of 64 MB, unless the session sets its own limit."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, 2 * _CHUNK_BYTES)
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
@@ -63,9 +71,12 @@ def map_batches(
     layout = to_arrow_schema(schema)
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+        # With one allocator, NumPy can reuse the memory that Arrow has freed, and the reverse.
+        pa.set_memory_pool(pa.system_memory_pool())
         for columns in work(batches):
             yield pa.record_batch([columns[name] for name in layout.names], schema=layout)
 
+    limit_arrow_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 

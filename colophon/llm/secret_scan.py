@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colophon.llm.corpus import Columns, describe_rows, whole_text
+from colophon.llm.corpus import Columns, describe_rows, limit_arrow_batches, whole_text
 from colophon.llm.layers import BASE64, PERCENT_ESCAPE, UNICODE_ESCAPE, Span, inner_layers
 
 # Each kind of secret: its pattern, and how long the group ``value`` must be for a match to count.
@@ -62,6 +62,7 @@ def scan_secrets(docs: DataFrame, carry: Sequence[str] = ("doc_id",)) -> DataFra
 
 def redact_secrets(docs: DataFrame, placeholder: str = "<SECRET>") -> DataFrame:
     """``docs`` with ``placeholder`` for every stretch of findings. A null text stays null."""
+    limit_arrow_batches(docs.sparkSession)
     redact = F.arrow_udf(lambda texts: _redact(placeholder, texts), "string")
     return docs.withColumn("text", redact(F.make_valid_utf8(F.col("text").cast("string"))))
 
