@@ -40,8 +40,8 @@ from colophon.llm.partenum import Similarity
 from colophon.scaling.joins import join_on
 from colophon.storage.scratch import materialize, materialize_counted, release
 
-# A tile is one or two blocks of a group. A block has about so many shingles or members at most.
-BLOCK_SHINGLES = 1 << 18
+# A tile is one or two blocks of a group. A block has about so many bytes or members at most.
+BLOCK_BYTES = 2 << 20
 BLOCK_MEMBERS = 1 << 10
 
 _SHINGLES_PER_SHARD = 2_000_000
@@ -134,11 +134,13 @@ def _classes(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFr
         digests = [xxhash.xxh3_128_digest(values[a:b]) for a, b in pairwise(offsets.tolist())]
         return {**columns_of(chunk), "n_shingles": np.diff(offsets), "digest": digests}
 
-    schema = f"{KEY_SCHEMA}, n_shingles long, digest binary"
-    rows = materialize(map_chunks(keyed_texts(docs), digest, schema))
+    texts = keyed_texts(docs).withColumn("n_bytes", F.octet_length("text"))
+    schema = f"{KEY_SCHEMA}, n_bytes int, n_shingles long, digest binary"
+    rows = materialize(map_chunks(texts, digest, schema))
     sets = rows.where(F.col("n_shingles") > 0).groupBy("digest", "n_shingles")
-    classes = sets.agg(_first_key().alias("first")).select("digest", "n_shingles", "first.*")
-    return rows, materialize(classes.withColumn("node", F.monotonically_increasing_id()))
+    classes = sets.agg(_first_key().alias("first"), F.max("n_bytes").alias("n_bytes"))
+    numbered = classes.select("*", "first.*", F.monotonically_increasing_id().alias("node"))
+    return rows, materialize(numbered.drop("first"))
 
 
 def _groups(
@@ -154,7 +156,7 @@ def _groups(
     shared = materialize(exchange([source], n_shards, _keep_shared, "signature long, node long"))
     spokes = star_edges(shared, "node", ["signature"])
     pairs = spokes.select("a", F.explode(F.array("a", "b"))).toDF("pivot", "node").distinct()
-    blocks = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_MEMBERS))
+    blocks = F.greatest(F.col("n_bytes") / BLOCK_BYTES, F.lit(1 / BLOCK_MEMBERS))
     weighed = classes.select("node", *KEY, F.least(blocks, F.lit(0.5)).alias("blocks"))
     listed = materialize(join_on(pairs, weighed, ["node"]))
     wanted = attach(texts, listed.select("node", *KEY).distinct(), KEY, "inner")
