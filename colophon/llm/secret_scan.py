@@ -84,10 +84,9 @@ def find_secrets(text: str) -> list[Finding]:
             if not layer.text or (layer.text, origin) in seen:
                 continue
             if len(layer.text) > allowance:
-                rest = _trace(trail, (0, len(content))) if depth else origin
-                depths.setdefault((OPAQUE, *rest), depth + 1)
-                if depth:
-                    break
+                depths.setdefault((OPAQUE, *origin), depth + 1)
+                # Halving bounds the cost of many such layers, and leaves room for the harmless.
+                allowance //= 2
                 continue
             allowance -= len(layer.text)
             seen.add((layer.text, origin))
