@@ -3,21 +3,22 @@
 1. The *normaliser* rewrites white space. Its state is the kind of byte that it read last.
 2. The *lexicon* is a trie from bytes to pieces. A character without a piece takes an arc that
    spells it in byte pieces.
-3. The *grammar* weighs a piece given the one before it. In a unigram model the weight is the piece's
-   negative log probability. In a BPE model it is infinite for neighbours that the merges would not
-   leave side by side, so the one path of finite weight is the BPE encoding.
+3. The *grammar* weighs a piece given the one before it. In a unigram model the weight is the
+   piece's negative log probability. In a BPE model it is infinite for neighbours that the merges
+   would not leave side by side, so the one path of finite weight is the BPE encoding.
 
 An input is composed with the cascade on the fly, and its encoding is the shortest path in the
 tropical semiring. Many inputs advance together, one byte per step.
 """
 
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from colophon.llm.arrays import Ragged, changes, look_up, ranges, running_total
+from colophon.llm.arrays import Ragged, look_up, running_total
 from colophon.llm.words import Words, index_words
 
 SPACE_MARK = "\u2581"
@@ -30,6 +31,9 @@ _SPACE = ord(" ")
 # How much more than the least likely piece a character without a piece costs in a unigram model.
 _FALLBACK_PENALTY = 10.0
 
+# Beyond this many bytes too few words are left for vector steps to pay, so arcs go one by one.
+_SIDE_BY_SIDE = 256
+
 
 class Normaliser(NamedTuple):
     """``copies[state, is_space]``: 0 drops a byte, 1 copies it, and 2 puts a space before it."""
@@ -83,7 +87,7 @@ class Lexicon(NamedTuple):
         return cls(labels, targets, pieces, joined.ravel())
 
     def cut(self, content: Ragged) -> Words:
-        """Split texts where no arc crosses. Every path passes there, so the parts are independent."""
+        """Split texts where no arc crosses. Every path passes there, so each part stands alone."""
         data = content.values
         opens = np.ones(len(data) + 1, bool)
         opens[1:-1] = ~self.joined[data[:-1].astype(np.uint16) << 8 | data[1:]]
@@ -174,7 +178,7 @@ class MergeGrammar(NamedTuple):
         return np.where(merged[places], np.inf, self.costs[pieces])
 
     def _merge_across(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-        """Replay both pieces' merges by rank, and see whether one across the gap ever comes first."""
+        """Replay both pieces' merges by rank, to see if one across the gap ever comes first."""
         merged, rows = np.zeros(len(before), bool), np.arange(len(before))
         while len(rows):
             gap = self.right[before] << 32 | self.left[after]
@@ -203,22 +207,32 @@ def shortest_paths(
     # Position 0 stands for the start of every word.
     sources = starts * (depths[starts] > 0)
     size = len(inputs.values) + 1
-    distance, last_piece, came_from = np.full(size, np.inf), np.full(size, NO_PIECE), np.zeros(size, int)
+    last_piece, came_from = np.full(size, NO_PIECE), np.zeros(size, np.int64)
+    distance = np.full(size, np.inf)
     distance[0] = 0
     order = np.argsort(depths[ends - 1], kind="stable")
-    for arcs in np.split(order, np.flatnonzero(changes(depths[ends[order] - 1]))[1:]):
+    steps = np.searchsorted(depths[ends[order] - 1], np.arange(_SIDE_BY_SIDE + 1))
+    *shallow, deep = np.split(order, steps)
+    for arcs in filter(len, shallow):
         lengths = distance[sources[arcs]] + grammar.weigh(last_piece[sources[arcs]], pieces[arcs])
         np.minimum.at(distance, ends[arcs], lengths)
         # Written in reverse, the longest of equally good arcs is the one that stays.
         best = arcs[lengths == distance[ends[arcs]]][::-1]
         last_piece[ends[best]], came_from[ends[best]] = pieces[best], starts[best]
+    weigh = cache(lambda *pair: grammar.weigh(*np.array(pair)[:, None])[0])
+    for start, end, piece in zip(starts[deep], ends[deep], pieces[deep]):
+        if (length := distance[start] + weigh(last_piece[start], piece)) < distance[end]:
+            distance[end], last_piece[end], came_from[end] = length, piece, start
 
-    emitted = np.full(len(inputs.values), NO_PIECE)
+    on_path = np.zeros(size, bool)
     reached = inputs.offsets[1:][inputs.lengths > 0]
     while len(reached):
-        origins, taken = came_from[reached], last_piece[reached]
-        emitted[origins] = taken
-        spelled = ranges(origins[taken == NO_PIECE], (reached - origins)[taken == NO_PIECE])
-        emitted[spelled] = byte_ids[inputs.values[spelled]]
-        reached = origins[depths[origins] > 0]
-    return inputs.holding(emitted.astype(np.int32)).where(emitted != NO_PIECE)
+        on_path[reached] = True
+        reached = came_from[reached]
+        reached = reached[depths[reached] > 0]
+    origins, taken = came_from[on_path], last_piece[on_path]
+    is_spelled = np.repeat(taken == NO_PIECE, np.flatnonzero(on_path) - origins)
+    emitted = np.full(len(inputs.values), NO_PIECE, np.int32)
+    emitted[origins] = taken
+    emitted[is_spelled] = byte_ids[inputs.values[is_spelled]]
+    return inputs.holding(emitted).where(emitted != NO_PIECE)

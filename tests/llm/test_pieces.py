@@ -54,6 +54,11 @@ def test_pieces_run_together_are_split_as_the_merges_would(codec, library):
     assert_agree(codec, library, [a + "".join(random.choices(pieces, k=2)) for a in pieces])
 
 
+def test_very_long_words_are_split_as_the_merges_would(codec, library):
+    bases = "".join(Random(0).choices("acgt", k=20_000))
+    assert_agree(codec, library, ["a" * 100_001, " " * 3001, "\xe9t" * 400, bases])
+
+
 @pytest.mark.parametrize("prefix", [True, False])
 @pytest.mark.parametrize("squeeze", [True, False])
 def test_a_unigram_model_takes_the_likeliest_path(model_file, tmp_path, prefix, squeeze):
