@@ -1,6 +1,6 @@
 """Operators that prepare a text corpus for training a language model.
 
-They take a DataFrame with ``doc_id`` and ``text`` and, unless they say otherwise, share these rules:
+They take a DataFrame with ``doc_id`` and ``text``. Unless they say otherwise:
 
 - A result has one row for each input row, so a repeated row gives a repeated result.
 - Rows that share a ``doc_id`` but not their text are different documents.

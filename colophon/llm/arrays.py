@@ -70,7 +70,7 @@ class Ragged(NamedTuple):
         values = parts.values[ranges(parts.offsets[self.values], sizes)]
         return Ragged(values, running_total(self.holding(sizes).sums()))
 
-    def padded(self, value: int, before: int | np.ndarray = 0, after: int | np.ndarray = 0):
+    def padded(self, value: int, before: int = 0, after: int | np.ndarray = 0) -> Ragged:
         """Each row with so many copies of ``value`` at its ends."""
         offsets = running_total(self.lengths + before + after)
         values = np.full(offsets[-1], value, self.values.dtype)

@@ -58,7 +58,7 @@ def chunks(batches: Batches, column: str = "text") -> Iterator[pa.RecordBatch]:
 
 
 def limit_arrow_batches(spark: SparkSession) -> None:
-    """Hand Python a few chunks at a time instead of 64 MB, unless the session sets its own limit."""
+    """Hand Python a few chunks at a time instead of 64 MB, unless the session has its own limit."""
     if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
         spark.conf.set(_ARROW_BATCH_BYTES, 2 * _CHUNK_BYTES)
 

@@ -78,7 +78,10 @@ def exchange(
 
 
 def find_hot_keys(
-    texts: DataFrame, n_bytes: int, keys_of: Callable[[Batches], Iterable[np.ndarray]], n_shards: int
+    texts: DataFrame,
+    n_bytes: int,
+    keys_of: Callable[[Batches], Iterable[np.ndarray]],
+    n_shards: int,
 ) -> HotKeys:
     """Estimate from a sample which keys have more records than a whole shard should hold.
 
@@ -137,7 +140,8 @@ def _pack(batches: Batches, source: int, stride: int) -> Iterator[Columns]:
             with pa.ipc.new_stream(sink, records.schema, options=options) as writer:
                 writer.write_batch(records.take(order[start:end]))
             parcels.append(sink.getvalue().to_pybytes())
-        yield {"target": targets[order[starts]], "source": [source] * len(starts), "parcel": parcels}
+        sources = [source] * len(starts)
+        yield {"target": targets[order[starts]], "source": sources, "parcel": parcels}
 
 
 def _unpack(batches: Batches, column: str) -> Iterator[tuple[int, Batches]]:

@@ -165,7 +165,7 @@ def _choose_vocabulary(texts: DataFrame, order: int, size: int) -> Vocabulary:
     seen = map_chunks(texts, count_words, "word string, count long")
     short = seen.where(F.octet_length("word").between(1, _LONGEST_ENTRY))
     totals = materialize(short.groupBy("word").agg(F.sum("count").alias("count")))
-    words = totals.orderBy(F.desc("count"), "word").limit(size).toArrow()
+    words = totals.orderBy(F.desc("count"), "word").limit(size).toArrow()["word"].combine_chunks()
     shaped = map_chunks(
         totals.select(F.col("word").alias("text")),
         lambda chunk: {"shape": shapes_of(chunk["text"])},
@@ -175,7 +175,7 @@ def _choose_vocabulary(texts: DataFrame, order: int, size: int) -> Vocabulary:
     shapes = by_variety.limit(_MAX_SHAPES).toArrow()
     release(totals)
     costs = np.log(shapes["count"].to_numpy() + 1)
-    return Vocabulary(order, words["word"].combine_chunks(), shapes["shape"].combine_chunks(), costs)
+    return Vocabulary(order, words, shapes["shape"].combine_chunks(), costs)
 
 
 def _adjusted_counts(texts: DataFrame, vocabulary: Vocabulary) -> list[DataFrame]:
@@ -241,7 +241,7 @@ def _interpolate(
         lower = shorter.select("gram", "probability").toDF("suffix", "lower")
         level = join_on(level, lower, ["suffix"])
     unseen = F.col("passed_on") * F.col("lower")
-    return level.select("gram", unseen.alias("unseen"), (F.col("own") + unseen).alias("probability"))
+    return level.select("gram", unseen, F.col("own") + unseen).toDF("gram", "unseen", "probability")
 
 
 def _weights(interpolated: DataFrame, level: DataFrame, vocabulary: Vocabulary) -> DataFrame:

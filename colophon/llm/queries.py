@@ -44,7 +44,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's perplexity under a model of the well-labelled ones, and whether it is kept."""
+    """Each document's perplexity under a model of the well-labelled ones, and its verdict."""
     docs = read(spark, data_dir)
     trusted = trusted_documents(docs, read(spark, data_dir, "labels"))
     return judge_by_perplexity(docs, trusted).drop("text_key")
@@ -73,7 +73,7 @@ def token_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's junk counts, its likeness to the well-labelled ones, and whether it is kept."""
+    """Each document's junk counts, its likeness to the well-labelled ones, and its verdict."""
     docs = read(spark, data_dir)
     trusted = trusted_documents(docs, read(spark, data_dir, "labels"))
     judged = apply_quality_rules(docs, fit_log_ratios(docs, trusted))

@@ -114,7 +114,7 @@ def _anchors(data: np.ndarray, window: int) -> np.ndarray:
 
 
 def _runs(window: int, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Every window of every text, in runs with their ``start``, ``anchor`` offset and its ``key``."""
+    """All windows, in runs that have a ``start`` and their anchor's offset and hash."""
     for chunk in chunks(batches):
         data, offsets = Ragged.of_bytes(chunk["text"])
         borders = np.concatenate([offsets, offsets - window + 1])

@@ -45,7 +45,9 @@ def prose(random: Random, n_words: int, syllables: str = "ka lo mi ren su ta vo
     """Words of one to three syllables, the earlier of which are the more common."""
     parts = syllables.split()
     weights = [1 / rank for rank in range(1, len(parts) + 1)]
-    words = ("".join(random.choices(parts, weights, k=random.randint(1, 3))) for _ in range(n_words))
+    words = (
+        "".join(random.choices(parts, weights, k=random.randint(1, 3))) for _ in range(n_words)
+    )
     return " ".join(words)
 
 

@@ -54,7 +54,9 @@ def test_every_overlap_is_found_and_nothing_else(spark):
         for item_id, item in listed
         for overlap in plain_overlaps(text, item)
     ]
-    found = find_overlaps(documents(spark, list(enumerate(texts)) * 2), benchmark(spark, listed * 2))
+    found = find_overlaps(
+        documents(spark, list(enumerate(texts)) * 2), benchmark(spark, listed * 2)
+    )
     assert len(expected) > 350
     assert_same(found.drop("text_key"), expected)
 

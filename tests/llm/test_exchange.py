@@ -45,7 +45,9 @@ def test_facts_are_broadcast_only_within_their_bound(spark, monkeypatch, limit,
 
 
 def test_trust_needs_good_labels_and_no_bad_one(spark):
-    opinions = [(1, 1, 0), (1, 1, None), (2, 1, 0), (2, 0, 0), (3, 1, 1), (4, None, 0), (None, 1, 0)]
+    opinions = [
+        (1, 1, 0), (1, 1, None), (2, 1, 0), (2, 0, 0), (3, 1, 1), (4, None, 0), (None, 1, 0)
+    ]
     labels = spark.createDataFrame(opinions, "doc_id long, quality int, toxic int")
     docs = documents(spark, [(key, "text") for key in (1, 2, 3, 4, 5, None)])
     assert rows(corpus.trusted_documents(docs, labels), "doc_id") == [(1,)]

@@ -65,7 +65,9 @@ def test_sets_right_on_the_threshold_share_a_signature(threshold):
         n_apart = int(n_shared / similarity.ratio) - n_shared
         for only_first in {0, n_apart // 2} if n_apart else ():
             items = np.arange(n_shared + n_apart) + random.randrange(2**40)
-            first, second = signatures(similarity, items[: only_first + n_shared], items[only_first:])
+            first, second = signatures(
+                similarity, items[: only_first + n_shared], items[only_first:]
+            )
             assert first & second
 
 
@@ -88,9 +90,10 @@ def test_every_link_is_found_though_groups_span_many_tiles(spark, families, tiny
 def test_components_are_exact_though_groups_span_many_tiles(spark, families, tiny_blocks):
     records = [*families, *ODD_ROWS, (None, families[0][1]), (9100, ODD_ROWS[-2][1] + " more")]
     sets, pairs = similar_pairs(records)
+    ids = [key for key, _ in records]
     marks = {row: {pair for pair in pairs if row in pair} for row in range(len(records))}
     expected = [
-        (records[row][0], len(sets[row]), min({records[r][0] for r in group} - {None}, default=None))
+        (ids[row], len(sets[row]), min({ids[other] for other in group} - {None}, default=None))
         for group in plain.groups(marks)
         for row in group
     ]

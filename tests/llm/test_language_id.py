@@ -35,9 +35,13 @@ def plain_code_length(samples, text, order):
     for at, byte in enumerate(text):
         excluded = set()
         for length in range(min(order, at), -1, -1):
-            offered = {b: n for b, n in followers[text[at - length : at]].items() if b not in excluded}
+            offered = {
+                b: n for b, n in followers[text[at - length : at]].items() if b not in excluded
+            }
             if offered:
-                bits -= log2(offered.get(byte, len(offered)) / (sum(offered.values()) + len(offered)))
+                bits -= log2(
+                    offered.get(byte, len(offered)) / (sum(offered.values()) + len(offered))
+                )
             if byte in offered:
                 break
             excluded.update(offered)

@@ -22,7 +22,7 @@ class Textbook:
     def __init__(self, sentences, order, n_tokens):
         self.order, self.n_tokens = order, n_tokens
         raw = Counter(
-            gram[start:] for tokens in sentences for gram in self.grams(tokens) for start in range(order)
+            gram[at:] for tokens in sentences for gram in self.grams(tokens) for at in range(order)
         )
         preceded = Counter(gram[1:] for gram in raw)
         self.followers, tallies = defaultdict(dict), defaultdict(Counter)

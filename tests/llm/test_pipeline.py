@@ -16,13 +16,17 @@ from tests.support import rows
 def write_corpus(folder, records, trusted_ids, items):
     def write(name, **columns):
         kinds = {"text": pa.string(), "lang": pa.string()}
-        arrays = {key: pa.array(values, kinds.get(key, pa.int64())) for key, values in columns.items()}
+        arrays = {
+            key: pa.array(values, kinds.get(key, pa.int64())) for key, values in columns.items()
+        }
         pq.write_table(pa.table(arrays), folder / f"{name}.parquet")
 
     keys, texts = ([record[at] for record in records] for at in (0, 1))
     unknown = dict.fromkeys(("lang", "n_chars", *CLASHING), [None] * len(records))
     write("documents", doc_id=keys, text=texts, **unknown)
-    write("labels", doc_id=trusted_ids, quality=[1] * len(trusted_ids), toxic=[0] * len(trusted_ids))
+    write(
+        "labels", doc_id=trusted_ids, quality=[1] * len(trusted_ids), toxic=[0] * len(trusted_ids)
+    )
     write("benchmark", item_id=range(len(items)), text=items)
     return str(folder)
 
@@ -31,7 +35,8 @@ def test_each_stage_acts_on_its_case_and_on_nothing_else(spark, tmp_path):
     random = Random(0)
     # The key is made up. Trusted text has some like it, so that it does not pass for junk.
     key = "0123456789abcdef0123"
-    texts = [prose(random, 200) for _ in range(150)] + [f"{key} {prose(random, 9)}" for _ in range(50)]
+    texts = [prose(random, 200) for _ in range(150)]
+    texts += [f"{key} {prose(random, 9)}" for _ in range(50)]
     item = " ".join(texts[7].split()[50:80])
     planted = {
         300: texts[0].upper().replace(" ", "!! "),

@@ -48,7 +48,9 @@ def test_the_score_is_the_mean_log_ratio_of_the_n_grams(spark):
 
     def ratio(gram):
         in_corpus = (raw[gram] + 1) / (raw.total() + n_buckets)
-        return log((target[gram] + n_buckets * in_corpus) / (target.total() + n_buckets) / in_corpus)
+        return log(
+            (target[gram] + n_buckets * in_corpus) / (target.total() + n_buckets) / in_corpus
+        )
 
     docs = documents(spark, records)
     found = apply_quality_rules(docs, fit_log_ratios(docs, docs.where("doc_id = 1"), n_buckets))

@@ -57,7 +57,9 @@ def test_exactly_the_repeats_of_earlier_documents_go(spark, window):
         return "".join(source[at : at + window + random.choice([-1, 0, 1, 40])] for at in starts)
 
     records = [(random.randrange(-50, 150), patchwork()) for _ in range(200)]
-    records += [*ODD_ROWS, (9007, ODD_ROWS[1][1]), (9008, ODD_ROWS[-2][1][9:]), (9009, "a" * window)]
+    records += [
+        *ODD_ROWS, (9007, ODD_ROWS[1][1]), (9008, ODD_ROWS[-2][1][9:]), (9009, "a" * window)
+    ]
     assert_same(result(spark, records, window), list(plain_result(records, window)))
 
 

@@ -42,7 +42,8 @@ WRAPPERS = {
 
 
 def plain_spans(text):
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "password|passwd|secret|token|api_?key"
+    assign = rf"""({names})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", f"(?ai){assign}", 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18)]
     found = [
         (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
@@ -94,7 +95,9 @@ def test_a_decompression_bomb_is_reported_and_hides_nothing_beside_it():
 
 def test_the_query_reports_the_matches_in_plain_sight(spark, tmp_path):
     random = Random(0)
-    pieces = [*"=:\"' \n\xe9\U0001f600", "ToKen", "api_key", "\u017fecret", "AKIA", "0123abc", "ABCD123"]
+    pieces = [
+        *"=:\"' \n\xe9\U0001f600", "ToKen", "api_key", "\u017fecret", "AKIA", "0123abc", "ABCD123"
+    ]
     texts = ["".join(random.choices(pieces, [1] * 8 + [3] * 6, k=60)) for _ in range(500)]
     records = [*enumerate(texts), (-1, in_base64(SECRET)), *ODD_ROWS]
     documents(spark, records).write.parquet(f"{tmp_path}/documents.parquet")
@@ -107,7 +110,9 @@ def test_the_query_reports_the_matches_in_plain_sight(spark, tmp_path):
     assert all(any(row[kind] for row in expected) for kind in (1, 2, 3))
     assert_same([row[:5] for row in found], expected)
     spans = {row[0]: row[5] for row in found}
-    assert all(set(plain_spans(text)) <= set(spans[key].split(",")) for key, text in enumerate(texts))
+    assert all(
+        set(plain_spans(text)) <= set(spans[key].split(",")) for key, text in enumerate(texts)
+    )
     assert spans[-1] == "assign:0:39"
 
 
