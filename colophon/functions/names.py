@@ -41,7 +41,9 @@ def readings(parts: Column) -> Column:
     turned = F.zip_with(givens, families, lambda given, family: F.concat_ws(" ", given, family))
     inverted = pairs_up & F.forall(families, lambda family: family.rlike(_FAMILY_NAME))
     both = (parts, ~inverted), (F.when(pairs_up, turned), inverted)
-    return F.array(*(F.struct(names.alias("names"), usual.alias("is_usual")) for names, usual in both))
+    return F.array(
+        *(F.struct(names.alias("names"), usual.alias("is_usual")) for names, usual in both)
+    )
 
 
 def short_forms(name: Column | str) -> Column:

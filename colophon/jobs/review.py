@@ -44,7 +44,7 @@ def review_checklist(
 def _write_verdict_sheets(judged: DataFrame, path: str) -> None:
     """One sheet for each that was read, or a single one if a lone file or sheet was given."""
     columns = judged.drop("conf_id", "sheet").columns
-    place = F.struct(F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("row"))
+    place = F.struct(F.input_file_name(), F.monotonically_increasing_id())
     placed = judged.withColumn("_place", place)
     if "sheet" not in judged.columns:
         placed = placed.withColumn("sheet", F.lit("verdicts"))

@@ -178,8 +178,9 @@ def page_problems(papers: DataFrame, proofs: DataFrame) -> DataFrame:
     """
     pages = F.struct("start_page", "end_page")
     latest = proofs.groupBy("paper_key").agg(F.max_by(pages, "proof_id").alias("proof"))
-    proofed = papers.join(latest, "paper_key", "left").withColumn("pages", F.coalesce("proof", pages))
-    current = proofed.select("paper_key", "conf_id", "track_id", "pages.*")
+    current = papers.join(latest, "paper_key", "left").withColumns(
+        {end: F.coalesce("proof", pages)[end] for end in ("start_page", "end_page")}
+    )
     paginated = current.dropna(how="all", subset=["start_page", "end_page"]).select(
         "paper_key",
         "conf_id",

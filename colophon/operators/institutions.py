@@ -24,7 +24,7 @@ def canonical_names(papers: DataFrame) -> DataFrame:
     """For each affiliation as written: its ``canonical_name``, mentions and institutions.
 
     Each institution in it takes the most used of its spellings that add no unit or country and are
-    not all in capitals, as far as it has such. Several are joined by ``; ``, each once and in order.
+    not all in capitals, as far as it has such. Several are joined by ``; `` in order, each once.
     """
     written = (
         mentions(papers, "affiliation", "email_address")

@@ -138,7 +138,8 @@ def suggest_dois(papers: DataFrame, rights: DataFrame) -> DataFrame:
     lost = materialize(lost.withColumn("title", folded("p_title")))
 
     def offers(records: DataFrame, clue: str) -> DataFrame:
-        offer = F.struct(F.count("*").alias("n"), F.min(F.struct("rights_id", "doi")).alias("first"))
+        lowest = F.min(F.struct("rights_id", "doi")).alias("first")
+        offer = F.struct(F.count("*").alias("n"), lowest)
         return records.where(F.col(clue) != "").groupBy("conf_id", clue).agg(offer.alias("offer"))
 
     by_title, by_contact = ["conf_id", "title"], ["conf_id", "contact"]

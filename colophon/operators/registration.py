@@ -63,7 +63,8 @@ def unregistered(listed: DataFrame, registrations: DataFrame) -> DataFrame:
     lonely = counts.where(F.least("n_papers", "n_forms") == 0)
     # As in ``pair_up``, a title that one side lacks gets a blank row there.
     papers = stack([listed, lonely.where("n_papers = 0").select(*TITLE_KEY)])
-    forms = stack([sent.where(F.isnull("author_r")), lonely.where("n_forms = 0").select(*TITLE_KEY)])
+    nameless = sent.where(F.isnull("author_r"))
+    forms = stack([nameless, lonely.where("n_forms = 0").select(*TITLE_KEY)])
     return _label(join_on(papers, forms, TITLE_KEY)).select("conf_id", *ROW_COLUMNS)
 
 

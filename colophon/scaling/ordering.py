@@ -63,7 +63,7 @@ def with_previous_maximum(
     earlier_slices = _earlier(Window.partitionBy(*groups).orderBy("_slice"))
     earlier_rows = _earlier(Window.partitionBy(*groups, "_slice").orderBy("_serial"))
     closing = sliced.groupBy(*groups, "_slice").agg(F.max(column).alias(column))
-    opening = closing.select(*groups, "_slice", F.max(column).over(earlier_slices).alias("_opening"))
+    opening = closing.withColumn("_opening", F.max(column).over(earlier_slices)).drop(column)
     return (
         join_on(sliced, opening, [*groups, "_slice"], "left")
         .withColumn(f"previous_{column}", F.greatest(F.max(column).over(earlier_rows), "_opening"))

@@ -57,7 +57,9 @@ def _cut(uploads: DataFrame) -> DataFrame:
     return lined.withColumn("header", F.coalesce(_loose_cells(F.get("lines", 0)), F.array()))
 
 
-def _records(files: DataFrame, of_header: Mapping[str, Column], width: int, *kept: str) -> DataFrame:
+def _records(
+    files: DataFrame, of_header: Mapping[str, Column], width: int, *kept: str
+) -> DataFrame:
     """One row per record after the header, with its ``cells``, of which ``width`` are expected.
 
     A record with more, or with a stray quote or null that ``from_csv`` would drop, is cut loosely.

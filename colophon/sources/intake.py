@@ -39,7 +39,7 @@ class Kind(NamedTuple):
         return separate(self.parser(spread(uploads, "conf_id", "file_id"), {}), self.position)
 
     def parse(self, uploads: DataFrame, aliases: Aliases | None = None) -> Parsed:
-        """Parse uploads of this kind once and store them, so that what follows splits by records."""
+        """Parse uploads of this kind once, and store their records."""
         rows = self.parser(spread(uploads, "conf_id", "file_id"), dict(aliases or {}))
         return separate(materialize(rows), self.position)
 

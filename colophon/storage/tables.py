@@ -11,6 +11,7 @@ remembers its first label and the latest ``REMEMBERED_LABELS``.
 
 import json
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -127,9 +128,8 @@ class Table:
         if not (release := latest(self.spark, self.path)):
             return _Manifest([], [])
         names = json.loads(read_text(self.spark, f"{release.folder}/{_MANIFEST}"))
-        return _Manifest(
-            *([Release.named(self.path, name) for name in names[part]] for part in _Manifest._fields)
-        )
+        named = partial(Release.named, self.path)
+        return _Manifest(**{part: list(map(named, own)) for part, own in names.items()})
 
     def _bucket(self) -> Column:
         keys = (F.col(key).cast(self._types[key]) for key in self.lookup)
@@ -177,13 +177,14 @@ class KeyedTable(Table):
             return rows
         later = super()._combine(releases[1:], wanted)
         last = later.groupBy(self.keys).agg(F.max("_batch").alias("_last"))
-        return join_on(rows, last, self.keys, "left").where("_batch = nvl(_last, _batch)").drop("_last")
+        compared = join_on(rows, last, self.keys, "left")
+        return compared.where("_batch = coalesce(_last, _batch)").drop("_last")
 
 
 def newest_tier(sizes: Sequence[int]) -> int:
-    """How many of the last batches belong together: none outweighs all those after it.
+    """How many of the last batches belong together: none much outweighs all those after it.
 
-    A merge so at least doubles the batch that an old row is in, which can happen only a few times.
+    A merge so about doubles the batch that an old row is in, which can happen only a few times.
     """
     count, total = 1, sizes[-1]
     while count < len(sizes) and sizes[-count - 1] <= total + sizes[-1]:

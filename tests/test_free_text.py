@@ -134,12 +134,15 @@ def test_sessions_are_far_more_coherent_than_a_random_split(spark, sample_dir):
     counts = Counter(word for title in titles for word in title)
     idf = {word: log(len(titles) / count) for word, count in counts.items()}
 
+    def norm(title):
+        return hypot(*map(idf.get, title))
+
     def coherence(dealt):
         sessions = defaultdict(list)
         for row, title in zip(programme, dealt):
             sessions[row[:2]].append(title)
         return mean(
-            sum(idf[word] ** 2 for word in a & b) / hypot(*map(idf.get, a)) / hypot(*map(idf.get, b))
+            norm(a & b) ** 2 / norm(a) / norm(b)
             for session in sessions.values()
             for a, b in combinations(filter(None, session), 2)
         )

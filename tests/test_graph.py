@@ -43,7 +43,9 @@ def small_graphs():
     """Hundreds of conferences, each with a few papers by one to three of a few authors."""
     random = Random(0)
     return {
-        100 * conf_id + paper: {(conf_id, a) for a in random.sample("abcdefgh", random.randint(1, 3))}
+        100 * conf_id + paper: {
+            (conf_id, a) for a in random.sample("abcdefgh", random.randint(1, 3))
+        }
         for conf_id in range(10, 300)
         for paper in range(conf_id % 12)
     }

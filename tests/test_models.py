@@ -96,7 +96,9 @@ def test_held_out_decisions_do_not_influence_the_title_scores(spark, awkward_dir
 def test_held_out_registrations_do_not_influence_the_risks(spark, tmp_path_factory):
     def scored(registered):
         forms = [registration(key, f"Title {key}") for key in registered]
-        data_dir = write_tables(tmp_path_factory.mktemp("forms"), papers=papers, registrations=forms)
+        data_dir = write_tables(
+            tmp_path_factory.mktemp("forms"), papers=papers, registrations=forms
+        )
         found = rows(predictions.no_show_risk_model(spark, data_dir), "paper_key", "risk")
         return dict(found)
 
