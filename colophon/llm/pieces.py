@@ -43,8 +43,8 @@ class PieceCodec:
 
     def encoder(self) -> Callable[[pa.Array], Ragged]:
         """A function from texts to their ids, which remembers the words that it has met."""
-        memo = WordMemo(self._search)
-        return lambda texts: memo(self._lexicon.cut(self._normaliser(texts)))
+        memo = WordMemo()
+        return lambda texts: memo.ids(self._lexicon.cut(self._normaliser(texts)), self._search)
 
     def decode(self, ids: Ragged) -> pa.Array:
         """The bytes that each row of ids stands for: the inverse of lexicon and normaliser."""

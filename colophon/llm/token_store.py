@@ -14,6 +14,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -31,11 +32,9 @@ from colophon.llm.corpus import (
     text_bytes,
 )
 from colophon.llm.rans import Coder, ids_crc32, quantize
-from colophon.llm.words import WordMemo, split_words
+from colophon.llm.tokenizing import TextEncoder
 from colophon.storage.scratch import materialize, release
 
-_WORDS_PER_CALL = 256
-
 
 def write_token_store(
     docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, shard_bytes: int = 32 << 20
@@ -49,6 +48,7 @@ def write_token_store(
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     id_type = np.min_scalar_type(max(end_id, *Tokenizer.from_str(definition).get_vocab().values()))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     # The last key lets the copies of one row fall into several shards.
     order = [F.asc_nulls_last("doc_id"), "text_key", "origin"]
     in_order = (
@@ -60,7 +60,7 @@ def write_token_store(
     plain = materialize(
         map_batches(
             in_order.select("doc_id", "text", F.spark_partition_id().alias("shard")),
-            partial(_tokenize, definition, end_id, id_type),
+            partial(_tokenize, shared, end_id, id_type),
             "shard int, offset long, n_tokens long, doc_ids array<long>, lengths array<long>,"
             " tally map<int, long>, ids binary",
         )
@@ -96,18 +96,15 @@ def read_token_store(spark: SparkSession, folder: str, with_ids: bool = True) ->
 
 
 def _tokenize(
-    definition: str, end_id: int, id_type: np.dtype, batches: Batches
+    shared: Broadcast, end_id: int, id_type: np.dtype, batches: Batches
 ) -> Iterator[Columns]:
     """One shard's documents as blocks of plain ids, each with its ``offset`` in the shard."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    memo = WordMemo(partial(_encode_words, tokenizer)) if _is_word_wise(tokenizer) else None
+    # A worker keeps a broadcast value from task to task, and so loads the tokenizer only once.
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = TextEncoder(shared.value["definition"])
     offset = 0
     for chunk in chunks(batches):
-        texts = chunk["text"]
-        ids = memo(split_words(texts)) if memo else _encode_texts(tokenizer, texts)
-        ids = ids.padded(end_id, after=1)
+        ids = shared.value["encoder"](chunk["text"]).padded(end_id, after=1)
         counts = np.bincount(ids.values)
         used = np.flatnonzero(counts).astype(np.int32)
         yield {
@@ -122,36 +119,6 @@ def _tokenize(
         offset += len(ids.values)
 
 
-def _is_word_wise(tokenizer: Tokenizer) -> bool:
-    """Whether white space only separates, so that a word has the same ids wherever it stands."""
-    normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-    splitter = tokenizer.pre_tokenizer
-    probe = " a b\tc\nd\ve\ff\rg  .  .\n"
-    pieces = splitter.pre_tokenize_str(normalize(probe)) if splitter else []
-    has_phrases = any(
-        len(token.content.split()) != 1 for token in tokenizer.get_added_tokens_decoder().values()
-    )
-    return [piece for piece, _ in pieces] == probe.split() and not has_phrases
-
-
-def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Ragged:
-    ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-    return Ragged.of_lists(pa.array(ids, pa.list_(pa.int32())))
-
-
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> Ragged:
-    """The ids of each word. Many words share a call, and a token's offset tells whose it is."""
-    ids, lengths = [], np.zeros(len(words), np.int64)
-    for first in range(0, len(words), _WORDS_PER_CALL):
-        some = words[first : first + _WORDS_PER_CALL]
-        encoding = tokenizer.encode(" ".join(some.to_numpy(False)), add_special_tokens=False)
-        token_starts = np.fromiter(chain.from_iterable(encoding.offsets), np.int64)[::2]
-        word_starts = running_total(pc.utf8_length(some).to_numpy() + 1)
-        lengths[first : first + len(some)] = np.diff(np.searchsorted(token_starts, word_starts))
-        ids += encoding.ids
-    return Ragged(np.array(ids, np.int32), running_total(lengths))
-
-
 def _shard_starts(plain: DataFrame) -> DataFrame:
     """Where each shard begins in the stream. The window sees one row per shard."""
     sizes = plain.groupBy("shard").agg(F.sum("n_tokens").alias("size"))

@@ -11,6 +11,7 @@ import xxhash
 from colophon.llm.arrays import GOLDEN, Ragged, mix
 
 _REMEMBERED_BYTES = 24 << 20
+_WORDS_PER_CALL = 1 << 14
 
 
 class Words(NamedTuple):
@@ -56,13 +57,13 @@ def window_hashes(tokens: Ragged, places: Sequence[int]) -> Ragged:
 
 
 class WordMemo:
-    """Turns texts into token ids, asking ``encode`` only about words that it has not seen lately."""
+    """The token ids of the words that were seen lately, up to a fixed number of bytes."""
 
-    def __init__(self, encode: Callable[[pa.Array], Ragged]):
-        self._encode = encode
+    def __init__(self):
         self._forget()
 
-    def __call__(self, words: Words) -> Ragged:
+    def ids(self, words: Words, encode: Callable[[pa.Array], Ragged]) -> Ragged:
+        """Each text's ids. Only the words that are not remembered are given to ``encode``."""
         if self._known.nbytes + self._ids.values.nbytes > _REMEMBERED_BYTES:
             self._forget()
         distinct = words.distinct.cast(pa.string())
@@ -71,7 +72,9 @@ class WordMemo:
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
         fresh = distinct.filter(places < 0)
         places[places < 0] = len(self._known) + np.arange(len(fresh))
-        self._remember(fresh, self._encode(fresh))
+        for first in range(0, len(fresh), _WORDS_PER_CALL):
+            some = fresh[first : first + _WORDS_PER_CALL]
+            self._remember(some, encode(some))
         return words.codes.through(places).expand(self._ids)
 
     def _remember(self, words: pa.Array, ids: Ragged) -> None:

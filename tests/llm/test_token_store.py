@@ -13,14 +13,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from colophon.llm import queries, token_store
+from colophon.llm import queries
 from colophon.llm.rans import PRECISION, Coder, CorruptBlock, quantize
 from colophon.llm.token_store import read_token_store, write_token_store
-from colophon.llm.words import WordMemo, split_words
+from colophon.llm.tokenizing import TextEncoder
 from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support import assert_same, load, rows
 
 TRICKY = [*" \n\xa0\x85'sa1.\u0301\u0338\u0130\u03a3\u1100\u1161\u0344\u2000", "<|endoftext|>"]
+PARTS = st.sampled_from(TRICKY) | st.text(max_size=2) | st.text(st.characters(max_codepoint=255))
 
 
 def coder_for(ids):
@@ -33,6 +34,11 @@ def tokenizer():
     return Tokenizer.from_file(queries.tokenizer_file(queries.WORD_TOKENIZER))
 
 
+@pytest.fixture(scope="module")
+def encoder(tokenizer):
+    return TextEncoder(tokenizer.to_str())
+
+
 @pytest.fixture(scope="module")
 def long_block():
     ids = np.random.default_rng(0).zipf(1.3, 2_300_001) % 50_000
@@ -79,12 +85,18 @@ def test_the_rarest_id_keeps_a_slot():
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(TRICKY) | st.text(max_size=2)).map("".join), min_size=1))
-def test_encoding_word_by_word_changes_no_id(tokenizer, texts):
-    memo = WordMemo(partial(token_store._encode_words, tokenizer))
+@given(st.lists(st.lists(PARTS).map("".join), min_size=1))
+def test_encoding_word_by_word_changes_no_id(tokenizer, encoder, texts):
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     for _ in range(2):
-        assert memo(split_words(pa.array(texts))).to_lists().to_pylist() == expected
+        assert encoder(pa.array(texts)).to_lists().to_pylist() == expected
+
+
+def test_the_shortcut_for_plain_words_holds_for_every_pair_of_characters(tokenizer, encoder):
+    texts = [" ".join(chr(first) + chr(second) for second in range(256)) for first in range(256)]
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoder.is_word_wise and encoder.is_letter_wise
+    assert encoder(pa.array(texts)).to_lists().to_pylist() == expected
 
 
 @pytest.mark.parametrize("name", [queries.WORD_TOKENIZER, "byte_bpe_50k.json"])
