@@ -1,13 +1,14 @@
 """CSV sheets, one folder per track, file or conference, each in a set order.
 
 ``sheet`` names the columns that tell the sheets apart, and ``position`` the one that counts each
-sheet's rows from 1. A sheet is cut after every ``rows_per_part`` positions into ``part=00000``,
-``part=00001`` and so on. Each part is one file written by one task, so a sheet's files depend on
-nothing but its own rows. Sheets listed in ``expected`` are written even without rows, so that
-"nothing to report" can be told from "not run". Rows that are costly to compute should be stored.
+sheet's rows from 1. A sheet is cut after every ``rows_per_part`` positions and nowhere else. Each
+part is one file, and the files follow on in name order, so they depend on nothing but the sheet's
+own rows. Sheets listed in ``expected`` are written even without rows, so that "nothing to report"
+can be told from "not run". The rows are read more than once, so costly ones should be stored.
 """
 
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,10 @@ from pyspark.sql import functions as F
 from colophon.functions.labels import named
 from colophon.scaling.joins import stack, unmatched
 from colophon.scaling.work import task_count
-from colophon.storage.filesystem import files_below, rename
+from colophon.storage.filesystem import files_below, qualified, rename
 
 # A part and its header fit in one worksheet of the common spreadsheet programs.
 ROWS_PER_PART = 1_000_000
-PART = "part"
 
 _OPTIONS = {
     # Standard CSV. By default Spark would trim values and escape with backslashes.
@@ -30,8 +30,6 @@ _OPTIONS = {
     # a sheet that somebody has filled in.
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": True,
-    # A release is hidden until it is whole, so each task may move its own files into place.
-    "mapreduce.fileoutputcommitter.algorithm.version": 2,
 }
 
 _LONGEST_LABEL = 60
@@ -65,11 +63,12 @@ def write_sheets(
     """Write ``columns`` as CSV with a header in every file. The positions must have no gaps."""
     cells = (named(name).cast("string").alias(f"_cell{at}") for at, name in enumerate(columns))
     lines = _in_parts(rows, sheet, F.col(position), rows_per_part, *cells)
-    parts = lines.where((F.col("_line") - 1) % rows_per_part == 0).select(*sheet, PART)
+    parts = lines.where((F.col("_line") - 1) % rows_per_part == 0).select(*sheet, "_part")
     if expected is not None:
         parts = parts.union(_in_parts(expected, sheet, F.lit(1), 1).drop("_line")).distinct()
     header = {f"_cell{at}": F.lit(name) for at, name in enumerate(columns)}
-    _writer(stack([lines, parts.withColumns({"_line": F.lit(0), **header})]), sheet).csv(path)
+    headed = stack([lines, parts.withColumns({"_line": F.lit(0), **header})])
+    _writer(headed, path, sheet, rows_per_part + 1).csv(path)
 
 
 def write_publisher_sheets(
@@ -88,16 +87,17 @@ def write_publisher_sheets(
     """
     text = F.concat_ws(",", *map(quoted, columns)).alias("_text")
     lines = _in_parts(rows, sheet, F.col(position), rows_per_part, text)
-    _writer(lines, sheet).text(path, lineSep="\r\n")
+    _writer(lines, path, sheet, rows_per_part).text(path, lineSep="\r\n")
     # The CSV writer makes no line at all of a lone null, which leaves an empty file.
-    nothing = F.lit(None).cast("string").alias("_text")
-    empty = unmatched(expected.select(*sheet), rows, sheet)
-    _writer(_in_parts(empty, sheet, F.lit(1), 1, nothing), sheet).csv(path, mode="append")
+    empty = unmatched(expected.select(*sheet), rows, sheet).repartition(*sheet).distinct()
+    nothing = empty.select("*", F.lit(None).cast("string"))
+    nothing.write.partitionBy(*sheet).options(**_OPTIONS).csv(path, mode="append")
 
 
 def write_lines(rows: DataFrame, path: str, sheet: Sequence[str], position: str) -> None:
     """Write sheets whose text is ready in the column ``line``."""
-    _writer(_in_parts(rows, sheet, F.col(position), ROWS_PER_PART, F.col("line")), sheet).text(path)
+    lines = _in_parts(rows, sheet, F.col(position), ROWS_PER_PART, F.col("line"))
+    _writer(lines, path, sheet, ROWS_PER_PART).text(path)
 
 
 def name_files(spark: SparkSession, folder: str) -> None:
@@ -105,32 +105,38 @@ def name_files(spark: SparkSession, folder: str) -> None:
 
     This takes a call per file, so it is for the sheets that go to a person, not for a batch.
     """
-    for file in files_below(spark, folder):
-        *above, sheet, part, name = file.split("/")
-        if part.startswith(f"{PART}=") and name.startswith("part-"):
-            label = sheet.removeprefix("sheet=") if sheet.startswith("sheet=") else above[-1]
-            number = int(part.partition("=")[2])
-            stem = label.removesuffix(".xml").lstrip("._") or "sheet"
-            own = f"{stem}-{number + 1}.csv" if number else f"{stem}.csv"
-            rename(spark, file, "/".join([*above, sheet, part, own]))
+    files = sorted(file.rpartition("/") for file in files_below(spark, folder))
+    for sheet, own in groupby(files, lambda file: file[0]):
+        *_, above, last = sheet.split("/")
+        label = last.removeprefix("sheet=") if last.startswith("sheet=") else above
+        stem = label.removesuffix(".xml").lstrip("._") or "sheet"
+        parts = [name for *_, name in own if name.endswith((".csv", ".txt"))]
+        for number, name in enumerate(parts, 1):
+            suffix = f"-{number:05d}" if len(parts) > 1 else ""
+            rename(spark, f"{sheet}/{name}", f"{sheet}/{stem}{suffix}.csv")
 
 
 def read_sheets(spark: SparkSession, path: str) -> DataFrame:
     """Read sheets with one common header back, every cell as text."""
-    sheets = spark.read.csv(
+    return spark.read.csv(
         path, header=True, escape='"', multiLine=True, enforceSchema=False, mode="FAILFAST"
     )
-    return sheets.drop(PART)
 
 
 def _in_parts(
     rows: DataFrame, sheet: Sequence[str], position: Column, rows_per_part: int, *cells: Column
 ) -> DataFrame:
     part = F.format_string("%05d", F.floor((position - 1) / rows_per_part))
-    return rows.select(*sheet, part.alias(PART), position.alias("_line"), *cells)
-
-
-def _writer(lines: DataFrame, sheet: Sequence[str]) -> DataFrameWriter:
-    dealt = lines.repartition(task_count(lines.sparkSession), *sheet, PART)
-    in_order = dealt.sortWithinPartitions(*sheet, PART, "_line").drop("_line")
-    return in_order.write.partitionBy(*sheet, PART).options(**_OPTIONS)
+    return rows.select(*sheet, part.alias("_part"), position.alias("_line"), *cells)
+
+
+def _writer(lines: DataFrame, path: str, sheet: Sequence[str], per_file: int) -> DataFrameWriter:
+    """Whole parts go to tasks in ascending order, which is the order of their files' names."""
+    spark = lines.sparkSession
+    dealt = lines.repartitionByRange(task_count(spark), *sheet, "_part")
+    in_order = dealt.sortWithinPartitions(*sheet, "_part", "_line").drop("_part", "_line")
+    writer = in_order.write.partitionBy(*sheet).options(**_OPTIONS, maxRecordsPerFile=per_file)
+    # A release is hidden until it is whole, so each task may move its own files into place. Only on
+    # a local disk is it faster to move whole folders at the end.
+    is_local = qualified(spark, path).startswith("file:")
+    return writer.option("mapreduce.fileoutputcommitter.algorithm.version", 1 if is_local else 2)

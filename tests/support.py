@@ -109,8 +109,8 @@ def assert_same(actual, expected):
 
 
 def sheet_bytes(folder):
-    """The parts of a sheet, in order."""
-    return b"".join(part.read_bytes() for part in sorted(Path(folder).glob("part=*/*")))
+    """The part files of a sheet, in name order."""
+    return b"".join(part.read_bytes() for part in sorted(Path(folder).glob("[!_.]*")))
 
 
 def sheet_rows(folder):

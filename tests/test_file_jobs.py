@@ -74,7 +74,7 @@ def reasons(spark, output, *columns):
 
 def test_export_writes_the_publishers_dialect_in_document_order(spark, uploads, output):
     assert main(["export", f"{uploads}/main.xml", output], spark) == 0
-    [file] = Path(current_release(spark, output)).glob("sheets/conf_id=1/sheet=main.xml/*/*")
+    [file] = Path(current_release(spark, output)).glob("sheets/conf_id=1/sheet=main.xml/*")
     assert file.name == "main.csv"
     assert file.read_bytes() == (
         '"Full Paper","Beta & Gamma","Gil Ho:Univ X","gil@example.org",""\r\n'
@@ -98,7 +98,7 @@ def test_exported_sheets_hold_exactly_the_returned_lines(spark, awkward_dir, out
 def test_a_rerun_replaces_the_export_unless_it_is_strict_and_fails(spark, uploads, output):
     export_proceedings(spark, str(uploads.parent), output)
     first = Path(current_release(spark, output))
-    assert [p.read_bytes() for p in first.glob("sheets/*/sheet=none.xml/*/*")] == [b""]
+    assert [p.read_bytes() for p in first.glob("sheets/*/sheet=none.xml/*")] == [b""]
 
     # The cut-off file is damaged on purpose.
     faulty = {"main.xml": FILES["main.xml"][:-30], "poster.xml": toc_xml(paper(1, "Nobody's"))}
@@ -117,8 +117,8 @@ def test_a_checklist_can_be_filled_in_where_it_lies_and_judged(spark, uploads, o
     arguments = [f"{uploads}/rights.csv", f"{uploads}/main.xml", "conf-p", output]
     assert main(["checklist", *arguments], spark) == 0
     sheets = Path(current_release(spark, output), "sheets")
-    [part] = sheets.glob("conf_id=1/sheet=main.xml/*/main.csv")
-    header, alpha, beta = sheet_rows(part.parents[1])
+    [part] = sheets.glob("conf_id=1/sheet=main.xml/main.csv")
+    header, alpha, beta = sheet_rows(part.parent)
     assert header == ["id", "p_title", "type", "author", "email", "doi", *CHECKS, "overall_check"]
     assert alpha[:4] == ["2", ALPHA, "Short Paper", "Ann B. Cole;Jörg Dahl"]
     assert beta[4:] == ["gil@example.org", "doi/10", *[""] * 7, "OK"]
@@ -207,7 +207,7 @@ def test_the_report_has_every_table(spark, uploads, output, capsys):
     assert table("other_status", "p_title", "username", "p_id") == [["Zeta", "o", "07"]] * 2
     assert table("other_status", "r_flag", "p_flag") == [["good", "bad"]] * 2
     assert table("Unregistered_Papers", "r_flag", "p_flag") == [["bad", "good"]] * 2
-    assert Path(release, "FullList/conf_id=1/part=00000/FullList.csv").exists()
+    assert Path(release, "FullList/conf_id=1/FullList.csv").exists()
 
 
 def test_the_report_skips_a_conference_whose_listed_files_are_absent(spark, uploads, output):

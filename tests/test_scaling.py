@@ -104,10 +104,10 @@ def test_a_sheets_files_depend_only_on_its_own_rows(spark, tmp_path):
     small, huge = (spark.range(1, n + 1).withColumn("size", F.lit(n)) for n in (5000, 200_000))
     for name, lines in {"alone": small, "beside": small.union(huge)}.items():
         sheets.write_sheets(lines, f"{tmp_path}/{name}", ["size"], "id", ["id"], None, 30_000)
-    [alone], [beside] = (list(tmp_path.glob(f"{one}/size=5000/*/*")) for one in ("alone", "beside"))
+    [alone], [beside] = (list(tmp_path.glob(f"{one}/size=5000/*")) for one in ("alone", "beside"))
     assert alone.read_bytes() == beside.read_bytes()
-    parts = sorted(tmp_path.glob("beside/size=200000/*/*"))
-    assert len(parts) == 7 and len({part.name for part in parts}) > 1
+    parts = sorted(tmp_path.glob("beside/size=200000/*"))
+    assert len(parts) == 7 and len({part.name.split("-")[1] for part in parts}) > 1
     assert [part.read_text().split() for part in parts] == [
         ["id", *map(str, range(1, 200_001)[at : at + 30_000])] for at in range(0, 200_000, 30_000)
     ]
