@@ -12,7 +12,6 @@ stream; and the CRC-32 of everything before it.
 
 import struct
 import zlib
-from functools import cached_property
 
 import numpy as np
 
@@ -53,6 +52,8 @@ class Coder:
         self._widths = np.zeros(ids.max(initial=0) + 1, np.uint64)
         self._widths[ids] = frequencies
         self._starts = np.cumsum(self._widths) - self._widths
+        every_id = np.arange(len(self._widths), dtype=np.min_scalar_type(len(self._widths)))
+        self._slot_owners = np.repeat(every_id, self._widths.astype(np.int64))
 
     def encode(self, ids: np.ndarray) -> bytes:
         """One block that holds ``ids``, of which there must be at least one."""
@@ -100,11 +101,6 @@ class Coder:
             raise CorruptBlock("The decoded ids do not match their checksum.")
         return ids
 
-    @cached_property
-    def _slot_owners(self) -> np.ndarray:
-        ids = np.arange(len(self._widths), dtype=np.min_scalar_type(len(self._widths)))
-        return np.repeat(ids, self._widths.astype(np.int64))
-
     def _run(self, stream: np.ndarray, positions: np.ndarray, states: np.ndarray) -> np.ndarray:
         n_segments, lanes = states.shape
         grid = np.empty((n_segments, SEGMENT_STEPS, lanes), np.int32)
