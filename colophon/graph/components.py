@@ -68,8 +68,8 @@ def _roots_by_share(edges: DataFrame, n_shares: int, seed: int) -> DataFrame:
     """Roots are drawn by a new hash in each pass, so that no numbering of the nodes is slow."""
     kind = edges.schema["a"].dataType.simpleString()
     ranks = {f"rank_{end}": F.xxhash64(end, F.lit(seed)) for end in "ab"}
-    shares = edges.repartitionByRange(n_shares, "a", "b").withColumns(ranks)
-    return shares.mapInArrow(find_roots, f"node {kind}, root {kind}")
+    shares = edges.repartitionByRange(n_shares, "a", "b") if n_shares > 1 else edges.coalesce(1)
+    return shares.withColumns(ranks).mapInArrow(find_roots, f"node {kind}, root {kind}")
 
 
 def _follow(rows: DataFrame, node: str, roots: DataFrame, name: str) -> DataFrame:
