@@ -1,9 +1,10 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
 1. Documents with equal sets form a *class*, and one of them stands for it from then on.
-2. Classes that share a PartEnum signature gather in the *group* of the lowest of them. A class so
-   joins a few groups, however many signatures it shares, and no pair is listed.
-3. The members of a group are compared exactly, in *tiles* of bounded size.
+2. Classes that share a PartEnum signature gather in a *group*, and groups with a common member fold
+   into the lower one. A class so joins few groups, however many signatures it shares.
+3. The members of a group are compared exactly, in *tiles* of bounded size. A group that needs
+   several tiles first sheds the members that merely share boilerplate with the others.
 
 Shingles are compared by 64-bit hashes and whole sets by 128-bit ones.
 """
@@ -37,7 +38,7 @@ from colophon.llm.corpus import (
 )
 from colophon.llm.exchange import exchange, gathered
 from colophon.llm.partenum import Similarity
-from colophon.scaling.joins import join_on
+from colophon.scaling.joins import join_on, matched, unmatched
 from colophon.storage.scratch import materialize, materialize_counted, release
 
 # A tile is one or two blocks of a group. A block has about so many bytes or members at most.
@@ -63,9 +64,10 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Jacc
     """All similar pairs. A text without words is a class of its own and has no links."""
     rows, classes = _classes(docs, similarity)
     members, texts = _groups(docs, classes, similarity)
-    tiles = _block_pairs(members.withColumn("settled", F.lit(False)))
+    hopeful = _without_loners(members, texts, similarity)
+    tiles = _block_pairs(hopeful.withColumn("settled", F.lit(False)))
     links = materialize(_compare(tiles, texts, similarity, np.nonzero).distinct())
-    release(members, texts)
+    release(members, hopeful, texts)
     for end in "ab":
         links = join_on(links, classes.select("node", "doc_id").toDF(end, f"id_{end}"), [end])
     class_ids = classes.select("digest", F.col("doc_id").alias("class_id"))
@@ -96,7 +98,8 @@ def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()
     edges = materialize(connect(_overlapping_blocks(members)).select("a", "b").distinct())
     large = members.where(F.col("n_blocks") > 1)
     if not large.isEmpty():
-        marked = materialize(_mark_largest_component(large, edges))
+        hopeful = _without_loners(large, texts, similarity)
+        marked = materialize(_mark_largest_component(hopeful, edges))
         edges = edges.union(connect(_block_pairs(marked)).select("a", "b")).distinct()
     linked = materialize(with_components(classes, "node", edges))
     release(members, texts, classes)
@@ -155,18 +158,51 @@ def _groups(
     source = standing.sortWithinPartitions("node"), partial(_route, similarity, n_shards)
     shared = materialize(exchange([source], n_shards, _keep_shared, "signature long, node long"))
     spokes = star_edges(shared, "node", ["signature"])
-    pairs = spokes.select("a", F.explode(F.array("a", "b"))).toDF("pivot", "node").distinct()
+    ends = spokes.select("a", F.explode(F.array("a", "b"))).toDF("pivot", "node")
+    pairs = materialize(ends.distinct())
     blocks = F.greatest(F.col("n_bytes") / BLOCK_BYTES, F.lit(1 / BLOCK_MEMBERS))
     weighed = classes.select("node", *KEY, F.least(blocks, F.lit(0.5)).alias("blocks"))
-    listed = materialize(join_on(pairs, weighed, ["node"]))
+    listed = materialize(join_on(_folded(pairs), weighed, ["node"]))
     wanted = attach(texts, listed.select("node", *KEY).distinct(), KEY, "inner")
     member_texts = materialize(wanted.select("node", "text").dropDuplicates(["node"]))
     sizes = listed.groupBy("pivot").agg(F.ceil(F.sum("blocks")).alias("n_blocks"))
     members = materialize(join_on(listed.drop(*KEY), sizes, ["pivot"]))
-    release(shared, listed)
+    release(shared, pairs, listed)
     return members, member_texts
 
 
+def _folded(pairs: DataFrame) -> DataFrame:
+    """Each whole group moved to the lowest group that one of its members is in."""
+    homes = pairs.groupBy("node").agg(F.min("pivot").alias("home"))
+    lowest = join_on(pairs, homes, ["node"]).groupBy("pivot").agg(F.min("home").alias("home"))
+    return join_on(pairs, lowest, ["pivot"]).select("home", "node").toDF("pivot", "node").distinct()
+
+
+def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Take out of the large groups whoever has too many shingles that none of their members has."""
+
+    def list_shingles(chunk: pa.RecordBatch) -> Columns:
+        sets = similarity.shingles(chunk["text"])
+        owners = sets.owners()
+        about_set = {"node": chunk["node"].take(owners), "size": sets.lengths[owners]}
+        return {"shingle": sets.values.view(np.int64), **about_set}
+
+    is_large = F.col("n_blocks") > 1
+    crowded = matched(texts, members.where(is_large), ["node"])
+    above, below = similarity.ratio.as_integer_ratio()
+    loners = (
+        map_chunks(crowded, list_shingles, "shingle long, node long, size long")
+        .groupBy("shingle")
+        .agg(F.count("*").alias("n"), F.min("node").alias("node"), F.min("size").alias("size"))
+        .where(F.col("n") == 1)
+        .groupBy("node", "size")
+        .count()
+        .where((F.col("size") - F.col("count")) * below < F.col("size") * above)
+    )
+    rest = unmatched(members.where(is_large), loners, ["node"])
+    return materialize(rest.union(members.where(~is_large)))
+
+
 def _route(similarity: Similarity, n_shards: int, batches: Batches) -> Batches:
     """Address the signatures. Two copies prove one shared, so further ones may go anywhere."""
 
