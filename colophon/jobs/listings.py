@@ -6,7 +6,7 @@ from colophon.jobs.report import write_full_list, write_status_summary, write_ty
 from colophon.operators.attendance import reminder_list
 from colophon.operators.checklist import match_dois, numbered_submissions, refused_conferences
 from colophon.operators.papers import listings, submissions
-from colophon.operators.registration import full_list, status_tables
+from colophon.operators.registration import full_list, status_counts
 from colophon.operators.screening import (
     Faults,
     checklist_faults,
@@ -43,7 +43,7 @@ def publish_type_summary(papers: DataFrame, output: str) -> DataFrame:
 def publish_status_summary(papers: DataFrame, registrations: DataFrame, output: str) -> DataFrame:
     """Write each conference's entries counted by status and track, and return the cells."""
     with publish(papers.sparkSession, output) as release:
-        return write_status_summary(status_tables(listings(papers), registrations), release.folder)
+        return write_status_summary(status_counts(listings(papers), registrations), release.folder)
 
 
 def publish_reminders(papers: DataFrame, registrations: DataFrame, output: str) -> DataFrame:

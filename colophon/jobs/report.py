@@ -129,9 +129,9 @@ def write_type_summary(listed: DataFrame, folder: str) -> DataFrame:
     return cells
 
 
-def write_status_summary(statuses: DataFrame, folder: str) -> DataFrame:
+def write_status_summary(counts: DataFrame, folder: str) -> DataFrame:
     """Write the cross tables of registration statuses and tracks, and return their cells."""
-    cells = status_summary(statuses)
+    cells = status_summary(counts)
     write_cross_tables(cells, f"{folder}/RegSummary_by_Tracks", "r_status", "tag", "n_entries")
     return cells
 
@@ -148,12 +148,13 @@ class _StatusSheets(NamedTuple):
         order = [F.when(is_included(), F.struct(*TRACK_COLUMNS)), *_BY_TITLE]
         rows = number_rows(statuses, ["conf_id", "tag"], order, "row_no")
         in_tracks = rows.where(is_included()).withColumn("sheet", sheet_label("tag"))
+        counts = rows.withColumn("n_entries", F.lit(1))
         concurrently(
             rows.sparkSession,
             lambda: self._write(in_tracks, "track_status", ["conf_id", "sheet"], TRACK_COLUMNS),
             lambda: self._write(rows.where(~is_included()), "other_status"),
-            lambda: write_status_summary(rows, self.folder),
-            lambda: entry_counts(rows, self.tracks).write.parquet(f"{self.folder}/{ENTRIES}"),
+            lambda: write_status_summary(counts, self.folder),
+            lambda: entry_counts(counts, self.tracks).write.parquet(f"{self.folder}/{ENTRIES}"),
         )
         return rows.drop("row_no")
 

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from colophon.functions.labels import all_labels
 from colophon.functions.status import (
+    EXCLUDED,
     INCLUDED,
     NOT_AVAILABLE,
     NOT_REGISTERED,
     OTHER_TRACK,
     REGISTERED,
+    or_not_available,
     paper_status,
     registration_status,
     status_flag,
@@ -105,22 +107,52 @@ def status_tables(listed: DataFrame, registrations: DataFrame) -> DataFrame:
     return stack(tables).select("conf_id", *ROW_COLUMNS)
 
 
+def status_counts(listed: DataFrame, registrations: DataFrame) -> DataFrame:
+    """``conf_id, tag, p_status, r_status, n_entries``: rows that add up to the ``status_tables``.
+
+    Each side is read once and shrinks to counts per title, so no title is hot in their join.
+    """
+    # Inside a struct, a missing title matches a missing title.
+    title = F.struct(*TITLE_KEY).alias("title")
+    listed, sent = _distinct_listings(listed), answers(registrations)
+    papers = listed.groupBy(title, "tag").agg(
+        F.count("*").alias("n_papers"), F.count_if("has_twin").alias("n_twins")
+    )
+    forms = sent.groupBy(title).agg(
+        F.count("author_r").alias("n_named"), F.count_if(F.isnull("author_r")).alias("n_nameless")
+    )
+    n_papers, n_named, n_nameless = map(F.col, ("n_papers", "n_named", "n_nameless"))
+    is_orphan = n_papers.isNull()
+    n_open = F.when(n_nameless == 0, F.col("n_twins")).otherwise(n_papers)
+    counts = papers.join(forms, "title", "outer").select(
+        "title.conf_id",
+        or_not_available("tag").alias("tag"),
+        F.when(is_orphan, EXCLUDED).otherwise(INCLUDED).alias("p_status"),
+        F.when(is_orphan, n_named).when(n_named > 0, n_papers).alias(REGISTERED),
+        F.when(is_orphan, n_nameless).otherwise(n_open).alias(NOT_REGISTERED),
+    )
+    by_status = counts.unpivot(["conf_id", "tag", "p_status"], None, "r_status", "n_entries")
+    return by_status.where(F.col("n_entries") > 0)
+
+
 def type_summary(listed: DataFrame) -> DataFrame:
     """Each conference's papers that have a type, counted by track and type, cell by cell."""
-    return _cross_count(listed.where(F.isnotnull("type")), "tag", "type", "n_papers")
+    typed = listed.where(F.isnotnull("type")).withColumn("n_papers", F.lit(1))
+    return _cross_sum(typed, "tag", "type", "n_papers")
 
 
-def status_summary(statuses: DataFrame) -> DataFrame:
-    """The rows of ``status_tables`` counted by status and track, cell by cell."""
-    return _cross_count(statuses, "r_status", "tag", "n_entries")
+def status_summary(counts: DataFrame) -> DataFrame:
+    """The ``status_counts`` added up by status and track, cell by cell."""
+    return _cross_sum(counts, "r_status", "tag", "n_entries")
 
 
-def entry_counts(statuses: DataFrame, tracks: DataFrame) -> DataFrame:
-    """The size of each of the ``status_tables``, with a zero for the empty ones of ``tracks``."""
+def entry_counts(counts: DataFrame, tracks: DataFrame) -> DataFrame:
+    """The ``status_counts`` added up by table, with a zero for the empty ones of ``tracks``."""
     table = F.when(is_included(), F.col("tag")).otherwise(OTHER_TRACK)
-    entries = statuses.select("conf_id", table.alias("tag"), F.lit(1).alias("entry"))
+    entries = counts.select("conf_id", table.alias("tag"), "n_entries")
     tables = tracks.select("conf_id", F.explode(F.array("tag", F.lit(OTHER_TRACK))).alias("tag"))
-    return stack([entries, tables]).groupBy("conf_id", "tag").agg(F.count("entry").alias("entries"))
+    total = F.zeroifnull(F.sum("n_entries")).alias("entries")
+    return stack([entries, tables]).groupBy("conf_id", "tag").agg(total)
 
 
 def _distinct_listings(listed: DataFrame) -> DataFrame:
@@ -146,9 +178,9 @@ def _label(rows: DataFrame) -> DataFrame:
     return renamed.withColumns(statuses).fillna(NOT_AVAILABLE)
 
 
-def _cross_count(rows: DataFrame, down: str, across: str, name: str) -> DataFrame:
-    """Count rows by two labels, with a zero for each empty cell of a conference's own grid."""
-    counts = materialize(rows.groupBy("conf_id", down, across).agg(F.count("*").alias(name)))
+def _cross_sum(rows: DataFrame, down: str, across: str, name: str) -> DataFrame:
+    """Sum ``name`` by two labels, with a zero for each empty cell of a conference's own grid."""
+    counts = materialize(rows.groupBy("conf_id", down, across).agg(F.sum(name).alias(name)))
     lines, columns = (counts.select("conf_id", axis).distinct() for axis in (down, across))
     grid = lines.join(columns, "conf_id")
     return grid.join(counts, ["conf_id", down, across], "left").fillna(0, [name])

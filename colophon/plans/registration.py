@@ -1,9 +1,7 @@
 """The tables of the registration report, from the loaded papers and registrations."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from colophon.functions.status import OTHER_TRACK
 from colophon.jobs.listings import publish_full_list, publish_status_summary, publish_type_summary
 from colophon.jobs.track_status import TrackStatusTables
 from colophon.operators import registration
@@ -58,9 +56,8 @@ def reg_summary_by_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 def track_entry_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each track's status table and of the other table, empty ones included."""
     tracks, papers, forms = read_tables(spark, data_dir, "tracks", "papers", "registrations")
-    sources = (tracks, papers, forms.withColumn("tag", F.lit(OTHER_TRACK)))
-    known = stack(rows.select("conf_id", "tag") for rows in sources)
-    return registration.entry_counts(registration.status_tables(listings(papers), forms), known)
+    known = stack(rows.select("conf_id", "tag") for rows in (tracks, papers))
+    return registration.entry_counts(registration.status_counts(listings(papers), forms), known)
 
 
 def track_status_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,11 @@ import re
 import pytest
 
 from colophon.cli import main
-from colophon.operators.papers import export_lines
+from colophon.operators.papers import export_lines, listings
+from colophon.operators.registration import STATUSES, status_counts, status_tables
 from colophon.plans.directory import all_queries
-from colophon.sources.tables import read_table
-from tests.support import physical_plan, rows, settings, side_by_side, write_tables
+from colophon.sources.tables import read_table, read_tables
+from tests.support import assert_same, physical_plan, rows, settings, side_by_side, write_tables
 
 QUERIES = all_queries()
 WITH_GRAND_TOTAL = ("conference_scorecard", "approx_distinct_authors")
@@ -50,6 +51,17 @@ def test_counting_entries_gathers_no_attendee_names(spark, sample_dir):
     assert "collect_set" not in physical_plan(QUERIES["track_entry_counts"](spark, sample_dir))
 
 
+def test_statuses_are_counted_with_one_scan_of_each_side(spark, data_dir):
+    papers, forms = read_tables(spark, data_dir, "papers", "registrations")
+    counts = status_counts(listings(papers), forms)
+    assert physical_plan(counts).count("FileScan") == 2
+    cell = ("conf_id", "tag", *STATUSES)
+    assert_same(
+        counts.groupBy(*cell).sum("n_entries"),
+        status_tables(listings(papers), forms).groupBy(*cell).count(),
+    )
+
+
 def test_the_command_line_runs_a_query_by_name(spark, sample_dir, tmp_path, capsys):
     assert main(["query", "rights_title_doi", sample_dir, str(tmp_path)], spark) == 0
     written = spark.read.parquet(capsys.readouterr().out.strip())
