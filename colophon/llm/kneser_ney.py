@@ -1,25 +1,23 @@
 """An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998) as Spark tables.
 
-The most frequent words are tokens of their own. Any other word is the token of its *shape*, such
-as ``Aa,`` for ``Lisbon,``, and pays for being one of the trusted words of that shape. A word of an
-unknown shape is spelled out byte by byte.
+Every training word is a token of its own, known by a 64-bit hash. A word that was never seen is the
+one unknown token, and also pays for being spelled out, each byte given the one before it.
 
 The model is a table of n-grams and additive weights. An n-gram's weight is the gain in log
 probability from having seen it, plus the log of its interpolation weight as a context. The log
 probability of a text is then the sum of the weights of all its n-grams of all orders, which a join
-of counts gives. Both sides are sharded by the last two tokens (Brants et al., 2007), so an n-gram
-meets all of its suffixes in one shard. Only the vocabulary is sent to every task.
+gives. Both sides are sharded by their last tokens (Brants et al., 2007), so an n-gram meets all of
+its suffixes in one shard. No list of words is collected or sent to the tasks.
 """
 
-from collections.abc import Iterator
-from functools import partial, reduce
-from math import log
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.llm.arrays import Ragged, changes, look_up, mix, ranges, scale_down
@@ -34,104 +32,68 @@ from colophon.llm.corpus import (
     map_chunks,
     task_count,
     text_bytes,
-    whole_text,
 )
 from colophon.llm.exchange import HotKeys, exchange, find_hot_keys
-from colophon.llm.words import split_words
+from colophon.llm.words import Words, split_words
 from colophon.scaling.joins import join_on
 from colophon.storage.scratch import materialize, release
 
-# No token is 0, so n-grams of different orders pack into different integers.
-START, END, UNKNOWN = 1, 2, 3
+START, END = 1, 2
 
 # Weights are whole numbers of this many nats, so their sum does not depend on the partitioning.
 _UNIT = 2.0**-16
 
-_SHAPE_RULES = ((r"[\p{Ll}\p{Lm}\p{Lo}\pM]+", "a"), (r"[\p{Lu}\p{Lt}]+", "A"), (r"\pN+", "0"))
-_MAX_SHAPES = 256
-_LONGEST_ENTRY = 64
-_NATS_PER_SPELLED_BYTE = log(256)
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _WEIGHTS_PER_SHARD = 1_000_000
 _TEXT_BYTES_PER_SHARD = 64 << 20
 
 
-class Vocabulary(NamedTuple):
-    """Turns texts into n-grams, each packed into one integer with its last token lowest."""
-
-    order: int
-    words: pa.Array
-    shapes: pa.Array
-    shape_costs: np.ndarray
-
-    @property
-    def last_token(self) -> int:
-        return UNKNOWN + len(self.shapes) + len(self.words)
-
-    @property
-    def bits(self) -> int:
-        """The room for one token: two whole bytes where possible, which compresses best."""
-        return max(self.last_token.bit_length(), min(16, 63 // self.order))
-
-    def mask(self, n_tokens: int) -> int:
-        return (1 << self.bits * n_tokens) - 1
-
-    def tokenize(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
-        """Each text's tokens, and the weight of choosing its words given those tokens."""
-        distinct, codes = split_words(texts)
-        word = pc.index_in(distinct, self.words).fill_null(-1).to_numpy()
-        shape = pc.index_in(shapes_of(distinct), self.shapes).fill_null(-1).to_numpy()
-        tokens = UNKNOWN + 1 + np.where(word < 0, shape, len(self.shapes) + word).astype(np.int64)
-        costs = (pc.binary_length(distinct).to_numpy() + 1) * _NATS_PER_SPELLED_BYTE
-        costs[shape >= 0] = self.shape_costs[shape[shape >= 0]]
-        costs[word >= 0] = 0
-        return codes.through(tokens), codes.through(np.rint(-costs / _UNIT).astype(np.int64)).sums()
-
-    def grams(self, tokens: Ragged) -> Ragged:
-        """The n-gram that ends at each token of a text, from the ``START`` to the ``END``."""
-        padded = tokens.padded(END, after=1).padded(START, before=self.order)
-        starts = padded.window_starts(self.order)
-        columns = (padded.values[starts.values + place] for place in range(self.order))
-        return starts.holding(reduce(lambda gram, token: gram << self.bits | token, columns))
-
-
 class LanguageModel(NamedTuple):
-    """A vocabulary, the weight of each single token, and tables ``gram, weight`` of longer ones."""
+    """One model for each fold of the texts.
 
-    vocabulary: Vocabulary
-    token_weights: np.ndarray
+    ``base`` is the weight that every token has, and ``spelling`` that of each pair of bytes.
+    ``weights`` has a table for each order: an n-gram's tokens from the last to the first, and its
+    weight in each model that has seen it. They are read from the stored ``tables``.
+    """
+
+    base: np.ndarray
+    spelling: np.ndarray
+    weights: list[DataFrame]
     tables: list[DataFrame]
 
 
-def shapes_of(words: pa.Array) -> pa.Array:
-    """Each run of small letters as ``a``, of capitals as ``A`` and of digits as ``0``."""
-    return reduce(lambda text, rule: pc.replace_substring_regex(text, *rule), _SHAPE_RULES, words)
-
-
-def train_language_model(
-    docs: DataFrame, order: int = 3, vocabulary_size: int = 4096
-) -> LanguageModel:
-    """Estimate the model from every n-gram of every text. Without texts it is uniform."""
-    if order < 2 or (UNKNOWN + _MAX_SHAPES + vocabulary_size).bit_length() * order > 63:
-        raise ValueError("The order must be 2 or more, and an n-gram must fit in 63 bits.")
-    texts = docs.select(whole_text())
-    vocabulary = _choose_vocabulary(texts, order, vocabulary_size)
-    counts = _adjusted_counts(texts, vocabulary)
-    levels = [materialize(_discount(table, vocabulary)) for table in counts]
-    release(*counts)
-    tables, shorter = [], None
-    for length, level in enumerate(levels, 1):
-        shorter = _interpolate(level, shorter, length, vocabulary)
-        tables.append(materialize(_weights(shorter, level, vocabulary)))
-    release(*levels)
-    is_token = F.col("gram").between(1, vocabulary.mask(1))
-    single = reduce(DataFrame.union, tables[:2]).where(is_token).toArrow()
-    token_weights = np.zeros(vocabulary.last_token + 1, np.int64)
-    token_weights[END:] = round(-log(vocabulary.last_token - START) / _UNIT)
-    np.add.at(token_weights, single["gram"].to_numpy(), single["weight"].to_numpy())
-    release(tables[0])
-    return LanguageModel(vocabulary, token_weights, tables[1:])
+def train_language_model(docs: DataFrame, order: int = 3, n_folds: int = 1) -> LanguageModel:
+    """Estimate the model from every n-gram of every text. Without texts it only spells.
+
+    With several folds, texts are dealt into them by their hash, and each fold gets the model of
+    all the others. No text is then scored by a model that was trained on it.
+    """
+    if order < 2 or n_folds < 1:
+        raise ValueError("The order must be 2 or more, and there must be a fold.")
+    texts, names = materialize(keyed_texts(docs)), _named("weight", n_folds)
+    spelling, levels = _spelling_weights(texts, n_folds), _adjusted_counts(texts, order, n_folds)
+    release(texts)
+    weights, tables, shorter = [], [], None
+    for length, counts in enumerate(levels, 1):
+        gram = _named("token", length)
+        level, contexts = _discount(counts, gram, n_folds)
+        if shorter is None:
+            empty = contexts.first()
+            uniform = [1 / (empty[name] + 1) for name in _named("n_followers", n_folds)]
+            passed_on = [empty[name] or 1 for name in _named("passed_on", n_folds)]
+            base = np.rint(np.log(np.multiply(uniform, passed_on)) / _UNIT).astype(np.int64)
+            level = level.withColumns(dict(zip(_named("lower", n_folds), map(F.lit, uniform))))
+        else:
+            as_context = contexts.select(*gram[1:], *map(_weight, _named("passed_on", n_folds)))
+            weights[-1] = weights[-1].union(as_context)
+            level = join_on(level, shorter.drop(*names), gram[:-1])
+        level = _interpolate(level, gram, n_folds)
+        shorter = materialize(level if length < order else level.select(*gram, *names))
+        release(counts)
+        weights.append(shorter.select(*gram, *names))
+        tables += contexts, shorter
+    return LanguageModel(base, spelling, weights, tables)
 
 
 def log_perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -139,70 +101,114 @@ def log_perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The end of a text is a token too, so an empty text has a perplexity.
     """
-    texts, vocabulary = keyed_texts(docs), model.vocabulary
-    weights = reduce(DataFrame.union, model.tables).where(F.col("gram") > vocabulary.mask(1))
-    n_bytes = text_bytes(docs)
+    texts, order, n_bytes = keyed_texts(docs), len(model.weights), text_bytes(docs)
     n_shards = max(
         task_count(docs, n_bytes, _TEXT_BYTES_PER_SHARD),
-        task_count(docs, weights.count(), _WEIGHTS_PER_SHARD),
+        task_count(docs, sum(table.count() for table in model.weights), _WEIGHTS_PER_SHARD),
     )
-    hot = find_hot_keys(texts, n_bytes, partial(_shard_keys, vocabulary), n_shards)
+    # Each n-gram is sampled under two keys, so a shard's fair share of them is half as large.
+    hot = find_hot_keys(texts, n_bytes, _shard_keys, 2 * n_shards)
     sources = [
-        (weights, partial(_route_weights, vocabulary, hot, n_shards)),
-        (texts, partial(_route_counts, vocabulary, model.token_weights, hot, n_shards)),
+        (table, partial(_route_weights, length, hot, n_shards))
+        for length, table in enumerate(model.weights, 1)
     ]
+    sources.append((texts, partial(_route_grams, order, model.spelling, hot, n_shards)))
     schema = f"{KEY_SCHEMA}, weight long, n_tokens long"
-    parts = exchange(sources, n_shards, partial(_join_shard, vocabulary), schema)
+    parts = exchange(sources, n_shards, partial(_join_shard, order, model.base), schema)
     mean_cost = -F.sum("weight") / F.sum("n_tokens") * _UNIT
     return parts.groupBy(*KEY).agg(mean_cost.alias("log_perplexity"))
 
 
-def _choose_vocabulary(texts: DataFrame, order: int, size: int) -> Vocabulary:
-    def count_words(chunk: pa.RecordBatch) -> Columns:
+def _named(prefix: str, count: int) -> list[str]:
+    return [f"{prefix}_{number}" for number in range(count)]
+
+
+def _folds(batch: pa.RecordBatch, n_folds: int) -> np.ndarray:
+    return batch["text_key"].to_numpy() % n_folds
+
+
+def _grams(words: Words, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """For each token from ``START`` to ``END``: its text, and the tokens from it backwards."""
+    hashes = words.hashes()
+    tokens = hashes.holding(hashes.values.view(np.int64))
+    padded = tokens.padded(END, after=1).padded(START, before=order)
+    starts = padded.window_starts(order)
+    return starts.owners(), [padded.values[starts.values + at] for at in reversed(range(order))]
+
+
+def _suffix_keys(tokens: Iterable[np.ndarray]) -> list[np.ndarray]:
+    """The hashes of each n-gram's last token, of its last two, and so on."""
+    return list(accumulate(tokens, lambda key, token: mix(key).view(np.int64) + token))
+
+
+def _byte_pairs(words: pa.Array) -> Ragged:
+    """The neighbouring bytes of each word, with a space at both of its ends."""
+    padded = Ragged.of_bytes(words).padded(ord(" "), before=1, after=1)
+    starts, values = padded.window_starts(2), padded.values.astype(np.int32)
+    return starts.holding(values[starts.values] << 8 | values[starts.values + 1])
+
+
+def _counts_by_model(count: Column, n_folds: int) -> list[Column]:
+    """What a row of some ``fold`` adds to each fold's model."""
+    return [
+        F.when((F.col("fold") != fold) | F.lit(n_folds == 1), count).otherwise(0).alias(name)
+        for fold, name in enumerate(_named("count", n_folds))
+    ]
+
+
+def _totals(rows: DataFrame, keys: list[str], n_folds: int) -> DataFrame:
+    return rows.groupBy(keys).agg(*(F.sum(name).alias(name) for name in _named("count", n_folds)))
+
+
+def _spelling_weights(texts: DataFrame, n_folds: int) -> np.ndarray:
+    """Each model's weight of a byte after another, with one added to the count of every pair."""
+
+    def count_pairs(chunk: pa.RecordBatch) -> Columns:
         distinct, codes = split_words(chunk["text"])
-        return {"word": distinct, "count": np.bincount(codes.values, minlength=len(distinct))}
-
-    seen = map_chunks(texts, count_words, "word string, count long")
-    short = seen.where(F.octet_length("word").between(1, _LONGEST_ENTRY))
-    totals = materialize(short.groupBy("word").agg(F.sum("count").alias("count")))
-    words = totals.orderBy(F.desc("count"), "word").limit(size).toArrow()["word"].combine_chunks()
-    shaped = map_chunks(
-        totals.select(F.col("word").alias("text")),
-        lambda chunk: {"shape": shapes_of(chunk["text"])},
-        "shape string",
-    )
-    by_variety = shaped.groupBy("shape").count().orderBy(F.desc("count"), "shape")
-    shapes = by_variety.limit(_MAX_SHAPES).toArrow()
-    release(totals)
-    costs = np.log(shapes["count"].to_numpy() + 1)
-    return Vocabulary(order, words, shapes["shape"].combine_chunks(), costs)
+        pairs, folds = _byte_pairs(distinct), _folds(chunk, n_folds)[codes.owners()]
+        counts = np.zeros((n_folds, 1 << 16), np.int64)
+        for fold in range(n_folds):
+            uses = np.bincount(codes.values[folds == fold], minlength=len(distinct))
+            counts[fold] = np.bincount(pairs.values, np.repeat(uses, pairs.lengths), 1 << 16)
+        fold, pair = np.nonzero(counts)
+        return {"fold": fold, "pair": pair, "count": counts[fold, pair]}
+
+    seen = map_chunks(texts, count_pairs, "fold int, pair int, count long")
+    by_model = seen.select("pair", *_counts_by_model(F.col("count"), n_folds))
+    totals, counts = _totals(by_model, ["pair"], n_folds).toArrow(), np.ones((n_folds, 256, 256))
+    for table, name in zip(counts, _named("count", n_folds)):
+        table.flat[totals["pair"].to_numpy()] += totals[name].to_numpy()
+    return np.log(counts / counts.sum(axis=2, keepdims=True)).reshape(n_folds, -1) / _UNIT
 
 
-def _adjusted_counts(texts: DataFrame, vocabulary: Vocabulary) -> list[DataFrame]:
-    """Stored tables ``gram, count`` for the orders from 1 up.
+def _adjusted_counts(texts: DataFrame, order: int, n_folds: int) -> list[DataFrame]:
+    """Stored tables of n-grams and their count in each model, for the orders from 1 up.
 
     Below the highest order an n-gram counts the different tokens that precede it, unless it begins
     with ``START``, which nothing can precede.
     """
-
-    def count_grams(chunk: pa.RecordBatch) -> Columns:
-        grams = vocabulary.grams(vocabulary.tokenize(chunk["text"])[0]).values
-        grams, counts = np.unique(grams[grams & vocabulary.mask(1) != START], return_counts=True)
-        return {"gram": grams, "count": counts}
-
-    rows, tables = map_chunks(texts, count_grams, "gram long, count long"), []
-    for length in range(vocabulary.order - 1, -1, -1):
-        tables.append(materialize(rows.groupBy("gram").agg(F.sum("count").alias("count"))))
-        suffix = F.col("gram").bitwiseAND(vocabulary.mask(length))
-        opens_text = F.shiftright(suffix, vocabulary.bits * (length - 1)) == START
-        count = F.when(opens_text, F.col("count")).otherwise(1)
-        rows = tables[-1].select(suffix.alias("gram"), count.alias("count"))
+    gram = _named("token", order)
+
+    def list_grams(chunk: pa.RecordBatch) -> Columns:
+        owners, tokens = _grams(split_words(chunk["text"]), order)
+        columns = {"fold": _folds(chunk, n_folds)[owners], **dict(zip(gram, tokens))}
+        return {name: values[tokens[0] != START] for name, values in columns.items()}
+
+    rows = map_chunks(texts, list_grams, "fold int" + "".join(f", {name} long" for name in gram))
+    rows = rows.select(*gram, *_counts_by_model(F.lit(1), n_folds))
+    tables = [materialize(_totals(rows, gram, n_folds))]
+    for length in range(order - 1, 0, -1):
+        opens_text = F.col(gram[length - 1]) == START
+        counts = {
+            name: F.when(opens_text, F.col(name)).otherwise(F.least(name, F.lit(1)))
+            for name in _named("count", n_folds)
+        }
+        tables.append(materialize(_totals(tables[-1].withColumns(counts), gram[:length], n_folds)))
     return tables[::-1]
 
 
-def _discounts(counts: DataFrame) -> tuple[float, ...]:
+def _discounts(n: list[int]) -> tuple[float, ...]:
     """What is taken from a count of 1, of 2, and of 3 or more, by the counts of counts."""
-    n = counts.agg(*(F.count_if(F.col("count") == k) for k in range(5))).first()
     if not all(n[1:]):
         return _FALLBACK_DISCOUNTS
     y = n[1] / (n[1] + 2 * n[2])
@@ -210,111 +216,126 @@ def _discounts(counts: DataFrame) -> tuple[float, ...]:
     return discounts if min(discounts) > 0 else _FALLBACK_DISCOUNTS
 
 
-def _context(vocabulary: Vocabulary) -> Column:
-    return F.shiftright("gram", vocabulary.bits)
+def _discount(counts: DataFrame, gram: list[str], n_folds: int) -> tuple[DataFrame, DataFrame]:
+    """Each n-gram's ``own`` share of its context, and the stored contexts with what is left over.
 
-
-def _discount(counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each n-gram's ``own`` share of its context, and the share ``passed_on`` to shorter ones.
-
-    However frequent a context is, it has at most one row per token of the vocabulary.
+    That is ``passed_on`` to shorter n-grams. A context may have any number of followers, so its
+    sums are joined to them, which unlike a window can be split over tasks.
     """
-    discount = F.lit(list(_discounts(counts)))[F.least("count", F.lit(3)).cast("int") - 1]
-    context = Window.partitionBy(_context(vocabulary))
-    total = F.sum("count").over(context)
-    return counts.select(
-        "gram",
-        ((F.col("count") - discount) / total).alias("own"),
-        (F.sum(discount).over(context) / total).alias("passed_on"),
-        (F.col("gram") == F.min("gram").over(context)).alias("leads_context"),
-    )
-
-
-def _interpolate(
-    level: DataFrame, shorter: DataFrame | None, length: int, vocabulary: Vocabulary
-) -> DataFrame:
-    """Add each n-gram's ``probability``, and the part of it that it would have if ``unseen``."""
-    if shorter is None:
-        level = level.withColumn("lower", F.lit(1 / (vocabulary.last_token - START)))
-    else:
-        level = level.withColumn("suffix", F.col("gram").bitwiseAND(vocabulary.mask(length - 1)))
-        lower = shorter.select("gram", "probability").toDF("suffix", "lower")
-        level = join_on(level, lower, ["suffix"])
-    unseen = F.col("passed_on") * F.col("lower")
-    return level.select("gram", unseen, F.col("own") + unseen).toDF("gram", "unseen", "probability")
-
-
-def _weights(interpolated: DataFrame, level: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    gains = interpolated.select("gram", F.log(F.col("probability") / F.col("unseen")))
-    contexts = level.where("leads_context").select(_context(vocabulary), F.log("passed_on"))
-    # The empty context precedes every token, so its weight goes to each of them.
-    tokens = F.sequence(F.lit(END), F.lit(vocabulary.last_token))
-    bearers = F.when(F.col("gram") == 0, tokens).otherwise(F.array("gram"))
-    return (
-        gains.union(contexts)
-        .toDF("gram", "nats")
-        .select(F.explode(bearers), F.rint(F.col("nats") / _UNIT).cast("int"))
-        .toDF("gram", "weight")
-    )
+    columns = list(map(F.col, _named("count", n_folds)))
+    tallies = counts.agg(*(F.array([F.count_if(one == k) for k in range(5)]) for one in columns))
+    sums, shares = [], {}
+    for fold, (count, n) in enumerate(zip(columns, tallies.first())):
+        discount = F.lit([0.0, *_discounts(n)])[F.least(count, F.lit(3)).cast("int")]
+        sums += [
+            F.sum(count).alias(f"total_{fold}"),
+            F.try_divide(F.sum(discount), F.sum(count)).alias(f"passed_on_{fold}"),
+        ]
+        if len(gram) == 1:
+            sums.append(F.count_if(count > 0).alias(f"n_followers_{fold}"))
+        shares[f"own_{fold}"] = F.when(count > 0, (count - discount) / F.col(f"total_{fold}"))
+    contexts = materialize(counts.groupBy(*gram[1:]).agg(*sums))
+    joined = join_on(counts, contexts, gram[1:]) if gram[1:] else counts.crossJoin(contexts)
+    return joined.withColumns(shares), contexts
+
+
+def _interpolate(level: DataFrame, gram: list[str], n_folds: int) -> DataFrame:
+    """Each n-gram's gain as its ``weight``, and its probability as the next order's ``lower``."""
+    columns = []
+    for fold in range(n_folds):
+        unseen = F.col(f"passed_on_{fold}") * F.col(f"lower_{fold}")
+        seen = F.col(f"own_{fold}") + unseen
+        columns += _weight(seen / unseen).alias(f"weight_{fold}"), seen.alias(f"lower_{fold}")
+    return level.select(*gram, *columns)
+
+
+def _weight(factor: Column | str) -> Column:
+    return F.rint(F.log(factor) / _UNIT).cast("int")
+
+
+def _shard_keys(batches: Batches) -> Iterator[np.ndarray]:
+    for chunk in chunks(batches):
+        yield from _suffix_keys(_grams(split_words(chunk["text"]), 2)[1])
 
 
-def _shard_keys(vocabulary: Vocabulary, batches: Batches) -> Iterator[np.ndarray]:
-    for chunk in chunks(batches):
-        grams, _ = vocabulary.grams(vocabulary.tokenize(chunk["text"])[0]).tally()
-        yield grams.values & vocabulary.mask(2)
+def _shards(
+    last: np.ndarray, pair: np.ndarray, copy: np.ndarray, hot: HotKeys, n_shards: int
+) -> np.ndarray:
+    """A hot last token has a run of shards, over which its n-grams go by their last two tokens."""
+    width = hot.spread(last)
+    place = (scale_down(mix(pair), width) + copy) % width
+    return (scale_down(mix(last), n_shards) + place) % n_shards
 
 
-def _route_weights(vocabulary: Vocabulary, hot: HotKeys, n_shards: int, rows: Batches) -> Batches:
-    """The weights under a hot key are copied to each of the shards that share its counts."""
+def _route_weights(length: int, hot: HotKeys, n_shards: int, rows: Batches) -> Batches:
+    """The weights under a hot key are copied to each of the shards that share its n-grams."""
+    gram = _named("token", length)
     for batch in rows:
-        keys = batch["gram"].to_numpy() & vocabulary.mask(2)
-        copies = hot.spread(keys)
-        shards = ranges(scale_down(mix(keys), n_shards), copies) % n_shards
-        yield batch.take(np.repeat(np.arange(len(keys)), copies)).append_column("shard", shards)
+        keys = _suffix_keys(batch[name].to_numpy() for name in gram)
+        last, pair = keys[0], keys[:2][-1]
+        copies = hot.spread(pair)
+        taken, copy = np.repeat(np.arange(len(last)), copies), ranges(np.zeros_like(copies), copies)
+        weights = batch.drop_columns(gram).append_column("gram", pa.array(keys[-1])).take(taken)
+        shards = _shards(last[taken], pair[taken], copy, hot, n_shards)
+        yield weights.append_column("shard", pa.array(shards))
 
 
-def _route_counts(
-    vocabulary: Vocabulary, token_weights: np.ndarray, hot: HotKeys, n_shards: int, rows: Batches
+def _route_grams(
+    order: int, spelling: np.ndarray, hot: HotKeys, n_shards: int, rows: Batches
 ) -> Batches:
-    """Each document's n-grams with their counts. One of them carries the weight known so far."""
+    """Each document's n-grams, with the weight of spelling the last word should it be unknown."""
     for chunk in chunks(rows):
-        tokens, word_weights = vocabulary.tokenize(chunk["text"])
-        grams, counts = vocabulary.grams(tokens).tally()
-        single = grams.holding(token_weights[grams.values & vocabulary.mask(1)] * counts)
-        known = np.zeros(len(counts), np.int64)
-        known[grams.offsets[:-1]] = word_weights + single.sums()
-        keys, owners = grams.values & vocabulary.mask(2), grams.owners()
+        words = split_words(chunk["text"])
+        pairs, codes = _byte_pairs(words.distinct), words.codes
+        by_model = np.rint([pairs.through(one).sums(float) for one in spelling]).astype(np.int64)
+        spelled = by_model[_folds(chunk, len(spelling))[codes.owners()], codes.values]
+        owners, tokens = _grams(words, order)
+        keys = _suffix_keys(tokens)
         salts = mix(chunk["doc_id"].fill_null(0).to_numpy() ^ chunk["text_key"].to_numpy())
-        shards = scale_down(mix(keys), n_shards) + scale_down(salts[owners], hot.spread(keys))
-        columns = {"gram": grams.values, "count": counts.astype(np.int32), "known": known}
-        yield pa.record_batch({**keys_at(chunk, owners), **columns, "shard": shards % n_shards})
-
-
-def _join_shard(vocabulary: Vocabulary, parcels: Batches) -> Iterator[Columns]:
-    """Hold a shard's weights, which arrive first, and stream the documents' counts past them."""
-    arrived, grams, weights = [], None, None
+        copy = scale_down(salts[owners], hot.spread(keys[1]))
+        yield pa.record_batch(
+            {
+                **keys_at(chunk, owners),
+                **dict(zip(_named("suffix", order), keys)),
+                "spelled": codes.holding(spelled).padded(0, before=1, after=1).values,
+                "shard": _shards(keys[0], keys[1], copy, hot, n_shards),
+            }
+        )
+
+
+def _join_shard(order: int, base: np.ndarray, parcels: Batches) -> Iterator[Columns]:
+    """Hold a shard's weights, which arrive first, and stream the documents' n-grams past them."""
+    arrived, grams = [], None
     for parcel in parcels:
-        if "weight" in parcel.column_names:
-            arrived.append(np.array([parcel["gram"].to_numpy(), parcel["weight"].to_numpy()]))
+        if "gram" in parcel.column_names:
+            arrived.append(parcel)
             continue
         if grams is None:
-            grams, weights = _summed_by_gram(arrived)
-        wanted, counts = parcel["gram"].to_numpy(), parcel["count"].to_numpy()
-        suffixes = (wanted & vocabulary.mask(n) for n in range(2, vocabulary.order + 1))
-        found = sum(look_up(grams, weights, suffix) for suffix in suffixes) * counts
-        predicted = counts * (wanted & vocabulary.mask(1) != START)
+            grams, weights, seen = _summed_by_gram(arrived, len(base))
+            arrived, numbers = [], np.arange(len(grams))
+        folds = _folds(parcel, len(base))
+        suffixes = [parcel[name].to_numpy() for name in _named("suffix", order)]
+        places = [look_up(grams, numbers, suffix, len(grams)) for suffix in suffixes]
+        predicted = suffixes[0] != START
+        found = sum(weights[place, folds] for place in places) + base[folds] * predicted
+        found += parcel["spelled"].to_numpy() * ~seen[places[0], folds]
         doc_ids = parcel["doc_id"]
         parts = doc_ids.fill_null(0), doc_ids.is_null(), parcel["text_key"]
         firsts = np.flatnonzero(changes(*(part.to_numpy(False) for part in parts)))
         yield {
             **keys_at(parcel, firsts),
-            "weight": np.add.reduceat(found + parcel["known"].to_numpy(), firsts),
+            "weight": np.add.reduceat(found, firsts),
             "n_tokens": np.add.reduceat(predicted, firsts, dtype=np.int64),
         }
 
 
-def _summed_by_gram(pairs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    grams, weights = np.hstack([np.zeros((2, 0), np.int64), *pairs])
-    order = np.argsort(grams)
-    firsts = np.flatnonzero(changes(grams[order]))
-    return grams[order[firsts]], np.add.reduceat(weights[order], firsts)
+def _summed_by_gram(parcels: list[pa.RecordBatch], n_folds: int) -> tuple[np.ndarray, ...]:
+    """The n-grams in order, their weights, and which models saw them. A last row is for others."""
+    listed = np.concatenate([np.zeros(0, np.int64), *(one["gram"].to_numpy() for one in parcels)])
+    grams, places = np.unique(listed, return_inverse=True)
+    weights, seen = (np.zeros((len(grams) + 1, n_folds), kind) for kind in (np.int32, bool))
+    for fold, name in enumerate(_named("weight", n_folds)):
+        column = pa.chunked_array([one[name] for one in parcels], pa.int32()).combine_chunks()
+        np.add.at(weights[:, fold], places, column.fill_null(0).to_numpy())
+        seen[places[column.is_valid().to_numpy(False)], fold] = True
+    return grams, weights, seen

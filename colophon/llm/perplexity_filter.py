@@ -21,7 +21,6 @@ def judge_by_perplexity(
     quantiles: tuple[float, float] = (0.002, 0.995),
     min_examples: int = 100,
     order: int = 3,
-    vocabulary_size: int = 4096,
 ) -> DataFrame:
     """``doc_id, text_key, lang, perplexity, lowest, highest, kept`` for each document.
 
@@ -35,9 +34,7 @@ def judge_by_perplexity(
     rejects nothing. A text without a word is never kept.
     """
     held_out = F.pmod("text_key", F.lit(_FOLDS)) == 0
-    training = materialize(trusted.select(*key_columns(), "text").where(~held_out))
-    model = train_language_model(training, order, vocabulary_size)
-    release(training)
+    model = train_language_model(trusted.select(*key_columns(), "text").where(~held_out), order)
     has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
     rows = docs.select(*key_columns(), F.col("lang").cast("string"), has_words.alias("has_words"))
     scores = materialize(join_on(rows, log_perplexities(docs, model), KEY))

@@ -1,14 +1,14 @@
 """The language model against the textbook recursion, and the filter on made-up junk."""
 
 from collections import Counter, defaultdict
+from itertools import pairwise
 from math import log
 from random import Random
 
-import pyarrow as pa
 import pytest
 
 from colophon.llm import kneser_ney
-from colophon.llm.kneser_ney import END, START, log_perplexities, shapes_of, train_language_model
+from colophon.llm.kneser_ney import END, START, log_perplexities, train_language_model
 from colophon.llm.perplexity_filter import judge_by_perplexity
 from tests.llm.support import ODD_ROWS, documents, prose, words_of
 from tests.support import rows
@@ -53,6 +53,17 @@ class Textbook:
         return (count - discounts[min(count, 3)] + freed * lower) / sum(seen.values())
 
 
+def speller(sentences):
+    """A function from a word to the log probability of its bytes."""
+
+    def pairs_of(word):
+        return pairwise(f" {word} ".encode())
+
+    pairs = Counter(pair for words in sentences for word in words for pair in pairs_of(word))
+    firsts = Counter(first for first, _ in pairs.elements())
+    return lambda word: sum(log((pairs[a, b] + 1) / (firsts[a] + 256)) for a, b in pairs_of(word))
+
+
 @pytest.mark.parametrize("order", [2, 3, 4])
 def test_the_sharded_join_equals_the_textbook_model(spark, monkeypatch, order):
     # With this many shards, the commonest pairs of tokens are hot keys.
@@ -61,32 +72,37 @@ def test_the_sharded_join_equals_the_textbook_model(spark, monkeypatch, order):
     training = [(key, prose(random, random.randrange(60))) for key in range(120)]
     unseen = [(200 + key, prose(random, 40).title() + " x$$") for key in range(5)]
     scored = [*training[:40], *unseen, *((key, "ka") for key in range(300, 700)), *ODD_ROWS]
-    model = train_language_model(documents(spark, training), order, vocabulary_size=150)
-
-    def tokenize(records):
-        tokens, weights = model.vocabulary.tokenize(pa.array([text or "" for _, text in records]))
-        return tokens.to_lists().to_pylist(), weights / 2**16
+    model = train_language_model(documents(spark, training), order)
 
-    n_tokens = model.vocabulary.last_token - START
-    textbook = Textbook(tokenize(training)[0], order, n_tokens)
+    sentences = [words_of(text) for _, text in training]
+    known = {word for words in sentences for word in words}
+    tokens = [*known, END, None]
+    textbook, spelled = Textbook(sentences, order, len(tokens)), speller(sentences)
     assert textbook.discounts[1] != [0, 0.5, 1, 1.5]
     for context in list(textbook.followers)[:10]:
-        chances = (textbook.probability((*context, END + token)) for token in range(n_tokens))
+        chances = (textbook.probability((*context, token)) for token in tokens)
         assert sum(chances) == pytest.approx(1)
 
-    distinct, expected = list(dict.fromkeys(scored)), []
-    for (key, _), tokens, weight in zip(distinct, *tokenize(distinct)):
-        grams = Counter(textbook.grams(tokens))
+    expected = []
+    for key, text in dict.fromkeys(scored):
+        words = words_of(text)
+        grams = Counter(textbook.grams(words))
+        weight = sum(spelled(word) for word in words if word not in known)
         total = weight + sum(n * log(textbook.probability(gram)) for gram, n in grams.items())
-        expected.append((str(key), -total / (len(tokens) + 1)))
+        expected.append((str(key), -total / (len(words) + 1)))
     found = rows(log_perplexities(documents(spark, scored), model), "doc_id", "log_perplexity")
     found = sorted((str(key), value) for key, value in found)
     assert found == [(key, pytest.approx(value, abs=1e-4)) for key, value in sorted(expected)]
 
 
-def test_a_rare_word_is_known_by_its_shape():
-    words = pa.array(["Lisbon,", "\xe9t\xe9", "NATO!!", "3.14", "\u6f22\u5b57"])
-    assert shapes_of(words).to_pylist() == ["Aa,", "a", "A!!", "0.0", "a"]
+def test_a_word_keeps_its_counts_and_contexts_however_many_are_commoner(spark):
+    common = " ".join(f"w{number}" for number in range(5000))
+    training = [common] * 21 + ["rare pair"] * 20
+    texts = ["rare pair", "pair rare", "rair pare", f"rair pa{'re' * 20}"]
+    model = train_language_model(documents(spark, list(enumerate(training))))
+    found = log_perplexities(documents(spark, list(enumerate(texts))), model)
+    seen, swapped, unseen, longer = (row[-1] for row in sorted(rows(found)))
+    assert seen < swapped < unseen < longer
 
 
 def test_each_language_has_its_own_limits_and_junk_is_outside_them(spark):
