@@ -1,6 +1,6 @@
 """Keeping the documents whose perplexity is usual for trusted text in their language."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from colophon.llm.corpus import KEY, key_columns
@@ -8,7 +8,7 @@ from colophon.llm.kneser_ney import log_perplexities, train_language_model
 from colophon.scaling.joins import join_on, matched
 from colophon.storage.scratch import materialize, release
 
-# One trusted text in so many is left out of training, to show how unseen good text scores.
+# A model flatters what it has seen, so each of so many folds is scored by a model of the others.
 _FOLDS = 5
 
 # Quantiles are exact on a grid of this many steps per nat.
@@ -19,22 +19,20 @@ def judge_by_perplexity(
     docs: DataFrame,
     trusted: DataFrame,
     quantiles: tuple[float, float] = (0.002, 0.995),
-    min_examples: int = 100,
     order: int = 3,
 ) -> DataFrame:
     """``doc_id, text_key, lang, perplexity, lowest, highest, kept`` for each document.
 
     ``trusted`` is the part of ``docs`` that a Kneser-Ney model is trained on. A document is kept if
     its perplexity is from ``lowest`` to ``highest``, the ``quantiles`` of the trusted documents of
-    its ``lang``: gibberish lies above them and endless repetition below. The upper one is taken
-    over the trusted texts that were held out, because a model flatters what it has seen.
+    its ``lang``: gibberish lies above them and endless repetition below. Every text is scored held
+    out, so all trusted ones count. The fewer they are, the wider a margin is added to the limits.
 
-    A language with fewer than ``min_examples`` of those takes the limits of all languages together,
-    and a null ``lang`` is a language like any other. A limit that no text supports is null and
-    rejects nothing. A text without a word is never kept.
+    Only a language without any trusted text takes the limits of all languages together, and a null
+    ``lang`` is a language like any other. A limit that no text supports is null and rejects
+    nothing. A text without a word is never kept.
     """
-    held_out = F.pmod("text_key", F.lit(_FOLDS)) == 0
-    model = train_language_model(trusted.select(*key_columns(), "text").where(~held_out), order)
+    model = train_language_model(trusted, order, _FOLDS)
     has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
     rows = docs.select(*key_columns(), F.col("lang").cast("string"), has_words.alias("has_words"))
     scores = materialize(join_on(rows, log_perplexities(docs, model), KEY))
@@ -42,12 +40,8 @@ def judge_by_perplexity(
 
     step = F.floor(F.col("log_perplexity") * _STEPS_PER_NAT).alias("step")
     examples = matched(scores.where("has_words").distinct(), trusted.select(*key_columns()), KEY)
-    histogram = materialize(
-        examples.groupBy("lang", step).agg(
-            F.count("*").alias("n_trusted"), F.count_if(held_out).alias("n_held_out")
-        )
-    )
-    own = _limits(histogram, quantiles).where(F.col("n_examples") >= min_examples)
+    histogram = materialize(examples.groupBy("lang", step).count())
+    own = _limits(histogram, quantiles)
     pooled = _limits(histogram.withColumn("lang", F.lit("")), quantiles).first()
     low, high = (F.coalesce(end, F.lit(pooled and pooled[end])) for end in ("low", "high"))
     is_usual = step.between(F.coalesce(low, step), F.coalesce(high, step))
@@ -62,18 +56,29 @@ def judge_by_perplexity(
 
 
 def _limits(histogram: DataFrame, quantiles: tuple[float, float]) -> DataFrame:
-    """Each language's ``low`` and ``high`` step. The windows see steps, not documents."""
-    language = Window.partitionBy("lang")
+    """Each language's ``low`` and ``high`` step. The windows see steps, not documents.
 
-    def reaches(count: str, quantile: float):
-        so_far, total = F.sum(count).over(language.orderBy("step")), F.sum(count).over(language)
-        return F.when((so_far > 0) & (so_far >= quantile * total), F.col("step"))
+    The most extreme of ``n`` examples falls short of the outer ``share`` of an exponential tail by
+    about ``log(1 / (n * share))`` times its scale. The margin is a smooth form of that, which fades
+    as ``n`` grows. The scale is how far examples lie beyond their quartile on average, counting an
+    imagined one at a nat's distance, so that a single example has a margin too.
+    """
+    language, step, count, one = Window.partitionBy("lang"), F.col("step"), F.col("count"), F.lit(1)
 
-    marked = histogram.withColumns(
-        {"low": reaches("n_trusted", quantiles[0]), "high": reaches("n_held_out", quantiles[1])}
-    )
+    def step_at(quantile: float) -> Column:
+        so_far, total = F.sum(count).over(language.orderBy(step)), F.sum(count).over(language)
+        return F.min(F.when(so_far >= quantile * total, step)).over(language)
+
+    def margin(excess: Column, share: float) -> Column:
+        beyond = F.when(excess > 0, count).otherwise(0)
+        scale = (F.sum(beyond * excess) + _STEPS_PER_NAT) / (F.sum(beyond) + 1)
+        return F.floor(scale * F.log1p(1 / (F.sum(count) * share))) if share else F.lit(0)
+
+    marks = {"low": quantiles[0], "first": 0.25, "third": 0.75, "high": quantiles[1]}
+    marked = histogram.withColumns({name: step_at(quantile) for name, quantile in marks.items()})
+    # No text costs less than nothing, so the lower margin is a factor, which cannot pass zero.
+    shrink = F.exp(-margin(F.col("first") - step, quantiles[0]) / F.greatest(F.min("first"), one))
     return marked.groupBy("lang").agg(
-        F.min("low").alias("low"),
-        F.min("high").alias("high"),
-        F.sum("n_held_out").alias("n_examples"),
+        F.floor(F.min("low") * shrink).alias("low"),
+        (F.min("high") + margin(step - F.col("third"), 1 - quantiles[1])).alias("high"),
     )

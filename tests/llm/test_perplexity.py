@@ -120,7 +120,7 @@ def test_each_language_has_its_own_limits_and_junk_is_outside_them(spark):
     ]
     unlabelled = [(1005, clean[701][1], None), *((*row, None) for row in ODD_ROWS)]
     docs = documents(spark, [*clean, *junk, *unlabelled], WITH_LANG)
-    judged = judge_by_perplexity(docs, docs.where("doc_id BETWEEN 0 AND 599"), min_examples=20)
+    judged = judge_by_perplexity(docs, docs.where("doc_id BETWEEN 0 AND 599"))
     found = rows(judged, "doc_id", "kept", "highest")
     kept = {key for key, is_kept, _ in found if is_kept}
     highest = {key: limit for key, _, limit in found}
@@ -131,6 +131,36 @@ def test_each_language_has_its_own_limits_and_junk_is_outside_them(spark):
     assert highest[0] < highest[1] and 1005 in kept
 
 
+def test_each_fold_is_scored_by_the_textbook_model_of_the_others(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "_TEXT_BYTES_PER_SHARD", 1000)
+    random = Random(0)
+    records = [(key, prose(random, random.randrange(60))) for key in range(100)]
+    docs = documents(spark, records)
+    found = rows(log_perplexities(docs, train_language_model(docs, n_folds=5)))
+    assert len(found) == len(records)
+    for key, text_key, value in found:
+        others = [words_of(records[at][1]) for at, other, _ in found if (other - text_key) % 5]
+        known, words = {word for words in others for word in words}, words_of(records[key][1])
+        textbook, spelled = Textbook(others, 3, len(known) + 2), speller(others)
+        total = sum(log(textbook.probability(gram)) for gram in textbook.grams(words))
+        total += sum(spelled(word) for word in words if word not in known)
+        assert value == pytest.approx(-total / (len(words) + 1), abs=1e-4)
+
+
+def test_a_language_with_few_trusted_texts_has_its_own_limits(spark):
+    random, rich = Random(0), "ber dun fil gos hap jun kem lit mos nur pax"
+    trusted = [(key, prose(random, 80, rich), "rich") for key in range(200)]
+    trusted += [(key, prose(random, 80, "ka lo"), "rare") for key in range(200, 212)]
+    trusted += [(212, prose(random, 80, rich), "single")]
+    clean = [(key, prose(random, 80, "ka lo"), "rare") for key in range(300, 350)]
+    clean += [(350, prose(random, 80, rich), "single"), (351, prose(random, 80, rich), "new")]
+    # Made up for the test: ordinary text of one language, filed under another.
+    misfiled = (400, prose(random, 80, rich), "rare")
+    docs = documents(spark, [*trusted, *clean, misfiled], WITH_LANG)
+    kept = dict(rows(judge_by_perplexity(docs, docs.where("doc_id < 300")), "doc_id", "kept"))
+    assert not kept[400] and all(kept[key] for key, *_ in clean)
+
+
 @pytest.mark.parametrize("records", [[], [(1, "some words", "en"), (2, None, None)]])
 def test_without_trusted_text_only_blank_documents_go(spark, records):
     judged = judge_by_perplexity(documents(spark, records, WITH_LANG), documents(spark, []))
