@@ -8,7 +8,7 @@ therefore finds every overlap, and the words around each hit are then compared.
 Words are runs of letters and digits after NFKC and lower-casing, compared by 64-bit hashes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import combinations
 from typing import NamedTuple
@@ -44,12 +44,16 @@ _PROBES = 4
 
 _ITEM = ("item_id", "item_key")
 
+# For each mask, the hashes of every text's windows and the numbers of those that serve as seeds.
+Seeds = Iterator[tuple[Ragged, np.ndarray]]
+
 
 class SeedScheme(NamedTuple):
     """An overlap is ``window`` words with at most so many ``substitutions``, found by ``masks``.
 
-    An item that is shorter than the window must occur unchanged. One that is shorter than the
-    shortest mask is too little to go by and overlaps nothing.
+    An item that is shorter than the window must occur whole, with substitutions in proportion to
+    its length. Cut into one run more than it may have substitutions, it keeps some run intact, so
+    those runs are its seeds. Only an item without a word overlaps nothing.
     """
 
     window: int = 13
@@ -60,6 +64,10 @@ class SeedScheme(NamedTuple):
     def places(self) -> list[list[int]]:
         return [[place for place, bit in enumerate(mask) if bit == "1"] for mask in self.masks]
 
+    def run_length(self, n_words: np.ndarray) -> np.ndarray:
+        """The words in each seed of items that are shorter than the window."""
+        return n_words // (n_words * self.substitutions // self.window + 1)
+
     def check(self) -> None:
         """Fail unless every placement of the substitutions leaves some seed intact."""
         seeds = [
@@ -83,8 +91,11 @@ def find_overlaps(
     null. Repeated rows on either side count once.
     """
     scheme.check()
-    items = _seeded(benchmark.select(F.col("item_id").alias("doc_id"), "text"), scheme, None)
-    suspects = _seeded(docs, scheme, _bloom_filter(items))
+    listed = benchmark.select(F.col("item_id").alias("doc_id"), "text")
+    items = _seeded(listed, partial(_item_seeds, scheme))
+    short = items.select(F.size("words").alias("size")).where(F.col("size") < scheme.window)
+    runs = np.unique(scheme.run_length(short.distinct().toArrow()["size"].to_numpy()))
+    suspects = _seeded(docs, partial(_document_seeds, scheme, runs, _bloom_filter(items)))
     theirs = items.toDF(*_ITEM, "item_words", "seeds", "places")
     item_seeds = _seed_rows(theirs, _ITEM).withColumnRenamed("place", "item_place").distinct()
     hits = join_on(_seed_rows(suspects, KEY), item_seeds, ["seed"])
@@ -131,19 +142,44 @@ def _fold(words: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(plain, r"[^\pL\pM\pN]+", " ")
 
 
-def _seeded(docs: DataFrame, scheme: SeedScheme, bloom: np.ndarray | None) -> DataFrame:
-    """The texts with a seed that passes the filter: their words, and those seeds and places."""
+def _seeded(docs: DataFrame, choose: Callable[[Ragged], Seeds]) -> DataFrame:
+    """The texts in which ``choose`` finds a seed: their words, and those seeds and places."""
     schema = f"{KEY_SCHEMA}, words array<long>, seeds array<long>, places array<int>"
-    return materialize(map_chunks(keyed_texts(docs), partial(_seed_chunk, scheme, bloom), schema))
+    return materialize(map_chunks(keyed_texts(docs), partial(_seed_chunk, choose), schema))
+
 
+def _masked(words: Ragged, places: Sequence[int], label: int) -> Ragged:
+    """The hashes under a mask, which its ``label`` sets apart from those under any other."""
+    hashes = window_hashes(words, places)
+    return hashes.holding(hashes.values + np.uint64(label))
 
-def _seed_chunk(scheme: SeedScheme, bloom: np.ndarray | None, chunk: pa.RecordBatch) -> Columns:
+
+def _item_seeds(scheme: SeedScheme, words: Ragged) -> Seeds:
+    is_short = words.lengths < scheme.window
+    for number, places in enumerate(scheme.places):
+        hashes = _masked(words, places, number)
+        yield hashes, np.flatnonzero(~is_short[hashes.owners()])
+    runs = scheme.run_length(words.lengths) * is_short
+    for run in np.unique(runs[runs > 0]):
+        hashes = _masked(words, range(run), len(scheme.masks) + run)
+        begins_run = hashes.positions() % run == 0
+        yield hashes, np.flatnonzero(begins_run & (runs[hashes.owners()] == run))
+
+
+def _document_seeds(
+    scheme: SeedScheme, runs: np.ndarray, bloom: np.ndarray, words: Ragged
+) -> Seeds:
+    """The seeds that pass the filter, under the masks and the ``runs`` that short items have."""
+    solid = ((len(scheme.masks) + run, range(run)) for run in runs)
+    for label, places in [*enumerate(scheme.places), *solid]:
+        hashes = _masked(words, places, label)
+        yield hashes, _passing(bloom, hashes.values)
+
+
+def _seed_chunk(choose: Callable[[Ragged], Seeds], chunk: pa.RecordBatch) -> Columns:
     words = split_words(chunk["text"]).respelled(_fold).hashes()
     found = []
-    for number, places in enumerate(scheme.places):
-        hashes, offsets = window_hashes(words, places)
-        hashes += np.uint64(number)
-        passing = np.arange(len(hashes)) if bloom is None else _passing(bloom, hashes)
+    for (hashes, offsets), passing in choose(words):
         rows = np.searchsorted(offsets, passing, "right") - 1
         found.append([rows, hashes[passing].view(np.int64), passing - offsets[rows]])
     found = np.hstack(found)
@@ -207,7 +243,7 @@ def _verify(alignments: DataFrame, scheme: SeedScheme) -> DataFrame:
         item_from.alias("item_from"),
         F.zip_with(*sides, lambda ours, theirs: ours == theirs).alias("agree"),
         width.alias("width"),
-        (width - (width == scheme.window).cast("int") * scheme.substitutions).alias("needed"),
+        (width - F.floor(width * scheme.substitutions / scheme.window)).alias("needed"),
     )
 
     def n_agreeing(start: Column, n_words: Column) -> Column:

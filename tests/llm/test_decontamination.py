@@ -20,7 +20,8 @@ def benchmark(spark, records):
 
 def plain_overlaps(text, item):
     ours, theirs = (re.findall(r"\w+", side.lower()) for side in (text, item))
-    width, needed = (13, 10) if len(theirs) >= 13 else (len(theirs), max(len(theirs), 6))
+    width = min(len(theirs), 13)
+    needed = width - width * 3 // 13
     for shift in range(-len(theirs), len(ours)):
         places = range(max(shift, 0), min(len(ours), shift + len(theirs)))
         agree = [ours[at] == theirs[at - shift] for at in places]
@@ -61,6 +62,22 @@ def test_every_overlap_is_found_and_nothing_else(spark):
     assert_same(found.drop("text_key"), expected)
 
 
+def test_short_items_are_found_with_substitutions_in_proportion(spark):
+    allowed = dict(zip(range(1, 13), [0] * 4 + [1] * 4 + [2] * 4))
+    items = {size: [f"s{size}w{at}" for at in range(size)] for size in allowed}
+    texts, expected = [], []
+    for size, words in items.items():
+        for n_replaced in range(allowed[size] + 2):
+            for replaced in combinations(range(size), n_replaced):
+                if n_replaced <= allowed[size]:
+                    expected.append((len(texts), size, 1, size + 1, 0, size - n_replaced))
+                quoted = ("x" if at in replaced else word for at, word in enumerate(words))
+                texts.append(f"y {' '.join(quoted)} y")
+    listed = benchmark(spark, [(size, " ".join(words)) for size, words in items.items()])
+    found = find_overlaps(documents(spark, list(enumerate(texts))), listed)
+    assert_same(found.drop("text_key"), expected)
+
+
 def test_odd_rows_on_both_sides(spark):
     leaks = [(None, ITEM), (9004, f"So: \u201c{ITEM.upper()}\u201d"), (1, ITEM), (1, ITEM)]
     docs = documents(spark, [*ODD_ROWS, *leaks])
