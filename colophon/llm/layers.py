@@ -39,7 +39,8 @@ _COMPRESSED = {
     "\xfd7zXZ\x00": partial(lzma.LZMADecompressor, memlimit=1 << 27),
     "\\(\xb5/\xfd": lambda: _ZstdDecompressor(),
 }
-_MAGIC = re.compile("|".join(f"({magic})" for magic in _COMPRESSED))
+COMPRESSION_MAGIC = "|".join(f"({magic})" for magic in _COMPRESSED)
+_MAGIC = re.compile(COMPRESSION_MAGIC)
 _DAMAGED = (zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError)
 
 

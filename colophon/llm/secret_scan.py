@@ -18,7 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colophon.llm.corpus import Columns, describe_rows, limit_arrow_batches, whole_text
-from colophon.llm.layers import BASE64, PERCENT_ESCAPE, UNICODE_ESCAPE, Span, inner_layers
+from colophon.llm.layers import (
+    BASE64,
+    COMPRESSION_MAGIC,
+    PERCENT_ESCAPE,
+    UNICODE_ESCAPE,
+    Span,
+    inner_layers,
+)
 
 # Each kind of secret: its pattern, and how long the group ``value`` must be for a match to count.
 RULES = {
@@ -40,9 +47,10 @@ _EXPANSION_LIMIT = 1 << 24
 _EXPANSION_PER_CHARACTER = 64
 
 _PATTERNS = {kind: re.compile(pattern, re.ASCII) for kind, (pattern, _) in RULES.items()}
+_ENCODINGS = BASE64, PERCENT_ESCAPE, UNICODE_ESCAPE, COMPRESSION_MAGIC
 _WORTH_A_SCAN = "|".join(
-    [*(pattern for pattern, _ in RULES.values()), BASE64, PERCENT_ESCAPE, UNICODE_ESCAPE]
-).replace("?P<value>", "")
+    [*(pattern.replace("?P<value>", "") for pattern, _ in RULES.values()), *_ENCODINGS]
+)
 
 
 class Finding(NamedTuple):

@@ -62,6 +62,17 @@ def test_a_secret_is_found_under_any_three_layers(inner):
         assert found and all(2 <= one.start < one.end <= 4 + len(hidden) for one in found)
 
 
+def test_a_secret_in_a_bare_compressed_stream_is_found_and_masked(spark):
+    data = f"{'so it goes, ' * 40}{SECRET} {'and on and on ' * 40}".encode()
+    data += bytes(Random(0).choices(b"a e", k=2000))
+    modules = gzip, zlib, bz2, lzma, zstandard
+    texts = [module.compress(data).decode("latin-1") for module in modules]
+    docs = documents(spark, list(enumerate(texts)))
+    found = dict(rows(scan_secrets(docs).selectExpr("doc_id", "findings.kind")))
+    assert found == dict.fromkeys(range(len(texts)), ["assign"])
+    assert rows(redact_secrets(docs), "text") == [("<SECRET>",)] * len(texts)
+
+
 def test_a_span_covers_just_the_encoded_secret():
     def covered(text):
         return [text[one.start : one.end] for one in find_secrets(text)]
