@@ -19,9 +19,6 @@ _STOP_WORDS = """
 
 _TOPIC = ["conf_id", "topic"]
 
-# All words of a title count towards similarity; its weightiest shared ones may name its session.
-_TOPICS_PER_PAPER = 8
-
 
 def draft_sessions(papers: DataFrame, session_size: int = 5) -> DataFrame:
     """Every paper with its ``session``, of at most ``session_size`` papers, and its ``slot`` there.
@@ -75,11 +72,9 @@ def _shared_weights(papers: DataFrame) -> DataFrame:
 
 
 def _affinities(papers: DataFrame) -> DataFrame:
-    """Each paper's possible topics, with its mean cosine to the other titles that have them."""
+    """Each shared word of a paper as a topic, with its mean cosine to the other titles with it."""
     weights = _shared_weights(papers)
-    by_weight = Window.partitionBy("paper_key").orderBy(F.desc("idf"), "word")
-    ranked = weights.withColumn("rank", F.row_number().over(by_weight))
-    topics = ranked.where(F.col("rank") <= _TOPICS_PER_PAPER).select(
+    topics = weights.select(
         "paper_key", F.col("word").alias("topic"), (F.col("count") - 1).alias("n_others")
     )
     entries = weights.join(topics, "paper_key")

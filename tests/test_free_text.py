@@ -118,6 +118,15 @@ def test_sessions_follow_the_topics_and_not_the_common_words(spark):
     assert sessions == dict(enumerate(expected))
 
 
+def test_the_commonest_word_of_a_long_title_can_be_its_topic(spark):
+    rare = [f"rare{letter}" for letter in "abcdefghi"]
+    titles = [f"Glaciers {' '.join(rare)}", *["Glaciers"] * 7]
+    for letter, word in zip("abcdefghi", rare):
+        titles += [f"theme{letter} {word}", *[f"theme{letter}"] * 4]
+    papers = frame(spark, "papers", [paper(key, title) for key, title in enumerate(titles)])
+    assert dict(rows(draft_sessions(papers), "paper_key", "topic"))[0] == "glaciers"
+
+
 def test_every_paper_has_one_slot_in_a_session_on_one_of_its_words(spark, data_dir):
     programme, slots = rows(overview.session_topic_groups(spark, data_dir)), defaultdict(list)
     for conf_id, session, slot, topic, _, title in programme:
