@@ -46,12 +46,14 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*key_columns(), whole_text())
 
 
-def chunks(batches: Batches, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Slices that hold about two million bytes or list items of ``column``, and never no row."""
+def chunks(
+    batches: Batches, column: str = "text", size: int = _CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Slices that hold about ``size`` bytes or list items of ``column``, and never no row."""
     for batch in batches:
         measure = pc.list_value_length if batch[column].type.num_fields else pc.binary_length
         sizes = measure(batch[column]).fill_null(0).to_numpy() + _ROW_BYTES
-        even_size = sizes.sum() // max(round(sizes.sum() / _CHUNK_BYTES), 1) + 1
+        even_size = sizes.sum() // max(round(sizes.sum() / size), 1) + 1
         starts = np.flatnonzero(changes(running_total(sizes)[:-1] // even_size))
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)

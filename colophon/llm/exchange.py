@@ -55,6 +55,17 @@ def exchange(
 
     A router must send a record to the same shard when its task is run again.
     """
+    return map_batches(_shuffled(sources, n_shards), partial(_deliver, combine), schema)
+
+
+def relay(
+    sources: Sequence[tuple[DataFrame, Router]], n_shards: int, combine: Router
+) -> tuple[DataFrame, Router]:
+    """An exchange whose ``combine`` routes records of its own, as a source for the next one."""
+    return _shuffled(sources, n_shards), partial(_deliver, combine)
+
+
+def _shuffled(sources: Sequence[tuple[DataFrame, Router]], n_shards: int) -> DataFrame:
     stride = 1
     while stride * FAN_OUT < n_shards:
         stride *= FAN_OUT
@@ -73,8 +84,7 @@ def exchange(
         in_order = dealt.sortWithinPartitions("source", "target")
         parcels = map_batches(in_order, partial(_forward, stride), _PARCELS)
     dealt = parcels.repartitionById(n_shards, F.col("target").cast("int"))
-    in_order = dealt.sortWithinPartitions("target", "source")
-    return map_batches(in_order, partial(_deliver, combine), schema)
+    return dealt.sortWithinPartitions("target", "source")
 
 
 def find_hot_keys(

@@ -1,65 +1,80 @@
 """An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998) as Spark tables.
 
-Every training word is a token of its own, known by a 64-bit hash. A word that was never seen is the
-one unknown token, and also pays for being spelled out, each byte given the one before it.
-
-The model is a table of n-grams and additive weights. An n-gram's weight is the gain in log
-probability from having seen it, plus the log of its interpolation weight as a context. The log
-probability of a text is then the sum of the weights of all its n-grams of all orders, which a join
-gives. Both sides are sharded by their last tokens (Brants et al., 2007), so an n-gram meets all of
-its suffixes in one shard. No list of words is collected or sent to the tasks.
+Every training word is a token of its own, known by a 64-bit number. A word that was never seen is
+the one unknown token, and also pays for being spelled out, each byte given the one before it.
+
+The log probability of a text is a sum of weights: for each n-gram of each order the gain from
+having seen it, and for each context the log of its interpolation weight. A table of them all would
+be many times the size of the training text. So n-grams are sharded by their contexts, and a shard
+works out their weights in the task that meets them with the n-grams to be scored.
+
+Only what spans shards is summed, joined and stored: the words, and the pairs that begin with a hot
+word. No list of words is collected or sent to the tasks.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colophon.llm.arrays import Ragged, changes, look_up, mix, ranges, scale_down
+from colophon.llm.arrays import Ragged, changes, mix, scale_down
 from colophon.llm.corpus import (
     KEY,
     KEY_SCHEMA,
     Batches,
     Columns,
-    chunks,
+    columns_of,
     keyed_texts,
     keys_at,
     map_chunks,
     task_count,
     text_bytes,
 )
-from colophon.llm.exchange import HotKeys, exchange, find_hot_keys
-from colophon.llm.words import Words, split_words
-from colophon.scaling.joins import join_on
+from colophon.llm.exchange import exchange, find_hot_keys, gathered, relay
+from colophon.llm.gram_shards import END, START, Grams, Layout, Wave, contexts, small_chunks, waves
+from colophon.llm.words import spell_tokens, split_words
+from colophon.scaling.joins import join_on, stack
 from colophon.storage.scratch import materialize, release
 
-START, END = 1, 2
-
 # Weights are whole numbers of this many nats, so their sum does not depend on the partitioning.
 _UNIT = 2.0**-16
 
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-_WEIGHTS_PER_SHARD = 1_000_000
+# Discounts are estimated from how many n-grams have each count below this.
+_TALLIED = 5
+
+# A task streams the text that it scores, but holds the n-grams of its share of the training text.
 _TEXT_BYTES_PER_SHARD = 64 << 20
+_COST_OF_HOLDING = 12
+_SCORED_BYTES = 2 << 20
+
+_store = partial(materialize, compression="zstd")
 
 
 class LanguageModel(NamedTuple):
-    """One model for each fold of the texts.
+    """One model for each fold of the training ``texts``.
 
     ``base`` is the weight that every token has, and ``spelling`` that of each pair of bytes.
-    ``weights`` has a table for each order: an n-gram's tokens from the last to the first, and its
-    weight in each model that has seen it. They are read from the stored ``tables``.
+    ``discounts`` are by order, model and count. ``weights`` has a table of the words and one of the
+    pairs with a hot context: their tokens from the last to the first, and their weight in each
+    model that has seen them. ``lower`` has their probabilities, for each shard whose longer n-grams
+    end in them. All are read from the stored ``tables``.
     """
 
     base: np.ndarray
     spelling: np.ndarray
+    discounts: np.ndarray
+    layout: Layout
+    texts: DataFrame
     weights: list[DataFrame]
+    lower: list[DataFrame]
     tables: list[DataFrame]
 
 
@@ -71,52 +86,101 @@ def train_language_model(docs: DataFrame, order: int = 3, n_folds: int = 1) -> L
     """
     if order < 2 or n_folds < 1:
         raise ValueError("The order must be 2 or more, and there must be a fold.")
-    texts, names = materialize(keyed_texts(docs)), _named("weight", n_folds)
-    spelling, levels = _spelling_weights(texts, n_folds), _adjusted_counts(texts, order, n_folds)
-    release(texts)
-    weights, tables, shorter = [], [], None
-    for length, counts in enumerate(levels, 1):
+    texts, names = _store(keyed_texts(docs).drop("doc_id")), _named("weight", n_folds)
+    n_bytes, spelling = text_bytes(texts), _spelling_weights(texts, n_folds)
+    n_shards = task_count(texts, n_bytes * _COST_OF_HOLDING, _TEXT_BYTES_PER_SHARD)
+    layout = Layout(n_shards, find_hot_keys(texts, n_bytes, _last_tokens, n_shards))
+    counted = [
+        _store(_count_wave(texts, order, n_folds, layout, wave))
+        for wave in waves(np.ones(n_shards, np.int64), n_bytes)
+    ]
+    shares = stack(counted).where(F.isnull("tallied"))
+    shares = [shares.where(F.col("length") == length) for length in (1, 2)]
+    levels = _spanning_counts(*shares, n_folds)
+    discounts = _estimate_discounts(stack(counted), levels, order, n_folds)
+    weights, lower, tables, shorter = [], [], [texts], None
+    for length, (counts, share) in enumerate(zip(levels, shares), 1):
         gram = _named("token", length)
-        level, contexts = _discount(counts, gram, n_folds)
+        level, sums = _discount(counts, gram, discounts[length - 1])
         if shorter is None:
-            empty = contexts.first()
+            empty = sums.first()
             uniform = [1 / (empty[name] + 1) for name in _named("n_followers", n_folds)]
             passed_on = [empty[name] or 1 for name in _named("passed_on", n_folds)]
             base = np.rint(np.log(np.multiply(uniform, passed_on)) / _UNIT).astype(np.int64)
             level = level.withColumns(dict(zip(_named("lower", n_folds), map(F.lit, uniform))))
         else:
-            as_context = contexts.select(*gram[1:], *map(_weight, _named("passed_on", n_folds)))
+            as_context = sums.select(*gram[1:], *map(_weight, _named("passed_on", n_folds)))
             weights[-1] = weights[-1].union(as_context)
             level = join_on(level, shorter.drop(*names), gram[:-1])
-        level = _interpolate(level, gram, n_folds)
-        shorter = materialize(level if length < order else level.select(*gram, *names))
+        shorter = _store(_interpolate(level, gram, n_folds))
         release(counts)
         weights.append(shorter.select(*gram, *names))
-        tables += contexts, shorter
-    return LanguageModel(base, spelling, weights, tables)
+        lower.append(_store(join_on(share.select("shard", *gram), shorter.drop(*names), gram)))
+        tables += sums, shorter, lower[-1]
+    release(*counted)
+    return LanguageModel(base, spelling, discounts, layout, texts, weights, lower, tables)
 
 
 def log_perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id, text_key, log_perplexity`` of each distinct document, in nats per token.
 
-    The end of a text is a token too, so an empty text has a perplexity.
+    The end of a text is a token too, so an empty text has a perplexity. The documents are read once
+    for each wave of shards, so costly ones should be stored.
     """
-    texts, order, n_bytes = keyed_texts(docs), len(model.weights), text_bytes(docs)
-    n_shards = max(
-        task_count(docs, n_bytes, _TEXT_BYTES_PER_SHARD),
-        task_count(docs, sum(table.count() for table in model.weights), _WEIGHTS_PER_SHARD),
-    )
-    # Each n-gram is sampled under two keys, so a shard's fair share of them is half as large.
-    hot = find_hot_keys(texts, n_bytes, _shard_keys, 2 * n_shards)
-    sources = [
-        (table, partial(_route_weights, length, hot, n_shards))
-        for length, table in enumerate(model.weights, 1)
-    ]
-    sources.append((texts, partial(_route_grams, order, model.spelling, hot, n_shards)))
-    schema = f"{KEY_SCHEMA}, weight long, n_tokens long"
-    parts = exchange(sources, n_shards, partial(_join_shard, order, model.base), schema)
-    mean_cost = -F.sum("weight") / F.sum("n_tokens") * _UNIT
-    return parts.groupBy(*KEY).agg(mean_cost.alias("log_perplexity"))
+    texts, n_bytes = keyed_texts(docs), text_bytes(docs)
+    n_tasks = task_count(docs, n_bytes, _TEXT_BYTES_PER_SHARD)
+    busy = find_hot_keys(texts, n_bytes, model.layout.visits, n_tasks)
+    sums, so_far = [F.sum(name).alias(name) for name in ("weight", "n_tokens")], []
+    for wave in waves(busy.spread(np.arange(model.layout.n_shards)), n_bytes):
+        parts = stack([_score_wave(texts, model, wave, n_tasks), *so_far])
+        totals = materialize(parts.groupBy(*KEY).agg(*sums))
+        release(*so_far)
+        so_far = [totals]
+    mean_cost = -F.col("weight") / F.col("n_tokens") * _UNIT
+    return totals.select(*KEY, mean_cost.alias("log_perplexity"))
+
+
+class _Counts(NamedTuple):
+    """A shard's n-grams of one length, with a row of ``counts`` for each model."""
+
+    tokens: list[np.ndarray]
+    counts: np.ndarray
+
+    def summed(self) -> "_Counts":
+        """Each n-gram once."""
+        codes, keys = pd.factorize(_key(self.tokens))
+        examples = np.empty(len(keys), np.int64)
+        examples[codes] = np.arange(len(codes))
+        counts = _sums(codes, self.counts, len(keys))
+        return _Counts([token[examples] for token in self.tokens], counts)
+
+    def shortened(self) -> "_Counts":
+        """The next lower order.
+
+        There an n-gram counts the different tokens that precede it, unless it begins with
+        ``START``, which nothing can precede.
+        """
+        counts = np.where(self.tokens[-2] == START, self.counts, self.counts > 0)
+        return _Counts(self.tokens[:-1], counts).summed()
+
+    def where(self, keep: np.ndarray) -> "_Counts":
+        return _Counts([token[keep] for token in self.tokens], self.counts[:, keep])
+
+
+class _Values(NamedTuple):
+    """A row of values for each model and a column for each key. A last column is for other keys."""
+
+    keys: pd.Index
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray, values: np.ndarray) -> "_Values":
+        padded = np.zeros((len(values), len(keys) + 1), values[0].dtype)
+        np.stack(values, out=padded[:, :-1])
+        return cls(pd.Index(keys), padded)
+
+    def at(self, keys: np.ndarray, folds: np.ndarray | slice = slice(None)) -> np.ndarray:
+        return self.values[folds, self.keys.get_indexer(keys)]
 
 
 def _named(prefix: str, count: int) -> list[str]:
@@ -127,13 +191,8 @@ def _folds(batch: pa.RecordBatch, n_folds: int) -> np.ndarray:
     return batch["text_key"].to_numpy() % n_folds
 
 
-def _grams(words: Words, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """For each token from ``START`` to ``END``: its text, and the tokens from it backwards."""
-    hashes = words.hashes()
-    tokens = hashes.holding(hashes.values.view(np.int64))
-    padded = tokens.padded(END, after=1).padded(START, before=order)
-    starts = padded.window_starts(order)
-    return starts.owners(), [padded.values[starts.values + at] for at in reversed(range(order))]
+def _last_tokens(texts: Batches) -> Iterator[np.ndarray]:
+    return (last for last, _ in contexts(texts))
 
 
 def _suffix_keys(tokens: Iterable[np.ndarray]) -> list[np.ndarray]:
@@ -141,9 +200,29 @@ def _suffix_keys(tokens: Iterable[np.ndarray]) -> list[np.ndarray]:
     return list(accumulate(tokens, lambda key, token: mix(key).view(np.int64) + token))
 
 
-def _byte_pairs(words: pa.Array) -> Ragged:
+def _key(tokens: Iterable[np.ndarray]) -> np.ndarray:
+    return _suffix_keys(tokens)[-1]
+
+
+def _numbered(batch: pa.RecordBatch, prefix: str) -> list[np.ndarray]:
+    """The columns that are named after ``prefix``, with NaN for null."""
+    return [batch[name].to_numpy(False) for name in batch.column_names if name.startswith(prefix)]
+
+
+def _as_columns(prefix: str, arrays: Iterable[np.ndarray]) -> dict[str, np.ndarray]:
+    return {f"{prefix}_{number}": values for number, values in enumerate(arrays)}
+
+
+def _sums(codes: np.ndarray, by_model: np.ndarray, n_codes: int) -> np.ndarray:
+    sums = np.empty((len(by_model), n_codes), np.int64)
+    for row, values in zip(sums, by_model):
+        row[:] = np.bincount(codes, values, n_codes)
+    return sums
+
+
+def _byte_pairs(words: Ragged) -> Ragged:
     """The neighbouring bytes of each word, with a space at both of its ends."""
-    padded = Ragged.of_bytes(words).padded(ord(" "), before=1, after=1)
+    padded = words.padded(ord(" "), before=1, after=1)
     starts, values = padded.window_starts(2), padded.values.astype(np.int32)
     return starts.holding(values[starts.values] << 8 | values[starts.values + 1])
 
@@ -165,7 +244,8 @@ def _spelling_weights(texts: DataFrame, n_folds: int) -> np.ndarray:
 
     def count_pairs(chunk: pa.RecordBatch) -> Columns:
         distinct, codes = split_words(chunk["text"])
-        pairs, folds = _byte_pairs(distinct), _folds(chunk, n_folds)[codes.owners()]
+        pairs = _byte_pairs(Ragged.of_bytes(distinct))
+        folds = _folds(chunk, n_folds)[codes.owners()]
         counts = np.zeros((n_folds, 1 << 16), np.int64)
         for fold in range(n_folds):
             uses = np.bincount(codes.values[folds == fold], minlength=len(distinct))
@@ -181,30 +261,39 @@ def _spelling_weights(texts: DataFrame, n_folds: int) -> np.ndarray:
     return np.log(counts / counts.sum(axis=2, keepdims=True)).reshape(n_folds, -1) / _UNIT
 
 
-def _adjusted_counts(texts: DataFrame, order: int, n_folds: int) -> list[DataFrame]:
-    """Stored tables of n-grams and their count in each model, for the orders from 1 up.
+def _count_wave(
+    texts: DataFrame, order: int, n_folds: int, layout: Layout, wave: Wave
+) -> DataFrame:
+    """What the other shards need to know of each shard in the wave.
 
-    Below the highest order an n-gram counts the different tokens that precede it, unless it begins
-    with ``START``, which nothing can precede.
+    A row with ``tallied`` says how many n-grams of a ``length`` have that count. Any other holds
+    the shard's share of the count of a word, or of a pair with a hot context.
     """
-    gram = _named("token", order)
-
-    def list_grams(chunk: pa.RecordBatch) -> Columns:
-        owners, tokens = _grams(split_words(chunk["text"]), order)
-        columns = {"fold": _folds(chunk, n_folds)[owners], **dict(zip(gram, tokens))}
-        return {name: values[tokens[0] != START] for name, values in columns.items()}
-
-    rows = map_chunks(texts, list_grams, "fold int" + "".join(f", {name} long" for name in gram))
-    rows = rows.select(*gram, *_counts_by_model(F.lit(1), n_folds))
-    tables = [materialize(_totals(rows, gram, n_folds))]
-    for length in range(order - 1, 0, -1):
-        opens_text = F.col(gram[length - 1]) == START
-        counts = {
-            name: F.when(opens_text, F.col(name)).otherwise(F.least(name, F.lit(1)))
-            for name in _named("count", n_folds)
-        }
-        tables.append(materialize(_totals(tables[-1].withColumns(counts), gram[:length], n_folds)))
-    return tables[::-1]
+    schema = "shard int, length int, tallied int, token_0 long, token_1 long"
+    schema += "".join(f", {name} long" for name in _named("count", n_folds))
+    sources = [(texts, partial(_route_training, order, n_folds, layout, wave))]
+    return exchange(sources, len(wave.tasks), partial(_count_shard, order, n_folds, layout), schema)
+
+
+def _spanning_counts(words: DataFrame, pairs: DataFrame, n_folds: int) -> list[DataFrame]:
+    """The stored counts of the words and of the pairs with a hot context, from their shares."""
+    gram, names = _named("token", 2), _named("count", n_folds)
+    pairs = _store(_totals(pairs, gram, n_folds))
+    preceded = pairs.withColumns({name: F.least(name, F.lit(1)) for name in names})
+    return [_store(_totals(stack([words, preceded]), gram[:1], n_folds)), pairs]
+
+
+def _estimate_discounts(
+    counted: DataFrame, spanning: list[DataFrame], order: int, n_folds: int
+) -> np.ndarray:
+    """What is taken from a count of 0 to 3, for each order and model."""
+    names, tallies = _named("count", n_folds), np.zeros((order, n_folds, _TALLIED), np.int64)
+    in_shards = _totals(counted.dropna(subset="tallied"), ["length", "tallied"], n_folds)
+    for length, tallied, *n_grams in in_shards.collect():
+        tallies[length - 1, :, tallied] = n_grams
+    tally = [F.array([F.count_if(F.col(name) == k) for k in range(_TALLIED)]) for name in names]
+    tallies[:2] += np.array([counts.agg(*tally).first() for counts in spanning])
+    return np.array([[(0, *_discounts(n)) for n in level] for level in tallies.tolist()])
 
 
 def _discounts(n: list[int]) -> tuple[float, ...]:
@@ -216,17 +305,19 @@ def _discounts(n: list[int]) -> tuple[float, ...]:
     return discounts if min(discounts) > 0 else _FALLBACK_DISCOUNTS
 
 
-def _discount(counts: DataFrame, gram: list[str], n_folds: int) -> tuple[DataFrame, DataFrame]:
+def _discount(
+    counts: DataFrame, gram: list[str], discounts: np.ndarray
+) -> tuple[DataFrame, DataFrame]:
     """Each n-gram's ``own`` share of its context, and the stored contexts with what is left over.
 
     That is ``passed_on`` to shorter n-grams. A context may have any number of followers, so its
-    sums are joined to them, which unlike a window can be split over tasks.
+    sums are joined to them, which unlike a window can be split over tasks. Only hot words are
+    contexts here, and they are fewer than the shards.
     """
-    columns = list(map(F.col, _named("count", n_folds)))
-    tallies = counts.agg(*(F.array([F.count_if(one == k) for k in range(5)]) for one in columns))
     sums, shares = [], {}
-    for fold, (count, n) in enumerate(zip(columns, tallies.first())):
-        discount = F.lit([0.0, *_discounts(n)])[F.least(count, F.lit(3)).cast("int")]
+    for fold, by_count in enumerate(discounts.tolist()):
+        count = F.col(f"count_{fold}")
+        discount = F.lit(by_count)[F.least(count, F.lit(3)).cast("int")]
         sums += [
             F.sum(count).alias(f"total_{fold}"),
             F.try_divide(F.sum(discount), F.sum(count)).alias(f"passed_on_{fold}"),
@@ -234,9 +325,10 @@ def _discount(counts: DataFrame, gram: list[str], n_folds: int) -> tuple[DataFra
         if len(gram) == 1:
             sums.append(F.count_if(count > 0).alias(f"n_followers_{fold}"))
         shares[f"own_{fold}"] = F.when(count > 0, (count - discount) / F.col(f"total_{fold}"))
-    contexts = materialize(counts.groupBy(*gram[1:]).agg(*sums))
-    joined = join_on(counts, contexts, gram[1:]) if gram[1:] else counts.crossJoin(contexts)
-    return joined.withColumns(shares), contexts
+    stored = materialize(counts.groupBy(*gram[1:]).agg(*sums))
+    few = F.broadcast(stored)
+    joined = join_on(counts, few, gram[1:]) if gram[1:] else counts.crossJoin(few)
+    return joined.withColumns(shares), stored
 
 
 def _interpolate(level: DataFrame, gram: list[str], n_folds: int) -> DataFrame:
@@ -253,89 +345,221 @@ def _weight(factor: Column | str) -> Column:
     return F.rint(F.log(factor) / _UNIT).cast("int")
 
 
-def _shard_keys(batches: Batches) -> Iterator[np.ndarray]:
-    for chunk in chunks(batches):
-        yield from _suffix_keys(_grams(split_words(chunk["text"]), 2)[1])
+def _weights(factors: np.ndarray) -> np.ndarray:
+    return np.rint(np.log(factors) / _UNIT).astype(np.int32)
 
 
-def _shards(
-    last: np.ndarray, pair: np.ndarray, copy: np.ndarray, hot: HotKeys, n_shards: int
-) -> np.ndarray:
-    """A hot last token has a run of shards, over which its n-grams go by their last two tokens."""
-    width = hot.spread(last)
-    place = (scale_down(mix(pair), width) + copy) % width
-    return (scale_down(mix(last), n_shards) + place) % n_shards
+def _score_wave(texts: DataFrame, model: LanguageModel, wave: Wave, n_tasks: int) -> DataFrame:
+    """What the shards of the wave add to the ``weight`` and ``n_tokens`` of each document."""
+    (order, n_folds, _), layout = model.discounts.shape, model.layout
+    is_served = F.col("shard").between(*wave.shard_range)
+    sources = [
+        *((table, partial(_route_weights, layout, wave)) for table in model.weights),
+        *((table.where(is_served), partial(_route_lower, wave)) for table in model.lower),
+        (model.texts, partial(_route_training, order, n_folds, layout, wave)),
+        (texts, partial(_route_grams, order, model.spelling, layout, wave)),
+    ]
+    score = partial(_score_shard, model.base, model.spelling, model.discounts, layout, n_tasks)
+    parts = relay(sources, len(wave.tasks), score)
+    return exchange([parts], n_tasks, _sum_parts, f"{KEY_SCHEMA}, weight long, n_tokens long")
+
+
+def _salts(batch: pa.RecordBatch) -> np.ndarray:
+    return mix(batch["doc_id"].fill_null(0).to_numpy() ^ batch["text_key"].to_numpy())
+
+
+def _spelled(spelling: np.ndarray, words: Ragged, folds: np.ndarray) -> np.ndarray:
+    pairs = _byte_pairs(words)
+    weights = spelling.take(np.repeat(folds << 16, pairs.lengths) | pairs.values)
+    return np.rint(pairs.holding(weights).sums(float)).astype(np.int64)
+
+
+def _route_weights(layout: Layout, wave: Wave, rows: Batches) -> Batches:
+    """A stored weight is added one token later, where its word or pair has become a context."""
+    for batch in rows:
+        tokens = _numbered(batch, "token")
+        if len(tokens) == 1:
+            taken, tasks = wave.to_all(*layout.runs(*tokens))
+        else:
+            taken, tasks = wave.to_all(np.arange(len(batch)), layout.shards(*tokens))
+        if len(taken):
+            yield batch.take(taken).append_column("shard", pa.array(tasks))
 
 
-def _route_weights(length: int, hot: HotKeys, n_shards: int, rows: Batches) -> Batches:
-    """The weights under a hot key are copied to each of the shards that share its n-grams."""
-    gram = _named("token", length)
+def _route_lower(wave: Wave, rows: Batches) -> Batches:
     for batch in rows:
-        keys = _suffix_keys(batch[name].to_numpy() for name in gram)
-        last, pair = keys[0], keys[:2][-1]
-        copies = hot.spread(pair)
-        taken, copy = np.repeat(np.arange(len(last)), copies), ranges(np.zeros_like(copies), copies)
-        weights = batch.drop_columns(gram).append_column("gram", pa.array(keys[-1])).take(taken)
-        shards = _shards(last[taken], pair[taken], copy, hot, n_shards)
-        yield weights.append_column("shard", pa.array(shards))
+        taken, tasks = wave.to_all(np.arange(len(batch)), batch["shard"].to_numpy())
+        yield batch.drop_columns("shard").take(taken).append_column("shard", pa.array(tasks))
+
+
+def _route_training(order: int, n_folds: int, layout: Layout, wave: Wave, rows: Batches) -> Batches:
+    for chunk in small_chunks(rows):
+        grams = Grams.of(chunk["text"], order)
+        shards = layout.shards(*grams.tokens[1:3])
+        taken = wave.served(shards)
+        taken = taken[grams.tokens[0][taken] != START]
+        taken, tasks = wave.to_all(taken, shards[taken])
+        folds = _folds(chunk, n_folds)[grams.origins(taken)[0]]
+        tokens = _as_columns("token", (token[taken] for token in grams.tokens))
+        if len(taken):
+            yield pa.record_batch({"fold": folds, **tokens, "shard": tasks})
 
 
 def _route_grams(
-    order: int, spelling: np.ndarray, hot: HotKeys, n_shards: int, rows: Batches
+    order: int, spelling: np.ndarray, layout: Layout, wave: Wave, rows: Batches
 ) -> Batches:
-    """Each document's n-grams, with the weight of spelling the last word should it be unknown."""
-    for chunk in chunks(rows):
-        words = split_words(chunk["text"])
-        pairs, codes = _byte_pairs(words.distinct), words.codes
-        by_model = np.rint([pairs.through(one).sums(float) for one in spelling]).astype(np.int64)
-        spelled = by_model[_folds(chunk, len(spelling))[codes.owners()], codes.values]
-        owners, tokens = _grams(words, order)
-        keys = _suffix_keys(tokens)
-        salts = mix(chunk["doc_id"].fill_null(0).to_numpy() ^ chunk["text_key"].to_numpy())
-        copy = scale_down(salts[owners], hot.spread(keys[1]))
-        yield pa.record_batch(
-            {
-                **keys_at(chunk, owners),
-                **dict(zip(_named("suffix", order), keys)),
-                "spelled": codes.holding(spelled).padded(0, before=1, after=1).values,
-                "shard": _shards(keys[0], keys[1], copy, hot, n_shards),
-            }
-        )
-
+    """Each document's n-grams, and one more whose context ends in ``END``.
 
-def _join_shard(order: int, base: np.ndarray, parcels: Batches) -> Iterator[Columns]:
-    """Hold a shard's weights, which arrive first, and stream the documents' n-grams past them."""
-    arrived, grams = [], None
-    for parcel in parcels:
-        if "gram" in parcel.column_names:
-            arrived.append(parcel)
+    A context that ends in a hashed word carries the weight of spelling it, should it be unknown.
+    """
+    for chunk in small_chunks(rows):
+        grams = Grams.of(chunk["text"], order)
+        predicted, last, before, *_ = grams.tokens
+        shards = layout.shards(last, before)
+        taken = wave.served(shards)
+        taken = taken[(predicted[taken] != START) | (last[taken] == END)]
+        taken, tasks = wave.to_one(taken, shards[taken], _salts(chunk)[grams.origins(taken)[0]])
+        if not len(taken):
             continue
-        if grams is None:
-            grams, weights, seen = _summed_by_gram(arrived, len(base))
-            arrived, numbers = [], np.arange(len(grams))
-        folds = _folds(parcel, len(base))
-        suffixes = [parcel[name].to_numpy() for name in _named("suffix", order)]
-        places = [look_up(grams, numbers, suffix, len(grams)) for suffix in suffixes]
-        predicted = suffixes[0] != START
-        found = sum(weights[place, folds] for place in places) + base[folds] * predicted
-        found += parcel["spelled"].to_numpy() * ~seen[places[0], folds]
-        doc_ids = parcel["doc_id"]
-        parts = doc_ids.fill_null(0), doc_ids.is_null(), parcel["text_key"]
+        owners, words = grams.origins(taken)
+        hashed, spelled = np.flatnonzero(last[taken] < 0), np.zeros(len(taken), np.int64)
+        folds = _folds(chunk, len(spelling))[owners[hashed]]
+        spelled[hashed] = _spelled(spelling, grams.words.spellings(words[hashed]), folds)
+        tokens = _as_columns("token", (token[taken] for token in grams.tokens))
+        columns = {**keys_at(chunk, owners), **tokens, "spelled": spelled, "shard": tasks}
+        yield pa.record_batch(columns)
+
+
+def _count_levels(
+    order: int, n_folds: int, layout: Layout, parcels: Batches
+) -> tuple[int, _Counts, list[_Counts]]:
+    """A shard's number, its share of the pairs with a hot context, and its own counts by order."""
+    held = []
+    for batch in gathered(parcels):
+        tokens = _numbered(batch, "token")
+        learns = (batch["fold"].to_numpy() != np.arange(n_folds)[:, None]) | (n_folds == 1)
+        grams, counts = zip(*held, _Counts(tokens[:order], learns))
+        held = [_Counts(list(map(np.concatenate, zip(*grams))), np.hstack(counts)).summed()]
+    while len(held) < order - 1:
+        held.insert(0, held[0].shortened())
+    pairs, *longer = held
+    is_hot = layout.hot.spread(pairs.tokens[1]) > 1
+    [shard] = layout.shards(tokens[1][:1], tokens[2][:1])
+    return shard, pairs.where(is_hot), [pairs.where(~is_hot), *longer]
+
+
+def _count_shard(order: int, n_folds: int, layout: Layout, parcels: Batches) -> Iterator[Columns]:
+    shard, hot_pairs, levels = _count_levels(order, n_folds, layout, parcels)
+
+    def rows(length: int, counts: np.ndarray, **columns: np.ndarray) -> Columns:
+        n_rows = counts.shape[1]
+        blank = dict.fromkeys(("tallied", "token_0", "token_1"), pa.nulls(n_rows))
+        place = {"shard": np.full(n_rows, shard), "length": np.full(n_rows, length)}
+        return {**blank, **place, **columns, **_as_columns("count", counts)}
+
+    for tokens, counts in (levels[0].shortened(), hot_pairs):
+        yield rows(len(tokens), counts, **_as_columns("token", tokens))
+    for tokens, counts in levels:
+        tallies = [np.bincount(one[one < _TALLIED], minlength=_TALLIED) for one in counts]
+        yield rows(len(tokens), np.array(tallies), tallied=np.arange(_TALLIED))
+
+
+def _estimate_level(
+    level: _Counts, discounts: np.ndarray, lower: np.ndarray
+) -> tuple[_Values, _Values, _Values]:
+    """The weights of the contexts, and the gains and the probabilities of the n-grams."""
+    codes, keys = pd.factorize(_key(level.tokens[1:]))
+
+    def estimate(counts: np.ndarray, by_count: np.ndarray, lower: np.ndarray) -> tuple:
+        taken = by_count.take(counts, mode="clip")
+        totals, freed = (np.bincount(codes, values, len(keys)) for values in (counts, taken))
+        passed_on = np.divide(freed, totals, out=np.ones(len(keys)), where=totals > 0)
+        unseen = passed_on[codes] * lower
+        seen = (counts - taken) / np.maximum(totals, 1)[codes] + unseen
+        ratios = np.divide(seen, unseen, out=np.ones(len(seen)), where=unseen > 0)
+        return _weights(passed_on), _weights(ratios), seen
+
+    weights, gains, chances = zip(*map(estimate, level.counts, discounts, lower))
+    grams = _key(level.tokens)
+    return _Values.of(keys, weights), _Values.of(grams, gains), _Values.of(grams, chances)
+
+
+class _Shard:
+    """A shard's part of the models: tables of values, by the number of tokens in their keys."""
+
+    def __init__(self, order: int):
+        self.contexts, self.gains, self.lower, self.seen = (
+            {length: [] for length in range(1, order + 1)} for _ in range(4)
+        )
+
+    def add_stored(self, rows: pa.RecordBatch) -> None:
+        tokens, weights = _numbered(rows, "token"), _numbered(rows, "weight")
+        if weights:
+            codes, keys = pd.factorize(_key(tokens))
+            sums = _sums(codes, np.nan_to_num(weights), len(keys))
+            is_seen = _sums(codes, ~np.isnan(weights), len(keys)) > 0
+            self.contexts[len(tokens)].append(_Values.of(keys, sums))
+            self.seen[len(tokens)].append(_Values.of(keys, is_seen))
+        else:
+            chances = np.nan_to_num(_numbered(rows, "lower"))
+            self.lower[len(tokens)].append(_Values.of(_key(tokens), chances))
+
+    def add_counted(self, levels: list[_Counts], discounts: np.ndarray) -> None:
+        for length, level in enumerate(levels, 2):
+            shorter = _key(level.tokens[:-1])
+            lower = sum(table.at(shorter) for table in self.lower.pop(length - 1))
+            weights, gains, chances = _estimate_level(level, discounts[length - 1], lower)
+            self.contexts[length - 1].append(weights)
+            self.gains[length].append(gains)
+            self.lower[length].append(chances)
+        self.lower.clear()
+
+    def score(self, grams: pa.RecordBatch, base: np.ndarray, spelling: np.ndarray) -> Columns:
+        tokens, folds = _numbered(grams, "token"), _folds(grams, len(base))
+        predicted = tokens[0] != START
+        n_seen = sum(table.at(tokens[1], folds) for table in self.seen[1])
+        found = base[folds] * predicted + grams["spelled"].to_numpy() * (n_seen == 0)
+        short = np.flatnonzero((n_seen == 0) & (tokens[1] > END))
+        found[short] += _spelled(spelling, spell_tokens(tokens[1][short]), folds[short])
+        for by_length, ending in ((self.contexts, tokens[1:]), (self.gains, tokens)):
+            for tables, keys in zip(by_length.values(), _suffix_keys(ending)):
+                for table in tables:
+                    found += table.at(keys, folds)
+        doc_ids = grams["doc_id"]
+        parts = doc_ids.fill_null(0), doc_ids.is_null(), grams["text_key"]
         firsts = np.flatnonzero(changes(*(part.to_numpy(False) for part in parts)))
-        yield {
-            **keys_at(parcel, firsts),
+        return {
+            **keys_at(grams, firsts),
             "weight": np.add.reduceat(found, firsts),
             "n_tokens": np.add.reduceat(predicted, firsts, dtype=np.int64),
         }
 
 
-def _summed_by_gram(parcels: list[pa.RecordBatch], n_folds: int) -> tuple[np.ndarray, ...]:
-    """The n-grams in order, their weights, and which models saw them. A last row is for others."""
-    listed = np.concatenate([np.zeros(0, np.int64), *(one["gram"].to_numpy() for one in parcels)])
-    grams, places = np.unique(listed, return_inverse=True)
-    weights, seen = (np.zeros((len(grams) + 1, n_folds), kind) for kind in (np.int32, bool))
-    for fold, name in enumerate(_named("weight", n_folds)):
-        column = pa.chunked_array([one[name] for one in parcels], pa.int32()).combine_chunks()
-        np.add.at(weights[:, fold], places, column.fill_null(0).to_numpy())
-        seen[places[column.is_valid().to_numpy(False)], fold] = True
-    return grams, weights, seen
+def _score_shard(
+    base: np.ndarray,
+    spelling: np.ndarray,
+    discounts: np.ndarray,
+    layout: Layout,
+    n_tasks: int,
+    parcels: Batches,
+) -> Batches:
+    """Hold a shard's part of the models, which arrives first, and stream the n-grams past it."""
+    order, n_folds, _ = discounts.shape
+    shard = _Shard(order)
+    for columns, run in groupby(parcels, lambda parcel: parcel.column_names):
+        if "spelled" in columns:
+            for grams in gathered(run, _SCORED_BYTES):
+                parts = pa.record_batch(shard.score(grams, base, spelling))
+                yield parts.append_column("shard", pa.array(scale_down(_salts(parts), n_tasks)))
+        elif "fold" in columns:
+            shard.add_counted(_count_levels(order, n_folds, layout, run)[-1], discounts)
+        else:
+            shard.add_stored(pa.concat_batches(list(run)))
+
+
+def _sum_parts(parcels: Batches) -> Iterator[Columns]:
+    names = "weight", "n_tokens"
+    for parts in gathered(parcels):
+        by_document = pa.table(parts).group_by(list(KEY), use_threads=False)
+        for sums in by_document.aggregate([(name, "sum") for name in names]).to_batches():
+            yield {**columns_of(sums), **{name: sums[f"{name}_sum"] for name in names}}

@@ -8,11 +8,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from colophon.llm.arrays import GOLDEN, Ragged, mix
+from colophon.llm.arrays import GOLDEN, Ragged, eight_bytes, mix, ranges, running_total
 
 _REMEMBERED_BYTES = 24 << 20
 _WORDS_PER_CALL = 1 << 14
 
+# The bit that follows so many bytes. Eight bytes leave no room for one.
+_END_MARKS = np.array([*(1 << 8 * n_bytes for n_bytes in range(8)), 0], np.uint64)
+
 
 class Words(NamedTuple):
     """The ``distinct`` words of some texts, and each text as ``codes`` that index them."""
@@ -40,6 +43,55 @@ def split_words(texts: pa.Array) -> Words:
     return Words(words.distinct, words.codes.where(filled[words.codes.values]))
 
 
+class WordSpans(NamedTuple):
+    """Where each text's words start in the bytes of all the texts, and how long they are."""
+
+    data: np.ndarray
+    starts: Ragged
+    lengths: np.ndarray
+
+    def tokens(self) -> Ragged:
+        """Each word as a 64-bit number: its own bytes if they fit, else a negative hash."""
+        blocks, starts = eight_bytes(self.data).view("<u8"), self.starts.values
+
+        def block(at: np.ndarray, n_left: np.ndarray) -> np.ndarray:
+            end_mark = _END_MARKS.take(n_left, mode="clip")
+            return blocks[at] & (end_mark - np.uint64(1)) | end_mark
+
+        tokens, long = block(starts, self.lengths), np.flatnonzero(self.lengths >= 8)
+        n_more = self.lengths[long] // 8
+        word, skipped = np.repeat(long, n_more), 8 * ranges(np.ones_like(n_more), n_more) - 1
+        n_left = self.lengths[word] - skipped
+        hashed = mix(block(starts[word] + skipped, n_left) + n_left.view(np.uint64) * GOLDEN)
+        tokens[long] += Ragged(hashed, running_total(n_more)).sums(np.uint64)
+        tokens[long] |= np.uint64(1 << 63)
+        return self.starts.holding(tokens.view(np.int64))
+
+    def spellings(self, words: np.ndarray) -> Ragged:
+        """The bytes of the words with these numbers."""
+        starts, lengths = self.starts.values[words], self.lengths[words]
+        return Ragged(self.data[ranges(starts, lengths)], running_total(lengths))
+
+
+def spell_tokens(tokens: np.ndarray) -> Ragged:
+    """The bytes of the words that have these positive ``WordSpans.tokens``."""
+    filled = tokens.view(np.uint64)[:, None] >= _END_MARKS[1:8]
+    data = tokens.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :7]
+    return Ragged(data[filled], running_total(filled.sum(axis=1)))
+
+
+def locate_words(texts: pa.Array) -> WordSpans:
+    """The words of ``split_words``, without the cost of finding the distinct ones."""
+    data, offsets = Ragged.of_bytes(texts)
+    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    continues = np.zeros(len(data) + 1, bool)
+    continues[1:-1] = in_word[1:] & in_word[:-1]
+    continues[offsets] = False
+    starts = np.flatnonzero(in_word & ~continues[:-1])
+    lengths = np.flatnonzero(in_word & ~continues[1:]) + 1 - starts
+    return WordSpans(data, Ragged(starts, np.searchsorted(starts, offsets)), lengths)
+
+
 def index_words(words: pa.Array, offsets: np.ndarray) -> Words:
     """``Words`` from all words in order and the offset of each text among them."""
     encoded = words.dictionary_encode()

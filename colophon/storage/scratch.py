@@ -42,7 +42,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/colophon-{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, reader: SparkSession | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute ``rows`` now and return them as a stored table, read by ``reader`` if given.
 
     The table is removed by ``release``, with the enclosing ``short_lived`` block, or else when the
@@ -52,7 +54,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     parent = _short_lived_folder.get()
     path = f"{parent}/{uuid4().hex}" if parent else new_folder(spark, "stage")
     with setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=compression)
     if not parent:
         system, location = locate(spark, path)
         system.deleteOnExit(location)

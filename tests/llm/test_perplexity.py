@@ -5,11 +5,13 @@ from itertools import pairwise
 from math import log
 from random import Random
 
+import pyarrow as pa
 import pytest
 
-from colophon.llm import kneser_ney
+from colophon.llm import gram_shards, kneser_ney
 from colophon.llm.kneser_ney import END, START, log_perplexities, train_language_model
 from colophon.llm.perplexity_filter import judge_by_perplexity
+from colophon.llm.words import locate_words
 from tests.llm.support import ODD_ROWS, documents, prose, words_of
 from tests.support import rows
 
@@ -165,3 +167,37 @@ def test_a_language_with_few_trusted_texts_has_its_own_limits(spark):
 def test_without_trusted_text_only_blank_documents_go(spark, records):
     judged = judge_by_perplexity(documents(spark, records, WITH_LANG), documents(spark, []))
     assert sorted(rows(judged, "doc_id", "kept")) == [(key, bool(text)) for key, text, _ in records]
+
+
+def test_the_stored_model_does_not_list_the_ngrams(spark):
+    random, words = Random(0), [f"w{number}" for number in range(100)]
+    records = [(key, " ".join(random.choices(words, k=500))) for key in range(100)]
+    model = train_language_model(documents(spark, records), n_folds=5)
+    assert sum(table.count() for table in model.tables) < 100 * 500 / 20
+
+
+def test_words_share_a_token_only_if_they_are_equal():
+    # Made up for the test: words of every length that differ in one byte.
+    ends = ["", "\x00", "\x01", "b", "\xe9"]
+    texts = [f"{'a' * n}{end}\t{end}{'a' * n}" for n in range(35) for end in ends]
+    texts += [text or "" for _, text in ODD_ROWS]
+    tokens = locate_words(pa.array(texts)).tokens()
+    words = [word for text in texts for word in words_of(text)]
+    assert tokens.lengths.tolist() == [len(words_of(text)) for text in texts]
+    assert len(set(zip(words, tokens.values))) == len(set(words)) == len(set(tokens.values))
+
+
+def test_waves_shuffle_a_part_of_the_shards_each_and_change_no_score(spark, monkeypatch):
+    def exchange(sources, n_shards, *rest, run=kneser_ney.exchange):
+        sizes.append(n_shards)
+        return run(sources, n_shards, *rest)
+
+    random, sizes = Random(0), []
+    records = [(key, prose(random, 30) + " of the" * 20) for key in range(60)]
+    training, docs = documents(spark, records), documents(spark, [*records, (60, "ka " * 20_000)])
+    monkeypatch.setattr(kneser_ney, "exchange", exchange)
+    at_once = rows(log_perplexities(docs, train_language_model(training, n_folds=2)))
+    monkeypatch.setattr(gram_shards, "_TEXT_BYTES_PER_WAVE", 10_000)
+    in_waves = rows(log_perplexities(docs, train_language_model(training, n_folds=2)))
+    assert sorted(in_waves) == sorted(at_once)
+    assert sum(sizes[2:]) == sum(sizes[:2]) and max(sizes[2:]) <= min(sizes[:2]) / 2
