@@ -33,6 +33,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """What the operating system calls ``path``; nothing if it lies in a remote store."""
+    system, location = locate(spark, path)
+    address = system.makeQualified(location).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, which must have no commas or braces; none if it does not exist."""
     system, location = locate(spark, folder)
