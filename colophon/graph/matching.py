@@ -2,6 +2,9 @@
 
 A matching is a maximum one exactly if it has no augmenting path: a chain from an uncovered paper
 to a free author, along which every covered paper can hand its author to the paper before it.
+
+Every table here grows with the graph and is joined anew in each of many passes. Broadcasting those
+that look small on disk would send the graph through the driver many times, so all joins shuffle.
 """
 
 from itertools import count
@@ -29,7 +32,7 @@ def maximum_matching(links: DataFrame) -> DataFrame:
         if not n_forced:
             settled.append(_augmented(links))
             break
-        rest = unmatched(unmatched(links, forced, ["paper_key"]), forced, _AUTHOR)
+        rest = _without(_without(links, forced, ["paper_key"]), forced, _AUTHOR)
         earlier, (links, n_left) = links, materialize_counted(rest)
         release(earlier)
         if not n_left:
@@ -38,6 +41,10 @@ def maximum_matching(links: DataFrame) -> DataFrame:
     return stack(settled)
 
 
+def _without(rows: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
+    return unmatched(rows.hint("merge"), others, keys)
+
+
 def _forced_links(links: DataFrame) -> DataFrame:
     """Links that share no end and that some maximum matching has.
 
@@ -60,7 +67,7 @@ def _augmented(links: DataFrame) -> DataFrame:
         if not n_moves:
             break
         earlier = chosen
-        chosen = materialize(stack([unmatched(chosen, moves, ["paper_key"]), moves]))
+        chosen = materialize(stack([_without(chosen, moves, ["paper_key"]), moves]))
         release(earlier, moves)
     return chosen
 
@@ -76,7 +83,7 @@ def _augmenting_paths(links: DataFrame, chosen: DataFrame, seed: int) -> tuple[D
         return F.min_by(F.struct(*columns), F.xxhash64("tree", "address", F.lit(seed))).alias("it")
 
     path_type = "ARRAY<STRUCT<address STRING, paper_key BIGINT>>"
-    offers = unmatched(links, chosen, ["paper_key"]).withColumns(
+    offers = _without(links, chosen, ["paper_key"]).withColumns(
         {"tree": F.col("paper_key"), "path": F.array().cast(path_type)}
     )
     levels = []
@@ -84,15 +91,15 @@ def _augmenting_paths(links: DataFrame, chosen: DataFrame, seed: int) -> tuple[D
         longer = offers.withColumn("path", F.array_append("path", F.struct("address", "paper_key")))
         claims = longer.groupBy(_AUTHOR).agg(draw("tree", "path")).select(*_AUTHOR, "it.*")
         level, n_taken = materialize_counted(
-            claims.join(chosen, _AUTHOR, "left"), F.isnotnull("paper_key")
+            claims.join(chosen.hint("merge"), _AUTHOR, "left"), F.isnotnull("paper_key")
         )
         levels.append(level)
         reached = stack(levels)
         ends = reached.where(F.isnull("paper_key"))
         if not n_taken:
             break
-        growing = unmatched(level, ends, ["tree"]).select("paper_key", "tree", "path")
-        offers = unmatched(links.join(growing, "paper_key"), reached, _AUTHOR)
+        growing = _without(level, ends, ["tree"]).select("paper_key", "tree", "path")
+        offers = _without(links.join(growing.hint("merge"), "paper_key"), reached, _AUTHOR)
     one_per_tree = ends.groupBy("conf_id", "tree").agg(draw("path"))
     moves = materialize_counted(one_per_tree.select("conf_id", F.inline("it.path")))
     release(*levels)

@@ -87,7 +87,8 @@ def stand_ins(papers: DataFrame, registrations: DataFrame) -> DataFrame:
 def attending_authors(papers: DataFrame, registrations: DataFrame) -> DataFrame:
     """``conf_id, paper_key, address`` for each author who has registered somebody to attend."""
     senders = named_answers(registrations).select("conf_id", address("username").alias("address"))
-    return matched(memberships(papers, "conf_id", "paper_key"), senders, ["conf_id", "address"])
+    authors = memberships(papers, "conf_id", "paper_key")
+    return matched(authors.hint("merge"), senders, ["conf_id", "address"])
 
 
 def coverage(papers: DataFrame, attending: DataFrame, assignment: DataFrame) -> DataFrame:

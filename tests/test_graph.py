@@ -4,11 +4,13 @@ from random import Random
 
 import pyarrow as pa
 
+from colophon.graph import matching
 from colophon.graph.components import star_edges, with_components
 from colophon.graph.matching import maximum_matching
 from colophon.graph.search import nearest_sources
+from colophon.storage import scratch
 from tests import plain
-from tests.support import assert_same, rows
+from tests.support import assert_same, physical_plan, rows
 
 LINK = pa.schema(
     {"conf_id": pa.int64(), "address": pa.string(), "paper_key": pa.int64(), "via": pa.int64()}
@@ -81,3 +83,16 @@ def test_the_matching_is_maximum(spark):
     links = spark.createDataFrame(link_table(authors_of))
     chosen = rows(maximum_matching(links), "conf_id", "address", "paper_key")
     assert_maximum_matching(chosen, authors_of)
+
+
+def test_no_pass_of_the_matching_goes_through_the_driver(spark, monkeypatch):
+    def materialize(table, store=scratch.materialize):
+        plans.append(physical_plan(table))
+        return store(table)
+
+    plans, authors_of = [], {1: {(1, "a")}, **{paper: {(1, "b"), (1, "c")} for paper in (2, 3, 4)}}
+    for module in (scratch, matching):
+        monkeypatch.setattr(module, "materialize", materialize)
+    chosen = maximum_matching(spark.createDataFrame(link_table(authors_of)))
+    assert_maximum_matching(rows(chosen, "conf_id", "address", "paper_key"), authors_of)
+    assert plans and not any("Broadcast" in plan for plan in plans)
