@@ -36,6 +36,7 @@ def test_a_mounted_folder_gets_the_same_sheets_as_a_remote_store(spark, tmp_path
     "query",
     [
         "publication_batch_run",
+        "proceedings_reexport_changed",
     ],
 )
 def test_sheets_do_not_wait_for_a_commit_by_the_driver(spark, awkward_dir, monkeypatch, query):
