@@ -506,8 +506,9 @@ class _Shard:
 
     def add_counted(self, levels: list[_Counts], discounts: np.ndarray) -> None:
         for length, level in enumerate(levels, 2):
-            shorter = _key(level.tokens[:-1])
-            lower = sum(table.at(shorter) for table in self.lower.pop(length - 1))
+            shorter, lower = _key(level.tokens[:-1]), np.zeros(level.counts.shape)
+            for table in self.lower.pop(length - 1):
+                lower += table.at(shorter)
             weights, gains, chances = _estimate_level(level, discounts[length - 1], lower)
             self.contexts[length - 1].append(weights)
             self.gains[length].append(gains)

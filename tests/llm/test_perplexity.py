@@ -7,6 +7,7 @@ from random import Random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from colophon.llm import gram_shards, kneser_ney
 from colophon.llm.kneser_ney import END, START, log_perplexities, train_language_model
@@ -188,16 +189,35 @@ def test_words_share_a_token_only_if_they_are_equal():
 
 
 def test_waves_shuffle_a_part_of_the_shards_each_and_change_no_score(spark, monkeypatch):
-    def exchange(sources, n_shards, *rest, run=kneser_ney.exchange):
+    def exchange(sources, n_shards, combine, schema, run=kneser_ney.exchange):
+        if combine is not kneser_ney._sum_parts:
+            sizes.append(n_shards)
+        return run(sources, n_shards, combine, schema)
+
+    def relay(sources, n_shards, combine, run=kneser_ney.relay):
         sizes.append(n_shards)
-        return run(sources, n_shards, *rest)
+        return run(sources, n_shards, combine)
 
     random, sizes = Random(0), []
     records = [(key, prose(random, 30) + " of the" * 20) for key in range(60)]
     training, docs = documents(spark, records), documents(spark, [*records, (60, "ka " * 20_000)])
     monkeypatch.setattr(kneser_ney, "exchange", exchange)
+    monkeypatch.setattr(kneser_ney, "relay", relay)
     at_once = rows(log_perplexities(docs, train_language_model(training, n_folds=2)))
     monkeypatch.setattr(gram_shards, "_TEXT_BYTES_PER_WAVE", 10_000)
     in_waves = rows(log_perplexities(docs, train_language_model(training, n_folds=2)))
     assert sorted(in_waves) == sorted(at_once)
     assert sum(sizes[2:]) == sum(sizes[:2]) and max(sizes[2:]) <= min(sizes[:2]) / 2
+
+
+def test_filtering_stores_no_table_with_a_row_for_each_ngram(spark, monkeypatch):
+    def parquet(writer, path, write=DataFrameWriter.parquet, **options):
+        write(writer, path, **options)
+        sizes.append(spark.read.parquet(path).count())
+
+    random, words, sizes = Random(0), [f"w{number}" for number in range(100)], []
+    records = [(key, " ".join(random.choices(words, k=500)), "en") for key in range(100)]
+    docs = documents(spark, records, WITH_LANG)
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    assert judge_by_perplexity(docs, docs).count() == 100
+    assert max(sizes) < 100 * 500 / 20
