@@ -1,6 +1,8 @@
 """Reading documents in bounded chunks, and bringing decisions about them back to their rows."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import cache
 from itertools import pairwise
 from math import ceil
 
@@ -46,6 +48,20 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*key_columns(), whole_text())
 
 
+def keyed_bytes(docs: DataFrame) -> DataFrame:
+    """``keyed_texts`` with each text as unchecked bytes, for a task that applies ``as_texts``."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return docs.select(*key_columns(), text.cast("binary").alias("text"))
+
+
+def as_texts(data: pa.Array) -> pa.Array:
+    """What ``whole_text`` makes of these bytes. Arrow checks them much faster than Spark does."""
+    try:
+        return data.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([text.decode(errors="replace") for text in data.to_pylist()])
+
+
 def chunks(
     batches: Batches, column: str = "text", size: int = _CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -65,6 +81,13 @@ def limit_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(_ARROW_BATCH_BYTES, 2 * _CHUNK_BYTES)
 
 
+@cache
+def _freeze_imports() -> None:
+    """Keep loaded modules out of the garbage collection that a worker runs after every task."""
+    gc.collect()
+    gc.freeze()
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
@@ -75,6 +98,7 @@ def map_batches(
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         # With one allocator, NumPy can reuse the memory that Arrow has freed, and the reverse.
         pa.set_memory_pool(pa.system_memory_pool())
+        _freeze_imports()
         for columns in work(batches):
             yield pa.record_batch([columns[name] for name in layout.names], schema=layout)
 

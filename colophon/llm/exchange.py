@@ -65,6 +65,16 @@ def relay(
     return _shuffled(sources, n_shards), partial(_deliver, combine)
 
 
+def stash(rows: DataFrame, route: Router) -> DataFrame:
+    """Store routed records as parcels, so that a shard's can be picked by ``target`` unopened."""
+    return materialize(map_batches(rows, partial(_send, route, 0, 1), _PARCELS))
+
+
+def unstashed(parcels: Batches) -> Batches:
+    """The records in rows of a ``stash``."""
+    return (batch for _, records in _unpack(parcels, "source") for batch in records)
+
+
 def _shuffled(sources: Sequence[tuple[DataFrame, Router]], n_shards: int) -> DataFrame:
     stride = 1
     while stride * FAN_OUT < n_shards:
@@ -142,7 +152,9 @@ def _pack(batches: Batches, source: int, stride: int) -> Iterator[Columns]:
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for records in gathered(batches):
         targets = records["shard"].to_numpy() // stride
-        order = np.argsort(targets, kind="stable")
+        # NumPy sorts narrow integers in linear time.
+        narrow = targets.astype(np.min_scalar_type(targets.max(initial=0)))
+        order = np.argsort(narrow, kind="stable")
         starts = np.flatnonzero(changes(targets[order]))
         parcels = []
         for start, end in pairwise([*starts, len(order)]):

@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from colophon.llm.arrays import GOLDEN, ranges, running_total, scale_down
+from colophon.llm.arrays import GOLDEN, Ragged, ranges, running_total, scale_down
 from colophon.llm.corpus import Batches, chunks
 from colophon.llm.exchange import HotKeys
 from colophon.llm.words import WordSpans, locate_words
@@ -28,6 +28,9 @@ START, END = 1, 2
 _WAVES = 7
 _TEXT_BYTES_PER_WAVE = 64 << 20
 
+# Only a token that shares one of so many slots with a hot word is looked up among them.
+_SIEVE_SLOTS = 1 << 15
+
 # The arrays that are made of so little text stay in the processor's cache.
 small_chunks = partial(chunks, size=384 << 10)
 
@@ -43,16 +46,20 @@ class Grams(NamedTuple):
     def of(cls, texts: pa.Array, order: int = 3) -> "Grams":
         """The windows are never narrower than the three tokens that decide on a shard."""
         words, reach = locate_words(texts), max(order, 3) - 1
-        padded = words.tokens().padded(START, before=reach, after=1)
-        values = np.append(padded.values, START)
-        values[padded.offsets[1:] - 1] = END
+        (values, offsets), border = words.tokens(), [END, *[START] * reach]
+        values = np.insert(values, np.repeat(offsets, len(border)), np.tile(border, len(offsets)))
+        values = values[1 : 1 - reach]
         tokens = [values[reach - back : len(values) - back] for back in range(reach + 1)]
-        return cls(words, tokens, padded.offsets)
+        return cls(words, tokens, offsets + len(border) * np.arange(len(offsets)))
+
+    def owners(self, windows: np.ndarray) -> np.ndarray:
+        """The text of each of these ascending windows."""
+        n_windows = np.diff(np.searchsorted(windows, self.offsets))
+        return np.repeat(np.arange(len(n_windows)), n_windows)
 
-    def origins(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each window's text, and the number in ``words`` of a word that ends its context."""
-        owners = np.searchsorted(self.offsets, windows, "right") - 1
-        return owners, windows - owners * len(self.tokens) - 1
+    def last_words(self, windows: np.ndarray) -> Ragged:
+        """The bytes of the word that ends the context of each of these ascending windows."""
+        return self.words.spellings(windows - self.owners(windows) * len(self.tokens) - 1)
 
 
 class Layout(NamedTuple):
@@ -63,9 +70,11 @@ class Layout(NamedTuple):
 
     def shards(self, last: np.ndarray, before: np.ndarray) -> np.ndarray:
         """The shard of each context that ends in these two tokens."""
-        shards, has_hot_word = _place(last, self.n_shards), np.zeros(self.n_shards, bool)
-        has_hot_word[_place(self.hot.keys, self.n_shards)] = True
-        at = np.flatnonzero(has_hot_word[shards])
+        shards, has_hot_word = _place(last, self.n_shards), np.zeros(_SIEVE_SLOTS, bool)
+        if not len(self.hot.keys):
+            return shards
+        has_hot_word[_place(self.hot.keys, _SIEVE_SLOTS)] = True
+        at = np.flatnonzero(has_hot_word.take(_place(last, _SIEVE_SLOTS)))
         places = _place(before[at], self._widths(last[at]))
         shards[at] = (shards[at] + places) % self.n_shards
         return shards

@@ -29,16 +29,19 @@ from colophon.llm.corpus import (
     KEY_SCHEMA,
     Batches,
     Columns,
+    as_texts,
+    chunks,
     columns_of,
+    keyed_bytes,
     keyed_texts,
     keys_at,
-    map_chunks,
+    map_batches,
     task_count,
     text_bytes,
 )
-from colophon.llm.exchange import exchange, find_hot_keys, gathered, relay
+from colophon.llm.exchange import exchange, find_hot_keys, gathered, relay, stash, unstashed
 from colophon.llm.gram_shards import END, START, Grams, Layout, Wave, contexts, small_chunks, waves
-from colophon.llm.words import spell_tokens, split_words
+from colophon.llm.words import count_byte_pairs, spell_tokens
 from colophon.scaling.joins import join_on, stack
 from colophon.storage.scratch import materialize, release
 
@@ -65,7 +68,8 @@ class LanguageModel(NamedTuple):
     ``discounts`` are by order, model and count. ``weights`` has a table of the words and one of the
     pairs with a hot context: their tokens from the last to the first, and their weight in each
     model that has seen them. ``lower`` has their probabilities, for each shard whose longer n-grams
-    end in them. All are read from the stored ``tables``.
+    end in them. The weights are stashed by shard, so a wave opens only its own. ``tables`` lists
+    all that is stored.
     """
 
     base: np.ndarray
@@ -98,7 +102,7 @@ def train_language_model(docs: DataFrame, order: int = 3, n_folds: int = 1) -> L
     shares = [shares.where(F.col("length") == length) for length in (1, 2)]
     levels = _spanning_counts(*shares, n_folds)
     discounts = _estimate_discounts(stack(counted), levels, order, n_folds)
-    weights, lower, tables, shorter = [], [], [texts], None
+    weights, lower, steps, shorter = [], [], [], None
     for length, (counts, share) in enumerate(zip(levels, shares), 1):
         gram = _named("token", length)
         level, sums = _discount(counts, gram, discounts[length - 1])
@@ -116,8 +120,10 @@ def train_language_model(docs: DataFrame, order: int = 3, n_folds: int = 1) -> L
         release(counts)
         weights.append(shorter.select(*gram, *names))
         lower.append(_store(join_on(share.select("shard", *gram), shorter.drop(*names), gram)))
-        tables += sums, shorter, lower[-1]
-    release(*counted)
+        steps += sums, shorter
+    weights = [stash(table, partial(_place_weights, layout)) for table in weights]
+    release(*counted, *steps)
+    tables = [texts, *weights, *lower]
     return LanguageModel(base, spelling, discounts, layout, texts, weights, lower, tables)
 
 
@@ -127,7 +133,7 @@ def log_perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The end of a text is a token too, so an empty text has a perplexity. The documents are read once
     for each wave of shards, so costly ones should be stored.
     """
-    texts, n_bytes = keyed_texts(docs), text_bytes(docs)
+    texts, n_bytes = keyed_bytes(docs), text_bytes(docs)
     n_tasks = task_count(docs, n_bytes, _TEXT_BYTES_PER_SHARD)
     busy = find_hot_keys(texts, n_bytes, model.layout.visits, n_tasks)
     sums, so_far = [F.sum(name).alias(name) for name in ("weight", "n_tokens")], []
@@ -179,8 +185,13 @@ class _Values(NamedTuple):
         np.stack(values, out=padded[:, :-1])
         return cls(pd.Index(keys), padded)
 
-    def at(self, keys: np.ndarray, folds: np.ndarray | slice = slice(None)) -> np.ndarray:
-        return self.values[folds, self.keys.get_indexer(keys)]
+    def columns(self, keys: np.ndarray) -> np.ndarray:
+        """The column of each key, which is -1 if it has none of its own."""
+        return self.keys.get_indexer(keys)
+
+    def at(self, columns: np.ndarray, folds: np.ndarray) -> np.ndarray:
+        # Column -1 is read from the end of the row before, which is as blank as this row's.
+        return self.values.take(folds * np.int64(self.values.shape[1]) + columns)
 
 
 def _named(prefix: str, count: int) -> list[str]:
@@ -222,9 +233,8 @@ def _sums(codes: np.ndarray, by_model: np.ndarray, n_codes: int) -> np.ndarray:
 
 def _byte_pairs(words: Ragged) -> Ragged:
     """The neighbouring bytes of each word, with a space at both of its ends."""
-    padded = words.padded(ord(" "), before=1, after=1)
-    starts, values = padded.window_starts(2), padded.values.astype(np.int32)
-    return starts.holding(values[starts.values] << 8 | values[starts.values + 1])
+    spaced = np.insert(words.values, words.offsets, ord(" ")).astype(np.int32)
+    return Ragged(spaced[:-1] << 8 | spaced[1:], words.offsets + np.arange(len(words.offsets)))
 
 
 def _counts_by_model(count: Column, n_folds: int) -> list[Column]:
@@ -242,18 +252,16 @@ def _totals(rows: DataFrame, keys: list[str], n_folds: int) -> DataFrame:
 def _spelling_weights(texts: DataFrame, n_folds: int) -> np.ndarray:
     """Each model's weight of a byte after another, with one added to the count of every pair."""
 
-    def count_pairs(chunk: pa.RecordBatch) -> Columns:
-        distinct, codes = split_words(chunk["text"])
-        pairs = _byte_pairs(Ragged.of_bytes(distinct))
-        folds = _folds(chunk, n_folds)[codes.owners()]
+    def count_pairs(batches: Batches) -> Iterator[Columns]:
         counts = np.zeros((n_folds, 1 << 16), np.int64)
-        for fold in range(n_folds):
-            uses = np.bincount(codes.values[folds == fold], minlength=len(distinct))
-            counts[fold] = np.bincount(pairs.values, np.repeat(uses, pairs.lengths), 1 << 16)
+        for chunk in chunks(batches):
+            folds = _folds(chunk, n_folds)
+            for fold in np.unique(folds):
+                counts[fold] += count_byte_pairs(chunk["text"].filter(folds == fold))
         fold, pair = np.nonzero(counts)
-        return {"fold": fold, "pair": pair, "count": counts[fold, pair]}
+        yield {"fold": fold, "pair": pair, "count": counts[fold, pair]}
 
-    seen = map_chunks(texts, count_pairs, "fold int, pair int, count long")
+    seen = map_batches(texts, count_pairs, "fold int, pair int, count long")
     by_model = seen.select("pair", *_counts_by_model(F.col("count"), n_folds))
     totals, counts = _totals(by_model, ["pair"], n_folds).toArrow(), np.ones((n_folds, 256, 256))
     for table, name in zip(counts, _named("count", n_folds)):
@@ -352,10 +360,11 @@ def _weights(factors: np.ndarray) -> np.ndarray:
 def _score_wave(texts: DataFrame, model: LanguageModel, wave: Wave, n_tasks: int) -> DataFrame:
     """What the shards of the wave add to the ``weight`` and ``n_tokens`` of each document."""
     (order, n_folds, _), layout = model.discounts.shape, model.layout
+    weights = (table.where(F.col("target").between(*wave.shard_range)) for table in model.weights)
     is_served = F.col("shard").between(*wave.shard_range)
     sources = [
-        *((table, partial(_route_weights, layout, wave)) for table in model.weights),
-        *((table.where(is_served), partial(_route_lower, wave)) for table in model.lower),
+        *((table, partial(_route_weights, wave)) for table in weights),
+        *((table.where(is_served), partial(_route_stored, wave)) for table in model.lower),
         (model.texts, partial(_route_training, order, n_folds, layout, wave)),
         (texts, partial(_route_grams, order, model.spelling, layout, wave)),
     ]
@@ -365,7 +374,8 @@ def _score_wave(texts: DataFrame, model: LanguageModel, wave: Wave, n_tasks: int
 
 
 def _salts(batch: pa.RecordBatch) -> np.ndarray:
-    return mix(batch["doc_id"].fill_null(0).to_numpy() ^ batch["text_key"].to_numpy())
+    doc_ids = batch["doc_id"].fill_null(0) if batch["doc_id"].null_count else batch["doc_id"]
+    return mix(doc_ids.to_numpy() ^ batch["text_key"].to_numpy())
 
 
 def _spelled(spelling: np.ndarray, words: Ragged, folds: np.ndarray) -> np.ndarray:
@@ -374,20 +384,23 @@ def _spelled(spelling: np.ndarray, words: Ragged, folds: np.ndarray) -> np.ndarr
     return np.rint(pairs.holding(weights).sums(float)).astype(np.int64)
 
 
-def _route_weights(layout: Layout, wave: Wave, rows: Batches) -> Batches:
+def _place_weights(layout: Layout, rows: Batches) -> Batches:
     """A stored weight is added one token later, where its word or pair has become a context."""
     for batch in rows:
         tokens = _numbered(batch, "token")
         if len(tokens) == 1:
-            taken, tasks = wave.to_all(*layout.runs(*tokens))
+            taken, shards = layout.runs(*tokens)
         else:
-            taken, tasks = wave.to_all(np.arange(len(batch)), layout.shards(*tokens))
-        if len(taken):
-            yield batch.take(taken).append_column("shard", pa.array(tasks))
+            taken, shards = np.arange(len(batch)), layout.shards(*tokens)
+        yield batch.take(taken).append_column("shard", pa.array(shards))
 
 
-def _route_lower(wave: Wave, rows: Batches) -> Batches:
-    for batch in rows:
+def _route_weights(wave: Wave, parcels: Batches) -> Batches:
+    return _route_stored(wave, unstashed(parcels))
+
+
+def _route_stored(wave: Wave, rows: Batches) -> Batches:
+    for batch in gathered(rows, _SCORED_BYTES):
         taken, tasks = wave.to_all(np.arange(len(batch)), batch["shard"].to_numpy())
         yield batch.drop_columns("shard").take(taken).append_column("shard", pa.array(tasks))
 
@@ -399,7 +412,7 @@ def _route_training(order: int, n_folds: int, layout: Layout, wave: Wave, rows:
         taken = wave.served(shards)
         taken = taken[grams.tokens[0][taken] != START]
         taken, tasks = wave.to_all(taken, shards[taken])
-        folds = _folds(chunk, n_folds)[grams.origins(taken)[0]]
+        folds = _folds(chunk, n_folds)[grams.owners(taken)]
         tokens = _as_columns("token", (token[taken] for token in grams.tokens))
         if len(taken):
             yield pa.record_batch({"fold": folds, **tokens, "shard": tasks})
@@ -413,18 +426,18 @@ def _route_grams(
     A context that ends in a hashed word carries the weight of spelling it, should it be unknown.
     """
     for chunk in small_chunks(rows):
-        grams = Grams.of(chunk["text"], order)
+        grams = Grams.of(as_texts(chunk["text"]), order)
         predicted, last, before, *_ = grams.tokens
         shards = layout.shards(last, before)
         taken = wave.served(shards)
         taken = taken[(predicted[taken] != START) | (last[taken] == END)]
-        taken, tasks = wave.to_one(taken, shards[taken], _salts(chunk)[grams.origins(taken)[0]])
+        taken, tasks = wave.to_one(taken, shards[taken], _salts(chunk)[grams.owners(taken)])
         if not len(taken):
             continue
-        owners, words = grams.origins(taken)
+        owners = grams.owners(taken)
         hashed, spelled = np.flatnonzero(last[taken] < 0), np.zeros(len(taken), np.int64)
         folds = _folds(chunk, len(spelling))[owners[hashed]]
-        spelled[hashed] = _spelled(spelling, grams.words.spellings(words[hashed]), folds)
+        spelled[hashed] = _spelled(spelling, grams.last_words(taken[hashed]), folds)
         tokens = _as_columns("token", (token[taken] for token in grams.tokens))
         columns = {**keys_at(chunk, owners), **tokens, "spelled": spelled, "shard": tasks}
         yield pa.record_batch(columns)
@@ -488,9 +501,8 @@ class _Shard:
     """A shard's part of the models: tables of values, by the number of tokens in their keys."""
 
     def __init__(self, order: int):
-        self.contexts, self.gains, self.lower, self.seen = (
-            {length: [] for length in range(1, order + 1)} for _ in range(4)
-        )
+        self.stored, self.lower = ({length: [] for length in range(1, order + 1)} for _ in range(2))
+        self.counted: dict[int, tuple[_Values, _Values]] = {}
 
     def add_stored(self, rows: pa.RecordBatch) -> None:
         tokens, weights = _numbered(rows, "token"), _numbered(rows, "weight")
@@ -498,8 +510,7 @@ class _Shard:
             codes, keys = pd.factorize(_key(tokens))
             sums = _sums(codes, np.nan_to_num(weights), len(keys))
             is_seen = _sums(codes, ~np.isnan(weights), len(keys)) > 0
-            self.contexts[len(tokens)].append(_Values.of(keys, sums))
-            self.seen[len(tokens)].append(_Values.of(keys, is_seen))
+            self.stored[len(tokens)].append((_Values.of(keys, sums), _Values.of(keys, is_seen)))
         else:
             chances = np.nan_to_num(_numbered(rows, "lower"))
             self.lower[len(tokens)].append(_Values.of(_key(tokens), chances))
@@ -508,24 +519,32 @@ class _Shard:
         for length, level in enumerate(levels, 2):
             shorter, lower = _key(level.tokens[:-1]), np.zeros(level.counts.shape)
             for table in self.lower.pop(length - 1):
-                lower += table.at(shorter)
+                lower += table.values.take(table.columns(shorter), axis=1)
             weights, gains, chances = _estimate_level(level, discounts[length - 1], lower)
-            self.contexts[length - 1].append(weights)
-            self.gains[length].append(gains)
+            self.counted[length] = weights, gains
             self.lower[length].append(chances)
         self.lower.clear()
 
     def score(self, grams: pa.RecordBatch, base: np.ndarray, spelling: np.ndarray) -> Columns:
+        """An n-gram is looked up only if its context has been seen."""
         tokens, folds = _numbered(grams, "token"), _folds(grams, len(base))
-        predicted = tokens[0] != START
-        n_seen = sum(table.at(tokens[1], folds) for table in self.seen[1])
-        found = base[folds] * predicted + grams["spelled"].to_numpy() * (n_seen == 0)
-        short = np.flatnonzero((n_seen == 0) & (tokens[1] > END))
+        predicted, context_keys = tokens[0] != START, _suffix_keys(tokens[1:])
+        found, unseen = base[folds] * predicted, np.ones(len(grams), bool)
+        for length, keys in enumerate(context_keys, 1):
+            for weights, seen in self.stored[length]:
+                columns = weights.columns(keys)
+                found += weights.at(columns, folds)
+                if length == 1:
+                    unseen &= ~seen.at(columns, folds)
+        found += grams["spelled"].to_numpy() * unseen
+        short = np.flatnonzero(unseen & (tokens[1] > END))
         found[short] += _spelled(spelling, spell_tokens(tokens[1][short]), folds[short])
-        for by_length, ending in ((self.contexts, tokens[1:]), (self.gains, tokens)):
-            for tables, keys in zip(by_length.values(), _suffix_keys(ending)):
-                for table in tables:
-                    found += table.at(keys, folds)
+        for length, (weights, gains) in self.counted.items():
+            columns = weights.columns(context_keys[length - 2])
+            found += weights.at(columns, folds)
+            known = np.flatnonzero(columns >= 0)
+            columns = gains.columns(_key(token[known] for token in tokens[:length]))
+            found[known] += gains.at(columns, folds[known])
         doc_ids = grams["doc_id"]
         parts = doc_ids.fill_null(0), doc_ids.is_null(), grams["text_key"]
         firsts = np.flatnonzero(changes(*(part.to_numpy(False) for part in parts)))

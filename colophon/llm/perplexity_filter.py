@@ -33,7 +33,7 @@ def judge_by_perplexity(
     nothing. A text without a word is never kept.
     """
     model = train_language_model(trusted, order, _FOLDS)
-    has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    has_words = F.coalesce(F.ltrim("text", F.lit(" \t\n\v\f\r")) != "", F.lit(False))
     rows = docs.select(*key_columns(), F.col("lang").cast("string"), has_words.alias("has_words"))
     scores = materialize(join_on(rows, log_perplexities(docs, model), KEY))
     release(*model.tables)

@@ -13,6 +13,8 @@ from colophon.llm.arrays import GOLDEN, Ragged, eight_bytes, mix, ranges, runnin
 _REMEMBERED_BYTES = 24 << 20
 _WORDS_PER_CALL = 1 << 14
 
+_NOTHING, _SPACE = pa.scalar(b""), pa.scalar(b" ")
+
 # The bit that follows so many bytes. Eight bytes leave no room for one.
 _END_MARKS = np.array([*(1 << 8 * n_bytes for n_bytes in range(8)), 0], np.uint64)
 
@@ -58,13 +60,17 @@ class WordSpans(NamedTuple):
             end_mark = _END_MARKS.take(n_left, mode="clip")
             return blocks[at] & (end_mark - np.uint64(1)) | end_mark
 
+        def hashed(words: np.ndarray, skipped: int | np.ndarray) -> np.ndarray:
+            n_left = self.lengths[words] - skipped
+            return mix(block(starts[words] + skipped, n_left) + n_left.view(np.uint64) * GOLDEN)
+
+        # Most long words end in their second block, so only the others are cut into more.
         tokens, long = block(starts, self.lengths), np.flatnonzero(self.lengths >= 8)
-        n_more = self.lengths[long] // 8
-        word, skipped = np.repeat(long, n_more), 8 * ranges(np.ones_like(n_more), n_more) - 1
-        n_left = self.lengths[word] - skipped
-        hashed = mix(block(starts[word] + skipped, n_left) + n_left.view(np.uint64) * GOLDEN)
-        tokens[long] += Ragged(hashed, running_total(n_more)).sums(np.uint64)
-        tokens[long] |= np.uint64(1 << 63)
+        longer = np.flatnonzero(self.lengths >= 16)
+        n_more = self.lengths[longer] // 8 - 1
+        more = hashed(np.repeat(longer, n_more), 8 * ranges(np.full_like(n_more, 2), n_more) - 1)
+        tokens[longer] += Ragged(more, running_total(n_more)).sums(np.uint64)
+        tokens[long] = (tokens[long] + hashed(long, 7)) | np.uint64(1 << 63)
         return self.starts.holding(tokens.view(np.int64))
 
     def spellings(self, words: np.ndarray) -> Ragged:
@@ -82,14 +88,32 @@ def spell_tokens(tokens: np.ndarray) -> Ragged:
 
 def locate_words(texts: pa.Array) -> WordSpans:
     """The words of ``split_words``, without the cost of finding the distinct ones."""
-    data, offsets = Ragged.of_bytes(texts)
-    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
-    continues = np.zeros(len(data) + 1, bool)
-    continues[1:-1] = in_word[1:] & in_word[:-1]
-    continues[offsets] = False
-    starts = np.flatnonzero(in_word & ~continues[:-1])
-    lengths = np.flatnonzero(in_word & ~continues[1:]) + 1 - starts
-    return WordSpans(data, Ragged(starts, np.searchsorted(starts, offsets)), lengths)
+    data, offsets = _between_spaces(texts)
+    gaps = np.flatnonzero(_is_space(data))
+    starts = gaps[:-1] + 1
+    lengths = gaps[1:] - starts
+    filled = lengths > 0
+    starts = starts[filled]
+    return WordSpans(data, Ragged(starts, np.searchsorted(starts, offsets)), lengths[filled])
+
+
+def count_byte_pairs(texts: pa.Array) -> np.ndarray:
+    """How often each byte follows each other in the words, which have a space at both ends."""
+    data = _between_spaces(texts).values
+    data = np.maximum(data, _is_space(data) * np.uint8(0x20), dtype=np.uint16)
+    counts = np.bincount(data[:-1] << 8 | data[1:], minlength=1 << 16)
+    counts[0x2020] = 0
+    return counts
+
+
+def _between_spaces(texts: pa.Array) -> Ragged:
+    """The bytes of each text with a space before and after them."""
+    texts = texts.cast(pa.binary())
+    return Ragged.of_bytes(pc.binary_join_element_wise(_NOTHING, texts, _NOTHING, _SPACE))
+
+
+def _is_space(data: np.ndarray) -> np.ndarray:
+    return (data == 0x20) | (data - np.uint8(0x09) <= 0x0D - 0x09)
 
 
 def index_words(words: pa.Array, offsets: np.ndarray) -> Words:

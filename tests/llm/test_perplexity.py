@@ -1,18 +1,23 @@
 """The language model against the textbook recursion, and the filter on made-up junk."""
 
+import gc
 from collections import Counter, defaultdict
 from itertools import pairwise
 from math import log
 from random import Random
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from colophon.llm import gram_shards, kneser_ney
+from colophon.llm.corpus import as_texts, map_batches, whole_text
+from colophon.llm.exchange import HotKeys, unstashed
 from colophon.llm.kneser_ney import END, START, log_perplexities, train_language_model
 from colophon.llm.perplexity_filter import judge_by_perplexity
-from colophon.llm.words import locate_words
+from colophon.llm.words import count_byte_pairs, locate_words
 from tests.llm.support import ODD_ROWS, documents, prose, words_of
 from tests.support import rows
 
@@ -221,3 +226,61 @@ def test_filtering_stores_no_table_with_a_row_for_each_ngram(spark, monkeypatch)
     monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
     assert judge_by_perplexity(docs, docs).count() == 100
     assert max(sizes) < 100 * 500 / 20
+
+
+def test_an_ngram_is_not_looked_up_after_an_unseen_context(monkeypatch):
+    def get_indexer(index, keys, find=pd.Index.get_indexer):
+        sizes.append(len(keys))
+        return find(index, keys)
+
+    def text(words):
+        return [pa.record_batch({"doc_id": [1], "text_key": [0], "text": [words]})]
+
+    layout = gram_shards.Layout(1, HotKeys(np.zeros(0, np.int64), np.zeros(0, np.int64)))
+    [wave], spelling, sizes = gram_shards.waves(np.ones(1, np.int64), 1), np.zeros((1, 1 << 16)), []
+    parcels = [
+        pa.record_batch({"token_0": [END], "weight_0": [1]}),
+        pa.record_batch({"token_0": [END], "lower_0": [0.5]}),
+        *kneser_ney._route_training(3, 1, layout, wave, text("ka lo ka")),
+        *kneser_ney._route_grams(3, spelling, layout, wave, text("ber dun " * 500)),
+    ]
+    monkeypatch.setattr(pd.Index, "get_indexer", get_indexer)
+    base, discounts = np.zeros(1, np.int64), np.tile([0, 0.5, 1, 1.5], (3, 1, 1))
+    [scored] = kneser_ney._score_shard(base, spelling, discounts, layout, 1, parcels)
+    assert scored["n_tokens"].to_pylist() == [1001]
+    assert sum(sizes) < 3.1 * 1001
+
+
+def test_byte_pairs_are_counted_within_words_only():
+    texts = ["ka  lo\tka\r\n", "\x08\x0e \x1f!", "", *(text or "" for _, text in ODD_ROWS)]
+    spaced = (f" {word} ".encode() for text in texts for word in words_of(text))
+    counts = count_byte_pairs(pa.array(texts))
+    found = {divmod(pair, 256): counts[pair] for pair in np.flatnonzero(counts).tolist()}
+    assert found == Counter(pair for word in spaced for pair in pairwise(word))
+
+
+def test_tasks_repair_broken_text_as_spark_does(spark):
+    # Made up for the test: stray, cut, overlong and surrogate sequences among valid ones.
+    random, alphabet = Random(0), bytes.fromhex("2061808f909fa0bfc0c2dfe0e1edeff0f1f4f5ff")
+    texts = [bytes(random.choices(alphabet, k=random.randrange(7))) for _ in range(20_000)]
+    data = pa.array(texts)
+    repaired = spark.createDataFrame(pa.table({"text": data})).select(whole_text())
+    assert as_texts(data).to_pylist() == [text for (text,) in rows(repaired)]
+
+
+def test_a_wave_can_pick_its_shards_without_reading_a_row_for_each_word(spark):
+    random, words = Random(0), [f"w{number}" for number in range(1000)]
+    records = [(key, " ".join(random.choices(words, k=2000))) for key in range(100)]
+    model = train_language_model(documents(spark, records), n_folds=5)
+    stored = [table.toArrow() for table in model.weights]
+    assert sum(map(len, stored)) < len(words) / 10
+    n_records = sum(len(batch) for table in stored for batch in unstashed(table.to_batches()))
+    assert len(words) < n_records < 100 * 2000 / 20
+
+
+def test_a_worker_does_not_search_its_modules_for_garbage_after_each_task(spark):
+    def is_searched(batches):
+        for _ in batches:
+            yield {"searched": [any(one is vars(np) for one in gc.get_objects())]}
+
+    assert set(rows(map_batches(spark.range(8), is_searched, "searched boolean"))) == {(False,)}
