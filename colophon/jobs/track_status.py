@@ -10,6 +10,7 @@ from colophon.operators.titles import TITLE_KEY, answers
 from colophon.scaling.joins import matched
 from colophon.scaling.work import in_batches
 from colophon.schemas import text_columns
+from colophon.storage.scratch import short_lived
 from colophon.storage.tables import KeyedTable, LogTable
 
 # An untitled paper is shown as "N/A" and so shares its rows with a paper that is really called
@@ -38,7 +39,8 @@ class TrackStatusTables:
     def merge(self, registrations: DataFrame, n_batches: int = 1) -> None:
         """Take in the registrations that have a paper, committing after each batch."""
         for batch in in_batches(registrations, "reg_id", n_batches):
-            self._merge_batch(_keyed(answers(batch)).select(self._attendees.columns))
+            with short_lived(batch.sparkSession):
+                self._merge_batch(_keyed(answers(batch)).select(self._attendees.columns))
 
     def read(self) -> DataFrame:
         """The tables of all tracks together."""
@@ -50,7 +52,10 @@ class TrackStatusTables:
         return self.read().where((F.col("conf_id") == conf_id) & (F.col("tag") == tag))
 
     def _merge_batch(self, sent: DataFrame) -> None:
-        listed, earlier = self._papers.rows_of(sent), self._attendees.rows_of(sent)
+        sent, buckets = self._attendees.stage(sent)
+        listed = self._papers.rows_of(sent, buckets)
+        # Only titles that have a paper have attendees, so the others need not be looked up.
+        earlier = self._attendees.rows_of(listed, buckets)
         arrived = self._attendees.append(matched(sent, listed, TITLE_KEY))
         self._rows.upsert(_keyed(track_status(listed, earlier.unionByName(arrived))))
 

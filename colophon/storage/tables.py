@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -67,16 +67,29 @@ class Table:
         """The table as it is now. Later batches do not change the returned DataFrame."""
         return self._read(F.lit(True))
 
-    def near(self, batch: DataFrame) -> DataFrame:
-        """The rows of the buckets that the lookup keys of ``batch`` fall in."""
-        [buckets] = batch.agg(F.collect_set(self._bucket())).first()
+    def stage(self, batch: DataFrame) -> tuple[DataFrame, list[int]]:
+        """``materialize`` a batch that is needed several times, noting its buckets on the way.
+
+        The buckets serve ``near`` and ``rows_of`` of every table with the same lookup keys.
+        """
+        noted = Observation()
+        stored = materialize(batch.observe(noted, F.collect_set(self._bucket()).alias("buckets")))
+        return stored, noted.get["buckets"]
+
+    def near(self, batch: DataFrame, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The rows of the buckets that the lookup keys of ``batch`` fall in.
+
+        Unless those ``buckets`` are given, the batch is read to find them.
+        """
+        if buckets is None:
+            [buckets] = batch.agg(F.collect_set(self._bucket())).first()
         return self._read(is_among("_bucket", buckets))
 
-    def rows_of(self, batch: DataFrame) -> DataFrame:
+    def rows_of(self, batch: DataFrame, buckets: Sequence[int] | None = None) -> DataFrame:
         """The rows whose lookup keys occur in ``batch``, stored so that a hot key can be split."""
         if not self.exists():
             return self.read()
-        return materialize(matched(self.near(batch), batch, self.lookup))
+        return materialize(matched(self.near(batch, buckets), batch, self.lookup))
 
     def compact(self) -> None:
         """Rewrite the whole table as one release."""

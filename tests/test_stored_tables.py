@@ -22,6 +22,7 @@ from tests.support import (
     frame,
     paper,
     physical_plan,
+    registration,
     rows,
     run_statement,
     settings,
@@ -75,6 +76,16 @@ def test_small_batches_are_merged_without_rewriting_the_large_one(spark, tmp_pat
     assert re.search(r"PushedFilters: \[[^]]*In\(_bucket, \[\d+,\d+]", physical_plan(nearby))
 
 
+@pytest.mark.parametrize("keys", [[], [None], [1, 1, None, 7]])
+def test_a_staged_batch_finds_its_rows_by_the_noted_buckets(spark, tmp_path, keys):
+    stored = [(1, "a"), (1, "b"), (2, "c"), (None, "d")]
+    log = LogTable(spark, str(tmp_path), PAIR, ["key"])
+    log.append(spark.createDataFrame(stored, PAIR))
+    batch, buckets = log.stage(spark.createDataFrame([(key,) for key in keys], "key BIGINT"))
+    assert len(buckets) == len(set(keys))
+    assert_same(log.rows_of(batch, buckets), [row for row in stored if row[0] in keys])
+
+
 def test_hundreds_of_batches_are_each_rewritten_only_a_few_times():
     sizes, rewritten = [10_000], 0
     for _ in range(500):
@@ -205,3 +216,48 @@ def test_track_statuses_survive_replays_and_a_stop(spark, awkward_dir, tmp_path)
     expected = rows(run_statement(awkward_dir, "track_status_incremental"))
     assert_same(tables.read(), expected)
     assert_same(tables.read_track(1, "01"), [row for row in expected if row[:2] == (1, "01")])
+
+
+def test_track_statuses_read_a_batch_of_registrations_once(spark, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(chunks):
+        for chunk in chunks:
+            rows_read.add(chunk.num_rows)
+            yield chunk
+
+    tables = TrackStatusTables(spark, str(tmp_path))
+    tables.create(frame(spark, "papers", [paper(1, "A", author("Ann"))]))
+    for key, name in enumerate(["Kai", "Ann"]):
+        forms = frame(spark, "registrations", [registration(key, "A", name)])
+        tables.merge(forms.mapInArrow(counted, forms.schema))
+    assert rows(tables.read(), "author_r") == [("Ann, Kai",)]
+    # Each form is read once to find the borders of the batches, and once to merge it.
+    assert rows_read.value == 4
+
+
+def test_track_statuses_with_missing_keys_repeats_and_idle_batches(spark, tmp_path):
+    ann = author("Ann")
+    papers = [paper(1, "A", ann), paper(2, None, ann), paper(3, "N/A", ann)]
+    papers += [paper(4, "A", ann, conf_id=None), paper(4, "", ann)]
+    batches = [
+        [registration(1, "A", "Kai"), registration(1, "A", "Lou", conf_id=None)],
+        [],
+        [registration(2, "No such paper")],
+        [registration(3, "A", "Ann"), registration(3, "A", "NA"), registration(4, "", "Max")],
+    ]
+    tables = TrackStatusTables(spark, str(tmp_path))
+    tables.create(frame(spark, "papers", papers * 2))
+    for batch in batches:
+        tables.merge(frame(spark, "registrations", batch * 2))
+    assert_same(
+        tables.read().select("conf_id", "p_title", "r_status", "author_r"),
+        [
+            (1, "A", "registered", "Ann, Kai"),
+            (1, "A", "not-registered", "N/A"),
+            (1, "N/A", "registered", "Max"),
+            (1, "N/A", "not-registered", "N/A"),
+            (1, "", "not-registered", "N/A"),
+            (None, "A", "registered", "Lou"),
+        ],
+    )
