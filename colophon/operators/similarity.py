orphan_near_titles: make signatures only for crowded conferences

Symptom: The search shuffled 135 MB for 31 MB of input.
Evidence: Every title became 28 signature rows, however few titles its conference had; those 5.6 million rows were 70 MB of the shuffle, and joining them was the task with the most memory.
Fix: Count the titles per conference first. Up to 65,536 pairs they meet directly, and only titles of about equal length are measured. Larger conferences keep the signatures, so the work per title stays bounded. No broadcast is forced.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 372 -> 318 s, shuffle 1.41 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.46 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 373 -> 120 MB; at 6 GB of input CPU 1045 -> 738 s, shuffle 8.70 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 2.23 -> 2.76 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 344 -> 244 MB; with hot keys, at 1 GB of input CPU 434 -> 404 s, shuffle 1.67 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.54 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 404 -> 168 MB.

@@ -1,4 +1,4 @@
-"""Exact similarity joins that never compare all pairs.
+"""Exact similarity joins that compare all pairs only within groups of a bounded size.
 
 Each text gets a few signatures, built so that two texts within the threshold must share one and
 others rarely do. An equi-join on the signatures finds the candidates, which are then measured.
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colophon.scaling.joins import join_on, stack
+from colophon.scaling.joins import count_sides, join_on, matched, stack, unmatched
 from colophon.storage.scratch import materialize
 
 # A word set's signatures are combinations of this many of its rarest words. Their number grows
@@ -24,6 +24,10 @@ from colophon.storage.scratch import materialize
 _WORDS_PER_SIGNATURE = 4
 _LARGEST_COMBINED_SET = 24
 
+# A scope with up to this many pairs of texts is compared directly. That is at most 128 pairs for
+# each of its texts, so the work stays in proportion to the input.
+_MOST_DIRECT_PAIRS = 1 << 16
+
 # The odd number nearest to 2**64 divided by the golden ratio, which scatters bits well.
 _SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -33,20 +37,21 @@ def within_edit_distance(
 ) -> DataFrame:
     """``left_id, right_id, distance`` for texts of one ``scope`` at most ``limit`` edits apart.
 
-    Both sides have a unique ``id`` and a non-null ``text``. Characters are dealt into
-    ``2 * limit + 2`` classes. An edit disturbs at most two classes, so some two are untouched, and
-    the characters of those two read the same in both texts. Such a signature samples the whole
-    text, so titles that merely open or close with the same phrase do not become candidates.
+    Both sides have a unique ``id`` and a non-null ``text``, and are read several times. A text's
+    signatures weigh many times more than the text, so only crowded scopes get them. In the others
+    the texts meet directly.
     """
-    readings = F.explode(_class_readings("text", n_classes=2 * limit + 2))
-    signature = F.xxhash64(*scope, "reading").alias("signature")
-    signatures = (
-        side.withColumn("reading", readings).select("id", signature) for side in (left, right)
-    )
-    pairs = _candidates(*signatures, left, right, F.struct("text", *scope))
+    group = F.xxhash64(F.struct(*scope)).alias("_group")
+    sides = [side.select("id", "text", *scope, group) for side in (left, right)]
+    crowded = materialize(_crowded_groups(*sides))
+    few = (unmatched(side, crowded, ["_group"]) for side in sides)
+    many = (matched(side, crowded, ["_group"]) for side in sides)
+    payload = F.struct("text", F.length("text").alias("_length"), *scope)
+    pairs = stack([_direct_pairs(*few, payload), _signature_pairs(*many, payload, limit)])
     for column in scope:
         pairs = pairs.where(F.equal_null(f"left.{column}", f"right.{column}"))
-    distance = F.levenshtein("left.text", "right.text", limit).alias("distance")
+    may_fit = F.abs(F.col("left._length") - F.col("right._length")) <= limit
+    distance = F.when(may_fit, F.levenshtein("left.text", "right.text", limit)).alias("distance")
     return pairs.select("left_id", "right_id", distance).where(F.col("distance") >= 0)
 
 
@@ -83,6 +88,36 @@ def sharing_words(left: DataFrame, right: DataFrame, threshold: Fraction) -> Dat
     )
 
 
+def _crowded_groups(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Each ``_group`` with too many pairs, or too many texts on one side, to compare directly."""
+    sizes = count_sides({"n_left": left, "n_right": right}, ["_group"])
+    n_left, n_right = (F.greatest(size, F.lit(1.0)) for size in ("n_left", "n_right"))
+    return sizes.where(n_left * n_right > _MOST_DIRECT_PAIRS).select("_group")
+
+
+def _direct_pairs(left: DataFrame, right: DataFrame, payload: Column) -> DataFrame:
+    """All pairs of texts of one ``_group``, with each ``payload``."""
+    sought = left.select("_group", "id", payload).toDF("_group", "left_id", "left")
+    offered = right.select("_group", "id", payload).toDF("_group", "right_id", "right")
+    return sought.join(offered, "_group").drop("_group")
+
+
+def _signature_pairs(left: DataFrame, right: DataFrame, payload: Column, limit: int) -> DataFrame:
+    """The pairs of texts of one ``_group`` that may be within ``limit``, with each ``payload``.
+
+    Characters are dealt into ``2 * limit + 2`` classes. An edit disturbs at most two classes, so
+    some two are untouched, and the characters of those two read the same in both texts. Such a
+    signature samples the whole text, so titles that merely open or close with the same phrase do
+    not become candidates.
+    """
+    readings = F.explode(_class_readings("text", n_classes=2 * limit + 2))
+    signature = F.xxhash64("_group", "reading").alias("signature")
+    signatures = (
+        side.withColumn("reading", readings).select("id", signature) for side in (left, right)
+    )
+    return _candidates(*signatures, left, right, payload)
+
+
 def _class_readings(text: str, n_classes: int) -> Column:
     """For each two classes, a hash of the text's characters that are in them, in their order.
 

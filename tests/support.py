@@ -121,6 +121,20 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled(result, metric):
+    """A shuffle metric, added up over the plan of a DataFrame that has been collected."""
+
+    def total(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if node.nodeName() == "Exchange" else 0
+        return own + sum(total(node.children().apply(at)) for at in range(node.children().size()))
+
+    return total(result._jdf.queryExecution().executedPlan())
+
+
 def side_by_side(request, run):
     """Futures of ``run(name)`` for the module's selected tests that have a ``name`` parameter.
 

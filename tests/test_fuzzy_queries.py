@@ -4,10 +4,12 @@ import re
 from collections import Counter, defaultdict
 from functools import cache
 
+import pytest
+
 from colophon.plans import audits, recovery
 from tests import plain
 from tests.plain import address, addresses, people
-from tests.support import assert_same, load
+from tests.support import assert_same, load, registration, write_tables
 
 words = cache(plain.words)
 
@@ -115,6 +117,27 @@ def test_orphan_near_titles(spark, data_dir):
     assert_same(recovery.orphan_near_titles(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("n_others", [0, 300])
+def test_near_titles_with_missing_keys_and_repeats_in_small_and_crowded_conferences(
+    spark, tmp_path, n_others
+):
+    written = [(1, 1, "Graphs"), (2, 1, "Grapes"), (3, None, "Graphs"), (4, 1, None), (5, 1, "")]
+    written += [(6, 2, "Streams"), (6, 2, "Streams")]
+    typed = [(1, 1, "Grapxs"), (1, 1, "Grapxs"), (2, None, "GRAPHS"), (3, None, "Graphs")]
+    typed += [(4, 1, None), (5, 1, "NA"), (6, 1, "ab"), (7, 2, "Stream"), (8, 3, "Graphs")]
+    for key in range(100, 100 + n_others):
+        written += [(key, 1, f"Accepted {key}"), (-key, None, f"Accepted {key}")]
+        typed += [(key, 1, f"{key} is like no paper"), (-key, None, f"{key} is like no paper")]
+    folder = write_tables(
+        tmp_path,
+        papers=[dict(zip(("paper_key", "conf_id", "paper_title"), one)) for one in written],
+        registrations=[registration(key, title, conf_id=conf) for key, conf, title in typed],
+    )
+    expected = [(1, "Grapxs", 1, "Graphs", 1, 2), (None, "GRAPHS", 3, "Graphs", 0, 1)]
+    expected += [(1, "ab", 5, "", 2, 1), *[(2, "Stream", 6, "Streams", 1, 1)] * 2]
+    assert_same(recovery.orphan_near_titles(spark, folder), expected)
+
+
 def test_misfiled_registration_search(spark, data_dir):
     written = [(p, set(words(p["paper_title"]))) for p in load(data_dir, "papers")]
     sent = [(form, set(words(form["p_title"]))) for form in plain.orphans(data_dir)]

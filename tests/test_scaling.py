@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from colophon.operators import similarity
 from colophon.operators.similarity import sharing_words, within_edit_distance
 from colophon.scaling.joins import join_on, pair_up, touched
 from colophon.scaling.ordering import number_rows, with_previous_maximum, with_previous_values
@@ -17,7 +18,7 @@ from colophon.scaling.work import in_batches
 from colophon.sinks import sheets
 from colophon.storage.scratch import materialize, release, shared_folder, short_lived
 from tests import plain
-from tests.support import assert_same, physical_plan, rows, settings
+from tests.support import assert_same, physical_plan, rows, settings, shuffled
 
 
 @pytest.fixture
@@ -148,7 +149,9 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_the_edit_distance_join_misses_no_pair(spark):
+@pytest.mark.parametrize("most_direct_pairs", [0, 10_000])
+def test_the_edit_distance_join_misses_no_pair(spark, monkeypatch, most_direct_pairs):
+    monkeypatch.setattr(similarity, "_MOST_DIRECT_PAIRS", most_direct_pairs)
     random, alphabet = Random(0), "ab \x00\xe9\U0001f600"
 
     def mistyped(text):
@@ -169,6 +172,15 @@ def test_the_edit_distance_join_misses_no_pair(spark):
     assert_same(within_edit_distance(*sides, [], 3), expected)
 
 
+@pytest.mark.parametrize(("n_scopes", "gets_signatures"), [(100, False), (1, True)])
+def test_only_crowded_scopes_shuffle_signatures(spark, as_if_large, n_scopes, gets_signatures):
+    columns = {"scope": F.col("id") % n_scopes, "text": F.sha2(F.col("id").cast("string"), 256)}
+    texts = spark.range(1000).withColumns(columns)
+    pairs = within_edit_distance(texts, texts, ["scope"], 3)
+    assert sorted(pairs.collect()) == [(key, key, 0) for key in range(1000)]
+    assert (shuffled(pairs, "shuffleRecordsWritten") > 20 * 1000) == gets_signatures
+
+
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(2, 3), Fraction(1)])
 def test_the_word_join_misses_no_pair_of_any_size(spark, threshold):
     random, vocabulary = Random(0), [f"w{number}" for number in range(150)]
