stream_registration_status: shuffle only a paper's title and track

Symptom: Keeping the counts up to date shuffled 103 MB for 31 MB of input.
Evidence: 78 MB of it were whole paper records with their nested authors. The papers that a batch touches are stored before they are counted, so Spark could not prune their columns.
Fix: Select conference, title and track before the papers meet the batch.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 386 -> 339 s, shuffle 1.08 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.21 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 176 -> 102 MB; at 6 GB of input CPU 895 -> 644 s, shuffle 6.46 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 1.19 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 176 -> 201 MB; with hot keys, at 1 GB of input CPU 426 -> 311 s, shuffle 1.10 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.21 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 176 -> 102 MB.

@@ -98,7 +98,8 @@ class TrackCoverage(LiveTable):
         return first_sightings(named_answers(stream), TITLE_KEY)
 
     def _commit(self, batch: DataFrame, label: str) -> None:
-        covered = touched(self._papers, batch, TITLE_KEY)
+        # ``touched`` stores its result, so Spark cannot drop the unused columns by itself.
+        covered = touched(self._papers.select(*TITLE_KEY, "tag"), batch, TITLE_KEY)
         gains = materialize(covered.groupBy(_TRACK).agg(F.count("*").alias("n_registered")))
         totals = [F.sum(name).alias(name) for name in ("n_papers", "n_registered")]
         counts = stack([self._counts.rows_of(gains), gains]).groupBy(_TRACK).agg(*totals)

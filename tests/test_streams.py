@@ -4,6 +4,7 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from colophon.sources.tables import read_tables, stream_table
 from colophon.streaming.dois import DoiAssignments
@@ -15,8 +16,10 @@ from tests.support import (
     arrow_table,
     assert_same,
     author,
+    frame,
     load,
     paper,
+    registration,
     rows,
     run_statement,
     stopped_before_commit,
@@ -80,6 +83,27 @@ def test_live_table(spark, awkward_dir, tmp_path, query, kind, at_rest, sources,
     assert_same(result, run_statement(awkward_dir, query))
 
 
+def test_track_coverage_reads_only_the_title_and_track_of_a_paper(spark, tmp_path):
+    deliver(tmp_path, "papers", [paper(1, "A"), paper(2, "B")])
+    [papers] = read_tables(spark, str(tmp_path), "papers")
+    unneeded = set(papers.columns) - {"conf_id", "paper_title", "tag"}
+    traps = {name: F.raise_error(F.lit(f"{name} was read")).cast("string") for name in unneeded}
+    live = TrackCoverage(spark, f"{tmp_path}/live", papers.withColumns(traps))
+    deliver(tmp_path, "registrations", [registration(1, "A")])
+    result = live.catch_up(stream_table(spark, str(tmp_path), "registrations"))
+    assert rows(result) == [(1, "main", 2, 1, 1)]
+
+
+def test_track_coverage_with_missing_titles_and_repeats(spark, tmp_path):
+    papers = [paper(1, "A"), paper(1, "A"), paper(2, "B"), paper(3, ""), paper(4, None, tag=None)]
+    live = TrackCoverage(spark, f"{tmp_path}/live", frame(spark, "papers", papers))
+    named = [registration(1, "A"), registration(1, "A"), registration(2, "NA")]
+    for forms in (named, [*named, registration(3, "A", None), registration(4, "B", "")]):
+        deliver(tmp_path, "registrations", forms)
+        result = live.catch_up(stream_table(spark, str(tmp_path), "registrations"))
+        assert_same(result, [(1, "main", 4, 2, 2), (1, None, 1, 1, 0)])
+
+
 def test_clean_forms_keep_one_of_each_set_of_copies(spark, awkward_dir, tmp_path):
     live = CleanForms(spark, f"{tmp_path}/live")
     result = feed(live, tmp_path, shuffled_halves(awkward_dir, "registrations"), "forms")
