stream_registration_status: don't deduplicate a batch's titles twice

Symptom: The titles of a batch were shuffled twice on their way to the papers.
Evidence: The stream emits each title once, yet the lookup deduplicated them again: 7 MB of shuffle, with 166,846 rows in and as many out.
Fix: Let a caller of matched and touched say that its keys are unique. Both sides still come straight from a shuffle, so a hot title among the papers can still be split.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 386 -> 339 s, shuffle 1.08 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.21 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 176 -> 102 MB; at 6 GB of input CPU 895 -> 644 s, shuffle 6.46 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 1.19 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 176 -> 201 MB; with hot keys, at 1 GB of input CPU 426 -> 311 s, shuffle 1.10 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.21 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 176 -> 102 MB.

@@ -34,9 +34,12 @@ def join_on(
     return left.join(right.withColumnsRenamed(others), same, how).drop(*others.values())
 
 
-def matched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys occur in ``others``."""
-    return join_on(rows, others.select(*keys).distinct(), keys, "left_semi")
+def matched(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], unique: bool = False
+) -> DataFrame:
+    """The rows whose keys occur in ``others``. Keys that are ``unique`` there save a shuffle."""
+    found = others.select(*keys)
+    return join_on(rows, found if unique else found.distinct(), keys, "left_semi")
 
 
 def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -49,7 +52,9 @@ def is_among(column: str, numbers: Sequence[int]) -> Column:
     return F.expr(f"{column} IN ({', '.join(map(str, numbers))})") if numbers else F.lit(False)
 
 
-def touched(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def touched(
+    rows: DataFrame, batch: DataFrame, keys: Sequence[str], unique: bool = False
+) -> DataFrame:
     """``matched`` for a large table and a batch that is cheap to read twice.
 
     The first key must be a non-null integer. Unless the batch has very many, its values are passed
@@ -58,7 +63,7 @@ def touched(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame
     """
     values = [value for (value,) in batch.select(keys[0]).distinct().take(_LISTED_KEYS + 1)]
     near = rows.where(is_among(keys[0], values)) if len(values) <= _LISTED_KEYS else rows
-    return materialize(matched(near, batch, keys))
+    return materialize(matched(near, batch, keys, unique))
 
 
 def pair_up(

@@ -99,7 +99,9 @@ class TrackCoverage(LiveTable):
 
     def _commit(self, batch: DataFrame, label: str) -> None:
         # ``touched`` stores its result, so Spark cannot drop the unused columns by itself.
-        covered = touched(self._papers.select(*TITLE_KEY, "tag"), batch, TITLE_KEY)
+        papers = self._papers.select(*TITLE_KEY, "tag")
+        # A batch of first sightings holds each title once.
+        covered = touched(papers, batch, TITLE_KEY, unique=True)
         gains = materialize(covered.groupBy(_TRACK).agg(F.count("*").alias("n_registered")))
         totals = [F.sum(name).alias(name) for name in ("n_papers", "n_registered")]
         counts = stack([self._counts.rows_of(gains), gains]).groupBy(_TRACK).agg(*totals)
