orphan_near_titles: don't deduplicate the accepted titles twice

Symptom: The accepted titles were shuffled twice to find the orphans.
Evidence: They are already grouped by conference and title, yet the anti join deduplicated them again: 7 MB of shuffle, with 166,535 rows in and as many out.
Fix: Let a caller of unmatched say that its keys are unique, as with matched.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 372 -> 318 s, shuffle 1.41 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.46 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 373 -> 120 MB; at 6 GB of input CPU 1045 -> 738 s, shuffle 8.70 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 2.23 -> 2.76 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 344 -> 244 MB; with hot keys, at 1 GB of input CPU 434 -> 404 s, shuffle 1.67 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.54 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 404 -> 168 MB.

@@ -72,7 +72,7 @@ def near_titles(registrations: DataFrame, papers: DataFrame, max_edits: int = 3)
         .groupBy(*TITLE_KEY)
         .agg(F.min("reg_id").alias("id"), F.count("*").alias("n_registrations"))
     )
-    orphaned = materialize(unmatched(typed, accepted_titles, TITLE_KEY))
+    orphaned = materialize(unmatched(typed, accepted_titles, TITLE_KEY, unique=True))
     sides = (side.withColumn("text", F.lower("p_title")) for side in (orphaned, accepted_titles))
     nearest = (
         within_edit_distance(*sides, ["conf_id"], max_edits)

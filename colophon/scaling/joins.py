@@ -42,9 +42,12 @@ def matched(
     return join_on(rows, found if unique else found.distinct(), keys, "left_semi")
 
 
-def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys do not occur in ``others``."""
-    return join_on(rows, others.select(*keys).distinct(), keys, "left_anti")
+def unmatched(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], unique: bool = False
+) -> DataFrame:
+    """The rows whose keys do not occur in ``others``. ``unique`` is as in ``matched``."""
+    found = others.select(*keys)
+    return join_on(rows, found if unique else found.distinct(), keys, "left_anti")
 
 
 def is_among(column: str, numbers: Sequence[int]) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from colophon.operators import similarity
 from colophon.operators.similarity import sharing_words, within_edit_distance
-from colophon.scaling.joins import join_on, matched, pair_up, touched
+from colophon.scaling.joins import join_on, matched, pair_up, touched, unmatched
 from colophon.scaling.ordering import number_rows, with_previous_maximum, with_previous_values
 from colophon.scaling.work import in_batches
 from colophon.sinks import sheets
@@ -84,7 +84,7 @@ def test_a_hot_key_is_split_when_a_batch_meets_the_rows_that_it_touches(spark, s
     assert "skew=true" in physical_plan(joined)
 
 
-@pytest.mark.parametrize("match", [matched])
+@pytest.mark.parametrize("match", [matched, unmatched])
 def test_unique_keys_are_shuffled_once_and_a_hot_key_is_still_split(spark, skewed, match):
     keys = spark.createDataFrame([(None,), (1,), (2,), (777,)], "key BIGINT")
     found = match(skewed, keys, ["key"], unique=True)
